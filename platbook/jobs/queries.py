@@ -42,12 +42,12 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the assessment roll's distinct ZIPs, numbered in order of first appearance."""
-    return stored_catalog(TableStore(spark, scratch_folder(spark, "catalog")), DataFolder(spark, data_dir))
+    return stored_catalog(TableStore.in_scratch(spark), DataFolder(spark, data_dir))
 
 
 def chunked_staging_sink(spark: SparkSession, data_dir: str, rows_per_file: int = 50_000) -> DataFrame:
     """Stage the assessor's sale records in files of a bounded row count, and read them back."""
-    store = TableStore(spark, scratch_folder(spark, "staged"), rows_per_file)
+    store = TableStore.in_scratch(spark, rows_per_file)
     store.commit(Append("asmt_sale", DataFolder(spark, data_dir)["asmt_sale"]))
     return store.read("asmt_sale")
 

@@ -39,12 +39,14 @@ def quantile(share: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
 
 
-def total(expression: str = "value") -> Column:
-    """Aggregate of :func:`ranked_values`: the sum of a SQL expression of ``value`` over the original rows."""
-    return F.expr(f"sum(copies * ({expression}))")
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str | Column, name: str, count: str | None = None) -> DataFrame:
+def medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    name: str,
+    count: str | None = None,
+    weight: str | None = None,
+) -> DataFrame:
     """The exact median as ``name``, and on request the number of values, for every group that has a value."""
-    counted = [F.max("size").alias(count)] if count else []
-    return ranked_values(rows, keys, value).groupBy(*keys).agg(*counted, quantile(0.5).alias(name))
+    counted = [F.sum("copies").alias(count)] if count else []
+    return ranked_values(rows, keys, value, weight).groupBy(*keys).agg(*counted, quantile(0.5).alias(name))

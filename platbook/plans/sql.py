@@ -1,6 +1,6 @@
 """What the assembled tables and their steps hold, stated in DuckDB SQL."""
 
-from platbook.functions.sql import latest, listed, number, year
+from platbook.functions.sql import date, latest, listed, number, point, year
 from platbook.plans.columns import (
     ASSESSMENT_SALE_COLUMNS,
     BUILDING_COLUMNS,
@@ -195,3 +195,32 @@ STAGED_AND_DELIVERED_GARAGES = f"""
     UNION ALL BY NAME
     SELECT 'update' AS origin, * FROM {delivered("asmt_garage", [*KEPT_COLUMNS["asmt_garage"], "fips", "filler_02"])}
 """
+
+# Common table expressions for the things that analyses talk about.
+ENTITIES = f"""
+    documents AS (
+        SELECT *, {date("recording_date")} AS recorded_on, {number("sales_price_amount")} AS price
+        FROM {latest("trans_main", "trans_id")}),
+    covered AS (
+        SELECT DISTINCT trans_id, import_parcel_id
+        FROM trans_property WHERE trans_id IS NOT NULL AND import_parcel_id IS NOT NULL),
+    sales AS (
+        SELECT trans_id, import_parcel_id, property_zip AS zip, fips, state, recorded_on AS sale_date,
+               year(recorded_on) AS sale_year, price, {point()} AS point,
+               left(property_address_census_tract_and_block, 11) AS tract
+        FROM documents
+        JOIN {latest("(FROM trans_property WHERE import_parcel_id IS NOT NULL)", "trans_id", order="seq")}
+            USING (trans_id)
+        WHERE data_class_stnd_code = 'D' AND recorded_on IS NOT NULL AND price >= 1000
+          AND trans_id IN (SELECT trans_id FROM covered GROUP BY trans_id HAVING count(*) = 1)),
+    sale_steps AS (
+        SELECT *, lag(trans_id) OVER history AS prior_trans_id, lag(sale_date) OVER history AS prior_sale_date,
+               lag(price) OVER history AS prior_price, sale_date - lag(sale_date) OVER history AS holding_days,
+               lead(sale_date) OVER history AS next_sale_date
+        FROM sales WINDOW history AS (PARTITION BY import_parcel_id ORDER BY sale_date, trans_id)),
+    parcels AS {latest("asmt_main", "import_parcel_id")},
+    rolls AS (
+        SELECT *, {year("tax_year")} AS assessment_year
+        FROM (SELECT 'current' AS roll, * FROM asmt_main UNION ALL BY NAME SELECT 'history' AS roll, * FROM asmt_history)),
+    assessments AS {latest("rolls", "import_parcel_id", "assessment_year", order="roll, seq DESC")}
+"""

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +25,6 @@ from platbook.sources.lines import ENCODING, lines_of, parse_lines, pick_fields
 from platbook.sources.tables import TABLE_SCHEMAS, is_parquet
 from platbook.storage.scratch import materialize
 
-# The module travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(unzip)
-
 ARCHIVE_PATTERN = "*.[zZ][iI][pP]"
 SOURCE_ORDER = ["archive_name", "line_no"]
 

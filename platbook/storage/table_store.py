@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from platbook.operators.versions import replace_groups
 from platbook.session import run_together
 from platbook.storage.folders import Location
+from platbook.storage.scratch import scratch_folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
@@ -60,6 +61,11 @@ class TableStore:
         self.root = Location(spark, root)
         self.rows_per_file = rows_per_file
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> "TableStore":
+        """A new, empty store that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "store"), rows_per_file)
+
     @property
     def version(self) -> int:
         """The number of finished commits."""
