@@ -1,8 +1,4 @@
-"""Points on the globe, distances between them, and a grid for finding near ones.
-
-A point is a ``struct<lat, lon>`` in degrees. The grid cuts space, not the map, into cubes, so its cells have
-the same size everywhere and neither the poles nor the date line need special treatment.
-"""
+"""Points on the globe, each a ``struct<lat, lon>`` in degrees, and the distances between them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +31,7 @@ def whole_metres(first: str | Column, second: str | Column) -> Column:
     return F.floor(distance_m(first, second) + 0.5)
 
 
-def position_m(point: str | Column) -> dict[str, Column]:
-    """The coordinates ``x``, ``y`` and ``z`` of a point, in metres from the centre of the globe."""
+def position_m(point: str | Column) -> list[Column]:
+    """The three Cartesian coordinates of a point, in metres from the centre of the globe."""
     lat, lon = F.radians(as_column(point)["lat"]), F.radians(as_column(point)["lon"])
-    return {
-        "x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon),
-        "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
-        "z": EARTH_RADIUS_M * F.sin(lat),
-    }
+    return [EARTH_RADIUS_M * axis for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]

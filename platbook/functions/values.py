@@ -71,3 +71,12 @@ def match_flag(left: str | Column, right: str | Column) -> Column:
 def nulls_last(column: str) -> list[Column]:
     """Ascending sort keys that put the nulls of ``column`` after its values."""
     return [F.isnull(column), F.col(column)]
+
+
+def set_digest(member: str) -> Column:
+    """Aggregate: what stands for a set of distinct values when sets are compared, without gathering any of them.
+
+    It is the set's size and a 128-bit hash that ignores order.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")]
+    return F.struct(*halves, F.count("*").alias("size"))

@@ -132,10 +132,10 @@ def _sliced_table(data: DataFolder, table: str, zips: ZipSelection) -> SliceStor
 
 
 def _stored_rows(store: SliceStore, zips: ZipSelection) -> DataFrame:
-    def listing(table: str) -> DataFrame:
-        key = RECORD_TABLES[table].key
-        return store.read(table, zips).selectExpr(
-            ZIP, f"'{table}' AS table_name", "seq", f"{key} AS record_key", f"'{key}' AS key_name"
+    stored = store.read_records(zips)
+    return union_all(
+        stored[table.name].selectExpr(
+            ZIP, f"'{table.name}' AS table_name", "seq", f"{table.key} AS record_key", f"'{table.key}' AS key_name"
         )
-
-    return union_all(run_together(store.spark, listing, RECORD_TABLES))
+        for table in RECORD_TABLES.values()
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.values import valid_amount
+from platbook.functions.values import set_digest, valid_amount
 from platbook.operators.frames import union_labelled, with_values
 from platbook.operators.skew import splittable_join
 from platbook.plans.assessments import BUILDING_KEY
@@ -56,21 +56,11 @@ def frequent_parcels(properties: DataFrame, min_share: float = 0.001) -> DataFra
 
 
 def duplicate_recordings(records: Records) -> DataFrame:
-    """Documents that agree in date, class, price and set of parcels, each with the first of its group.
-
-    A set of parcels stands in the comparison as its size and a 128-bit digest that ignores order. The digest is
-    built by an ordinary aggregate, so no document's parcels are gathered in one place.
-    """
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), PARCEL)).alias(half) for half in ("high", "low")]
-    parcel_sets = (
-        identified_properties(records)
-        .select("trans_id", PARCEL)
-        .distinct()
-        .groupBy("trans_id")
-        .agg(F.count("*").alias("parcels"), *digests)
-    )
+    """Documents that agree in date, class, price and set of parcels, each with the first of its group."""
+    covered = identified_properties(records).select("trans_id", PARCEL).distinct()
+    parcel_sets = covered.groupBy("trans_id").agg(set_digest(PARCEL).alias("parcels"))
     price = valid_amount("sales_price_amount").alias("price")
-    content = F.struct("high", "low", "parcels", "recorded_on", "data_class_stnd_code", price).alias("content")
+    content = F.struct("parcels", "recorded_on", "data_class_stnd_code", price).alias("content")
     dated = with_values(documents(records), "recorded_on")
     described = materialize(dated.join(parcel_sets, "trans_id").select("trans_id", "seq", content))
     groups = (
