@@ -13,6 +13,7 @@ from platbook.sources.archives import SOURCE_ORDER, UnpackedArchives, read_archi
 from platbook.sources.audit import UNREADABLE, audit_archives
 from platbook.sources.layout import Layout
 from platbook.sources.lines import rejected_lines
+from platbook.storage.csv_export import CSV_OPTIONS
 from platbook.storage.scratch import materialize
 from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE, Append, Replace, TableStore
 
@@ -90,6 +91,13 @@ def stored_catalog(store: TableStore, records: Records) -> DataFrame:
     return store.read(CATALOG).select("catalog_no", "property_zip")
 
 
+def export_catalog(spark: SparkSession, out_dir: str, csv_dir: str) -> None:
+    """Write the staged ZIP catalog as CSV in the form of a work list, for a user to prune or to use as it is."""
+    catalog = TableStore(spark, Workspace(out_dir).staged).read(CATALOG)
+    worklist = catalog.selectExpr("catalog_no", "property_zip AS zipcode").orderBy("catalog_no")
+    worklist.write.save(csv_dir, **CSV_OPTIONS)
+
+
 def _with_seq(staged: DataFrame) -> DataFrame:
     return staged.select(F.struct(*SOURCE_ORDER).alias("seq"), "*").drop(*SOURCE_ORDER)
 

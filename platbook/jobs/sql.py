@@ -1,7 +1,7 @@
 """What the stages store, stated in DuckDB SQL."""
 
 from platbook.functions.sql import listed
-from platbook.plans.columns import TRANSACTION_COLUMNS
+from platbook.plans.columns import INTEGER_COLUMNS, TRANSACTION_COLUMNS
 from platbook.plans.sql import SALES_PANEL, ZIP_FIRST_APPEARANCES, sliced
 from platbook.records import LOCATING_TABLES, RECORD_TABLES
 from platbook.sources.data_folder import EXAMPLE_ZIP
@@ -28,15 +28,18 @@ SLICED_ROWS_OF_ONE_ZIP = " UNION ALL ".join(
 SLICED_BUILDINGS = f"SELECT * FROM {sliced('asmt_building')}"
 SLICED_PARCELS_OF_ONE_ZIP = f"SELECT * FROM {sliced('asmt_main')} WHERE zip = '{EXAMPLE_ZIP}'"
 
+
+def _read_back(columns: list[str]) -> str:
+    """CSV cannot tell empty text from null."""
+    return listed(name if name in INTEGER_COLUMNS else f"nullif({name}, '') AS {name}" for name in columns)
+
+
 EXPORTED_TRANSACTIONS = f"""
-    SELECT zip, row_number() OVER (PARTITION BY zip ORDER BY d.seq, p.seq) AS line_no, {listed(TRANSACTION_COLUMNS)}
+    SELECT zip, row_number() OVER (PARTITION BY zip ORDER BY d.seq, p.seq) AS line_no, {_read_back(TRANSACTION_COLUMNS)}
     FROM trans_main d JOIN {sliced("trans_property")} p USING (trans_id)
 """
 
-_SHOWN = ", ".join(
-    f"nullif({column}, '') AS {column}"
-    for column in ("import_parcel_id", "property_full_street_address", "recording_date")
-)
+_SHOWN = _read_back(["import_parcel_id", "property_full_street_address", "recording_date"])
 
 EXPORTED_RECORDS = f"""
     SELECT zip, 'za' AS output_name, row_number() OVER (PARTITION BY zip ORDER BY m.seq, b.seq, s.seq) AS line_no,
