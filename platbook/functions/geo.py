@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platbook.functions.values import as_column, valid_number
+from platbook.functions.values import NUMBER_FORMAT, as_column, fits
 from platbook.records import LATITUDE, LONGITUDE
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -11,9 +11,10 @@ EARTH_RADIUS_M = 6_371_000.0
 
 def valid_point(latitude: str | Column = LATITUDE, longitude: str | Column = LONGITUDE) -> Column:
     """The point of two coordinate texts; null if either is invalid or out of range, or both are zero."""
-    lat, lon = valid_number(latitude), valid_number(longitude)
+    lat, lon = as_column(latitude).try_cast("double"), as_column(longitude).try_cast("double")
+    well_formed = fits(latitude, NUMBER_FORMAT) & fits(longitude, NUMBER_FORMAT)
     on_globe = (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ((lat != 0) | (lon != 0))
-    return F.when(on_globe, F.struct(lat.alias("lat"), lon.alias("lon")))
+    return F.when(well_formed & on_globe, F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
 def distance_m(first: str | Column, second: str | Column) -> Column:

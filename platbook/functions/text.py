@@ -23,7 +23,8 @@ def is_good_zip(text: str | Column) -> Column:
 
 def comparison_key(text: str | Column) -> Column:
     """Only the ASCII letters and digits of a text, in upper case; null if there are none."""
-    return F.nullif(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]", "")), F.lit(""))
+    runs = F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0)
+    return F.nullif(F.upper(F.array_join(runs, "")), F.lit(""))
 
 
 def tidy_address(text: str | Column) -> Column:

@@ -1,6 +1,7 @@
 """The closest texts by Levenshtein distance, exactly, without comparing every text of a block with every other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +10,6 @@ from platbook.operators.frames import union_all
 from platbook.operators.skew import splittable_join
 from platbook.storage.scratch import materialize
 
-_WHOLE_TEXT = "array(xxhash64(text))"
-
-# Two texts within one edit become equal when at most one character is deleted from each.
-_DELETIONS = "transform(sequence(0, length(text)), i -> xxhash64(concat(left(text, i), substr(text, i + 2))))"
-
 
 def closest_texts(probes: DataFrame, targets: DataFrame, block: Sequence[str], max_distance: int) -> DataFrame:
     """For each distinct ``text`` of ``probes``, every ``match`` in its block at the smallest ``distance``.
@@ -24,17 +20,16 @@ def closest_texts(probes: DataFrame, targets: DataFrame, block: Sequence[str], m
     """
     keys = [*block, "text"]
     probes, targets = probes.select(*keys).distinct(), targets.select(*keys).distinct()
-    searches = [(0, _WHOLE_TEXT, _WHOLE_TEXT), (1, _DELETIONS, _DELETIONS)][: max_distance + 1]
+    searches = [(0, _whole, _whole), (1, _deletions, _deletions)][: max_distance + 1]
     if max_distance > 1:
-        searches.append((max_distance, _segments(max_distance, slack=max_distance), _segments(max_distance, slack=0)))
+        segments = partial(_segments, edits=max_distance)
+        searches.append((max_distance, partial(segments, slack=max_distance), partial(segments, slack=0)))
 
     found = []
-    for limit, probe_signatures, target_signatures in searches:
+    for limit, sign_probes, sign_targets in searches:
         in_play = splittable_join(targets, probes.select(*block).distinct(), block, "left_semi") if found else targets
         pairs = splittable_join(
-            _signed(probes, probe_signatures),
-            _signed(in_play, target_signatures).withColumnRenamed("text", "match"),
-            [*block, "signature"],
+            sign_probes(probes), sign_targets(in_play).withColumnRenamed("text", "match"), [*block, "signature"]
         )
         close = pairs.select(*keys, "match", F.levenshtein("text", "match", limit).alias("distance"))
         closest = close.where("distance >= 0").withColumn(
@@ -45,21 +40,29 @@ def closest_texts(probes: DataFrame, targets: DataFrame, block: Sequence[str], m
     return union_all(found)
 
 
-def _signed(texts: DataFrame, signatures: str) -> DataFrame:
-    return texts.selectExpr("*", f"explode(array_distinct({signatures})) AS signature")
+def _whole(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("*", "xxhash64(text) AS signature")
 
 
-def _segments(edits: int, slack: int) -> str:
-    """Signatures from cutting a text into ``edits + 1`` segments, of which that many edits must leave one intact.
+def _deletions(texts: DataFrame) -> DataFrame:
+    """Two texts within one edit become equal when at most one character is deleted from each."""
+    places = texts.selectExpr("*", "explode(sequence(0, length(text))) AS place")
+    return places.selectExpr(*texts.columns, "xxhash64(left(text, place) || substr(text, place + 2)) AS signature")
 
-    A target gives its own segments. A probe, with ``slack``, gives what it has in their place for every length
-    that a match could have and every shift that the edits could cause.
-    """
-    parts = edits + 1
-    start, end = f"(part * size DIV {parts})", f"((part + 1) * size DIV {parts})"
-    return f"""
-        flatten(transform(sequence(greatest(length(text) - {slack}, 0), length(text) + {slack}), size ->
-            flatten(transform(sequence(0, {edits}), part ->
-                transform(sequence(-{slack}, {slack}), shift ->
-                    xxhash64(size, part, substr(text, greatest({start} + shift, 0) + 1, {end} - {start})))))))
+
+def _segments(texts: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Cut a text into ``edits + 1`` segments, of which that many edits must leave one intact.
+
+    A target gives its own segments. A probe, with ``slack``, gives what it has in their place for every ``size``
+    that a match could have and every ``shift`` that the edits before and after the segment could account for.
     """
+    start, end = f"(part * size DIV {edits + 1})", f"((part + 1) * size DIV {edits + 1})"
+    segment = f"substr(text, {start} + shift + 1, {end} - {start})"
+    return (
+        texts.selectExpr("*", f"explode(sequence(greatest(length(text) - {slack}, 0), length(text) + {slack})) AS size")
+        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
+        .where(f"abs(shift) + abs(length(text) - size - shift) <= {slack}")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS part")
+        .where(f"{start} + shift >= 0 AND {end} + shift <= length(text)")
+        .selectExpr(*texts.columns, f"xxhash64(size, part, {segment}) AS signature")
+    )

@@ -1,16 +1,16 @@
 """Row numbers, running totals and predecessors within groups of any size.
 
-A window sends a whole group to one task. That is kept for ordinary groups. Hot groups are instead cut into
-consecutive ranges of their sort order; each range is windowed alone and then corrected by a one-row summary
-of the ranges before it.
+A window sends a whole group to one task. Hot groups are therefore cut into *pieces*, consecutive ranges of their
+sort order. Each piece is windowed alone and then corrected by a one-row summary of the pieces before it. Without
+hot groups, all that remains is the plain window.
 
-``order`` lists ascending sort keys that tell all rows of a group apart. The input is read up to three times,
-so materialize it first if it is costly to compute.
+``order`` lists ascending sort keys that tell all rows of a group apart. The input is read several times, so
+materialize it first if it is costly to compute.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.operators.skew import HotKeys
@@ -19,83 +19,84 @@ from platbook.storage.scratch import materialize
 
 type Order = Sequence[str | Column]
 
-_PIECE = ["_group", "_range"]
+_UNCUT = -1
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None, hot: HotKeys | None = None
-) -> DataFrame:
+class Pieces:
+    """Ordered groups, of which the hot ones are cut up.
+
+    ``rows`` are the input rows, and ``partition`` names those of their columns that identify a piece or an uncut
+    group. ``window`` runs over such a partition in order. ``cut`` holds just the rows of hot groups, or is None.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+        self.keys = list(keys)
+        # The keys may already include the label of another cutting.
+        self._label = f"_piece_{len(keys)}"
+        self.rows, self.partition, self.cut = rows, self.keys, None
+        if hot := HotKeys.find(rows, keys):
+            ranges = rows.where(hot.match()).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
+            # Range borders come from a sample. Storing the labels makes every later step see the same ones.
+            self.cut = materialize(ranges.withColumn(self._label, F.spark_partition_id()))
+            self.rows = rows.where(~hot.match()).withColumn(self._label, F.lit(_UNCUT)).union(self.cut)
+            self.partition = [*keys, self._label]
+        self.window = Window.partitionBy(*self.partition).orderBy(*order)
+        self.earlier = Window.partitionBy(*keys).orderBy(self._label).rowsBetween(Window.unboundedPreceding, -1)
+
+    def carry(self, rows: DataFrame, summary: Column, carried: dict[str, Column]) -> DataFrame:
+        """Add the ``carried`` columns, which are windows over each piece's aggregate ``summary``.
+
+        They are null in uncut groups. Pieces are consecutive, so there are fewer of them than hot keys and ranges
+        together, and their summaries can be broadcast.
+        """
+        piece = F.struct(*self.partition).alias("_id")
+        summaries = self._summaries(summary).withColumns(carried).select(piece, *carried)
+        return rows.select("*", piece).join(F.broadcast(summaries), "_id", "left").drop("_id", self._label)
+
+    def copy_to_pieces(self, partners: DataFrame, rows_before: str) -> DataFrame:
+        """Repeat the ``partners`` of a cut group for each piece, with the number of rows in the pieces before it.
+
+        They can then be joined to ``rows`` on ``partition``, in the shuffle that the window needs anyway.
+        """
+        if self.cut is None:
+            return partners.withColumn(rows_before, F.lit(0))
+        sizes = self._summaries(F.count("*"))
+        offsets = sizes.select(*self.partition, F.sum("summary").over(self.earlier).alias(rows_before))
+        return partners.join(F.broadcast(offsets), self.keys, "left").fillna({self._label: _UNCUT, rows_before: 0})
+
+    def _summaries(self, summary: Column) -> DataFrame:
+        return self.cut.groupBy(*self.partition).agg(summary.alias("summary"))
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
     """Number each group's rows from 1 as ``name``, and on request add the group's row count as ``size``."""
-    return running_total(rows, keys, order, F.lit(1), name, total=size, hot=hot)
-
-
-def running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: Column,
-    name: str,
-    total: str | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add the sum of the non-null ``value`` up to and including each row, and on request the group's ``total``."""
+    return running_total(Pieces(rows, keys, order), F.lit(1), name, total=size)
 
-    def summed(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
-        so_far = _window(partition, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return frame.withColumn(name, F.sum(value).over(so_far))
 
-    ordinary, pieces = _cut_hot_groups(rows, keys, order, hot)
-    result = summed(ordinary, keys)
+def running_total(pieces: Pieces, value: Column, name: str, total: str | None = None) -> DataFrame:
+    """Add the sum of the non-null ``value`` up to and including each row, and on request the group's ``total``."""
+    sums = {name: F.sum(value).over(pieces.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
     if total:
-        result = result.withColumn(total, F.sum(value).over(Window.partitionBy(*keys)))
-    if pieces is None:
-        return result
+        sums[total] = F.sum(value).over(pieces.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    local = pieces.rows.withColumns(sums)
+    if pieces.cut is None:
+        return local
 
-    earlier = _window(["_group"], ["_range"]).rowsBetween(Window.unboundedPreceding, -1)
-    summaries = pieces.groupBy(*_PIECE).agg(F.sum(value).alias("_sum"))
-    summaries = summaries.withColumn("_carry", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-    if total:
-        summaries = summaries.withColumn(total, F.sum("_sum").over(Window.partitionBy("_group")))
-    corrected = _with_summaries(summed(pieces, _PIECE), summaries).withColumn(name, F.col(name) + F.col("_carry"))
-    return result.union(corrected.select(*result.columns))
+    corrections = {name: F.col(name) + F.zeroifnull("_before")} | ({total: F.coalesce("_all", total)} if total else {})
+    carried = {
+        "_before": F.sum("summary").over(pieces.earlier),
+        "_all": F.sum("summary").over(Window.partitionBy(*pieces.keys)),
+    }
+    return pieces.carry(local, F.sum(value), carried).withColumns(corrections).drop(*carried)
 
 
-def previous_value(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, hot: HotKeys | None = None
-) -> DataFrame:
+def previous_value(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the ``value`` of the row before each row in its group; null for a group's first row."""
-    ordinary, pieces = _cut_hot_groups(rows, keys, order, hot)
-    result = ordinary.withColumn(name, F.lag(value).over(_window(keys, order)))
-    if pieces is None:
-        return result
-
-    summaries = pieces.groupBy(*_PIECE).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    summaries = summaries.withColumn("_carry", F.lag("_last").over(_window(["_group"], ["_range"])))
-    piece = _window(_PIECE, order)
-    local = pieces.withColumns({name: F.lag(value).over(piece), "_opens": F.row_number().over(piece) == 1})
-    corrected = _with_summaries(local, summaries).withColumn(
-        name, F.when(F.col("_opens"), F.col("_carry")).otherwise(F.col(name))
-    )
-    return result.union(corrected.select(*result.columns))
-
-
-def _window(partition: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
-def _cut_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, hot: HotKeys | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups (if any) labelled with their group and range."""
-    hot = HotKeys.find(rows, keys) if hot is None else hot
-    if not hot:
-        return rows, None
-    ranges = rows.where(hot.match()).repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
-    # Range borders come from a sample. Storing the labels makes every later step see the same ones.
-    pieces = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    return rows.where(~hot.match()), pieces.withColumn("_group", F.struct(*keys))
-
-
-def _with_summaries(pieces: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Ranges are consecutive, so there are fewer summaries than hot keys and ranges together."""
-    return pieces.join(F.broadcast(summaries), _PIECE)
+    pieces = Pieces(rows, keys, order)
+    local = pieces.rows.withColumn(name, F.lag(value).over(pieces.window))
+    if pieces.cut is None:
+        return local
+
+    local = local.withColumn("_opens", F.row_number().over(pieces.window) == 1)
+    carried = pieces.carry(local, F.max_by(value, F.struct(*order)), {"_last": F.last("summary").over(pieces.earlier)})
+    return carried.withColumn(name, F.expr(f"if(_opens, _last, {name})")).drop("_opens", "_last")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.functions.values import as_column
-from platbook.operators.ordered import running_total
+from platbook.operators.ordered import Pieces, running_total
 from platbook.storage.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str | Column, wei
         .groupBy(*keys, "value")
         .agg(F.sum("copies").alias("copies"))
     )
-    ranked = running_total(materialize(counts), keys, ["value"], F.col("copies"), "through", total="size")
+    ranked = running_total(Pieces(materialize(counts), keys, ["value"]), F.col("copies"), "through", total="size")
     return ranked.select(*keys, "value", "copies", F.expr("through - copies AS below"), "size")
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from platbook.functions.values import nulls_last, valid_amount, valid_year
 from platbook.operators.frames import with_values
-from platbook.operators.ordered import number_rows
-from platbook.operators.skew import HotKeys, salted_join, splittable_join
+from platbook.operators.ordered import Pieces
+from platbook.operators.skew import splittable_join
 from platbook.operators.versions import latest_rows
 from platbook.plans.assessments import BUILDING_KEY
 from platbook.plans.panel import PANEL_KEY
 from platbook.plans.slicing import select_zips
-from platbook.records import Records
+from platbook.records import PARCEL, Records
 from platbook.sources.worklist import ZipSelection
 from platbook.storage.scratch import materialize
 
@@ -36,12 +36,15 @@ def build_document_panel(records: Records, zips: ZipSelection) -> DataFrame:
     chosen = select_zips(records, zips)
     covered = with_values(chosen["trans_property"], *PANEL_KEY).select(*PANEL_KEY, "trans_id").distinct()
     documents = latest_rows(chosen["trans_main"], "trans_id").select(*_DOCUMENT_COLUMNS)
-    history = materialize(splittable_join(covered, documents, ["trans_id"]))
-    hot = HotKeys.find(history, PANEL_KEY)
-    history = number_rows(history, PANEL_KEY, [*nulls_last("recording_date"), "trans_id"], "document_num", hot=hot)
+    by_date = [*nulls_last("recording_date"), "trans_id"]
+    history = Pieces(materialize(splittable_join(covered, documents, ["trans_id"])), PANEL_KEY, by_date)
 
     parcels = latest_rows(chosen["asmt_main"], *PANEL_KEY).select(*PANEL_KEY, "row_id")
     parcels = splittable_join(parcels, building_totals(chosen["asmt_building"]), ["row_id"], "left")
-    return salted_join(history, parcels.fillna(0, ["building_count"]), PANEL_KEY, hot=hot).select(
-        *PANEL_KEY, *_DOCUMENT_COLUMNS, "row_id", "building_count", "total_area", "oldest_year", "document_num"
+    totals = ["row_id", "zeroifnull(building_count) AS building_count", "total_area", "oldest_year"]
+    return (
+        history.rows.withColumn("place", F.row_number().over(history.window))
+        .join(history.copy_to_pieces(parcels, "documents_before"), history.partition)
+        .withColumn("document_num", F.expr("bigint(documents_before + place)"))
+        .selectExpr("property_zip", PARCEL, *_DOCUMENT_COLUMNS, *totals, "document_num")
     )

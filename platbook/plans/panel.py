@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platbook.functions.values import match_flag, nulls_last
 from platbook.operators.frames import with_values
-from platbook.operators.ordered import number_rows
-from platbook.operators.skew import HotKeys, salted_join
+from platbook.operators.ordered import Pieces, running_total
+from platbook.operators.skew import splittable_join
 from platbook.plans.assessments import characteristics
 from platbook.plans.columns import ASSESSOR_COORDINATES, PANEL_COLUMNS, SALE_FACT_COLUMNS, project, slice_scope
 from platbook.plans.slicing import select_zips
@@ -15,7 +15,8 @@ from platbook.sources.worklist import ZipSelection
 from platbook.storage.scratch import materialize
 
 # A sale that was recorded under another ZIP than its parcel's assessment does not link.
-PANEL_KEY = ["property_zip", PARCEL]
+# The parcel comes first because sorts are fastest when their first key tells most rows apart.
+PANEL_KEY = [PARCEL, "property_zip"]
 
 # Parcel ids sort as text, so '10' comes before '9'.
 HISTORY_ORDER = [PARCEL, "trans_num"]
@@ -44,31 +45,32 @@ def with_match_flags(linked: DataFrame) -> DataFrame:
     return linked.withColumns(flags)
 
 
-def link_sales(facts: DataFrame, described_parcels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Pair sale facts with the characteristics of their parcel."""
-    return with_match_flags(salted_join(facts, with_assessor_coordinates(described_parcels), PANEL_KEY, hot=hot))
-
-
-def numbered_panel(paired: DataFrame, described_parcels: DataFrame) -> DataFrame:
-    """The panel of :func:`transactions` and ``characteristics``.
+def numbered_panel(stored_facts: DataFrame, described_parcels: DataFrame) -> DataFrame:
+    """The panel of materialized :func:`sale_facts` and of ``characteristics``.
 
     ``trans_num`` counts rows, not sales: one sale of a parcel with two buildings takes two numbers. Rows are in
     order of the date's text, nulls last, and then in source order.
 
     Every fact of a parcel meets the same characteristics, so the two sides are numbered before they are joined
-    and ``trans_num`` follows by arithmetic. The wide, multiplied rows are never shuffled or sorted.
+    and ``trans_num`` follows by arithmetic. One shuffle of each side serves both its numbering and the join, and
+    the wide, multiplied rows are never shuffled or sorted. A hot parcel's facts are spread over many tasks.
     """
-    facts = materialize(with_values(sale_facts(paired), *PANEL_KEY))
-    hot = HotKeys.find(facts, PANEL_KEY)
     by_date = [*nulls_last("recording_date"), "document_seq", "property_seq"]
-    facts = number_rows(facts, PANEL_KEY, by_date, "fact_no", hot=hot)
-    parcels = with_values(described_parcels, *PANEL_KEY)
-    parcels = number_rows(parcels, PANEL_KEY, ["parcel_seq", "building_seq"], "row_no", size="rows_per_fact")
-    linked = link_sales(facts, parcels, hot)
-    return linked.withColumn("trans_num", F.expr("(fact_no - 1) * rows_per_fact + row_no")).select(*PANEL_COLUMNS)
+    history = Pieces(with_values(stored_facts, *PANEL_KEY), PANEL_KEY, by_date)
+    facts = history.rows.withColumn("fact_no", F.row_number().over(history.window))
+
+    described = with_assessor_coordinates(with_values(described_parcels, *PANEL_KEY))
+    copies = Pieces(history.copy_to_pieces(described, "facts_before"), history.partition, ["parcel_seq", "building_seq"])
+    parcels = running_total(copies, F.lit(1), "row_no", total="rows_per_fact")
+
+    # Only a parcel with a huge number of characteristics makes it worth shuffling again to split the join.
+    join = DataFrame.join if copies.cut is None else splittable_join
+    trans_num = F.expr("(facts_before + fact_no - 1) * rows_per_fact + row_no")
+    linked = with_match_flags(join(facts, parcels, history.partition))
+    return linked.withColumn("trans_num", trans_num).select(*PANEL_COLUMNS)
 
 
 def build_panel(records: Records, zips: ZipSelection) -> DataFrame:
     """The sales panel of one ZIP or many, straight from the record tables."""
     chosen = select_zips(records, zips)
-    return numbered_panel(transactions(chosen), characteristics(chosen))
+    return numbered_panel(materialize(sale_facts(transactions(chosen))), characteristics(chosen))

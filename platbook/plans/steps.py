@@ -14,7 +14,7 @@ from platbook.plans.columns import (
     SALE_FACT_COLUMNS,
     project,
 )
-from platbook.records import LATITUDE, LOCATING_TABLES, LONGITUDE
+from platbook.records import LATITUDE, LOCATING_TABLES, LONGITUDE, PARCEL
 from platbook.sources.data_folder import EXAMPLE_ZIP, DataFolder
 from platbook.sources.deliveries import delivered_records
 from platbook.sources.worklist import ZIP
@@ -161,20 +161,19 @@ def project_sale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale facts of the listed ZIPs, linked to the parcels assessed in the same ZIP."""
-    return _linked_sales(spark, data_dir).select(*LINKED_SALE_COLUMNS)
+    return _panel(spark, data_dir).select(*LINKED_SALE_COLUMNS)
 
 
 def coordinate_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every linked sale, both pairs of coordinates and whether their texts agree."""
-    shown = [*panel.PANEL_KEY, LATITUDE, LONGITUDE, "za_lat", "za_long", "lat_match", "long_match"]
-    return _linked_sales(spark, data_dir).select(*shown)
+    shown = ["property_zip", PARCEL, LATITUDE, LONGITUDE, "za_lat", "za_long", "lat_match", "long_match"]
+    return _panel(spark, data_dir).select(*shown)
 
 
 def transaction_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each panel row gets within its parcel's history."""
-    data = DataFolder(spark, data_dir)
-    shown = [*panel.PANEL_KEY, "recording_date", "sales_price_amount", *BUILDING_KEY, "trans_num"]
-    return panel.build_panel(data, data.zips()).select(*shown)
+    shown = ["property_zip", PARCEL, "recording_date", "sales_price_amount", *BUILDING_KEY, "trans_num"]
+    return _panel(spark, data_dir).select(*shown)
 
 
 def sort_parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +181,7 @@ def sort_parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_sequence(spark, data_dir).orderBy("property_zip", *panel.HISTORY_ORDER)
 
 
-def _linked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark computes only the steps that the selected columns need."""
     data = DataFolder(spark, data_dir)
-    records = slicing.select_zips(data, data.zips())
-    return panel.link_sales(panel.sale_facts(panel.transactions(records)), assessments.characteristics(records))
+    return panel.build_panel(data, data.zips())

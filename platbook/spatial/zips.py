@@ -19,7 +19,7 @@ def repair_zips(assessments: DataFrame, metres: int = 250) -> DataFrame:
     bad = materialize(rows.where(~is_good_zip("property_zip")).withColumn("tidied", F.when(is_good_zip(tidied), tidied)))
 
     lost = with_values(bad, "point").where("tidied IS NULL").select("id", "point")
-    donors = with_values(rows, "point").where(is_good_zip("property_zip"))
+    donors = with_values(materialize(rows.where(is_good_zip("property_zip"))), "point")
     borrowed = nearest(lost, donors, Reach(metres), count=1).selectExpr("id", "site.property_zip AS borrowed")
     return bad.join(borrowed, "id", "left").selectExpr(
         "id AS seq",

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platbook.operators.frames import literal_frame
-from platbook.operators.ordered import number_rows, previous_value, running_total
+from platbook.operators.ordered import Pieces, number_rows, previous_value, running_total
 from platbook.operators.quantiles import quantile, ranked_values
 from platbook.operators.skew import HotKeys, attach_children, salted_join, splittable_join
 from platbook.operators.versions import latest_rows
@@ -59,7 +59,7 @@ def test_numbering_equals_a_window(facts):
 
 def test_running_total_equals_a_window(facts):
     expected = facts.select("*", F.sum("seq").over(Window.partitionBy("key").orderBy("day", "seq")))
-    assert rows_of(running_total(facts, ["key"], ["day", "seq"], F.col("seq"), "sum")) == rows_of(expected)
+    assert rows_of(running_total(Pieces(facts, ["key"], ["day", "seq"]), F.col("seq"), "sum")) == rows_of(expected)
 
 
 def test_previous_value_equals_a_window_even_where_that_value_is_null(facts):
