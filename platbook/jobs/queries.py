@@ -55,7 +55,8 @@ def chunked_staging_sink(spark: SparkSession, data_dir: str, rows_per_file: int
 def staged_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every bulk archive, and read all files of the building table under the layout's names and types."""
     data = DataFolder(spark, data_dir)
-    return ingest(spark, data.layout(), data.path("bulk_archives"), scratch_folder(spark, "ingest")).read("asmt_building")
+    store = ingest(spark, data.layout(), data.path("bulk_archives"), scratch_folder(spark, "ingest"))
+    return store.read("asmt_building")
 
 
 def slice_by_zip_list(spark: SparkSession, data_dir: str) -> DataFrame:

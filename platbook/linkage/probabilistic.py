@@ -36,7 +36,8 @@ def link_properties(records: Records) -> DataFrame:
     properties = records["trans_property"].select("seq", PARCEL, _description())
     properties = materialize(salted_join(properties, in_roll, [PARCEL], "left"))
     # A resort's thousands of equal rows are one case, so they neither cost work nor dominate the weights.
-    cases = materialize(properties.select("description", "truth").distinct().withColumn("id", F.monotonically_increasing_id()))
+    cases = properties.select("description", "truth").distinct()
+    cases = materialize(cases.withColumn("id", F.monotonically_increasing_id()))
 
     pairs = materialize(_graded(_candidates(cases, parcels), cases, parcels))
     odds = F.exp(_learn_log_odds(with_values(pairs, "is_match")))

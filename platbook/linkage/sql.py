@@ -25,7 +25,8 @@ RECOVERED_PARCEL_IDS = f"""
 
 _ADDRESS = f"""
     trim(regexp_replace(
-        translate(property_full_street_address, '{ascii_lowercase}', '{ascii_uppercase}'), ' +', ' ', 'g'), ' ') AS address,
+        translate(property_full_street_address, '{ascii_lowercase}', '{ascii_uppercase}'), ' +', ' ', 'g'
+    ), ' ') AS address,
     nullif(regexp_extract(address, '^[0-9]+'), '') AS house
 """
 

@@ -180,7 +180,8 @@ SALES_WITH_ASSESSMENT_AT_SALE = f"""
     WITH {ENTITIES}
     SELECT trans_id, s.import_parcel_id, sale_date, price, assessment_year, roll, tax_amount, lot_size_acres,
            no_of_buildings
-    FROM sales s ASOF LEFT JOIN assessments a ON a.import_parcel_id = s.import_parcel_id AND assessment_year <= sale_year
+    FROM sales s
+    ASOF LEFT JOIN assessments a ON a.import_parcel_id = s.import_parcel_id AND assessment_year <= sale_year
 """
 
 ASSESSMENT_RATIO_STUDY = f"""

@@ -62,7 +62,9 @@ def assessment_ratio_study(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 def effective_tax_rates(sales: DataFrame, parcels: DataFrame, max_years_before: int = 2) -> DataFrame:
     """The median of tax bill over recent price in each fifth of a county's ``parcels``, from cheapest to dearest."""
-    bills = parcels.select(PARCEL, "fips", valid_year("tax_year").alias("year"), positive_number("tax_amount").alias("tax"))
+    bills = parcels.select(
+        PARCEL, "fips", valid_year("tax_year").alias("year"), positive_number("tax_amount").alias("tax")
+    )
     recent = (
         last_sales(sales.drop("fips"), "sale_year")
         .join(with_values(bills, "fips", "tax"), PARCEL)

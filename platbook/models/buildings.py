@@ -56,7 +56,8 @@ def classify_land_use(records: Records) -> DataFrame:
     labelled = buildings.withColumnRenamed("property_land_use_stnd_code", "known_use").withColumn(
         "split_name", split_name("known_use", "row_id", TEST_ENDINGS)
     )
-    commonest = labelled.where("split_name = 'train'").groupBy("known_use").count().orderBy(F.desc("count"), "known_use")
+    seen = labelled.where("split_name = 'train'").groupBy("known_use").count()
+    commonest = seen.orderBy(F.desc("count"), "known_use")
     codes = F.lit([row.known_use for row in commonest.take(MAX_LAND_USES)]).cast("array<string>")
     label = F.when(F.col("split_name") == "train", F.nullifzero(F.array_position(codes, F.col("known_use"))) - 1)
     features = [*traits, "ln_area - ln_lot", "ln_tax - ln_area", "try_divide(exp(ln_area), valid_total_rooms)"]
@@ -69,7 +70,9 @@ def housing_submarkets(records: Records, submarkets: int = 8) -> DataFrame:
     """K-means clusters of parcels by standardised year built and log area, lot size and tax."""
     features = {
         "built": valid_year("year_built"),
-        **{f"ln_{name}": F.ln(positive_number(name)) for name in ("building_area_sq_ft", "lot_size_acres", "tax_amount")},
+        "ln_area": F.ln(positive_number("building_area_sq_ft")),
+        "ln_lot": F.ln(positive_number("lot_size_acres")),
+        "ln_tax": F.ln(positive_number("tax_amount")),
     }
     measured = parcels_with_main_building(records).withColumns(features).select(PARCEL, *features)
     parcels = materialize(with_values(measured, *features))

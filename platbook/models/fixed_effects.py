@@ -30,8 +30,9 @@ def price_fixed_effects(sales: DataFrame) -> DataFrame:
     cells = sales.groupBy(*_CELL).agg(F.expr("double(count(*)) AS n"), F.avg(F.ln("price")).alias("mean"))
     tracts = cells.groupBy("tract").agg(F.expr("sum(n) AS tract_n"), F.expr("sum(n * mean) / sum(n) AS tract_mean"))
     cells = materialize(splittable_join(cells, tracts, ["tract"]))
-    fitted = _within_tracts(cells, _solve(cells), "effect").selectExpr(*_CELL, "exp(tract_mean + within) AS fitted_price")
-    return salted_join(sales, fitted, _CELL).selectExpr("trans_id", "fitted_price", "price / fitted_price AS price_ratio")
+    solved = _within_tracts(cells, _solve(cells), "effect")
+    fitted = salted_join(sales, solved.selectExpr(*_CELL, "exp(tract_mean + within) AS fitted_price"), _CELL)
+    return fitted.selectExpr("trans_id", "fitted_price", "price / fitted_price AS price_ratio")
 
 
 def _within_tracts(cells: DataFrame, county_years: DataFrame, value: str) -> DataFrame:

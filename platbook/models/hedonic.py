@@ -58,7 +58,8 @@ def hedonic_price_model(sales: DataFrame, records: Records) -> DataFrame:
         variance = max(matrix[-1, -1] - slopes @ matrix[:-1, -1], 0.0) / freedom
         estimates = zip(slopes.tolist(), np.sqrt(variance * np.diag(inverse)).tolist())
     rows = [(term, *estimate, size) for term, estimate in zip(terms, estimates)]
-    return literal_frame(sales.sparkSession, rows, "term string, coefficient double, std_error double, sale_count bigint")
+    schema = "term string, coefficient double, std_error double, sale_count bigint"
+    return literal_frame(sales.sparkSession, rows, schema)
 
 
 def county_hedonic_index(sales: DataFrame, records: Records) -> DataFrame:

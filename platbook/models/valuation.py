@@ -95,7 +95,8 @@ def score_non_market_deeds(records: Records) -> DataFrame:
     # A price below the yearly tax buys a share, as at a resort, and says nothing about the market's level.
     market_per_tax = "if(NOT target AND per_tax > 0, per_tax, NULL)"
     levels = {"in_county": (["fips", "year"], market_per_tax), "in_year": (["year"], market_per_tax)}
-    features = ["price", "price % 1000 = 0", "parcels", "year", "ln_tax", "per_tax", "per_tax - nvl(in_county, in_year)"]
+    discount = "per_tax - coalesce(in_county, in_year)"
+    features = ["price", "price % 1000 = 0", "parcels", "year", "ln_tax", "per_tax", discount]
     scored = fit_and_predict(
         with_group_means(deeds, "trans_id", levels), "trans_id", features, F.col("target"), _forest(), keep=shown
     )

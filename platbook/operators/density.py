@@ -38,13 +38,15 @@ def density_clusters(items: DataFrame, radius_m: int, min_neighbours: int) -> Da
     links = near_cores.join(cores, "point", "left_semi").selectExpr("cube AS a", "core_cube AS b")
     names = _cluster_names(cores, links.union(_touching_cubes(points.where("full"), radius_m)))
 
-    offers = cores.selectExpr("point", "cube", "true AS core").union(near_cores.selectExpr("point", "core_cube", "false"))
+    own_cubes = cores.selectExpr("point", "cube", "true AS core")
+    offers = own_cubes.union(near_cores.selectExpr("point", "core_cube", "false"))
     placed = (
         splittable_join(offers, names, ["cube"])
         .groupBy("point")
         .agg(F.expr("if(max(core), 'core', 'border') AS kind"), F.min("cluster").alias("cluster"))
     )
-    return splittable_join(items, placed, ["point"], "left").selectExpr("id", "coalesce(kind, 'noise') AS kind", "cluster")
+    labelled = splittable_join(items, placed, ["point"], "left")
+    return labelled.selectExpr("id", "coalesce(kind, 'noise') AS kind", "cluster")
 
 
 def _points_in_cubes(items: DataFrame, radius_m: int, min_neighbours: int) -> DataFrame:

@@ -35,7 +35,8 @@ class Pieces:
         self._label = f"_piece_{len(keys)}"
         self.rows, self.partition, self.cut = rows, self.keys, None
         if hot := HotKeys.find(rows, keys):
-            ranges = rows.where(hot.match()).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
+            range_count = 4 * shuffle_partitions(rows.sparkSession)
+            ranges = rows.where(hot.match()).repartitionByRange(range_count, *keys, *order)
             # Range borders come from a sample. Storing the labels makes every later step see the same ones.
             self.cut = materialize(ranges.withColumn(self._label, F.spark_partition_id()))
             self.rows = rows.where(~hot.match()).withColumn(self._label, F.lit(_UNCUT)).union(self.cut)

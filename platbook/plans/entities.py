@@ -33,7 +33,8 @@ def documents(records: Records, data_class: str | None = None) -> DataFrame:
     latest = latest_rows(records["trans_main"], "trans_id")
     if data_class:
         latest = latest.where(F.col("data_class_stnd_code") == data_class)
-    return latest.withColumns({"recorded_on": valid_date("recording_date"), "price": valid_number("sales_price_amount")})
+    typed = {"recorded_on": valid_date("recording_date"), "price": valid_number("sales_price_amount")}
+    return latest.withColumns(typed)
 
 
 def priced_deeds(records: Records) -> DataFrame:

@@ -60,7 +60,8 @@ def numbered_panel(stored_facts: DataFrame, described_parcels: DataFrame) -> Dat
     facts = history.rows.withColumn("fact_no", F.row_number().over(history.window))
 
     described = with_assessor_coordinates(with_values(described_parcels, *PANEL_KEY))
-    copies = Pieces(history.copy_to_pieces(described, "facts_before"), history.partition, ["parcel_seq", "building_seq"])
+    described = history.copy_to_pieces(described, "facts_before")
+    copies = Pieces(described, history.partition, ["parcel_seq", "building_seq"])
     parcels = running_total(copies, F.lit(1), "row_no", total="rows_per_fact")
 
     # Only a parcel with a huge number of characteristics makes it worth shuffling again to split the join.

@@ -221,6 +221,7 @@ ENTITIES = f"""
     parcels AS {latest("asmt_main", "import_parcel_id")},
     rolls AS (
         SELECT *, {year("tax_year")} AS assessment_year
-        FROM (SELECT 'current' AS roll, * FROM asmt_main UNION ALL BY NAME SELECT 'history' AS roll, * FROM asmt_history)),
+        FROM (SELECT 'current' AS roll, * FROM asmt_main
+              UNION ALL BY NAME SELECT 'history' AS roll, * FROM asmt_history)),
     assessments AS {latest("rolls", "import_parcel_id", "assessment_year", order="roll, seq DESC")}
 """

@@ -40,7 +40,9 @@ def link_outcomes(records: Records, zips: ZipSelection) -> DataFrame:
         facts = salted_join(facts, lookup, keys, "left", HotKeys.find(properties, keys))
     obstacle = F.coalesce(*(F.when(F.isnull(column), outcome) for column, outcome in _OBSTACLES.items()))
     return facts.withColumn("obstacle", obstacle).selectExpr(
-        "seq", "coalesce(obstacle, 'linked') AS outcome", "if(obstacle IS NULL, documents * parcel_rows, 0) AS panel_rows"
+        "seq",
+        "coalesce(obstacle, 'linked') AS outcome",
+        "if(obstacle IS NULL, documents * parcel_rows, 0) AS panel_rows",
     )
 
 

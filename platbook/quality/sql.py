@@ -19,7 +19,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
            coalesce(max(n) FILTER (value IS NULL), 0) AS null_count, count(value) AS distinct_count,
-           max(length(value)) AS max_length, first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+           max(length(value)) AS max_length,
+           first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
            coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
     FROM (SELECT {column} AS value, count(*) AS n FROM {table} GROUP BY ALL)
     """

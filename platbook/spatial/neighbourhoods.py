@@ -34,7 +34,7 @@ def nearby_foreclosures(
     Sales at one point on one day share a single count, so a block of flats does not multiply the work. That
     count includes the sale's own parcel unless it has a lane, and is corrected from the parcel's own few sites.
     """
-    sites = foreclosures.select(F.col(PARCEL).alias("owner"), valid_point().alias("point"), F.col("recorded_on").alias("day"))
+    sites = foreclosures.select(PARCEL, valid_point(), "recorded_on").toDF("owner", "point", "day")
     sites = materialize(with_values(sites, "point").distinct())
     sold = materialize(assign_lanes(_located(sales).drop("price"), sites))
     sites = assign_lanes(sites, sites)

@@ -16,7 +16,8 @@ def repair_zips(assessments: DataFrame, metres: int = 250) -> DataFrame:
     rows = assessments.select(F.col("seq").alias("id"), "property_zip", valid_point().alias("point"))
     without_extension = F.regexp_replace(F.trim("property_zip"), r"-[0-9]{4}\z", "")
     tidied = F.regexp_replace(without_extension, r"\A([0-9]{4})\z", "0$1")
-    bad = materialize(rows.where(~is_good_zip("property_zip")).withColumn("tidied", F.when(is_good_zip(tidied), tidied)))
+    bad = rows.where(~is_good_zip("property_zip"))
+    bad = materialize(bad.withColumn("tidied", F.when(is_good_zip(tidied), tidied)))
 
     lost = with_values(bad, "point").where("tidied IS NULL").select("id", "point")
     donors = with_values(materialize(rows.where(is_good_zip("property_zip"))), "point")

@@ -64,7 +64,9 @@ def read_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     return union_all([_sink_rows(spark, _PAIR_SCHEMA, out_dir), *closing])
 
 
-def link_properties(properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str) -> DataStreamWriter:
+def link_properties(
+    properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str
+) -> DataStreamWriter:
     """Append, by ZIP, each arriving property of the chosen ZIPs with every assessment of its parcel, or with none."""
     roll = with_assessor_coordinates(zips.restrict(assessments, "property_zip"))
     linked = splittable_join(

@@ -48,7 +48,8 @@ MONTHLY_VOLUME = f"""
 PARCEL_DOCUMENTS = f"""
     WITH {ENTITIES}
     SELECT import_parcel_id, trans_id, recording_date, sales_price_amount, data_class_stnd_code,
-           row_number() OVER (PARTITION BY import_parcel_id ORDER BY recording_date NULLS LAST, trans_id) AS document_num
+           row_number() OVER (
+               PARTITION BY import_parcel_id ORDER BY recording_date NULLS LAST, trans_id) AS document_num
     FROM covered JOIN documents USING (trans_id)
 """
 

@@ -47,7 +47,7 @@ def ingest_lines(lines: DataFrame, layout: Layout, store: TableStore) -> DataStr
 
 
 def upsert_assessments(lines: DataFrame, staged: DataFrame, layout: Layout, store: TableStore) -> DataStreamWriter:
-    """Keep one row per ``row_id``, starting from the ``staged`` roll. The last issued line wins, not the last to come."""
+    """Keep one row per ``row_id``, starting from the ``staged`` roll. The line issued last wins, whenever it comes."""
     columns, member = KEPT_COLUMNS["asmt_main"], layout.member("asmt_main")
     if ASSESSMENTS not in store:
         start = latest_rows(staged, "row_id").selectExpr(*columns, "bigint(NULL) AS last_line_id")

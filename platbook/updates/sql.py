@@ -84,7 +84,8 @@ ASSESSMENT_VERSIONS = f"""
     WITH {ENTITIES},
     changes AS (
         SELECT *, [property_zip, lot_size_acres, no_of_buildings] AS tracked,
-               tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY import_parcel_id ORDER BY assessment_year) AS new
+               lag(tracked) OVER (PARTITION BY import_parcel_id ORDER BY assessment_year) AS earlier,
+               tracked IS DISTINCT FROM earlier AS new
         FROM assessments),
     numbered AS (
         SELECT *, count(*) FILTER (new) OVER (PARTITION BY import_parcel_id ORDER BY assessment_year) AS version_no

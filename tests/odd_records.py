@@ -14,7 +14,7 @@ from platbook.sources.tables import TABLE_SCHEMAS
 
 HOT_PARCEL = "8800"
 
-_SMALLINTS = {"building_or_improvement_number", "sale_seq_num", "property_sequence_number"}
+_SMALLINTS = ("building_or_improvement_number", "sale_seq_num", "property_sequence_number")
 _FIXED_POSITIONS = {"asmt_main": {29: "property_zip"}, "trans_main": {6: "recording_date", 7: "sales_price_amount"}}
 
 _ZIPS = ["32003", "32003", "32003", "01234", "01234", "71505", "a/b=c%"]
@@ -141,7 +141,8 @@ class _Maker:
         return {table: [self._dirty_line(table, row) for row in records[table]] for table in RECORD_TABLES}
 
     def _dirty_line(self, table: str, row: dict) -> str:
-        integers = {name: self._mostly(row.get(name), ["+01", "-0", "1.0", " 1", "9" * 19, "NA"]) for name in _SMALLINTS}
+        spellings = ["+01", "-0", "1.0", " 1", "9" * 19, "NA"]
+        integers = {name: self._mostly(row.get(name), spellings) for name in _SMALLINTS}
         filler = self.random.choice(["x", "NULL", "na", " NA", "#N/A N/A"])
         text = line(table, **row | integers | {"filler_02": filler}).replace("\n", "")
         return self._mostly(text, ["", "   ", "\t", f"{text}|", text[: len(text) // 2], f"{text}\r"]) or ""
@@ -205,7 +206,8 @@ class _Maker:
         }
 
     def _garage(self, parcel: dict) -> dict:
-        measures = {"garage_area_sq_ft": self._code("240", "400", None), "garage_no_of_cars": self._code("1", "2", None)}
+        area, cars = self._code("240", "400", None), self._code("1", "2", None)
+        measures = {"garage_area_sq_ft": area, "garage_no_of_cars": cars}
         return self._building_key(parcel) | measures | {"garage_stnd_code": self._code("GR", "CP", "", None)}
 
     def _pool(self, parcel: dict) -> dict:
@@ -235,7 +237,8 @@ class _Maker:
         }
 
     def _property(self, document: dict) -> dict:
-        described = self._described(self.parcels[0] if self.random.random() < 1 / 3 else self.random.choice(self.parcels))
+        parcel = self.parcels[0] if self.random.random() < 1 / 3 else self.random.choice(self.parcels)
+        described = self._described(parcel)
         del described["row_id"]
         week = timedelta(days=7)
         delay = self.random.choice([timedelta(0), timedelta(minutes=5), week, -week, week + timedelta.resolution])
@@ -243,7 +246,9 @@ class _Maker:
         return described | origin | {"property_sequence_number": self._code(1, 2)}
 
     def _day(self) -> date:
-        return date(2009, 1, 1) + timedelta(self.random.randint(0, 20) * 73 + self.random.choice([0, 0, 1, 14, 15, 30, 31]))
+        """Days that often coincide, or lie exactly on the limits of the time spans that queries use."""
+        offset = self.random.randint(0, 20) * 73 + self.random.choice([0, 0, 1, 14, 15, 30, 31])
+        return date(2009, 1, 1) + timedelta(offset)
 
     def _moment(self, day: date) -> datetime:
         return datetime(day.year, day.month, day.day, self.random.choice([0, 2, 23]), 30)

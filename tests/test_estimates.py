@@ -85,7 +85,9 @@ def test_drawn_middle_ranks_are_distributed_like_those_of_real_resamples(size):
 
 
 def test_a_tenth_of_every_zip_is_drawn_without_bias(spark, data_dir):
-    strata = by_key(f"SELECT property_zip, list({PARCEL}) FROM parcels WHERE property_zip IS NOT NULL GROUP BY ALL", data_dir)
+    strata = by_key(
+        f"SELECT property_zip, list({PARCEL}) FROM parcels WHERE property_zip IS NOT NULL GROUP BY ALL", data_dir
+    )
     drawn, places = defaultdict(list), []
     for code, draw_no, parcel, size, weight in rows_of(stratified_parcel_sample(spark, data_dir)):
         stratum = sorted(strata[code,])

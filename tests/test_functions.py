@@ -30,7 +30,8 @@ def test_reading_of_text(spark, function):
 
 
 def test_match_flag_compares_text_and_is_never_null(spark):
-    pairs = literal_frame(spark, [("27.5", "27.5"), ("27.5", "27.50"), ("27.5", None), (None, None)], "a string, b string")
+    rows = [("27.5", "27.5"), ("27.5", "27.50"), ("27.5", None), (None, None)]
+    pairs = literal_frame(spark, rows, "a string, b string")
     assert [row[0] for row in pairs.select(values.match_flag("a", "b")).collect()] == [1, 0, 0, 0]
 
 

@@ -95,7 +95,8 @@ def test_ingest_loads_each_archive_once_and_retries_unreadable_ones(spark, layou
     (inbox / "a.zip").write_bytes(delivery("7", "32003", "2003"))
     run()
     assert rows_of(store.read("trans_main"), "trans_id") == [("72003",), ("92001",), ("92005",), ("92010",)]
-    assert rows_of(archive_ledger(store), "archive_name", "transaction_records") == [("a.zip", 2), ("b.zip", 6), ("c.zip", 0)]
+    loaded = rows_of(archive_ledger(store), "archive_name", "transaction_records")
+    assert loaded == [("a.zip", 2), ("b.zip", 6), ("c.zip", 0)]
     assert rows_of(stored_catalog(store, {})) == [(1, "32003"), (2, "01234")]
 
 
@@ -117,7 +118,8 @@ def test_ingest_fails_at_once_on_an_incomplete_layout(spark, empty, inbox, tmp_p
 def test_a_stored_catalog_is_reused_without_the_roll(spark, tmp_path):
     parcels = table(spark, "asmt_main", "property_zip", [("1234",), (None,), ("01234",), ("1234",)])
     for records in ({"asmt_main": parcels}, {}):
-        assert rows_of(stored_catalog(TableStore(spark, str(tmp_path)), records)) == [(1, "1234"), (2, None), (3, "01234")]
+        catalog = stored_catalog(TableStore(spark, str(tmp_path)), records)
+        assert rows_of(catalog) == [(1, "1234"), (2, None), (3, "01234")]
 
 
 def test_a_stopped_slicing_run_resumes_where_it_stopped(spark, odd, tmp_path, monkeypatch):

@@ -42,7 +42,8 @@ def test_predicted_land_uses_beat_the_commonest_one(spark, supplied):
 
 def test_non_market_deeds_score_higher(spark, supplied):
     rows = queries.score_non_market_deeds(spark, supplied).toPandas()
-    market, non_market = (group.to_numpy() for _, group in rows.query("split_name == 'test'").groupby("non_market").score)
+    test = rows.query("split_name == 'test'")
+    market, non_market = (scores.to_numpy() for _, scores in test.groupby("non_market").score)
     assert rows.score.between(0, 1).all()
     assert np.greater.outer(non_market, market).mean() > 0.9
 
@@ -85,7 +86,8 @@ def test_every_odd_building_gets_a_prediction_that_ignores_held_out_labels(spark
 def test_every_odd_deed_gets_a_score_that_ignores_held_out_codes(spark, odd):
     data = DataFolder(spark, odd)
     changed = altered(data, "trans_main", "sales_price_amount_stnd_code", "trans_id RLIKE '[05]$'", "'NM'")
-    before, after = (rows_of(valuation.score_non_market_deeds(records), "trans_id", "score") for records in (data, changed))
+    before = rows_of(valuation.score_non_market_deeds(data), "trans_id", "score")
+    after = rows_of(valuation.score_non_market_deeds(changed), "trans_id", "score")
     deeds = run_sql(f"WITH {ENTITIES} FROM documents WHERE data_class_stnd_code = 'D' AND price IS NOT NULL", odd)
     assert before == after
     assert len(before) == deeds.num_rows and all(0 <= score <= 1 for _, score in before)
@@ -94,7 +96,8 @@ def test_every_odd_deed_gets_a_score_that_ignores_held_out_codes(spark, odd):
 def test_every_odd_parcel_gets_a_value_that_ignores_held_out_prices(spark, odd):
     data = DataFolder(spark, odd)
     changed = sales(data).withColumn("price", F.expr(f"if({PARCEL} RLIKE '[05]$', 7 * price, price)"))
-    before, after = (rows_of(valuation.value_parcels(sold, data), PARCEL, "predicted_price") for sold in (sales(data), changed))
+    before = rows_of(valuation.value_parcels(sales(data), data), PARCEL, "predicted_price")
+    after = rows_of(valuation.value_parcels(changed, data), PARCEL, "predicted_price")
     assert before == after
     assert len(before) == run_sql(f"WITH {ENTITIES} FROM parcels SEMI JOIN sales USING ({PARCEL})", odd).num_rows
     assert all(0 < price < np.inf for _, price in before)

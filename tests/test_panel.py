@@ -19,7 +19,12 @@ GARAGES = f"row_id {BUILDING_NUMBER} garage_stnd_code garage_area_sq_ft garage_n
 
 @pytest.fixture(scope="module")
 def records(spark):
-    parcels = [("A", "1", "32003", "27.5"), ("B", "2", "32003", None), ("C", None, "32003", "27.7"), ("D", "4", "32004", "27.8")]
+    parcels = [
+        ("A", "1", "32003", "27.5"),
+        ("B", "2", "32003", None),
+        ("C", None, "32003", "27.7"),
+        ("D", "4", "32004", "27.8"),
+    ]
     garages = [("A", 1, "GR", None, "2"), ("A", 1, "CP", "400", "1"), ("A", 1, "GR", "250", None)]
     documents = [("10", "2010-05-01"), ("11", "2005-01-01"), ("12", None), ("13", "2012-01-01"), ("14", "2013-01-01")]
     properties = [
@@ -55,7 +60,12 @@ def test_garage_values_come_from_different_rows(records):
 
 
 def test_null_garage_codes_and_keys_are_skipped(spark):
-    rows = [("A", 1, None, "1", None), ("A", 1, "CP", None, None), ("B", 1, None, None, None), ("A", None, "GR", "2", "2")]
+    rows = [
+        ("A", 1, None, "1", None),
+        ("A", 1, "CP", None, None),
+        ("B", 1, None, None, None),
+        ("A", None, "GR", "2", "2"),
+    ]
     garages = garages_per_building({"asmt_garage": table(spark, "asmt_garage", GARAGES, rows)})
     assert rows_of(garages) == [("A", 1, "CP", "1", None), ("B", 1, None, None, None)]
 
@@ -103,7 +113,8 @@ def test_the_panel_of_a_work_list_is_the_union_of_single_zips(spark, odd):
     whole = queries.sales_panel(spark, odd).collect()
     zips = {row.property_zip for row in whole}
     assert len(zips) > 2
-    assert sort_rows(whole) == sort_rows(row for code in zips for row in queries.sales_panel(spark, odd, code).collect())
+    single = [row for code in zips for row in queries.sales_panel(spark, odd, code).collect()]
+    assert sort_rows(whole) == sort_rows(single)
 
 
 def test_histories_come_sorted_as_text(spark, odd):

@@ -61,11 +61,12 @@ def test_repeat_sales_indexes(spark, data_dir):
 
 @pytest.mark.parametrize("weighted", [False, True])
 def test_years_without_a_chain_to_the_base_year_get_no_index(spark, weighted):
-    sold = [("a", 2000, 1000), ("a", 2001, 2000), ("b", 2001, 4000), ("b", 2002, 6000), ("c", 2005, 1000), ("c", 2006, 9000)]
-    deeds = [(str(key), "07001", "D", f"{when}-06-01", str(price)) for key, (_, when, price) in enumerate(sold)]
+    parcels, years, prices = "aabbcc", (2000, 2001, 2001, 2002, 2005, 2006), (1000, 2000, 4000, 6000, 1000, 9000)
+    columns = "trans_id fips data_class_stnd_code recording_date sales_price_amount"
+    deeds = [(key, "07001", "D", f"{when}-06-01", str(price)) for key, when, price in zip("123456", years, prices)]
     records = {
-        "trans_main": table(spark, "trans_main", "trans_id fips data_class_stnd_code recording_date sales_price_amount", deeds),
-        "trans_property": table(spark, "trans_property", f"trans_id {PARCEL}", [(str(key), sale[0]) for key, sale in enumerate(sold)]),
+        "trans_main": table(spark, "trans_main", columns, deeds),
+        "trans_property": table(spark, "trans_property", f"trans_id {PARCEL}", zip("123456", parcels)),
     }
     index = rows_of(repeat_sales_index(sales(records), weighted), "index_year", "pair_count", "index_value")
     assert_same_rows(index, [(2000, 1, 100.0), (2001, 2, 200.0), (2002, 1, 300.0)])
@@ -103,7 +104,8 @@ def test_fixed_effects(spark, data_dir):
     rows = fetch("SELECT trans_id, tract, fips, sale_year, price FROM sales", data_dir).dropna()
     design = np.hstack([dummies(rows, "tract"), dummies(rows, "fips", "sale_year")])
     fitted = np.exp(design @ solve(design, np.log(rows.price)))
-    assert_same_rows(rows_of(queries.price_fixed_effects(spark, data_dir)), zip(rows.trans_id, fitted, rows.price / fitted))
+    expected = zip(rows.trans_id, fitted, rows.price / fitted)
+    assert_same_rows(rows_of(queries.price_fixed_effects(spark, data_dir)), expected)
 
 
 def test_the_spatial_lag_model_recovers_the_process_that_made_the_prices(spark):

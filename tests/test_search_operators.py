@@ -49,7 +49,8 @@ def test_closest_texts(spark):
     expected = []
     for block, text in probes:
         distances = {match: brute_force.edit_distance(text, match) for other, match in targets if other == block}
-        expected += [(block, text, match, found) for match, found in distances.items() if found == min(3, *distances.values())]
+        smallest = min(3, *distances.values())
+        expected += [(block, text, match, found) for match, found in distances.items() if found == smallest]
     frames = (literal_frame(spark, rows, "block int, text string") for rows in (probes, targets))
     assert rows_of(closest_texts(*frames, ["block"], 3)) == sort_rows(expected)
     assert {row[-1] for row in expected} == {0, 1, 2, 3}

@@ -71,7 +71,8 @@ def test_quantiles_equal_numpy(facts):
     shares = [0, 0.25, 0.5, 0.9, 1]
     groups = facts.groupBy("key").agg(F.collect_list("value")).collect()
     expected = [(key, *np.quantile(found, shares).tolist()) for key, found in groups if found]
-    assert_same_rows(rows_of(ranked_values(facts, ["key"], "value").groupBy("key").agg(*map(quantile, shares))), expected)
+    quantiles = ranked_values(facts, ["key"], "value").groupBy("key").agg(*map(quantile, shares))
+    assert_same_rows(rows_of(quantiles), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -136,7 +136,8 @@ def test_archive_queries_agree_with_plain_python(spark, data_dir):
         if table not in (present[name] or ()):
             return "unreadable" if present[name] is None else "missing", *[None] * 5
         kinds = Counter(line.kind for line in lines if (line.archive, line.table) == (name, table))
-        return "present", kinds.total(), kinds["blank"], kinds["malformed"], kinds["short"] + kinds["full"], kinds["short"]
+        records = kinds["short"] + kinds["full"]
+        return "present", kinds.total(), kinds["blank"], kinds["malformed"], records, kinds["short"]
 
     expected = [(name, table, *audit(name, table)) for name in present for table in RECORD_TABLES]
     assert rows_of(queries.archive_member_audit(spark, data_dir)) == sort_rows(expected)
@@ -157,13 +158,15 @@ def test_a_vendor_layout_in_csv_with_its_own_spelling(spark, tmp_path):
     names = ["RowID", "FIPS", "GarageAreaSqFt", "ImportParcelID", "Odd `Name"]
     with open(tmp_path / "layout.csv", "w", newline="") as file:
         header = ["family", "table_name", "ordinal", "field_name", "date_type"]
-        fields = [("XAsmt", "utGarage", *field, "bigint" if "Parcel" in field[1] else "char") for field in enumerate(names)]
+        types = ["uniqueidentifier", "char", "int", "bigint", "varchar"]
+        fields = [("XAsmt", "utGarage", *field) for field in zip(range(5), names, types)]
         csv.writer(file).writerows([header, *reversed(fields)])
     options = {"family_prefix": "X", "integer_types": ["bigint"], "null_tokens": ["?"]}
     member = Layout.read(spark, str(tmp_path / "layout.csv"), **options).member("asmt_garage")
     record = parse_lines(literal_frame(spark, [("NA|?||007|x",)], "line_text string"), member, keep=[]).first()
     assert member.member_name == "XAsmt\\Garage.txt"
-    assert record.asDict() == {"row_id": "NA", "fips": None, "garage_area_sq_ft": "", "import_parcel_id": 7, "odd `name": "x"}
+    expected = {"row_id": "NA", "fips": None, "garage_area_sq_ft": "", "import_parcel_id": 7, "odd `name": "x"}
+    assert record.asDict() == expected
 
 
 def test_a_faulty_layout_is_refused_by_name(spark, empty, layout):

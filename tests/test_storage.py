@@ -14,7 +14,7 @@ from platbook.storage.scratch import CHECKPOINT_SETTING, checkpoint_root, materi
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
 from tests.support import rows_of, settings
 
-AWKWARD = ['say "hi"', '"', "a,b", "back\\slash\\", '\\"', "  padded ", "Peña 🏠", "two\nlines", "cr\rcrlf\r\n", "#1", "NA", None]
+AWKWARD = ['say "hi"', '"', "a,b", "back\\slash\\", '\\"', "  pad ", "Peña 🏠", "a\nb", "cr\rcrlf\r\n", "#1", "NA", None]
 
 
 def pairs(spark, *rows):
