@@ -8,9 +8,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platbook.jobs.export import export_slices
+from platbook.jobs.export import export_compat, export_slices
 from platbook.jobs.full_run import run_all_stages
-from platbook.jobs.ingest import export_catalog, ingest
+from platbook.jobs.ingest import export_catalog, ingest, staged_records
 from platbook.jobs.slicing import slice_staged
 from platbook.jobs.workspace import Workspace
 from platbook.session import build_session
@@ -77,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, delivery, output)
     command("catalog", _catalog, output).add_argument("--csv-dir", required=True, help="new folder for the catalog")
     command("slice", _slice, output, choice).add_argument("--refresh", action="store_true", help="redo finished slices")
-    command("export", _export, output, choice).add_argument("--csv-dir", help="where to export (default: OUT_DIR/csv)")
+    export = command("export", _export, output, choice)
+    export.add_argument("--csv-dir", help="where to export (default: OUT_DIR/csv)")
+    export.add_argument("--compat", action="store_true", help="let repeated and null keys multiply rows")
     command("run", _run, delivery, output, choice)
     command("list", _list)
     query = command("query", _query)
@@ -107,7 +109,11 @@ def _slice(arguments: argparse.Namespace) -> None:
 def _export(arguments: argparse.Namespace) -> None:
     """Assemble the slices and export three CSV outputs per ZIP."""
     spark, workspace = build_session(), Workspace(arguments.out_dir)
-    export_slices(spark, workspace.slices, arguments.csv_dir or workspace.csv, _zips(spark, arguments))
+    csv_dir, zips = arguments.csv_dir or workspace.csv, _zips(spark, arguments)
+    if arguments.compat:
+        export_compat(staged_records(TableStore(spark, workspace.staged)), csv_dir, zips)
+    else:
+        export_slices(spark, workspace.slices, csv_dir, zips)
 
 
 def _run(arguments: argparse.Namespace) -> None:

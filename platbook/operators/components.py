@@ -1,13 +1,16 @@
 """Connected components, for chains of any length and groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.skew import splittable_join
 from platbook.storage.scratch import materialize
 
+LAST_EDGES = 50_000
+
 
 def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect the members of each group through its smallest: n edges, not n * n."""
@@ -15,15 +18,16 @@ def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> Dat
     return splittable_join(memberships, hubs, group).selectExpr(f"{member} AS a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Label every ``node`` that the edges ``a``, ``b`` tie to another with a ``component``, one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the neighbour with the
     lowest hash, under a new hash at every step. The graph shrinks by a constant share each time, whatever its
-    shape, so the steps are logarithmic in number and ever cheaper. Finished components drop out.
+    shape, so the steps are logarithmic in number and ever cheaper. Finished components drop out. When no more
+    than ``last_edges`` remain, further steps would be all overhead, and a single task unites those.
     """
     graph, merges = _simple_graph(edges), []
-    while not merges or not graph.isEmpty():
+    while not merges or graph.count() > last_edges:
         leaders = materialize(_leaders(graph, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
@@ -31,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             graph = graph.drop(end).withColumnRenamed("component", end)
         graph = _simple_graph(graph)
 
-    labels = merges.pop()
+    labels = graph.coalesce(1).mapInPandas(_unite, merges[-1].schema)
     for leaders in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = splittable_join(leaders, later, ["component"], "left")
@@ -50,3 +54,20 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("ticket")["id"].alias("component"))
     )
+
+
+def _unite(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"], batch["b"]):
+            smaller, larger = sorted((root(a), root(b)))
+            parents[larger] = smaller
+    if parents:
+        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})

@@ -77,10 +77,8 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     if owned:
         laned = materialize(assign_lanes(sites, sites))
         probes, sites = laned if probes is sites else assign_lanes(probes, sites), laned
-    full_lanes = _placed(sites, reach).groupBy(*_CELL, "track").count().where(f"count > {crowd}").drop("count")
-    crowded = materialize(_visits(probes, full_lanes, reach).select(*probes.columns).distinct())
-    settled = []
-    if crowded.count() > crowd:
+    crowded, settled = _crowded_probes(probes, sites, reach, crowd), []
+    if crowded is not None:
         sites = materialize(_contenders(sites, reach, count))
         for narrow in reach.narrower():
             found = materialize(search(crowded, narrow))
@@ -90,6 +88,15 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     return union_all([*settled, search(probes, reach)])
 
 
+def _crowded_probes(probes: DataFrame, sites: DataFrame, reach: Reach, crowd: int) -> DataFrame | None:
+    """The probes that would visit a lane with more than ``crowd`` sites; None unless they are as many themselves."""
+    full_lanes = _placed(sites, reach).groupBy(*_CELL, "track").count().where(f"count > {crowd}").drop("count")
+    if full_lanes.isEmpty():
+        return None
+    crowded = materialize(_visits(probes, materialize(full_lanes), reach).select(*probes.columns).distinct())
+    return crowded if crowded.count() > crowd else None
+
+
 def _contenders(sites: DataFrame, reach: Reach, count: int) -> DataFrame:
     """Of sites that tie in place and time, those that can be among the best whichever owner asks."""
     tie = ["point", "day"] if reach.days else ["point"]

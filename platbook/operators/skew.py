@@ -31,7 +31,8 @@ class HotKeys:
     """The values of ``keys`` that have too many rows for one task. They steer the work, never the result."""
 
     keys: tuple[str, ...]
-    fingerprints: tuple[int, ...]
+    fingerprints: tuple[int, ...] = ()
+    salts: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -47,7 +48,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), tuple(row.fingerprint for row in largest))
+        salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
+        return cls(tuple(keys), tuple(row.fingerprint for row in largest), salts)
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -56,6 +58,16 @@ class HotKeys:
         """Whether a row has one of the hot keys; never null."""
         return F.xxhash64(*self.keys).isin(*self.fingerprints)
 
+    def deal(self, rows: DataFrame, salt: str = _SALT) -> DataFrame:
+        """Give each row of a hot key one of the salts, by its hash, so that a retried task deals the same way."""
+        dealt = F.pmod(F.hash("*"), F.lit(self.salts))
+        return rows.withColumn(salt, F.when(self.match(), dealt).otherwise(0))
+
+    def copy(self, rows: DataFrame, salt: str = _SALT) -> DataFrame:
+        """Repeat each row of a hot key for every salt that :meth:`deal` can give its partners."""
+        last_salt = F.when(self.match(), self.salts - 1).otherwise(0)
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in the shape whose oversized partitions adaptive execution can split.
@@ -80,9 +92,7 @@ def salted_join(
     hot = HotKeys.find(many, keys) if hot is None else hot
     if not hot:
         return splittable_join(many, few, keys, how)
-    last_salt = F.when(hot.match(), _salt_count(many) - 1).otherwise(0)
-    copies = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return _with_salt(many, hot).join(copies, [*keys, _SALT], how).drop(_SALT)
+    return hot.deal(many).join(hot.copy(few), [*keys, _SALT], how).drop(_SALT)
 
 
 def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,18 +105,8 @@ def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]
     hot = HotKeys.find(children, keys)
     if not hot:
         return parents.join(children, list(keys), "left")
-    children = _with_salt(children, hot)
+    children = hot.deal(children)
     # At most MAX_HOT_KEYS * MAX_SALTS rows.
     salts_in_use = F.broadcast(children.where(hot.match()).select(*keys, _SALT).distinct())
     copies = parents.join(salts_in_use, list(keys), "left").fillna(0, [_SALT])
     return copies.join(children, [*keys, _SALT], "left").drop(_SALT)
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-
-
-def _with_salt(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """The salt is a hash of the row, not a random number, so a retried task deals its rows out the same way."""
-    salt = F.pmod(F.hash("*"), F.lit(_salt_count(rows)))
-    return rows.withColumn(_SALT, F.when(hot.match(), salt).otherwise(0))

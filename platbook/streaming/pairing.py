@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from platbook.operators.frames import union_all
-from platbook.operators.skew import splittable_join
+from platbook.operators.skew import HotKeys, salted_join
 from platbook.plans.panel import PANEL_KEY, with_assessor_coordinates, with_match_flags
 from platbook.records import PARCEL
 from platbook.sources.worklist import ZipSelection
@@ -23,29 +23,49 @@ _STILL_WAITING = "waiting_at_close"
 
 
 def pair_documents(
-    documents: DataFrame, properties: DataFrame, out_dir: str, max_days_apart: int = 7, max_delay: str = "1 day"
+    documents: DataFrame,
+    properties: DataFrame,
+    out_dir: str,
+    max_days_apart: int = 7,
+    max_delay: str = "1 day",
+    hot_documents: HotKeys | None = None,
+    hot_properties: HotKeys | None = None,
 ) -> DataStreamWriter:
     """Append every pair of a document and a property that arrive within ``max_days_apart`` of each other.
 
     A row is held only until the watermark shows that no partner can come any more. A document that found none
     is then appended alone. ``max_delay`` is how far out of ``loaded_at`` order the streams may be.
+
+    The ``trans_id`` values that are known to be hot in either stream are salted. They decide where state is kept,
+    so they must not change between restarts.
     """
 
     def timed(rows: DataFrame, side: str, *columns: str) -> DataFrame:
         times = [f"loaded_at AS {side}_loaded", f"timestamp(loaded_at) AS {side}_time"]
         return rows.selectExpr(*columns, *times).withWatermark(f"{side}_time", max_delay)
 
+    documents = timed(documents, "document", *_DOCUMENT_COLUMNS)
+    properties = timed(properties, "property", "seq AS property_seq", "trans_id", PARCEL, "property_zip")
+    keys = ["trans_id"]
+    if hot_documents:
+        keys.append("document_salt")
+        documents, properties = hot_documents.deal(documents, keys[-1]), hot_documents.copy(properties, keys[-1])
+    if hot_properties:
+        keys.append("property_salt")
+        documents, properties = hot_properties.copy(documents, keys[-1]), hot_properties.deal(properties, keys[-1])
+
     # Watermarks need zoned times, which shift with daylight saving. They get a margin, and the plain times decide.
     limit, margin = f"INTERVAL {max_days_apart} DAYS", f"INTERVAL {24 * max_days_apart + 3} HOURS"
-    in_time = f"""
-        trans_id = document_id
-        AND property_time BETWEEN document_time - {margin} AND document_time + {margin}
-        AND abs(property_loaded - document_loaded) <= {limit}"""
-    pairs = timed(documents, "document", *_DOCUMENT_COLUMNS).join(
-        timed(properties, "property", "seq AS property_seq", "trans_id AS document_id", PARCEL, "property_zip"),
-        F.expr(in_time),
-        "left",
-    )
+    conditions = [
+        *(f"{key} = own_{key}" for key in keys),
+        f"property_time BETWEEN document_time - {margin} AND document_time + {margin}",
+        f"abs(property_loaded - document_loaded) <= {limit}",
+    ]
+    properties = properties.withColumnsRenamed({key: f"own_{key}" for key in keys})
+    pairs = documents.join(properties, F.expr(" AND ".join(conditions)), "left")
+    if hot_properties:
+        # One lone copy does not make a lone document. Whether there was any partner is settled at the close.
+        pairs = pairs.where(F.isnotnull("property_seq") | ~hot_properties.match())
     return _file_sink(pairs, _PAIR_SCHEMA, out_dir)
 
 
@@ -65,15 +85,19 @@ def read_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def link_properties(
-    properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str
+    properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str, hot: HotKeys | None = None
 ) -> DataStreamWriter:
-    """Append, by ZIP, each arriving property of the chosen ZIPs with every assessment of its parcel, or with none."""
+    """Append, by ZIP, each arriving property of the chosen ZIPs with every assessment of its parcel, or with none.
+
+    A stream cannot be scanned for ``hot`` parcels ahead of time, so take them from past properties.
+    """
     roll = with_assessor_coordinates(zips.restrict(assessments, "property_zip"))
-    linked = splittable_join(
+    linked = salted_join(
         zips.restrict(properties, "property_zip").withColumnRenamed("seq", "property_seq"),
         roll.selectExpr(*PANEL_KEY, "seq AS assessment_seq", "row_id", "za_lat", "za_long"),
         PANEL_KEY,
         "left",
+        hot or HotKeys(tuple(PANEL_KEY)),
     )
     by_zip = with_match_flags(linked).hint("rebalance", "property_zip")
     return _file_sink(by_zip, _LINK_SCHEMA, out_dir).partitionBy("property_zip")

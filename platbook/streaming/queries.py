@@ -1,10 +1,14 @@
 """The streaming jobs, run over the tables of a data folder until they have caught up. Each returns its table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.jobs.ingest import archive_ledger
 from platbook.operators.frames import union_all
+from platbook.operators.skew import HotKeys
+from platbook.plans.panel import PANEL_KEY
 from platbook.records import PARCEL
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.deliveries import ISSUE
@@ -45,18 +49,23 @@ def stream_upsert_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transaction_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair documents and properties as both arrive, and report documents whose properties do not come in time."""
     data, out_dir = DataFolder(spark, data_dir), scratch_folder(spark, "pairs")
-    replay_in_order(
-        [data["trans_main"], data["trans_property"]],
-        lambda documents, properties: pairing.pair_documents(documents, properties, out_dir),
+    documents, properties = data["trans_main"], data["trans_property"]
+    job = partial(
+        pairing.pair_documents,
+        out_dir=out_dir,
+        hot_documents=HotKeys.find(documents, ["trans_id"]),
+        hot_properties=HotKeys.find(properties, ["trans_id"]),
     )
-    pairing.close_pairs(data["trans_main"], out_dir)
+    replay_in_order([documents, properties], job)
+    pairing.close_pairs(documents, out_dir)
     return pairing.read_pairs(spark, out_dir)
 
 
 def stream_link_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link arriving properties of the listed ZIPs to the assessment roll, flag coordinates and file them by ZIP."""
     data, out_dir = DataFolder(spark, data_dir), scratch_folder(spark, "links")
-    drain(pairing.link_properties(table_stream(data, "trans_property"), data["asmt_main"], data.zips(), out_dir))
+    hot = HotKeys.find(data["trans_property"], PANEL_KEY)
+    drain(pairing.link_properties(table_stream(data, "trans_property"), data["asmt_main"], data.zips(), out_dir, hot))
     return pairing.read_links(spark, out_dir)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from platbook import cli
 from platbook.jobs import full_run, queries
-from platbook.jobs.export import OUTPUTS, PANEL, export_slices
+from platbook.jobs.export import OUTPUTS, PANEL, export_compat, export_slices
 from platbook.jobs.ingest import REJECTS, BadDeliveryError, archive_ledger, ingest, stored_catalog
 from platbook.jobs.slicing import slice_inventory, store_slices
 from platbook.plans.slicing import SLICE_TABLES, slice_table
@@ -165,6 +165,20 @@ def test_a_refresh_empties_the_slices_and_exports_that_lost_their_rows(spark, od
         assert rows_of(PANEL.read(spark, str(csv_dir), zips).select("zip").distinct()) == expected
 
 
+def test_a_compat_export_has_the_surplus_rows_in_all_outputs(spark, tmp_path):
+    place, properties = f"{PARCEL} property_zip", [("7", "1", "32003"), ("7", None, "32003")]
+    records = {name: table(spark, name) for name in RECORD_TABLES} | {
+        "asmt_main": table(spark, "asmt_main", f"row_id {place}", [("A", "1", "32003"), ("A", None, "32003")]),
+        "asmt_sale": table(spark, "asmt_sale", "row_id sale_seq_num", [("A", 1)]),
+        "trans_main": table(spark, "trans_main", "trans_id", [("7",)]),
+        "trans_property": table(spark, "trans_property", f"trans_id {place}", properties),
+    }
+    export_compat(records, str(tmp_path), ZipSelection.of(spark, "32003"))
+    assert exported(tmp_path / "za" / "zip=32003", "row_id", PARCEL) == [("A", "1")] * 2 + [("A", "")] * 2
+    assert exported(tmp_path / "zt" / "zip=32003", "trans_id", PARCEL) == [("7", "1"), ("7", "")] * 2
+    assert exported(tmp_path / "df" / "zip=32003", PARCEL, "trans_num") == [("1", "1"), ("1", "2"), ("", ""), ("", "")]
+
+
 def test_a_full_run_restarts_and_follows_new_archives(spark, layout, inbox, tmp_path, monkeypatch):
     out = tmp_path / "out"
 

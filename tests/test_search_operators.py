@@ -27,12 +27,13 @@ def scatter(source: random.Random, place: tuple[float, float], degrees: float) -
     return lat, (lon + 180) % 360 - 180
 
 
-def test_components_of_a_long_chain_a_large_star_and_random_edges(spark):
+@pytest.mark.parametrize("last_edges", [0, 100], ids=["contracted to the end", "finished in one task"])
+def test_components_of_a_long_chain_a_large_star_and_random_edges(spark, last_edges):
     pick = random.Random(1).randrange
     edges = [(number, number + 1) for number in range(300)] + [(1000, leaf) for leaf in range(1001, 1400)]
     edges += [(pick(2000, 2300), pick(2000, 2300)) for _ in range(150)] + [(1, 0), (5000, 5000)]
     found = {}
-    for node, component in connected_components(literal_frame(spark, edges, "a int, b int")).collect():
+    for node, component in connected_components(literal_frame(spark, edges, "a int, b int"), last_edges).collect():
         found.setdefault(component, []).append(node)
     expected = set(brute_force.components(edge for edge in edges if edge[0] != edge[1]).values())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
