@@ -16,7 +16,7 @@ from platbook.jobs.workspace import Workspace
 from platbook.session import build_session
 from platbook.sources.layout import Layout
 from platbook.sources.worklist import ALL_LISTED, ZipSelection
-from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE
+from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE, TableStore
 
 _QUERY_MODULES = (
     "jobs.queries",

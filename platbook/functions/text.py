@@ -38,8 +38,8 @@ def house_number(address: str | Column) -> Column:
 
 
 def sql_string(value: str) -> str:
-    """A text as a Spark SQL literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A text as a Spark SQL literal. Dollar signs are escaped too, or Spark would fill in ``${variables}``."""
+    escaped = value.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"})
     return f"'{escaped}'"
 
 

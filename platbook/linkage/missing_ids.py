@@ -8,6 +8,7 @@ from platbook.functions.values import set_digest
 from platbook.operators.edit_distance import closest_texts
 from platbook.operators.frames import with_values
 from platbook.operators.skew import splittable_join
+from platbook.operators.versions import rows_with_keys
 from platbook.records import ADDRESS, PARCEL, PARCEL_NUMBER
 from platbook.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def closest_addresses(properties: DataFrame, assessments: DataFrame, max_edits:
     block = ["property_zip", "house"]
     wanted = materialize(_addressed(properties.where(F.isnull(PARCEL)), "seq"))
     known = _addressed(with_values(assessments, PARCEL), PARCEL)
-    known = materialize(splittable_join(known, wanted.select(*block).distinct(), block, "left_semi"))
+    known = materialize(rows_with_keys(known, wanted, *block))
     matches = closest_texts(wanted, known, block, max_edits)
 
     # Many misspellings lead to the same set of addresses. One of them stands for all, by a digest of that set,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platbook.functions.values import positive_number, valid_amount, valid_date
+from platbook.functions.values import positive_number, valid_amount, valid_date, valid_year
 from platbook.operators.frames import union_all, with_values
 from platbook.operators.skew import splittable_join
 from platbook.operators.temporal import flag_nearby_dates
@@ -70,6 +70,22 @@ def parcel_year_panel(sales: DataFrame) -> DataFrame:
     )
 
 
+def building_state_at_sale(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Whether the main building that ``parcels`` describe today already stood, in that state, when each sale was made.
+
+    The panel puts today's building beside every past sale, even one of a vacant lot. Such sales distort price models
+    and repeat-sales indexes. A later effective year than the year built marks a major renovation.
+    """
+    years = parcels.select(PARCEL, *(valid_year(name).alias(name) for name in ("year_built", "effective_year_built")))
+    state = """
+        CASE WHEN year_built IS NULL THEN 'unknown'
+             WHEN year_built > sale_year THEN 'not_yet_built'
+             WHEN effective_year_built > sale_year THEN 'not_yet_renovated'
+             ELSE 'as_described' END AS building_state"""
+    described = splittable_join(sales, years, [PARCEL], "left")
+    return described.selectExpr("trans_id", PARCEL, "sale_date", "price", "year_built", state)
+
+
 def multi_parcel_price_allocation(records: Records) -> DataFrame:
     """Split the price of each deed over several parcels by their tax bills, or equally if a bill is unknown."""
     covered = identified_properties(records).select("trans_id", PARCEL)

@@ -8,6 +8,7 @@ from platbook.plans.entities import (
     MORTGAGE,
     current_parcels,
     dated_properties,
+    parcels_with_main_building,
     priced_deeds,
     sales,
     yearly_assessments,
@@ -37,6 +38,12 @@ def parcel_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.parcel_year_panel(sales(DataFolder(spark, data_dir)))
 
 
+def building_state_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sales took place before today's building was built or renovated, so that its traits do not apply."""
+    data = DataFolder(spark, data_dir)
+    return histories.building_state_at_sale(sales(data), parcels_with_main_building(data))
+
+
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale paired with the parcel's previous one, with holding time and return."""
     return resales.repeat_sale_pairs(sales(DataFolder(spark, data_dir)))

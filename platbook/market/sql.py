@@ -44,6 +44,17 @@ PARCEL_YEAR_PANEL = f"""
     FROM held GROUP BY import_parcel_id, panel_year
 """
 
+BUILDING_STATE_AT_SALE = f"""
+    WITH {ENTITIES},
+    buildings AS (
+        SELECT import_parcel_id, {year("year_built")} AS built, {year("effective_year_built")} AS renovated
+        FROM parcels JOIN {latest("asmt_building", "row_id", order="seq")} USING (row_id))
+    SELECT trans_id, import_parcel_id, sale_date, price, built AS year_built,
+           CASE WHEN built IS NULL THEN 'unknown' WHEN sale_year >= greatest(built, renovated) THEN 'as_described'
+                WHEN sale_year >= built THEN 'not_yet_renovated' ELSE 'not_yet_built' END AS building_state
+    FROM sales LEFT JOIN buildings USING (import_parcel_id)
+"""
+
 REPEAT_SALE_PAIRS = f"""
     WITH {ENTITIES}
     SELECT trans_id, import_parcel_id, sale_date, price, prior_trans_id, prior_sale_date, prior_price, holding_days,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platbook.operators.frames import union_all
 from platbook.operators.skew import splittable_join
+from platbook.operators.versions import rows_with_keys
 from platbook.storage.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def closest_texts(probes: DataFrame, targets: DataFrame, block: Sequence[str], m
 
     found = []
     for limit, sign_probes, sign_targets in searches:
-        in_play = splittable_join(targets, probes.select(*block).distinct(), block, "left_semi") if found else targets
+        in_play = rows_with_keys(targets, probes, *block) if found else targets
         pairs = splittable_join(
             sign_probes(probes), sign_targets(in_play).withColumnRenamed("text", "match"), [*block, "signature"]
         )

@@ -29,6 +29,11 @@ def latest_rows(rows: DataFrame, *keys: str, by: str = "seq") -> DataFrame:
     return first_rows(rows, keys, F.desc(by))
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose keys occur in ``wanted``. If those are few, the stored rows are not shuffled."""
+    return splittable_join(stored, wanted.select(*keys).distinct(), keys, "left_semi").select(*stored.columns)
+
+
 def replace_groups(
     stored: DataFrame, new: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
 ) -> DataFrame:

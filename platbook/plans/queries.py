@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platbook.plans.assessments import characteristics, with_assessor_sales
 from platbook.plans.columns import ASSESSMENT_SALE_COLUMNS, CHARACTERISTIC_COLUMNS, TRANSACTION_COLUMNS
-from platbook.plans.compat import build_compat_panel
+from platbook.plans.compat import build_compat_panel, surplus_by_zip
 from platbook.plans.document_panel import build_document_panel
 from platbook.plans.panel import build_panel, transactions
 from platbook.plans.slicing import select_zips
@@ -24,6 +24,12 @@ def sales_panel_compat(spark: SparkSession, data_dir: str, zipcode: str = ALL_LI
     return build_compat_panel(data, data.zips(zipcode))
 
 
+def compat_surplus(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
+    """How much of each ZIP's compat panel is surplus, to judge old results and to size a compat run beforehand."""
+    data = DataFolder(spark, data_dir)
+    return surplus_by_zip(data, data.zips(zipcode))
+
+
 def sales_panel_per_document(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
     """A panel with one row per document and parcel, and building totals, so that a sale is numbered once."""
     data = DataFolder(spark, data_dir)

@@ -154,6 +154,12 @@ COMPAT_SALES_PANEL = f"""
         JOIN described c ON c.property_zip = d.zip AND c.import_parcel_id IS NOT DISTINCT FROM p.import_parcel_id)
 """
 
+COMPAT_SURPLUS = f"""
+    SELECT zip, coalesce(plain, 0) AS panel_rows, compat_rows, 1 - panel_rows / compat_rows AS surplus_share
+    FROM (SELECT property_zip AS zip, count(*) AS compat_rows FROM ({COMPAT_SALES_PANEL}) GROUP BY ALL)
+    LEFT JOIN (SELECT property_zip AS zip, count(*) AS plain FROM ({SALES_PANEL}) GROUP BY ALL) USING (zip)
+"""
+
 DOCUMENT_PANEL = f"""
     WITH totals AS (
         SELECT row_id, count(*) AS buildings, sum({number("building_area_sq_ft")}) AS total_area,

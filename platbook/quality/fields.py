@@ -1,11 +1,19 @@
 """Which fields are filled, and which of their values convert."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.functions.text import sql_name
 from platbook.functions.values import valid_amount, valid_date, valid_id
-from platbook.operators.frames import literal_frame, union_all, union_labelled
+from platbook.operators.frames import literal_frame, union_all, union_labelled, with_values
 from platbook.records import Records
+from platbook.sources.layout import MemberLayout
+
+# How to read the declared types that ingestion leaves as text.
+_READERS = {"int": valid_id, "bigint": valid_id, "decimal": valid_amount, "money": valid_amount, "date": valid_date}
+_CHECKS_TYPE = "array<struct<field_name: string, declared_type: string, value: string, misfit: boolean>>"
 
 
 def typed_documents(documents: DataFrame) -> DataFrame:
@@ -19,6 +27,35 @@ def typed_documents(documents: DataFrame) -> DataFrame:
     return documents.select("seq", *typed.values(), F.nullif(F.concat_ws(",", *bad), F.lit("")).alias("bad_fields"))
 
 
+def type_conformance(records: Records, members: Sequence[MemberLayout]) -> DataFrame:
+    """For each filled field that the layout declares a number or a date, how many of its values are none.
+
+    Text fields swallow anything, so a delivery whose fields have shifted loads without a complaint. Here it shows.
+    """
+    values = {}
+    for member in members:
+        checks = [
+            F.struct(
+                F.lit(field.name).alias("field_name"),
+                F.lit(field.declared_type).alias("declared_type"),
+                F.col(sql_name(field.name)).alias("value"),
+                _READERS[field.declared_type](sql_name(field.name)).isNull().alias("misfit"),
+            )
+            for field in member.fields
+            if field.declared_type in _READERS and not field.is_integer
+        ]
+        values[member.table_name] = records[member.table_name].select(F.inline(F.array(*checks).cast(_CHECKS_TYPE)))
+    return (
+        with_values(union_labelled(values, "table_name"), "value")
+        .groupBy("table_name", "field_name", "declared_type")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.count_if("misfit").alias("misfit_count"),
+            F.expr("min(value) FILTER (WHERE misfit) AS first_misfit"),
+        )
+    )
+
+
 def profile_text_columns(tables: Records) -> DataFrame:
     """Nulls, exact distinct count, longest and commonest value of every text column, in one pass per table.
 

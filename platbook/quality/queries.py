@@ -6,6 +6,7 @@ from platbook.plans.entities import dated_properties, documents
 from platbook.quality import coverage, fields, keys, links, sampling
 from platbook.records import RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
+from platbook.sources.deliveries import delivered_records
 from platbook.storage.table_store import Replace, TableStore
 
 
@@ -14,6 +15,14 @@ def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.typed_documents(DataFolder(spark, data_dir)["trans_main"])
 
 
+def declared_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered values do not fit the type that the layout declares, which exposes shifted fields."""
+    data = DataFolder(spark, data_dir)
+    members = data.layout().members()
+    delivered = {member.table_name: delivered_records(data["update_lines"], member) for member in members}
+    return fields.type_conformance(delivered, members)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the seven record tables, to see which fields are usable."""
     data = DataFolder(spark, data_dir)

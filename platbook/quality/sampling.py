@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platbook.operators.frames import with_values
 from platbook.operators.ordered import number_rows
-from platbook.operators.skew import salted_join, splittable_join
+from platbook.operators.versions import rows_with_keys
 from platbook.plans.entities import current_parcels
 from platbook.records import LOCATING_TABLES, PARCEL, RECORD_TABLES, Records
 from platbook.storage.scratch import materialize
@@ -38,15 +38,11 @@ def draw_parcels(records: Records, share: float, seed: int) -> DataFrame:
 
 def records_of_parcels(records: Records, parcels: DataFrame) -> Records:
     """The rows of all seven tables that belong to the given distinct parcels, following ``row_id`` and ``trans_id``."""
-    chosen = {
-        table: salted_join(records[table], parcels.select(PARCEL), [PARCEL], "left_semi")
-        for table in LOCATING_TABLES.values()
-    }
+    chosen = {table: rows_with_keys(records[table], parcels, PARCEL) for table in LOCATING_TABLES.values()}
     for table in RECORD_TABLES.values():
         if table.name not in chosen:
-            keys = chosen[LOCATING_TABLES[table.key]].select(table.key).distinct()
-            chosen[table.name] = splittable_join(records[table.name], keys, [table.key], "left_semi")
-    return {name: rows.select(*records[name].columns) for name, rows in chosen.items()}
+            chosen[table.name] = rows_with_keys(records[table.name], chosen[LOCATING_TABLES[table.key]], table.key)
+    return chosen
 
 
 def store_sample(records: Records, store: TableStore, share: float = 0.1, seed: int = 0) -> None:

@@ -3,6 +3,7 @@
 from platbook.functions.sql import amount, date, distance, point
 from platbook.plans.sql import BUILDING_KEY, ENTITIES, LISTED_ZIPS, padded
 from platbook.records import RECORD_TABLES
+from platbook.sources.sql import LINE_TABLES
 from platbook.sources.tables import TABLE_SCHEMAS
 
 TYPED_TRANSACTIONS = f"""
@@ -15,6 +16,18 @@ TYPED_TRANSACTIONS = f"""
     FROM trans_main
 """
 
+DECLARED_TYPE_CONFORMANCE = f"""
+    WITH {LINE_TABLES},
+    checked AS (
+        SELECT *, CASE WHEN date_type IN ('int', 'bigint') THEN NOT regexp_full_match(value, '[0-9]{{1,18}}')
+                       WHEN date_type IN ('decimal', 'money') THEN {amount("value")} IS NULL
+                       WHEN date_type = 'date' THEN {date("value")} IS NULL END AS misfit
+        FROM record_fields WHERE value IS NOT NULL)
+    SELECT record_table AS table_name, field_name, date_type AS declared_type, count(*) AS value_count,
+           count(*) FILTER (misfit) AS misfit_count, min(value) FILTER (misfit) AS first_misfit
+    FROM checked WHERE misfit IS NOT NULL GROUP BY ALL
+"""
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(sum(n), 0)::BIGINT AS row_count,

@@ -36,6 +36,9 @@ NULL_TOKENS = (
 # The declared types that become integers. All others stay text, which keeps leading zeros and odd values.
 INTEGER_TYPES = ("smallint",)
 
+# The columns that the jobs put beside a record's fields.
+RESERVED_NAMES = ("archive_name", "line_no", "line_id", "batch_no", "seq", "zip")
+
 MAX_LAYOUT_FIELDS = 100_000
 
 _WORD_BORDER = re.compile("(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
@@ -49,6 +52,7 @@ class LayoutError(ValueError):
 class Field:
     position: int
     name: str
+    declared_type: str
     is_integer: bool
 
 
@@ -95,7 +99,8 @@ class Layout:
         for family, table_name, position, name, declared_type in rows:
             if position is None or not name:
                 raise LayoutError(f"a field of {family}/{table_name} lacks its position or its name")
-            field = Field(position, _WORD_BORDER.sub("_", name).lower(), declared_type in integer_types)
+            column = _WORD_BORDER.sub("_", name).lower()
+            field = Field(position, column, declared_type, is_integer=declared_type in integer_types)
             self._fields[family, table_name].add(field)
 
     @classmethod
@@ -112,8 +117,8 @@ class Layout:
             raise LayoutError(f"the layout lacks the table {family}/{listed_as}")
         if [field.position for field in fields] != list(range(len(fields))):
             raise LayoutError(f"the positions of {family}/{listed_as} do not run from 0 without gaps or repeats")
-        if len({field.name for field in fields}) < len(fields):
-            raise LayoutError(f"{family}/{listed_as} uses a field name twice")
+        if len({field.name for field in fields}.difference(RESERVED_NAMES)) < len(fields):
+            raise LayoutError(f"{family}/{listed_as} uses a field name twice, or one of {', '.join(RESERVED_NAMES)}")
         return MemberLayout(table_name, f"{family}\\{table.stem}.txt", tuple(fields), self._null_tokens)
 
     def members(self) -> list[MemberLayout]:

@@ -17,7 +17,7 @@ LINE_TABLES = rf"""
         FROM (SELECT DISTINCT line_id, batch_no, member_name, line_text FROM update_lines)
         WHERE NOT regexp_full_match(line_text, ' *\r?')),
     line_fields AS (
-        SELECT line_id, batch_no, record_table, ordinal, field_name, date_type = 'smallint' AS is_integer,
+        SELECT line_id, batch_no, record_table, ordinal, field_name, date_type, date_type = 'smallint' AS is_integer,
                if(fields[ordinal + 1] IN {NULL_TOKENS}, NULL, fields[ordinal + 1]) AS value
         FROM split_lines JOIN members USING (member_name) JOIN field_layout USING (family, table_name)),
     line_checks AS (

@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platbook.functions.text import sql_name
+from platbook.operators.frames import union_all
+from platbook.operators.skew import splittable_join
 from platbook.operators.versions import replace_groups
 from platbook.session import run_together
 from platbook.storage.folders import Location
@@ -19,7 +23,7 @@ from platbook.storage.scratch import scratch_folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
-# Readers apply pending merges with one anti join each, so a table is rewritten when it has more than this.
+# Readers pay for pending merges with a join, so a table is rewritten whole when it would have more than this.
 MAX_PENDING_MERGES = 8
 
 
@@ -41,11 +45,15 @@ class Replace:
 
 @dataclass(frozen=True)
 class Merge:
-    """Let the rows take the place of all stored rows with the same ``keys``. Only the new rows are written."""
+    """Let the rows take the place of all stored rows with the same ``keys``, without rewriting the others.
+
+    If given, ``replaced`` lists the keys instead. It includes those of the rows, and those that are left without any.
+    """
 
     table: str
     rows: DataFrame
     keys: Sequence[str]
+    replaced: DataFrame | None = None
 
 
 type Change = Append | Replace | Merge
@@ -92,38 +100,52 @@ class TableStore:
         version = self.version
         manifest = self._manifest(version)
         folder = f"commit={version + 1:06d}-{uuid4().hex[:8]}"
-        entries = run_together(self.spark, lambda change: self._write(change, manifest, folder), changes)
+        entries = run_together(
+            self.spark, lambda change: self._write(change, manifest.get(change.table), folder), changes
+        )
         manifest |= {change.table: entry for change, entry in zip(changes, entries)}
         self._manifest_file(version + 1).create_json(manifest)
 
-    def _write(self, change: Change, manifest: dict, folder: str) -> dict:
+    def _write(self, change: Change, entry: dict | None, folder: str) -> dict:
         """Write one change and return its table's new manifest entry."""
-        rows, entry = change.rows, manifest.get(change.table)
-        fresh = {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder], "merges": []}
         if entry is None or isinstance(change, Replace):
-            entry = fresh
-        elif StructType.fromJson(entry["schema"]).simpleString() != rows.schema.simpleString():
+            self._save(change.rows, change.table, folder)
+            return {"schema": change.rows.schema.toNullable().jsonValue(), "folders": [folder], "merges": []}
+        if StructType.fromJson(entry["schema"]).simpleString() != change.rows.schema.simpleString():
             raise ValueError(f"the new rows of {change.table} differ in their columns from the stored ones")
-        elif isinstance(change, Append):
-            if entry["merges"]:
-                raise ValueError(f"{change.table} is kept by merging, so rows cannot be appended to it")
-            entry = entry | {"folders": [*entry["folders"], folder]}
-        elif len(entry["merges"]) < MAX_PENDING_MERGES:
-            entry = entry | {"merges": [*entry["merges"], {"folder": folder, "keys": list(change.keys)}]}
-        else:
-            rows, entry = replace_groups(self._rows(change.table, entry), rows, change.keys), fresh
-        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet((self.root / change.table / folder).path)
-        return entry
+        keys = list(change.keys) if isinstance(change, Merge) else None
+        if entry["merges"] and keys != entry["keys"]:
+            raise ValueError(f"{change.table} can only be replaced, or merged into by {entry['keys']}")
+
+        if isinstance(change, Append):
+            return entry | {"folders": [*entry["folders"], self._save(change.rows, change.table, folder)]}
+        if len(entry["merges"]) >= MAX_PENDING_MERGES:
+            whole = replace_groups(self._rows(change.table, entry), change.rows, keys, change.replaced)
+            return self._write(Replace(change.table, whole), entry, folder)
+        merge = {"rows": self._save(change.rows, change.table, folder), "replaced": folder}
+        if change.replaced is not None:
+            merge["replaced"] = self._save(change.replaced.select(*keys), change.table, f"{folder}-keys")
+        return entry | {"keys": keys, "merges": [*entry["merges"], merge]}
+
+    def _save(self, rows: DataFrame, table: str, folder: str) -> str:
+        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet((self.root / table / folder).path)
+        return folder
 
     def _rows(self, table: str, entry: dict) -> DataFrame:
-        def scan(*folders: str) -> DataFrame:
-            paths = [(self.root / table / folder).path for folder in folders]
-            return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        """Stack the table's folders and merges, and keep of each key the rows of the last merge that replaced it."""
+        schema = StructType.fromJson(entry["schema"])
 
-        rows = scan(*entry["folders"])
-        for merge in entry["merges"]:
-            rows = replace_groups(rows, scan(merge["folder"]), merge["keys"])
-        return rows
+        def scan(folders: Sequence[str], merge_no: int) -> DataFrame:
+            paths = [(self.root / table / folder).path for folder in folders]
+            return self.spark.read.schema(schema).parquet(*paths).withColumn("_merge_no", F.lit(merge_no))
+
+        rows, merges = scan(entry["folders"], 0), list(enumerate(entry["merges"], 1))
+        if merges:
+            rows = union_all([rows, *(scan([merge["rows"]], number) for number, merge in merges)])
+            replaced = union_all(scan([merge["replaced"]], number) for number, merge in merges)
+            last = replaced.groupBy(*entry["keys"]).agg(F.max("_merge_no").alias("_last"))
+            rows = splittable_join(rows, last, entry["keys"], "left").where("_merge_no = zeroifnull(_last)")
+        return rows.selectExpr(*map(sql_name, schema.names))
 
     def _manifest(self, version: int) -> dict:
         return self._manifest_file(version).read_json() if version else {}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platbook.jobs.ingest import stage_archives
-from platbook.operators.versions import latest_rows
+from platbook.operators.versions import latest_rows, rows_with_keys
 from platbook.plans.columns import KEPT_COLUMNS
 from platbook.sources.deliveries import delivered_copies, distinct_lines
 from platbook.sources.layout import Layout
@@ -54,9 +54,10 @@ def upsert_assessments(lines: DataFrame, staged: DataFrame, layout: Layout, stor
         store.commit(Replace(ASSESSMENTS, start))
 
     def merge(batch: DataFrame) -> None:
+        delivered = latest_rows(delivered_copies(batch, member), "row_id", by="line_id")
+        stored = rows_with_keys(store.read(ASSESSMENTS).select("row_id", "last_line_id"), delivered, "row_id")
         newer = (
-            latest_rows(delivered_copies(batch, member), "row_id", by="line_id")
-            .join(store.read(ASSESSMENTS).select("row_id", "last_line_id"), "row_id", "left")
+            delivered.join(stored, "row_id", "left")
             .where("last_line_id IS NULL OR line_id > last_line_id")
             .selectExpr(*columns, "line_id AS last_line_id")
         )

@@ -8,7 +8,7 @@ from platbook.functions.values import nulls_last, valid_amount, valid_date
 from platbook.operators.frames import with_values
 from platbook.operators.ordered import number_rows
 from platbook.operators.skew import splittable_join
-from platbook.operators.versions import first_rows, latest_rows
+from platbook.operators.versions import first_rows, latest_rows, rows_with_keys
 from platbook.plans.entities import DEED
 from platbook.records import PARCEL
 from platbook.storage.scratch import materialize
@@ -34,9 +34,9 @@ def monthly_volume(documents: DataFrame, store: TableStore, late_after_days: int
 
     def add(batch: DataFrame) -> None:
         offered = _contributions(batch, late_after_days)
-        counted = store.read(_COUNTED_DOCUMENTS, like=offered).toDF("trans_id", "old_arrival", "old")
-        accepted = offered.join(counted, "trans_id", "left").where("old_arrival IS NULL OR arrival < old_arrival")
-        accepted = materialize(accepted)
+        counted = rows_with_keys(store.read(_COUNTED_DOCUMENTS, like=offered), batch, "trans_id")
+        compared = offered.join(counted.toDF("trans_id", "old_arrival", "old"), "trans_id", "left")
+        accepted = materialize(compared.where("old_arrival IS NULL OR arrival < old_arrival"))
         added = accepted.select("contribution.*")
         taken_back = accepted.select("old.*").selectExpr(*_MONTH, *(f"-{name}" for name in _MEASURES))
         totals = (
@@ -57,9 +57,10 @@ def parcel_history(documents: DataFrame, properties: DataFrame, store: TableStor
 
     def renumber(batch: DataFrame) -> None:
         shown = ["trans_id", "seq", "recording_date", "sales_price_amount", "data_class_stnd_code"]
-        arrived = materialize(_with_parcels(latest_rows(batch, "trans_id").select(*shown), properties))
-        earlier = _rows_of_parcels(store.read(PARCEL_HISTORY, like=arrived), arrived)
-        history = materialize(latest_rows(arrived.union(earlier), PARCEL, "trans_id"))
+        history = materialize(_with_parcels(latest_rows(batch, "trans_id").select(*shown), properties))
+        if PARCEL_HISTORY in store:
+            earlier = rows_with_keys(store.read(PARCEL_HISTORY).drop("document_num"), history, PARCEL)
+            history = materialize(latest_rows(history.unionByName(earlier), PARCEL, "trans_id"))
         numbered = number_rows(history, [PARCEL], [*nulls_last("recording_date"), "trans_id"], "document_num")
         store.commit(Merge(PARCEL_HISTORY, numbered, [PARCEL]))
 
@@ -77,7 +78,8 @@ def recording_episodes(
 
     def extend(batch: DataFrame) -> None:
         dated = with_values(batch.select("trans_id", valid_date("recording_date").alias("day")), "day").distinct()
-        new = materialize(dated.join(store.read(_SEEN_EVENTS, like=dated), dated.columns, "left_anti"))
+        seen = rows_with_keys(store.read(_SEEN_EVENTS, like=dated), batch, "trans_id")
+        new = materialize(dated.join(seen, dated.columns, "left_anti"))
         days = (
             _with_parcels(new, properties)
             .groupBy(PARCEL, F.col("day").alias("first_date"), F.col("day").alias("last_date"))
@@ -85,7 +87,7 @@ def recording_episodes(
         )
         if EPISODES in store:
             days = materialize(days)
-            days = days.union(_rows_of_parcels(store.read(EPISODES), days))
+            days = days.unionByName(rows_with_keys(store.read(EPISODES), days, PARCEL))
         store.commit(Append(_SEEN_EVENTS, new), Merge(EPISODES, _merge_spans(days, max_gap_days), [PARCEL]))
 
     return for_each_batch(documents, extend, store)
@@ -114,10 +116,6 @@ def _with_parcels(documents: DataFrame, properties: DataFrame) -> DataFrame:
     return splittable_join(covered, documents, ["trans_id"]).distinct()
 
 
-def _rows_of_parcels(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    return splittable_join(stored, touched.select(PARCEL).distinct(), [PARCEL], "left_semi").select(*touched.columns)
-
-
 def _merge_spans(spans: DataFrame, max_gap_days: int) -> DataFrame:
     """Unite a parcel's spans that overlap or nearly do. It has at most two per day, which bounds its window."""
     by_start = Window.partitionBy(PARCEL).orderBy("first_date")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.frames import union_all
-from platbook.operators.skew import HotKeys, salted_join, splittable_join
-from platbook.operators.versions import replace_groups
+from platbook.operators.skew import splittable_join
+from platbook.operators.versions import replace_groups, rows_with_keys
 from platbook.plans.columns import KEPT_COLUMNS
 from platbook.plans.panel import PANEL_KEY, build_panel
 from platbook.records import Records
@@ -16,7 +16,7 @@ from platbook.sources.deliveries import ISSUE, delivered_copies, distinct_lines
 from platbook.sources.layout import Layout
 from platbook.sources.worklist import ZipSelection
 from platbook.storage.scratch import materialize
-from platbook.storage.table_store import Replace, TableStore
+from platbook.storage.table_store import Merge, Replace, TableStore
 from platbook.updates.merges import last_batches
 
 PANEL = "sales_panel"
@@ -42,21 +42,18 @@ def refresh_panel(records: Records, zips: ZipSelection, lines: DataFrame, layout
     candidates = [delivered[table].union(earlier[table]) for table in _AMENDMENTS]
     amendments = dict(zip(_AMENDMENTS, run_together(store.spark, _from_last_batch, candidates)))
 
-    delivered_ids = union_all(rows.select("trans_id") for rows in delivered.values()).distinct()
     placements = union_all(
         tables["trans_property"].select("trans_id", *PANEL_KEY) for tables in (records, earlier, amendments)
     )
-    touched = splittable_join(placements, delivered_ids, ["trans_id"], "left_semi").select(*PANEL_KEY)
-    touched = materialize(touched.distinct())
+    touched = rows_with_keys(placements, union_all(delivered.values()), "trans_id")
+    touched = materialize(touched.select(*PANEL_KEY).distinct())
 
-    hot = HotKeys.find(records["trans_property"], PANEL_KEY)
     amended = {table: _amended(records[table], rows, table) for table, rows in amendments.items()}
-    amended["trans_property"] = salted_join(amended["trans_property"], touched, PANEL_KEY, "left_semi", hot)
-    amended["asmt_main"] = records["asmt_main"].join(touched, PANEL_KEY, "left_semi")
+    amended["trans_property"] = rows_with_keys(amended["trans_property"], touched, *PANEL_KEY)
+    amended["asmt_main"] = rows_with_keys(records["asmt_main"], touched, *PANEL_KEY)
     rebuilt = build_panel(ChainMap(amended, records), zips).withColumn("refreshed", F.lit(True))
-    carried_over = salted_join(store.read(PANEL), touched, PANEL_KEY, "left_anti", hot)
     store.commit(
-        Replace(PANEL, rebuilt.unionByName(carried_over)),
+        Merge(PANEL, rebuilt, PANEL_KEY, replaced=touched),
         *(Replace(_AMENDMENTS[table], rows) for table, rows in amendments.items()),
     )
 

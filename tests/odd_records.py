@@ -18,7 +18,7 @@ _SMALLINTS = ("building_or_improvement_number", "sale_seq_num", "property_sequen
 _FIXED_POSITIONS = {"asmt_main": {29: "property_zip"}, "trans_main": {6: "recording_date", 7: "sales_price_amount"}}
 
 _ZIPS = ["32003", "32003", "32003", "01234", "01234", "71505", "a/b=c%"]
-_BAD_ZIPS = ["1234", " 32003", "32003-0037", "00000", "0000", "", "3200X", "32003\n"]
+_BAD_ZIPS = ["1234", " 32003", "32003-0037", "00000", "0000", "", "3200X", "32003\n", "o'hare\\", "${spark.master}"]
 _BAD_NUMBERS = ["1,250.00", "UNK", "1e5", " 2000", "2000\n", "٢٠٠٠", ".5", "5.", "-3000", "0", "", "1234567890123"]
 _BAD_DATES = ["2011-02-30", "03/15/2009", "2011-2-3", "1899-12-31", "2100-01-01", "2011-02-03 ", "2011-02-03\n", ""]
 _ODD_TEXTS = ['1 "OPEN', "2 A,B\\", "  3 PAD ", "4 PEÑA ß", "5 TWO\nLINES", "6 CR\rLF\r\nX", "#7", "", "NA", "8 🏠", "-"]
@@ -75,7 +75,7 @@ def archive(members: Mapping[str, str], compression: int = zipfile.ZIP_DEFLATED)
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All input tables. One parcel holds a third of the properties."""
     maker = _Maker(seed)
-    worklist = ["32003", "1234", "01234", None, "99999", "32003-0037", "a/b=c%", "", "o'hare\\"]
+    worklist = ["32003", "1234", "01234", None, "99999", "32003-0037", "a/b=c%", "", "o'hare\\", "${spark.master}"]
     return maker.records(documents=500) | {
         "field_layout": layout_rows(),
         "zip_worklist": [{"zipcode": code} for code in worklist],
@@ -200,7 +200,8 @@ class _Maker:
         return self._building_key(parcel) | {
             "total_bedrooms": self._number(1, 5),
             "total_calculated_bath_count": self._number(1, 4),
-            "year_built": self._mostly(self.random.choice(["1700", "1959", "1960", "1989", "1990"]), ["0", "19XX"]),
+            "year_built": self._mostly(self.random.choice(["1959", "1960", "1989", "1990", "2011"]), ["0", "19XX"]),
+            "effective_year_built": self._code("2010", "2012", None),
             "property_land_use_stnd_code": self._code("RS10", "RC20", "unknown"),
             "building_area_sq_ft": self._number(5, 30, 100),
         }

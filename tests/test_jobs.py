@@ -219,6 +219,11 @@ def test_the_stages_from_the_command_line(spark, empty, inbox, tmp_path):
         assert path.read_text().splitlines()[0].split(",") == output.columns
     assert exported(out / "csv" / "zt" / "zip=01234", "recording_date") == [("2010",), ("2001",), ("2005",)]
 
+    # Without repeated or null keys there are no surplus rows.
+    cli.main(["export", "--out-dir", str(out), "--compat", "--csv-dir", str(out / "compat")])
+    plain, compat = (exported(out / folder / "df" / "zip=01234", *PANEL.columns) for folder in ("csv", "compat"))
+    assert compat == plain
+
 
 def test_queries_from_the_command_line(spark, odd, tmp_path, capsys):
     cli.main(["list"])

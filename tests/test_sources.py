@@ -23,9 +23,8 @@ from tests import brute_force
 from tests.odd_records import archive, field_names, member_name
 from tests.support import final_plan, rows_of, run_sql, settings, sort_rows
 
-MEMBER = MemberLayout(
-    "sample", "Sample.txt", (Field(0, "key", False), Field(1, "text", False), Field(2, "number", True)), ("", "NA")
-)
+FIELDS = (Field(0, "key", "char", False), Field(1, "text", "char", False), Field(2, "number", "smallint", True))
+MEMBER = MemberLayout("sample", "Sample.txt", FIELDS, null_tokens=("", "NA"))
 
 # Each line with the record that it gives, or the reason why it gives none.
 LINES = {

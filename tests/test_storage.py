@@ -49,9 +49,10 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
 def test_merges_replace_whole_groups_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_store, "MAX_PENDING_MERGES", 2)
     store, expected = TableStore(spark, str(tmp_path)), {}
-    for step, keys in enumerate(["aab", "b", "bbc", "a", "c"]):
-        store.commit(Merge("groups", pairs(spark, *((key, step) for key in keys)), ["key"]))
-        expected |= {key: [(key, step)] * keys.count(key) for key in keys}
+    for step, (keys, removed) in enumerate([("aabd", ""), ("b", ""), ("cc", "b"), ("a", "d"), ("b", ""), ("", "c")]):
+        rows, replaced = (pairs(spark, *((key, step) for key in listed)) for listed in (keys, keys + removed))
+        store.commit(Merge("groups", rows, ["key"], replaced if removed else None))
+        expected |= {key: [(key, step)] * keys.count(key) for key in keys + removed}
         assert rows_of(store.read("groups")) == sorted(row for rows in expected.values() for row in rows)
 
 
