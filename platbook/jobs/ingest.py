@@ -14,7 +14,7 @@ from platbook.sources.audit import UNREADABLE, audit_archives
 from platbook.sources.layout import Layout
 from platbook.sources.lines import rejected_lines
 from platbook.storage.csv_export import CSV_OPTIONS
-from platbook.storage.scratch import materialize
+from platbook.storage.scratch import materialize, scratch_scope
 from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE, Append, Replace, TableStore
 
 LEDGER = "archive_ledger"
@@ -38,7 +38,8 @@ def ingest(
 ) -> TableStore:
     """Stage the archives of a folder (see ``read_archives``) that are not staged yet, and return the store."""
     store = TableStore(spark, Workspace(out_dir).staged, rows_per_file)
-    stage_archives(read_archives(spark, archive_dir), layout, store, strict)
+    with scratch_scope(spark):
+        stage_archives(read_archives(spark, archive_dir), layout, store, strict)
     return store
 
 

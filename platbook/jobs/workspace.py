@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Workspace:
+    """The paths within an output folder."""
+
     out_dir: str
 
     @property

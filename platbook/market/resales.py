@@ -38,6 +38,7 @@ def resales(sales: DataFrame) -> DataFrame:
 
 
 def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
+    """One flat row per resale. The return is null for two sales on the same day."""
     return resales(sales).selectExpr(
         "trans_id",
         PARCEL,

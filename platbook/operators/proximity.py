@@ -22,7 +22,7 @@ from platbook.storage.scratch import materialize
 # An owner with more sites than this has its own lane.
 BUSY_OWNER_SITES = 20
 
-# Where both the sites of a lane and the probes that visit such lanes are more than this, narrower searches go first.
+# More sites than this in one lane of a cell are a crowd.
 CROWD = 1_000
 
 _CELL = ["band", "sector", "period"]
@@ -64,8 +64,9 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     Both frames need a unique ``id``, and are read several times. The result has the probe's ``id``, the ``site``,
     its ``distance_m`` and its ``rank``.
 
-    A probe in a crowd would meet very many sites only to keep a few. It is therefore tried on narrower reaches
-    first, and is settled as soon as one of them yields ``count`` sites.
+    A probe in a crowd would meet very many sites only to keep a few. So sites that tie in place and time are
+    thinned to those that can win. If many probes still face a crowd, they try narrower reaches first, and each is
+    settled as soon as one of those yields ``count`` sites.
     """
     owned = "owner" in sites.columns
 
@@ -77,10 +78,14 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     if owned:
         laned = materialize(assign_lanes(sites, sites))
         probes, sites = laned if probes is sites else assign_lanes(probes, sites), laned
-    crowded, settled = _crowded_probes(probes, sites, reach, crowd), []
-    if crowded is not None:
+    settled = []
+    if not _full_lanes(sites, reach, crowd).isEmpty():
         sites = materialize(_contenders(sites, reach, count))
+        visits = _visits(probes, materialize(_full_lanes(sites, reach, crowd)), reach)
+        crowded = materialize(visits.select(*probes.columns).distinct())
         for narrow in reach.narrower():
+            if crowded.count() <= crowd:
+                break
             found = materialize(search(crowded, narrow))
             complete = found.where(f"rank = {count}").select("id")
             settled.append(found.join(complete, "id", "left_semi"))
@@ -88,13 +93,8 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     return union_all([*settled, search(probes, reach)])
 
 
-def _crowded_probes(probes: DataFrame, sites: DataFrame, reach: Reach, crowd: int) -> DataFrame | None:
-    """The probes that would visit a lane with more than ``crowd`` sites; None unless they are as many themselves."""
-    full_lanes = _placed(sites, reach).groupBy(*_CELL, "track").count().where(f"count > {crowd}").drop("count")
-    if full_lanes.isEmpty():
-        return None
-    crowded = materialize(_visits(probes, materialize(full_lanes), reach).select(*probes.columns).distinct())
-    return crowded if crowded.count() > crowd else None
+def _full_lanes(sites: DataFrame, reach: Reach, crowd: int) -> DataFrame:
+    return _placed(sites, reach).groupBy(*_CELL, "track").count().where(f"count > {crowd}").drop("count")
 
 
 def _contenders(sites: DataFrame, reach: Reach, count: int) -> DataFrame:

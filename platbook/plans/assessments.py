@@ -31,10 +31,12 @@ def roll_up(rows: DataFrame, code: str, measures: list[str]) -> DataFrame:
 
 
 def garages_per_building(records: Records) -> DataFrame:
+    """The garage codes, area and number of cars of each building that has a garage."""
     return roll_up(project(records, "asmt_garage"), "garage_stnd_code", ["garage_area_sq_ft", "garage_no_of_cars"])
 
 
 def pools_per_building(records: Records) -> DataFrame:
+    """The pool codes and size of each building that has a pool."""
     return roll_up(project(records, "asmt_pool"), "pool_stnd_code", ["pool_size"])
 
 

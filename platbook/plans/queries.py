@@ -25,7 +25,7 @@ def sales_panel_compat(spark: SparkSession, data_dir: str, zipcode: str = ALL_LI
 
 
 def compat_surplus(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
-    """How much of each ZIP's compat panel is surplus, to judge old results and to size a compat run beforehand."""
+    """How much of each ZIP's compat panel is surplus, to weigh old results and to size a compat run beforehand."""
     data = DataFolder(spark, data_dir)
     return surplus_by_zip(data, data.zips(zipcode))
 

@@ -50,6 +50,8 @@ class LayoutError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
+    """One field of a line; positions count from 0."""
+
     position: int
     name: str
     declared_type: str

@@ -64,7 +64,7 @@ def pick_fields(lines: DataFrame, member: MemberLayout, positions: Sequence[int]
 
 
 def check_lines(lines: DataFrame, members: Sequence[MemberLayout]) -> DataFrame:
-    """Judge every line of a mixed frame against its member's layout.
+    """Check every line of a mixed frame against its member's layout.
 
     Adds ``table_name``, ``field_count``, ``expected_fields``, ``bad_field`` and the ``reason`` why the line
     holds no record, which is null for a well-formed line.

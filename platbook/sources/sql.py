@@ -9,7 +9,7 @@ _MEMBERS = ", ".join(
     for table in RECORD_TABLES.values()
 )
 
-# ``judged_lines`` has one row per line that is not blank, ``record_fields`` one per field of a well-formed line.
+# ``checked_lines`` has one row per line that is not blank, ``record_fields`` one per field of a well-formed line.
 LINE_TABLES = rf"""
     members(member_name, record_table, family, table_name) AS (VALUES {_MEMBERS}),
     split_lines AS (
@@ -25,7 +25,7 @@ LINE_TABLES = rf"""
                min_by(field_name, ordinal)
                    FILTER (is_integer AND NOT regexp_full_match(value, '[+-]?[0-9]{{1,18}}')) AS bad_field
         FROM line_fields GROUP BY line_id),
-    judged_lines AS (
+    checked_lines AS (
         SELECT *, len(fields) AS field_count,
                CASE WHEN expected_fields IS NULL THEN 'unknown_member'
                     WHEN len(fields) > expected_fields THEN 'too_many_fields'
@@ -33,7 +33,7 @@ LINE_TABLES = rf"""
         FROM split_lines LEFT JOIN line_checks USING (line_id)),
     record_fields AS (
         SELECT * REPLACE (if(is_integer, try_cast(value AS BIGINT)::VARCHAR, value) AS value)
-        FROM line_fields WHERE line_id IN (SELECT line_id FROM judged_lines WHERE reason IS NULL))
+        FROM line_fields WHERE line_id IN (SELECT line_id FROM checked_lines WHERE reason IS NULL))
 """
 
 

@@ -1,7 +1,5 @@
 """The ZIPs that a job is to work on."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +20,25 @@ def listed_zips(worklist: DataFrame) -> DataFrame:
     return worklist.select(padded_zip("zipcode").alias(ZIP)).dropna()
 
 
-@dataclass(frozen=True)
 class ZipSelection:
-    """A set of ZIPs, as a frame and, if it is small, also as ``values``."""
+    """A set of ZIPs. It is always available as a ``frame``, and as ``values`` unless it is large."""
 
-    frame: DataFrame
-    values: tuple[str, ...] | None
+    def __init__(self, spark: SparkSession, values: tuple[str, ...] | None, frame: DataFrame | None = None):
+        self.spark = spark
+        self.values = values
+        self._frame = frame
 
     @classmethod
     def of(cls, spark: SparkSession, *zips: str) -> "ZipSelection":
         """The given ZIPs."""
-        values = tuple(sorted({code.rjust(ZIP_LENGTH, "0") for code in zips}))
-        return cls(literal_frame(spark, [(code,) for code in values], f"{ZIP} string"), values)
+        return cls(spark, tuple(sorted({code.rjust(ZIP_LENGTH, "0") for code in zips})))
 
     @classmethod
     def of_frame(cls, zips: DataFrame) -> "ZipSelection":
         """The ZIPs in the column ``zip``."""
-        distinct = zips.select(ZIP).distinct()
-        head = distinct.take(MAX_FILTER_ZIPS + 1)
+        head = zips.select(ZIP).take(MAX_FILTER_ZIPS + 1)
         if len(head) > MAX_FILTER_ZIPS:
-            return cls(distinct, None)
+            return cls(zips.sparkSession, None, zips.select(ZIP).distinct())
         return cls.of(zips.sparkSession, *(row[ZIP] for row in head))
 
     @classmethod
@@ -58,6 +55,13 @@ class ZipSelection:
             raise ValueError(f"'{ALL_LISTED}' needs a work list")
         return cls.of_worklist(read_control_table(spark, worklist_path))
 
+    @property
+    def frame(self) -> DataFrame:
+        """One row per ZIP, in the column ``zip``."""
+        if self._frame is None:
+            self._frame = literal_frame(self.spark, [(code,) for code in self.values], f"{ZIP} string")
+        return self._frame
+
     def __bool__(self) -> bool:
         return self.values != ()
 

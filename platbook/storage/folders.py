@@ -1,7 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark itself can reach."""
 
 import json
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -51,6 +52,17 @@ class Location:
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator["Location"]:
+        """A new folder in this one, which is removed again when the block is left."""
+        subfolder = self / f"temporary-{uuid4().hex}"
+        file_system, path = subfolder._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield subfolder
+        finally:
+            file_system.delete(path, True)
+
     def _resolve(self) -> tuple[Any, Any]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from platbook.storage.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"platbook-{uuid4().hex}"
+_SCOPE: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,10 +27,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    run = Location(spark, checkpoint_root(spark)) / _RUN_FOLDER
-    run.create_until_exit()
-    return (run / f"{label}-{uuid4().hex}").path
+    """An unused path for data that is needed only until the application, or the enclosing scope, ends."""
+    return ((_SCOPE.get() or _run_folder(spark)) / f"{label}-{uuid4().hex}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used within a block when it is left, for work that has stored its results by then."""
+    with _run_folder(spark).temporary_subfolder() as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -39,3 +52,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> Location:
+    folder = Location(spark, checkpoint_root(spark)) / _RUN_FOLDER
+    folder.create_until_exit()
+    return folder

@@ -68,6 +68,7 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, root)
         self.rows_per_file = rows_per_file
+        self._known_version = sum(name.endswith(".json") for name in (self.root / "manifests").names())
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> "TableStore":
@@ -77,8 +78,9 @@ class TableStore:
     @property
     def version(self) -> int:
         """The number of finished commits."""
-        names = (self.root / "manifests").names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._manifest_file(self._known_version + 1).exists():
+            self._known_version += 1
+        return self._known_version
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest(self.version)

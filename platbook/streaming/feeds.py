@@ -11,7 +11,7 @@ from platbook.session import run_together
 from platbook.sources.archives import ARCHIVE_PATTERN
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.tables import TABLE_SCHEMAS
-from platbook.storage.scratch import scratch_folder
+from platbook.storage.scratch import scratch_folder, scratch_scope
 from platbook.storage.table_store import TableStore
 
 # A backlog is worked off in micro-batches of about this many bytes of input.
@@ -41,7 +41,12 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], store: TableStore) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``apply`` and keeps its checkpoint with the store."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+
+    def apply_and_tidy_up(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply(batch)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy_up)
     return writer.option("checkpointLocation", (store.root / "checkpoint").path)
 
 

@@ -13,7 +13,7 @@ REJECTED_LINES = f"""
     WITH {LINE_TABLES}
     SELECT line_id, member_name, reason, field_count, expected_fields,
            if(reason = 'bad_integer', bad_field, NULL) AS bad_field, line_text
-    FROM judged_lines WHERE reason IS NOT NULL
+    FROM checked_lines WHERE reason IS NOT NULL
 """
 
 MERGED_DOCUMENTS = f"""

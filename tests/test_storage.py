@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from platbook.operators.frames import literal_frame
+from platbook.session import run_together
 from platbook.sources.worklist import ZipSelection
 from platbook.storage import table_store
 from platbook.storage.csv_export import read_csv, with_line_numbers, write_csv
 from platbook.storage.folders import Location
-from platbook.storage.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
+from platbook.storage.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
 from tests.support import rows_of, settings
 
@@ -26,6 +27,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(checkpoint_root(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_frees_only_the_scratch_tables_made_within_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (scoped,) = run_together(spark, materialize, [kept])
+        assert scoped.count() == 3
+    assert not any(Location(spark, name).exists() for name in scoped.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
