@@ -21,15 +21,20 @@ def is_good_zip(text: str | Column) -> Column:
     return F.coalesce(fits(text, "(?!00000)[0-9]{5}"), F.lit(False))
 
 
+def ascii_upper(text: str | Column) -> Column:
+    """A text with a to z, and no other letters, in upper case."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def comparison_key(text: str | Column) -> Column:
     """Only the ASCII letters and digits of a text, in upper case; null if there are none."""
     runs = F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0)
-    return F.nullif(F.upper(F.array_join(runs, "")), F.lit(""))
+    return F.nullif(ascii_upper(F.array_join(runs, "")), F.lit(""))
 
 
 def tidy_address(text: str | Column) -> Column:
     """An address with a to z in upper case and single spaces between its words. Accents are kept."""
-    return F.trim(F.regexp_replace(F.translate(text, ascii_lowercase, ascii_uppercase), " +", " "))
+    return F.trim(F.regexp_replace(ascii_upper(text), " +", " "))
 
 
 def house_number(address: str | Column) -> Column:
