@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--out-dir", required=True, help="folder in which the stages keep their results")
 
     delivery = argparse.ArgumentParser(add_help=False)
-    delivery.add_argument("--layout", required=True, help="field layout, as CSV with a header or as Parquet")
+    delivery.add_argument("--layout", required=True, help="field layout: CSV, Parquet, or a folder of CSV sheets")
     delivery.add_argument("--archives", required=True, help="a zip file, a folder of them, or a Parquet table of them")
     delivery.add_argument("--family-prefix", default="", help="what the vendor puts before 'Asmt' and 'Trans'")
     delivery.add_argument("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE, help="limit for staged files")

@@ -10,9 +10,8 @@ from platbook.functions.values import valid_amount, valid_date, valid_id
 from platbook.operators.frames import literal_frame, union_all, union_labelled, with_values
 from platbook.records import Records
 from platbook.sources.layout import MemberLayout
+from platbook.sources.lines import typed_readings
 
-# How to read the declared types that ingestion leaves as text.
-_READERS = {"int": valid_id, "bigint": valid_id, "decimal": valid_amount, "money": valid_amount, "date": valid_date}
 _CHECKS_TYPE = "array<struct<field_name: string, declared_type: string, value: string, misfit: boolean>>"
 
 
@@ -39,10 +38,9 @@ def type_conformance(records: Records, members: Sequence[MemberLayout]) -> DataF
                 F.lit(field.name).alias("field_name"),
                 F.lit(field.declared_type).alias("declared_type"),
                 F.col(sql_name(field.name)).alias("value"),
-                _READERS[field.declared_type](sql_name(field.name)).isNull().alias("misfit"),
+                typed.isNull().alias("misfit"),
             )
-            for field in member.fields
-            if field.declared_type in _READERS and not field.is_integer
+            for field, typed in typed_readings(member).items()
         ]
         values[member.table_name] = records[member.table_name].select(F.inline(F.array(*checks).cast(_CHECKS_TYPE)))
     return (

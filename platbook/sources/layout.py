@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platbook.functions.text import sql_name
 from platbook.records import RECORD_TABLES
 from platbook.sources.tables import read_control_table
 
@@ -78,10 +79,11 @@ class MemberLayout:
 
 
 class Layout:
-    """A layout table with the columns ``family``, ``table_name``, ``ordinal``, ``field_name`` and ``date_type``.
+    """A layout table with the columns ``family``, ``table_name``, ``field_name`` and ``date_type``.
 
-    ``family_prefix`` is whatever a vendor puts before the family names ``Asmt`` and ``Trans``, in the layout
-    and in member names alike. Field names are turned into snake case, so ``RowID`` becomes ``row_id``.
+    Fields are in the order of the column ``ordinal`` or, without one, in the order of their rows. Their names are
+    turned into snake case, so ``RowID`` becomes ``row_id``. ``family_prefix`` is whatever a vendor puts before the
+    family names ``Asmt`` and ``Trans``, in the layout and in member names alike.
     """
 
     def __init__(
@@ -91,38 +93,49 @@ class Layout:
         integer_types: Collection[str] = INTEGER_TYPES,
         null_tokens: Collection[str] = NULL_TOKENS,
     ):
-        described = table.selectExpr("family", "table_name", "int(ordinal)", "field_name", "date_type")
-        rows = described.take(MAX_LAYOUT_FIELDS + 1)
+        ordinal = "int(ordinal)" if "ordinal" in table.columns else "monotonically_increasing_id()"
+        rows = table.selectExpr("family", "table_name", ordinal, "field_name", "date_type").take(MAX_LAYOUT_FIELDS + 1)
         if len(rows) > MAX_LAYOUT_FIELDS:
             raise LayoutError(f"a layout has at most {MAX_LAYOUT_FIELDS} fields; is this the right table?")
         self._family_prefix = family_prefix
+        self._integer_types = integer_types
         self._null_tokens = tuple(null_tokens)
-        self._fields = defaultdict(set)
-        for family, table_name, position, name, declared_type in rows:
-            if position is None or not name:
-                raise LayoutError(f"a field of {family}/{table_name} lacks its position or its name")
-            column = _WORD_BORDER.sub("_", name).lower()
-            field = Field(position, column, declared_type, is_integer=declared_type in integer_types)
-            self._fields[family, table_name].add(field)
+        self._tables = defaultdict(dict)
+        for family, table_name, place, name, declared_type in rows:
+            if place is None or not name:
+                raise LayoutError(f"a field of {family}/{table_name} lacks its ordinal or its name")
+            declaration = _snake_case(name), declared_type
+            if self._tables[family, table_name].setdefault(place, declaration) != declaration:
+                raise LayoutError(f"{family}/{table_name} has two fields with the ordinal {place}")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, **options) -> "Layout":
-        """Read the layout from a CSV or Parquet file."""
-        return cls(read_control_table(spark, path), **options)
+        """Read a layout table in CSV or Parquet, or a folder of workbook sheets that were saved as ``<family>.csv``."""
+        table = read_control_table(spark, path)
+        columns = [f"{sql_name(column)} AS {sql_name(_snake_case(column))}" for column in table.columns]
+        if "family" not in map(_snake_case, table.columns):
+            columns.append("substring_index(_metadata.file_name, '.', 1) AS family")
+        return cls(table.selectExpr(*columns), **options)
 
     def member(self, table_name: str) -> MemberLayout:
         """The layout of one record table."""
         table = RECORD_TABLES[table_name]
         family, listed_as = self._family_prefix + table.family, f"ut{table.stem}"
-        fields = sorted(self._fields[family, listed_as], key=lambda field: field.position)
+        declarations = [declaration for _, declaration in sorted(self._tables[family, listed_as].items())]
+        fields = tuple(
+            Field(position, name, declared_type, is_integer=declared_type in self._integer_types)
+            for position, (name, declared_type) in enumerate(declarations)
+        )
         if not fields:
             raise LayoutError(f"the layout lacks the table {family}/{listed_as}")
-        if [field.position for field in fields] != list(range(len(fields))):
-            raise LayoutError(f"the positions of {family}/{listed_as} do not run from 0 without gaps or repeats")
         if len({field.name for field in fields}.difference(RESERVED_NAMES)) < len(fields):
             raise LayoutError(f"{family}/{listed_as} uses a field name twice, or one of {', '.join(RESERVED_NAMES)}")
-        return MemberLayout(table_name, f"{family}\\{table.stem}.txt", tuple(fields), self._null_tokens)
+        return MemberLayout(table_name, f"{family}\\{table.stem}.txt", fields, self._null_tokens)
 
     def members(self) -> list[MemberLayout]:
         """The layouts of all seven record tables."""
         return [self.member(table_name) for table_name in RECORD_TABLES]
+
+
+def _snake_case(name: str) -> str:
+    return _WORD_BORDER.sub("_", name).lower()

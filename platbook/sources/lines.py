@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.text import sql_name, sql_string
+from platbook.functions.values import valid_amount, valid_date, valid_id
 from platbook.sources.layout import Field, MemberLayout
 
 ENCODING = "ISO-8859-1"
@@ -28,6 +29,8 @@ BAD_INTEGER = "bad_integer"
 
 REJECT_COLUMNS = ["member_name", "reason", "field_count", "expected_fields", "bad_field", "line_text"]
 
+_READERS = {"int": valid_id, "bigint": valid_id, "decimal": valid_amount, "money": valid_amount, "date": valid_date}
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of unpacked text files as ``seq`` (source order) and ``line_text``. Large files are split."""
@@ -56,6 +59,20 @@ def parse_lines(lines: DataFrame, member: MemberLayout, keep: Sequence[str]) ->
     return well_formed.where("fields IS NOT NULL").selectExpr(*keep, *values)
 
 
+def with_declared_types(records: DataFrame, member: MemberLayout) -> DataFrame:
+    """Also give the fields declared as numbers or dates their type, with null for values that do not convert.
+
+    The jobs themselves work on text, which compares and sorts differently. This is for analyses of your own.
+    """
+    return records.withColumns({field.name: typed for field, typed in typed_readings(member).items()})
+
+
+def typed_readings(member: MemberLayout) -> dict[Field, Column]:
+    """The fields that are parsed as text although they are declared as more, each with its typed value."""
+    convertible = (field for field in member.fields if field.declared_type in _READERS and not field.is_integer)
+    return {field: _READERS[field.declared_type](sql_name(field.name)) for field in convertible}
+
+
 def pick_fields(lines: DataFrame, member: MemberLayout, positions: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """The fields at ``positions`` of every line that is not blank. The rest of the line is not even split."""
     fields = [member.field_at(position) for position in positions]

@@ -3,6 +3,8 @@
 import csv
 import zipfile
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -16,7 +18,7 @@ from platbook.sources import queries, unzip, worklist
 from platbook.sources.archives import UnpackedArchives, read_archives, scan_member
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.layout import Field, Layout, LayoutError, MemberLayout
-from platbook.sources.lines import parse_lines, read_delimited, rejected_lines
+from platbook.sources.lines import parse_lines, read_delimited, rejected_lines, with_declared_types
 from platbook.sources.tables import TABLE_SCHEMAS
 from platbook.sources.worklist import ZipSelection
 from tests import brute_force
@@ -168,12 +170,25 @@ def test_a_vendor_layout_in_csv_with_its_own_spelling(spark, tmp_path):
     assert record.asDict() == expected
 
 
+def test_a_layout_from_workbook_sheets_and_its_declared_types(spark, tmp_path):
+    header = "TableName,FieldName,DateType\n"
+    (tmp_path / "Asmt.csv").write_text(f"{header}utMain,RowID,char\n")
+    (tmp_path / "Trans.csv").write_text(f"{header}utMain,TransId,bigint\nutMain,Price,money\nutMain,Day,date\n")
+    member = Layout.read(spark, str(tmp_path)).member("trans_main")
+    records = parse_lines(literal_frame(spark, [("07|1.50|2020-02-29",), ("x|UNK",)], "line_text string"), member, [])
+    assert records.columns == ["trans_id", "price", "day"]
+    assert rows_of(records) == [("07", "1.50", "2020-02-29"), ("x", "UNK", None)]
+    assert rows_of(with_declared_types(records, member)) == [(7, Decimal("1.5"), date(2020, 2, 29)), (None, None, None)]
+
+
 def test_a_faulty_layout_is_refused_by_name(spark, empty, layout):
     fields = DataFolder(spark, empty)["field_layout"]
     with pytest.raises(LayoutError, match="Asmt/utPool"):
         Layout(fields.where("table_name <> 'utPool'")).members()
-    with pytest.raises(LayoutError, match="gaps"):
-        Layout(fields.where("ordinal <> 1")).member("trans_main")
+    with pytest.raises(LayoutError, match="two fields with the ordinal 0"):
+        Layout(fields.replace(1, 0, "ordinal"))
+    with pytest.raises(LayoutError, match="name twice"):
+        Layout(fields.replace("state", "fips", "field_name")).member("trans_main")
     with pytest.raises(LayoutError, match="position 99"):
         layout.member("asmt_main").field_at(99)
 
