@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platbook.functions.values import positive_number, valid_amount, valid_date, valid_year
 from platbook.operators.frames import union_all, with_values
-from platbook.operators.skew import splittable_join
+from platbook.operators.skew import salted_join, splittable_join
 from platbook.operators.temporal import flag_nearby_dates
 from platbook.operators.versions import latest_rows
 from platbook.plans.entities import (
@@ -14,7 +14,9 @@ from platbook.plans.entities import (
     SALE_ORDER,
     current_parcels,
     documents,
+    hot_parcels,
     identified_properties,
+    parcels_with_main_building,
 )
 from platbook.records import PARCEL, Records
 from platbook.storage.scratch import materialize
@@ -70,20 +72,22 @@ def parcel_year_panel(sales: DataFrame) -> DataFrame:
     )
 
 
-def building_state_at_sale(sales: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Whether the main building that ``parcels`` describe today already stood, in that state, when each sale was made.
+def building_state_at_sale(sales: DataFrame, records: Records) -> DataFrame:
+    """Whether the main building that the roll describes today already stood, in that state, when each sale was made.
 
     The panel puts today's building beside every past sale, even one of a vacant lot. Such sales distort price models
     and repeat-sales indexes. A later effective year than the year built marks a major renovation.
     """
-    years = parcels.select(PARCEL, *(valid_year(name).alias(name) for name in ("year_built", "effective_year_built")))
+    years = [valid_year(name).alias(name) for name in ("year_built", "effective_year_built")]
+    buildings = parcels_with_main_building(records).select(PARCEL, *years)
     state = """
         CASE WHEN year_built IS NULL THEN 'unknown'
              WHEN year_built > sale_year THEN 'not_yet_built'
              WHEN effective_year_built > sale_year THEN 'not_yet_renovated'
              ELSE 'as_described' END AS building_state"""
-    described = splittable_join(sales, years, [PARCEL], "left")
-    return described.selectExpr("trans_id", PARCEL, "sale_date", "price", "year_built", state)
+    shown = ["trans_id", PARCEL, "sale_date", "price"]
+    described = salted_join(sales.select(*shown, "sale_year"), buildings, [PARCEL], "left", hot_parcels(records))
+    return described.selectExpr(*shown, "year_built", state)
 
 
 def multi_parcel_price_allocation(records: Records) -> DataFrame:

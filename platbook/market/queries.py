@@ -8,7 +8,6 @@ from platbook.plans.entities import (
     MORTGAGE,
     current_parcels,
     dated_properties,
-    parcels_with_main_building,
     priced_deeds,
     sales,
     yearly_assessments,
@@ -41,7 +40,7 @@ def parcel_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_state_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sales took place before today's building was built or renovated, so that its traits do not apply."""
     data = DataFolder(spark, data_dir)
-    return histories.building_state_at_sale(sales(data), parcels_with_main_building(data))
+    return histories.building_state_at_sale(sales(data), data)
 
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

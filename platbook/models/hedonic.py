@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from platbook.functions.values import positive_number, valid_number, valid_year
 from platbook.operators.frames import literal_frame, with_values
 from platbook.operators.least_squares import group_moments, symmetric_matrix, unique_inverse
-from platbook.operators.skew import splittable_join
-from platbook.plans.entities import last_sales, parcels_with_main_building
+from platbook.operators.skew import NO_HOT_KEYS, HotKeys, salted_join, splittable_join
+from platbook.plans.entities import hot_parcels, last_sales, parcels_with_main_building
 from platbook.records import PARCEL, Records
 
 COUNTY_YEAR = ["fips", "sale_year"]
@@ -30,9 +30,9 @@ def building_traits(records: Records) -> DataFrame:
     )
 
 
-def described_sales(sales: DataFrame, traits: DataFrame, terms: list[str]) -> DataFrame:
+def described_sales(sales: DataFrame, traits: DataFrame, terms: list[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """The sales that have a county and all the ``terms``, with those and ``ln_price``."""
-    described = splittable_join(with_values(sales, "fips"), with_values(traits, *terms), [PARCEL])
+    described = salted_join(with_values(sales, "fips"), with_values(traits, *terms), [PARCEL], hot=hot)
     return described.withColumn("ln_price", F.ln("price"))
 
 
@@ -64,7 +64,8 @@ def hedonic_price_model(sales: DataFrame, records: Records) -> DataFrame:
 
 def county_hedonic_index(sales: DataFrame, records: Records) -> DataFrame:
     """One model per county, whose yearly intercepts make an index that is 100 in the county's earliest year."""
-    described = described_sales(sales, building_traits(records), _INDEX_TERMS)
+    sales = sales.select("trans_id", PARCEL, *COUNTY_YEAR, "price")
+    described = described_sales(sales, building_traits(records), _INDEX_TERMS, hot_parcels(records))
     return (
         group_moments(described, COUNTY_YEAR, [*_INDEX_TERMS, "ln_price"])
         .groupBy("fips")

@@ -13,13 +13,14 @@ from platbook.models.learning import (
     split_name,
     with_group_means,
 )
-from platbook.operators.frames import with_values
-from platbook.operators.skew import HotKeys, salted_join, splittable_join
+from platbook.operators.frames import union_labelled, with_values
+from platbook.operators.skew import salted_join, splittable_join
 from platbook.plans.entities import (
     DEED,
     MIN_MARKET_PRICE,
     current_parcels,
     documents,
+    hot_parcels,
     identified_properties,
     last_sales,
     parcels_with_main_building,
@@ -42,10 +43,9 @@ def value_parcels(sales: DataFrame, records: Records) -> DataFrame:
     year. All of that is learned from the parcels that are not held out.
     """
     traits = building_features() | parcel_features() | {"built": valid_year("year_built")}
-    parcels = parcels_with_main_building(records).withColumns(traits)
-    for extra in ("garage", "pool"):
-        counts = records[f"asmt_{extra}"].groupBy("row_id").agg(F.count("*").alias(extra))
-        parcels = splittable_join(parcels, counts, ["row_id"], "left")
+    extras = union_labelled({kind: records[f"asmt_{kind}"].select("row_id") for kind in ("garage", "pool")}, "kind")
+    counts = extras.groupBy("row_id").pivot("kind", ["garage", "pool"]).count()
+    parcels = splittable_join(parcels_with_main_building(records).withColumns(traits), counts, ["row_id"], "left")
     own_features = [*traits, "garage", "pool", "sale_year"]
     sold = (
         last_sales(sales.drop("fips"))
@@ -79,7 +79,7 @@ def score_non_market_deeds(records: Records) -> DataFrame:
     properties = identified_properties(records).select("trans_id", PARCEL)
     taxes = current_parcels(records).select(PARCEL, valid_amount("tax_amount").alias("tax")).where("tax > 0")
     covered = (
-        salted_join(properties.distinct(), taxes, [PARCEL], "left", HotKeys.find(properties, [PARCEL]))
+        salted_join(properties.distinct(), taxes, [PARCEL], "left", hot_parcels(records))
         .groupBy("trans_id")
         .agg(F.count("*").alias("parcels"), F.expr("ln(avg(tax) * count(*)) AS ln_tax"))
     )

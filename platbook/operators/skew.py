@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from platbook.operators.frames import with_values
 from platbook.session import shuffle_partitions
 
+# A key is hot if it has more than MIN_HOT_ROWS rows and would fill half of an average shuffle partition by itself.
+# The session setting replaces that rule with a fixed number of rows.
+MIN_HOT_ROWS = 50_000
 HOT_ROWS_SETTING = "spark.platbook.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
 
 # A key outside the largest MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is processed unsplit.
 MAX_HOT_KEYS = 2048
@@ -36,20 +38,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count a sample of the key columns. The session setting ``HOT_ROWS_SETTING`` says what is too many."""
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        """Find the hot keys by counting a sample of the key columns."""
+        fixed_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        limit, partitions = int(fixed_limit or MIN_HOT_ROWS), shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        largest = (
+        largest = dict(
             rows.select(F.xxhash64(*keys).alias("fingerprint"))
             .sample(fraction, seed=0)
-            .groupBy("fingerprint")
+            .rollup("fingerprint")
             .count()
             .where(f"count > {limit * fraction}")
             .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .take(MAX_HOT_KEYS + 1)
         )
-        salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-        return cls(tuple(keys), tuple(row.fingerprint for row in largest), salts)
+        half_a_partition = largest.pop(None, 0) / (2 * partitions)
+        hot = (fingerprint for fingerprint, count in largest.items() if fixed_limit or count > half_a_partition)
+        return cls(tuple(keys), tuple(hot), salts=min(MAX_SALTS, 4 * partitions))
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -68,6 +72,18 @@ class HotKeys:
         last_salt = F.when(self.match(), self.salts - 1).otherwise(0)
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def rebalance(self, rows: DataFrame, by: str) -> DataFrame:
+        """Gather rows for a write that is partitioned ``by`` a column, so that a small value gets a single file.
+
+        The rows of hot keys are spread over many tasks, and adaptive execution splits whatever is still too large.
+        """
+        if not self:
+            return rows.hint("rebalance", by)
+        return self.deal(rows).hint("rebalance", by, _SALT).drop(_SALT)
+
+
+NO_HOT_KEYS = HotKeys(keys=())
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in the shape whose oversized partitions adaptive execution can split.

@@ -4,51 +4,43 @@ Results carry the ``seq`` of the rows they were made from (``parcel_seq``, ``bui
 because source order decides how they are numbered and exported.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.operators.frames import with_values
+from platbook.operators.frames import union_all, with_values
 from platbook.operators.skew import attach_children, splittable_join
 from platbook.plans.columns import project, slice_scope
 from platbook.records import BUILDING_NUMBER, Records
 
 BUILDING_KEY = ["row_id", BUILDING_NUMBER]
 
-
-def roll_up(rows: DataFrame, code: str, measures: list[str]) -> DataFrame:
-    """One row per building: its non-null codes comma-joined in source order, and each measure's first value.
-
-    Measures are picked independently, so they may come from different rows.
-    """
-    return (
-        with_values(rows, *BUILDING_KEY)
-        .groupBy(*BUILDING_KEY, *slice_scope(rows))
-        .agg(
-            F.expr(f"listagg({code}, ',') WITHIN GROUP (ORDER BY seq) AS {code}"),
-            *(F.expr(f"min_by({name}, seq) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in measures),
-        )
-    )
-
-
-def garages_per_building(records: Records) -> DataFrame:
-    """The garage codes, area and number of cars of each building that has a garage."""
-    return roll_up(project(records, "asmt_garage"), "garage_stnd_code", ["garage_area_sq_ft", "garage_no_of_cars"])
+# For each table of a building's extras: its code, and its measures.
+_EXTRAS = {
+    "asmt_garage": ("garage_stnd_code", ["garage_area_sq_ft", "garage_no_of_cars"]),
+    "asmt_pool": ("pool_stnd_code", ["pool_size"]),
+}
 
 
-def pools_per_building(records: Records) -> DataFrame:
-    """The pool codes and size of each building that has a pool."""
-    return roll_up(project(records, "asmt_pool"), "pool_stnd_code", ["pool_size"])
+def roll_up(records: Records, *tables: str) -> DataFrame:
+    """Reduce the garages, the pools or both to one row per building, in a single aggregation.
 
-
-def add_rollup(buildings: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Give each building its garage or pool columns. A garage or pool without a building vanishes."""
-    return splittable_join(buildings, rollup, [*BUILDING_KEY, *slice_scope(rollup)], "left")
+    The non-null codes are comma-joined in source order, with repeats. Each measure is its first non-null value, so
+    two measures may come from different rows.
+    """
+    values = []
+    for code, measures in (_EXTRAS[table] for table in tables):
+        values.append(f"listagg({code}, ',') WITHIN GROUP (ORDER BY seq) AS {code}")
+        values.extend(f"min_by({name}, seq) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in measures)
+    rows = with_values(union_all(project(records, table) for table in tables), *BUILDING_KEY)
+    return rows.groupBy(*BUILDING_KEY, *slice_scope(rows)).agg(*map(F.expr, values))
 
 
-def equipped_buildings(records: Records) -> DataFrame:
-    """Every building with its garages and pools."""
+def equipped_buildings(records: Records, extras: Collection[str] = tuple(_EXTRAS)) -> DataFrame:
+    """Every building with its garages and pools. A garage or pool without a building vanishes."""
     buildings = project(records, "asmt_building", seq_as="building_seq")
-    return add_rollup(add_rollup(buildings, garages_per_building(records)), pools_per_building(records))
+    return splittable_join(buildings, roll_up(records, *extras), [*BUILDING_KEY, *slice_scope(buildings)], "left")
 
 
 def characteristics(records: Records) -> DataFrame:

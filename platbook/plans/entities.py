@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platbook.functions.geo import valid_point
 from platbook.functions.values import valid_date, valid_number, valid_year, year_of
 from platbook.operators.frames import union_labelled, with_values
-from platbook.operators.skew import splittable_join
+from platbook.operators.skew import HotKeys, splittable_join
 from platbook.operators.versions import first_rows, latest_rows
 from platbook.records import LATITUDE, LONGITUDE, PARCEL, TRACT_AND_BLOCK, Records
 
@@ -47,6 +47,11 @@ def identified_properties(records: Records) -> DataFrame:
     return with_values(records["trans_property"], "trans_id", PARCEL)
 
 
+def hot_parcels(records: Records) -> HotKeys:
+    """The parcels with a huge number of properties, and so of sales. Finding them reads a single column."""
+    return HotKeys.find(records["trans_property"], [PARCEL])
+
+
 def dated_properties(records: Records, data_class: str | None = None) -> DataFrame:
     """:func:`identified_properties` with the ``recorded_on`` of their document, where it has one."""
     dated = with_values(documents(records, data_class), "recorded_on").select("trans_id", "recorded_on")

@@ -9,11 +9,14 @@ from collections import ChainMap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.operators.skew import HotKeys
 from platbook.records import LOCATING_TABLES, RECORD_TABLES, Records
 from platbook.sources.worklist import ZIP, ZipSelection
 
 KEY_LISTS = {f"{key}_list": key for key in LOCATING_TABLES}
-SLICE_TABLES = [*RECORD_TABLES, *KEY_LISTS]
+
+# Everything that a slice holds, with the key that it follows.
+SLICE_TABLES = {table.name: table.key for table in RECORD_TABLES.values()} | KEY_LISTS
 
 
 def select_zips(records: Records, zips: ZipSelection) -> Records:
@@ -34,10 +37,15 @@ def key_list(records: Records, key: str, zips: ZipSelection) -> DataFrame:
 
 def slice_table(records: Records, table: str, zips: ZipSelection) -> DataFrame:
     """One of ``SLICE_TABLES`` for the chosen ZIPs. A row comes once for every ZIP in which its key occurs."""
+    key = SLICE_TABLES[table]
     if table in KEY_LISTS:
-        return key_list(records, KEY_LISTS[table], zips)
-    key = RECORD_TABLES[table].key
+        return key_list(records, key, zips)
     if table == LOCATING_TABLES[key]:
         return located_rows(records, key, zips)
     rows = records[table]
     return rows.join(key_list(records, key, zips).distinct(), key).select(*rows.columns, ZIP)
+
+
+def hot_zips(records: Records, key: str, zips: ZipSelection) -> HotKeys:
+    """The chosen ZIPs that hold a large share of the assessments (``row_id``) or the documents (``trans_id``)."""
+    return HotKeys.find(key_list(records, key, zips), [ZIP])

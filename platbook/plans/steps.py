@@ -109,7 +109,7 @@ def project_trans_property(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def garage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of garage data per building."""
-    return assessments.garages_per_building(DataFolder(spark, data_dir))
+    return assessments.roll_up(DataFolder(spark, data_dir), "asmt_garage")
 
 
 def garage_code_concat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def garage_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of pool data per building."""
-    return assessments.pools_per_building(DataFolder(spark, data_dir))
+    return assessments.roll_up(DataFolder(spark, data_dir), "asmt_pool")
 
 
 def pool_code_concat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def pool_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_building_garage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building with its garage data."""
-    return assessments.add_rollup(project_building(spark, data_dir), garage_rollup(spark, data_dir))
+    return assessments.equipped_buildings(DataFolder(spark, data_dir), ["asmt_garage"]).drop("building_seq")
 
 
 def join_building_pool(spark: SparkSession, data_dir: str) -> DataFrame:

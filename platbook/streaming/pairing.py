@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from platbook.operators.frames import union_all
-from platbook.operators.skew import HotKeys, salted_join
+from platbook.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 from platbook.plans.panel import PANEL_KEY, with_assessor_coordinates, with_match_flags
 from platbook.records import PARCEL
 from platbook.sources.worklist import ZipSelection
@@ -28,8 +28,8 @@ def pair_documents(
     out_dir: str,
     max_days_apart: int = 7,
     max_delay: str = "1 day",
-    hot_documents: HotKeys | None = None,
-    hot_properties: HotKeys | None = None,
+    hot_documents: HotKeys = NO_HOT_KEYS,
+    hot_properties: HotKeys = NO_HOT_KEYS,
 ) -> DataStreamWriter:
     """Append every pair of a document and a property that arrive within ``max_days_apart`` of each other.
 
@@ -85,7 +85,7 @@ def read_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def link_properties(
-    properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str, hot: HotKeys | None = None
+    properties: DataFrame, assessments: DataFrame, zips: ZipSelection, out_dir: str, hot: HotKeys = NO_HOT_KEYS
 ) -> DataStreamWriter:
     """Append, by ZIP, each arriving property of the chosen ZIPs with every assessment of its parcel, or with none.
 
@@ -97,9 +97,9 @@ def link_properties(
         roll.selectExpr(*PANEL_KEY, "seq AS assessment_seq", "row_id", "za_lat", "za_long"),
         PANEL_KEY,
         "left",
-        hot or HotKeys(tuple(PANEL_KEY)),
+        hot,
     )
-    by_zip = with_match_flags(linked).hint("rebalance", "property_zip")
+    by_zip = hot.rebalance(with_match_flags(linked), "property_zip")
     return _file_sink(by_zip, _LINK_SCHEMA, out_dir).partitionBy("property_zip")
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from platbook.plans import queries, steps
-from platbook.plans.assessments import characteristics, garages_per_building, with_assessor_sales
+from platbook.plans.assessments import characteristics, roll_up, with_assessor_sales
 from platbook.plans.columns import ASSESSMENT_SALE_COLUMNS, PANEL_COLUMNS, TRANSACTION_COLUMNS
 from platbook.plans.compat import build_compat_panel
 from platbook.plans.panel import build_panel, transactions
@@ -56,7 +56,7 @@ def test_the_outputs_have_their_widths():
 
 
 def test_garage_values_come_from_different_rows(records):
-    assert rows_of(garages_per_building(records)) == [("A", 1, "GR,CP,GR", "400", "2")]
+    assert rows_of(roll_up(records, "asmt_garage")) == [("A", 1, "GR,CP,GR", "400", "2")]
 
 
 def test_null_garage_codes_and_keys_are_skipped(spark):
@@ -66,7 +66,7 @@ def test_null_garage_codes_and_keys_are_skipped(spark):
         ("B", 1, None, None, None),
         ("A", None, "GR", "2", "2"),
     ]
-    garages = garages_per_building({"asmt_garage": table(spark, "asmt_garage", GARAGES, rows)})
+    garages = roll_up({"asmt_garage": table(spark, "asmt_garage", GARAGES, rows)}, "asmt_garage")
     assert rows_of(garages) == [("A", 1, "CP", "1", None), ("B", 1, None, None, None)]
 
 

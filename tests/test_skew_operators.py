@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platbook.operators.frames import literal_frame
 from platbook.operators.ordered import Pieces, number_rows, previous_value, running_total
 from platbook.operators.quantiles import quantile, ranked_values
-from platbook.operators.skew import HotKeys, attach_children, salted_join, splittable_join
+from platbook.operators.skew import HOT_ROWS_SETTING, HotKeys, attach_children, salted_join, splittable_join
 from platbook.operators.versions import latest_rows
 from tests.support import assert_same_rows, final_plan, hot_keys_from, rows_of, settings
 
@@ -51,6 +51,13 @@ def test_only_large_keys_are_hot(facts):
     assert not HotKeys.find(facts, ["key", "seq"])
 
 
+def test_by_default_a_hot_key_is_large_in_itself_and_for_its_table(spark):
+    spark.conf.unset(HOT_ROWS_SETTING)
+    for size, hot_keys in ((30_000, 0), (3_000_000, 1)):
+        rows = spark.range(size).selectExpr("if(id % 3 = 0, -1, id % 20) AS key")
+        assert len(HotKeys.find(rows, ["key"]).fingerprints) == hot_keys
+
+
 def test_numbering_equals_a_window(facts):
     group = Window.partitionBy("key")
     expected = facts.select("*", F.row_number().over(group.orderBy("day", "seq")), F.count("*").over(group))
@@ -96,8 +103,9 @@ def test_children_attach_like_a_left_join(facts, names):
         lambda facts, names: number_rows(facts, ["key"], ["day", "seq"], "number"),
         lambda facts, names: salted_join(facts, names.where("name <> 2"), ["key"], "left"),
         lambda facts, names: attach_children(names.where("name <> 2"), facts, ["key"]),
+        lambda facts, names: HotKeys.find(facts, ["key"]).rebalance(facts, "key"),
     ],
-    ids=["number_rows", "salted_join", "attach_children"],
+    ids=["number_rows", "salted_join", "attach_children", "rebalance"],
 )
 def test_no_task_gets_even_half_of_a_hot_key(spark, facts, names, operation):
     with settings(spark, SHUFFLED_JOINS):
