@@ -9,9 +9,9 @@ from platbook.jobs.ingest import ingest, stored_catalog
 from platbook.jobs.slicing import store_slices
 from platbook.jobs.workspace import Workspace
 from platbook.operators.frames import union_all, union_labelled
-from platbook.operators.skew import splittable_join
+from platbook.operators.skew import HotKeys, splittable_join
 from platbook.plans.panel import transactions
-from platbook.plans.slicing import KEY_LISTS, hot_zips, select_zips, slice_table
+from platbook.plans.slicing import KEY_LISTS, Slices, select_zips
 from platbook.records import ADDRESS, PARCEL, RECORD_TABLES
 from platbook.session import run_together
 from platbook.sources.data_folder import EXAMPLE_ZIP, DataFolder
@@ -128,8 +128,8 @@ def _sliced(data: DataFolder, zips: ZipSelection) -> SliceStore:
 
 def _sliced_table(data: DataFolder, table: str, zips: ZipSelection) -> SliceStore:
     store = SliceStore(data.spark, scratch_folder(data.spark, "slices"))
-    hot = hot_zips(data, RECORD_TABLES[table].key, zips)
-    store.write(table, slice_table(data, table, zips), zips, run_no=1, hot=hot)
+    rows = Slices(data, zips)[table]
+    store.write(table, rows, zips, run_no=1, hot=HotKeys.find(rows, [ZIP]))
     return store
 
 

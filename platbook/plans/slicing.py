@@ -5,24 +5,22 @@ Only ``asmt_main`` and ``trans_property`` carry a ZIP. The other tables follow t
 """
 
 from collections import ChainMap
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.operators.skew import HotKeys
 from platbook.records import LOCATING_TABLES, RECORD_TABLES, Records
 from platbook.sources.worklist import ZIP, ZipSelection
+from platbook.storage.scratch import materialize
 
 KEY_LISTS = {f"{key}_list": key for key in LOCATING_TABLES}
 
 # Everything that a slice holds, with the key that it follows.
 SLICE_TABLES = {table.name: table.key for table in RECORD_TABLES.values()} | KEY_LISTS
 
-
-def select_zips(records: Records, zips: ZipSelection) -> Records:
-    """Filter just the two tables that carry a ZIP. That is enough for assembly, whose joins restrict the rest."""
-    filtered = {table: zips.restrict(records[table], "property_zip") for table in LOCATING_TABLES.values()}
-    return ChainMap(filtered, records)
+# Up to this many ZIPs are so small a part of the data that slicing all tables first makes assembly cheaper.
+FEW_ZIPS = 5
 
 
 def located_rows(records: Records, key: str, zips: ZipSelection) -> DataFrame:
@@ -35,17 +33,42 @@ def key_list(records: Records, key: str, zips: ZipSelection) -> DataFrame:
     return located_rows(records, key, zips).select(key, ZIP)
 
 
-def slice_table(records: Records, table: str, zips: ZipSelection) -> DataFrame:
-    """One of ``SLICE_TABLES`` for the chosen ZIPs. A row comes once for every ZIP in which its key occurs."""
-    key = SLICE_TABLES[table]
-    if table in KEY_LISTS:
-        return key_list(records, key, zips)
-    if table == LOCATING_TABLES[key]:
-        return located_rows(records, key, zips)
-    rows = records[table]
-    return rows.join(key_list(records, key, zips).distinct(), key).select(*rows.columns, ZIP)
+class Slices(Mapping[str, DataFrame]):
+    """The ``SLICE_TABLES`` of the chosen ZIPs. A row comes once for every ZIP in which its key occurs."""
+
+    def __init__(self, records: Records, zips: ZipSelection):
+        self.records = records
+        self.zips = zips
+        self._distinct_keys: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        key = SLICE_TABLES[table]
+        if table in KEY_LISTS:
+            return key_list(self.records, key, self.zips)
+        if table == LOCATING_TABLES[key]:
+            return located_rows(self.records, key, self.zips)
+        rows = self.records[table]
+        return rows.join(self.distinct_keys(key), key).select(*rows.columns, ZIP)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SLICE_TABLES)
 
+    def __len__(self) -> int:
+        return len(SLICE_TABLES)
 
-def hot_zips(records: Records, key: str, zips: ZipSelection) -> HotKeys:
-    """The chosen ZIPs that hold a large share of the assessments (``row_id``) or the documents (``trans_id``)."""
-    return HotKeys.find(key_list(records, key, zips), [ZIP])
+    def distinct_keys(self, key: str) -> DataFrame:
+        """A key list without repeats, stored on first use. If Spark finds it small, no table is shuffled to meet it."""
+        if key not in self._distinct_keys:
+            self._distinct_keys[key] = materialize(key_list(self.records, key, self.zips).distinct())
+        return self._distinct_keys[key]
+
+
+def select_zips(records: Records, zips: ZipSelection) -> Records:
+    """The records to assemble the chosen ZIPs from.
+
+    It is enough to filter the two tables that carry a ZIP, because the joins of the assembly restrict the rest.
+    """
+    if zips.values is not None and len(zips.values) <= FEW_ZIPS:
+        return Slices(records, zips)
+    filtered = {table: zips.restrict(records[table], "property_zip") for table in LOCATING_TABLES.values()}
+    return ChainMap(filtered, records)

@@ -23,7 +23,7 @@ from platbook.sources.worklist import ZIP
 def filter_by_zip(spark: SparkSession, data_dir: str, zipcode: str = EXAMPLE_ZIP) -> DataFrame:
     """The assessed parcels whose ZIP is exactly the given text."""
     data = DataFolder(spark, data_dir)
-    return slicing.select_zips(data, data.zips(zipcode))["asmt_main"]
+    return data.zips(zipcode).restrict(data["asmt_main"], "property_zip")
 
 
 def filter_by_zip_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,15 @@ def extract_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def restrict_asmt_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building, sale, garage and pool rows that follow the parcels of each listed ZIP."""
     data = DataFolder(spark, data_dir)
-    zips = data.zips()
+    slices = slicing.Slices(data, data.zips())
     children = ("asmt_building", "asmt_sale", "asmt_garage", "asmt_pool")
-    sliced = {table: slicing.slice_table(data, table, zips).select(ZIP, "seq", "row_id") for table in children}
-    return union_labelled(sliced, "table_name")
+    return union_labelled({table: slices[table].select(ZIP, "seq", "row_id") for table in children}, "table_name")
 
 
 def restrict_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with a property in a listed ZIP, once for each such ZIP."""
     data = DataFolder(spark, data_dir)
-    return slicing.slice_table(data, "trans_main", data.zips())
+    return slicing.Slices(data, data.zips())["trans_main"]
 
 
 def union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

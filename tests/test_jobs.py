@@ -11,7 +11,7 @@ from platbook.jobs import full_run, queries
 from platbook.jobs.export import OUTPUTS, PANEL, export_compat, export_slices
 from platbook.jobs.ingest import REJECTS, BadDeliveryError, archive_ledger, ingest, stored_catalog
 from platbook.jobs.slicing import slice_inventory, store_slices
-from platbook.plans.slicing import SLICE_TABLES, slice_table
+from platbook.plans.slicing import Slices
 from platbook.plans.sql import SALES_PANEL
 from platbook.records import PARCEL, RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
@@ -143,8 +143,8 @@ def test_a_stopped_slicing_run_resumes_where_it_stopped(spark, odd, tmp_path, mo
 
     store_slices(data, zips, store)
     assert files_in(tmp_path / "asmt_pool" / "zip=01234") == finished
-    for name in SLICE_TABLES:
-        assert rows_of(store.read(name, zips)) == rows_of(slice_table(data, name, zips))
+    for name, rows in Slices(data, zips).items():
+        assert rows_of(store.read(name, zips)) == rows_of(rows)
     runs = {(row.zip, row.table_name): row.run_no for row in slice_inventory(store, zips).collect()}
     assert runs == {
         (code, name): 1 if code == "01234" else 3 if name == "asmt_pool" else 2
