@@ -15,6 +15,8 @@ from platbook.plans.entities import FORECLOSURE, documents, identified_propertie
 from platbook.records import PARCEL, Records
 from platbook.storage.scratch import materialize
 
+_SPOT = "struct(point, day, lane) AS spot"
+
 
 def comparable_sales(
     sales: DataFrame, count: int = 5, metres: int = 500, days: int = 365, crowd: int = CROWD
@@ -39,14 +41,7 @@ def nearby_foreclosures(
     sold = materialize(assign_lanes(_located(sales).drop("price"), sites))
     sites = assign_lanes(sites, sites)
 
-    spot = F.struct("point", "day", "lane").alias("spot")
-    shared_counts = (
-        nearby_pairs(sold.select("point", "day", "lane").distinct(), sites, Reach(max(rings), days))
-        .groupBy(spot, "site.owner")
-        .agg(F.min("distance_m").alias("distance_m"))
-        .groupBy("spot")
-        .agg(*(F.expr(f"count_if(distance_m <= {ring}) AS within_{ring}") for ring in rings))
-    )
+    shared_counts = _owners_around(sold, sites, rings, days)
     own_sites = sites.where("lane IS NULL").selectExpr("owner", "point AS own_point", "day AS own_day")
     own_distances = (
         splittable_join(sold, own_sites, ["owner"])
@@ -57,7 +52,7 @@ def nearby_foreclosures(
     corrected = [
         f"zeroifnull(within_{ring}) - if(own_distance <= {ring}, 1, 0) AS parcels_within_{ring}_m" for ring in rings
     ]
-    counted = splittable_join(sold.select("id", spot), shared_counts, ["spot"], "left")
+    counted = splittable_join(sold.selectExpr("id", _SPOT), shared_counts, ["spot"], "left")
     return counted.join(own_distances, "id", "left").selectExpr("id AS trans_id", *corrected)
 
 
@@ -69,6 +64,22 @@ def foreclosure_hot_spots(records: Records, radius_m: int = 100, min_neighbours:
     return density_clusters(parcels, radius_m, min_neighbours).toDF(PARCEL, "point_kind", "hot_spot_id")
 
 
+def _owners_around(probes: DataFrame, sites: DataFrame, rings: Sequence[int], days: int) -> DataFrame:
+    """For each distinct ``spot`` of the probes, the number of different owners with a site within each ring.
+
+    Only an owner with several sites can be met twice. All others are simply counted, before anything is shuffled.
+    """
+    repeaters = sites.groupBy("owner").count().where("count > 1").selectExpr("owner", "owner AS repeater")
+    spots = probes.select("point", "day", "lane").distinct()
+    return (
+        nearby_pairs(spots, splittable_join(sites, repeaters, ["owner"], "left"), Reach(max(rings), days))
+        .groupBy(F.expr(_SPOT), "site.repeater")
+        .agg(*(F.expr(f"count_if(distance_m <= {ring}) AS sites_{ring}") for ring in rings))
+        .groupBy("spot")
+        .agg(*(F.expr(f"sum(least(sites_{ring}, nvl2(repeater, 1, NULL))) AS within_{ring}") for ring in rings))
+    )
+
+
 def _located(sales: DataFrame) -> DataFrame:
     return with_values(sales, "point").selectExpr(
         "trans_id AS id", f"{PARCEL} AS owner", "point", "sale_date AS day", "price"
