@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platbook.session import run_together
+from platbook.session import at_most_partitions, run_together
 from platbook.sources.archives import ARCHIVE_PATTERN
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.tables import TABLE_SCHEMAS
@@ -17,6 +17,8 @@ from platbook.storage.table_store import TableStore
 # A backlog is worked off in micro-batches of about this many bytes of input.
 BATCH_BYTES = 64 * 1024**3
 
+_ROWS_PER_STATE_PARTITION = 100_000
+
 
 def table_stream(data: DataFolder, name: str) -> DataFrame:
     """A table of a data folder as a stream of its files, present and future."""
@@ -64,10 +66,13 @@ def replay_in_order(tables: Sequence[DataFrame], job: Callable[..., DataStreamWr
     spark = tables[0].sparkSession
     shares = [F.lit(step / deliveries) for step in range(1, deliveries)]
     cuts = F.array(*(F.percentile_approx("loaded_at", share).cast("string") for share in shares))
-    moments = tables[0].agg(F.array_compact(cuts)).first()[0]
+    moments, size = tables[0].agg(F.array_compact(cuts), F.count("*")).first()
+    # Adaptive execution does not shrink a stateful stream, and even an empty partition of state costs several files.
+    state_partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
     inboxes = [(rows, scratch_folder(spark, "inbox")) for rows in tables]
     arrived = ["false", *(f"loaded_at < TIMESTAMP_NTZ '{moment}'" for moment in moments), "true"]
     for before, now in pairwise(arrived):
         writes = [(rows.where(f"{now} AND NOT ({before})"), inbox) for rows, inbox in inboxes]
         run_together(spark, lambda write: write[0].write.parquet(write[1], mode="append"), writes)
-        drain(job(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in inboxes)))
+        with at_most_partitions(spark, state_partitions):
+            drain(job(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in inboxes)))

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from platbook.jobs.ingest import archive_ledger
 from platbook.records import PARCEL, RECORD_TABLES
+from platbook.session import shuffle_partitions
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.deliveries import delivered_records
 from platbook.storage.table_store import TableStore
@@ -21,7 +23,7 @@ from platbook.updates import sql as updates_sql
 from platbook.updates.quarantine import REJECTED_LINES
 from tests import brute_force
 from tests.odd_records import archive
-from tests.support import assert_matches_sql, hot_keys_from, rows_of, sort_rows, table
+from tests.support import assert_matches_sql, hot_keys_from, rows_of, settings, sort_rows, table
 
 
 class FragileStore(TableStore):
@@ -142,7 +144,9 @@ def test_pairs_span_restarts_and_the_watermark_releases_lone_documents(spark, tm
     documents = arrivals("trans_main", ("lone", (1, 1)), ("slow", (2, 1)), ("late", (2, 3)), ("last", (6, 1)))
     properties = arrivals("trans_property", ("slow", (2, 8)), ("late", (2, 10, 0, 0, 1)), ("orphan", (6, 1)))
     out_dir = str(tmp_path)
-    replay_in_order([documents, properties], lambda *streams: pairing.pair_documents(*streams, out_dir), deliveries=3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        replay_in_order([documents, properties], partial(pairing.pair_documents, out_dir=out_dir), deliveries=3)
+        assert shuffle_partitions(spark) == 2000
     emitted = [("late", None), ("lone", None), ("slow", 1)]
     assert rows_of(pairing.read_pairs(spark, out_dir), "trans_id", "property_seq") == emitted
     for _ in range(2):
