@@ -96,6 +96,8 @@ def test_nearest_earlier_sites_of_other_owners(spark, crowd):
     spots += [(f"flat {number % 9}", (25.0001, -90.0)) for number in range(200)]
     days = [date(2020, 1, 1) + timedelta(offset) for offset in (0, 1, 2, 9, 200, 365, 366, 367, 800)]
     rows = [(number, owner, point, source.choice(days)) for number, (owner, point) in enumerate(spots)]
+    # A tower in which something sells nearly every day.
+    rows += [(1000 + n, f"unit {n % 40}", (25.003, -90.0), days[0] + timedelta(n // 2)) for n in range(400)]
     expected = []
     for number, owner, point, day in rows:
         ranked = sorted(
