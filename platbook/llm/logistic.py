@@ -33,7 +33,8 @@ def fit_logistic(
 ) -> np.ndarray:
     """Elastic-net weights for the rows flagged as ``training``, by one Newton step per column in turn.
 
-    Of the sparse columns only the ``allowed`` ones are used. Dense columns are not thinned out by ``l1``.
+    Of the sparse columns only the ``allowed`` ones are used. Dense columns are not thinned out by ``l1``. The first
+    of them is the intercept, and the second a discount, whose weight is never positive.
     """
     entries = np.flatnonzero(training[features.rows])
     entries = entries[np.argsort(features.columns[entries], kind="stable")]
@@ -56,6 +57,7 @@ def fit_logistic(
             curvature = (values * values) @ (predicted * (1 - predicted)) + l2
             target = weights[at] - slope / curvature
             target -= max(-penalty / curvature, min(penalty / curvature, target))
+            target = min(target, 0.0) if at == features.width + 1 else target
             step = max(-_LARGEST_STEP, min(_LARGEST_STEP, target - weights[at]))
             weights[at] += step
             margins[rows] += step * values

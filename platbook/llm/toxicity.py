@@ -195,5 +195,5 @@ def _collect_matrix(sample: DataFrame, known: np.ndarray, n_categories: int) ->
 
 def _features(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, width: int, n_bytes: Sequence) -> Features:
     """Damped counts, a constant, and the text's length, which discounts chance hits in long texts."""
-    size = np.log((np.asarray(n_bytes, float) + 1) / _TYPICAL_BYTES)
+    size = np.log1p(np.asarray(n_bytes, float) / _TYPICAL_BYTES)
     return Features(rows, columns, np.log2(1.0 + counts), width, np.column_stack([np.ones(len(size)), size]))
