@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,21 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def map_column(function: Callable[[pa.Array], Sequence], column: Column | str, result_type: str) -> Column:
-    """The column that ``function`` makes of another, which it is given about a megabyte at a time."""
+def byte_strings(data: bytes | np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between neighbouring ``borders``, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+
+
+def map_column(
+    function: Callable[[pa.Array], Sequence], column: Column | str, result_type: str, max_bytes: int = MEGABYTE
+) -> Column:
+    """The column that ``function`` makes of another, which it is given a part at a time."""
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def in_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in by_size(arrays, MEGABYTE):
-            yield pa.array(function(array), arrow_type)
+        for result in map(function, by_size(arrays, max_bytes)):
+            yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     return F.arrow_udf(in_batches, data_type)(column)
 

@@ -1,181 +1,142 @@
 """Byte-level BPE as a reduction over a tree.
 
 Encodings form a monoid: the encoding of two strings in a row follows from their own by repairing the seam. So a
-piece of text is halved, its halves are encoded the same way, and the two results are joined.
+piece of text is halved, its halves are encoded the same way down to single bytes, and the results are joined.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the encoding of theirs
 (Berglund and van der Merwe, 2023): the first merge across a border would also happen in that pair alone. A join
-therefore re-encodes a window around the seam, and doubles it until the pairs at both its ends pass that test, which
-proves that no token outside can change. Halves and windows recur far more often than whole words, and are cached.
-"""
+therefore re-encodes a window around the seam, and doubles it until its first and last tokens come out unchanged.
+Every pair of neighbours is then one that was valid before, which proves that no token outside can change.
 
-import base64
-import heapq
-import os
-from array import array
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
+Each task reduces the distinct pieces of its texts together, one level of all their trees at a time.
+"""
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from platbook.llm.batches import as_bytes, map_column
-
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-
-_CACHE_ENTRIES = 200_000
-_CACHED_LENGTH = 32
-_DECODED_LEAF = 1_024
-
-type Tokens = tuple[bytes, ...]
-
-
-def _cached(function: Callable) -> dict:
-    """A dictionary that computes what it lacks, remembers it if the key is short, and starts afresh when full."""
-
-    class Cache(dict):
-        def __missing__(self, key):
-            value = function(key)
-            if len(key) <= _CACHED_LENGTH:
-                if len(self) >= _CACHE_ENTRIES:
-                    self.clear()
-                self[key] = value
-            return value
-
-    return Cache()
-
-
-@dataclass(frozen=True)
-class Tokenizer:
-    """A vocabulary of byte strings by rank, which is also their id, and the pattern that splits text into pieces."""
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Tokenizer":
-        """Read a file with a base64 token and its rank per line, from ``folder`` or else ``$TOKENIZER_DIR``."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. The strings of special tokens are ordinary text."""
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, self._splitter.findall(text))), np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of some ids. An id that the vocabulary lacks is an error."""
-        if len(ids) > _DECODED_LEAF:
-            return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
-        try:
-            return b"".join(self._spellings[ids.astype(np.uint32)].tolist())
-        except (IndexError, TypeError):
-            raise ValueError("an id is not in the vocabulary") from None
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two strings in a row, given their own encodings."""
-        if not left or not right:
-            return left + right
-        merged, back, ahead = self._merged, 1, 1
-        while True:
-            before, after = left[:-back], right[ahead:]
-            window = merged[b"".join(left[-back:] + right[:ahead])]
-            first, last = window[0], window[-1]
-            if before and first != left[-back] and merged[before[-1] + first] != (before[-1], first):
-                back *= 2
-            elif after and last != right[ahead - 1] and merged[last + after[0]] != (last, after[0]):
-                ahead *= 2
-            else:
-                return before + window + after
-
-    def merge(self, data: bytes) -> Tokens:
-        """Encode a window by the definition: merge the neighbours of lowest rank, leftmost first, while any can."""
-        size, ranks = len(data), self.ranks
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        queue = [(ranks[data[at : at + 2]], at, at + 2) for at in range(size - 1) if data[at : at + 2] in ranks]
-        heapq.heapify(queue)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            middle = ends[start]
-            if not 0 < middle < size or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := ranks.get(data[previous[start] : end])) is not None:
-                heapq.heappush(queue, (rank, previous[start], end))
-            if end < size and (rank := ranks.get(data[start : ends[end]])) is not None:
-                heapq.heappush(queue, (rank, start, ends[end]))
-        return tuple([self._spellings[ranks[data[start:end]]] for start, end in enumerate(ends) if end])
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) == 1:
-            return (data,)
-        middle, reduced = len(data) // 2, self._reduced
-        return self.join(reduced[data[:middle]], reduced[data[middle:]])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data, ranks = piece.encode(), self.ranks
-        # A piece that is a token is taken whole, even if merging would not lead to it.
-        tokens = (data,) if data in ranks else self._reduce(data)
-        return array("i", [ranks[token] for token in tokens]).tobytes()
-
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
-    @cached_property
-    def _spellings(self) -> np.ndarray:
-        spellings = np.full(max(self.ranks.values()) + 1, None, object)
-        for token, rank in self.ranks.items():
-            spellings[rank] = token
-        return spellings
-
-    @cached_property
-    def _piece_ids(self) -> dict:
-        return _cached(self._encode_piece)
-
-    @cached_property
-    def _reduced(self) -> dict:
-        return _cached(self._reduce)
-
-    @cached_property
-    def _merged(self) -> dict:
-        return _cached(self.merge)
-
-    def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "pattern": self.pattern}
-
-
-def token_ids(text: Column | str, tokenizer: Tokenizer) -> Column:
+from platbook.llm.arrays import ranges
+from platbook.llm.batches import MEGABYTE, as_bytes, by_size, byte_strings, map_column
+from platbook.llm.pretokens import character_classes, split_texts
+from platbook.llm.vocabulary import Vocabulary
+
+# The more text is encoded at once, the smaller is the share of its pieces that are distinct.
+_TEXT_PER_BATCH = 12 * MEGABYTE
+_PIECES_PER_REDUCTION = MEGABYTE // 2
+_DECODED_LEAF = 4_096
+
+
+class _Reduction:
+    """Bytes on their way to tokens. For every byte, the ``ids`` and the ``firsts`` of the token that covers it."""
+
+    def __init__(self, data: np.ndarray, vocabulary: Vocabulary):
+        self.data, self.vocabulary = data, vocabulary
+        self.ids, self.firsts = vocabulary.byte_ids[data], np.arange(len(data))
+
+    def reduce(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode each range on its own. Of equal ranges one is worked out, and the others copy it."""
+        several = ends - starts > 1
+        starts, lengths = starts[several], (ends - starts)[several]
+        if not len(starts):
+            return
+        positions, owners = ranges(starts, lengths)
+        numbered = byte_strings(self.data[positions], np.append(0, np.cumsum(lengths))).dictionary_encode()
+        numbers, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), int)
+        examples[numbers] = np.arange(len(numbers))
+
+        low, high = starts[examples], starts[examples] + lengths[examples]
+        seams = (low + high) // 2
+        self.reduce(np.concatenate([low, seams]), np.concatenate([seams, high]))
+        self.join(low, seams, high)
+
+        shifts = (low[numbers] - starts)[owners]
+        self.ids[positions] = self.ids[positions + shifts]
+        self.firsts[positions] = self.firsts[positions + shifts] - shifts
+
+    def join(self, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
+        """Turn the encodings on both sides of each seam into that of the whole range."""
+        low, high = seams - 1, seams + 1
+        while len(seams):
+            low, high = self.firsts[low], self.firsts[high - 1] + self.vocabulary.lengths[self.ids[high - 1]]
+            first, last = self.ids[low], self.ids[high - 1]
+            self.place(*self.vocabulary.merge(self.data, low, high))
+            grow_left = (low > starts) & (self.ids[low] != first)
+            grow_right = (high < ends) & (self.ids[high - 1] != last)
+            low = np.where(grow_left, np.maximum(2 * low - seams, starts), low)
+            high = np.where(grow_right, np.minimum(2 * high - seams, ends), high)
+            starts, seams, ends, low, high = np.array([starts, seams, ends, low, high])[:, grow_left | grow_right]
+
+    def place(self, positions: np.ndarray, ids: np.ndarray) -> None:
+        covered, tokens = ranges(positions, self.vocabulary.lengths[ids])
+        self.ids[covered], self.firsts[covered] = ids[tokens], positions[tokens]
+
+
+def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The list of ids of each byte string. One that is a token is taken whole, even if no merges lead to it."""
+    borders = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy())])
+    whole = pc.index_in(pieces, vocabulary.spellings).fill_null(-1).to_numpy()
+    reduction = _Reduction(np.frombuffer(_concatenated(pieces), np.uint8), vocabulary)
+    reduction.reduce(borders[:-1][whole < 0], borders[1:][whole < 0])
+    reduction.place(borders[:-1][whole >= 0], whole[whole >= 0])
+    tokens = np.flatnonzero(reduction.firsts == np.arange(borders[-1]))
+    return pa.LargeListArray.from_arrays(np.searchsorted(tokens, borders), reduction.ids[tokens].astype(np.int32))
+
+
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> pa.Array:
+    """The list of ids of each text. The strings of special tokens are ordinary text."""
+    parts = [[text.decode(errors="replace").encode() for text in as_bytes(part)] for part in by_size([texts], MEGABYTE)]
+    pieces, counts = zip(*(split_texts(part, classes) for part in parts))
+    numbered = pa.concat_arrays(pieces).dictionary_encode()
+    encoded = [encode_pieces(part, vocabulary) for part in by_size([numbered.dictionary], _PIECES_PER_REDUCTION)]
+    per_piece = pa.chunked_array(encoded, pa.large_list(pa.int32())).combine_chunks().take(numbered.indices)
+    borders = np.cumsum(np.concatenate([[0], *counts]))
+    return pa.LargeListArray.from_arrays(per_piece.offsets.take(borders), per_piece.values)
+
+
+def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> bytes:
+    """The bytes of some ids, concatenated up a tree of halves. An id that the vocabulary lacks is an error."""
+    if len(ids) > _DECODED_LEAF:
+        return decode_ids(ids[: len(ids) // 2], vocabulary) + decode_ids(ids[len(ids) // 2 :], vocabulary)
+    tokens = vocabulary.spellings.take(ids)
+    if tokens.null_count:
+        raise IndexError("an id is null or not in the vocabulary")
+    return _concatenated(tokens).to_pybytes()
+
+
+def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text, however long; none for a null or empty one. Needs no shuffle."""
+    classes = character_classes()
+    return map_column(lambda texts: encode_texts(texts, vocabulary, classes), text, "array<int>", _TEXT_PER_BATCH)
 
-    def encode(texts: pa.Array) -> list[np.ndarray]:
-        return [tokenizer.encode(data.decode(errors="replace")) for data in as_bytes(texts)]
-
-    return map_column(encode, text, "array<int>")
 
-
-def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
+def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of :func:`token_ids`, without handing the ids to Spark."""
+    classes = character_classes()
 
-    def count(texts: pa.Array) -> list[int]:
-        return [len(tokenizer.encode(data.decode(errors="replace"))) for data in as_bytes(texts)]
+    def count(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, vocabulary, classes).value_lengths()
 
-    return map_column(count, text, "bigint")
+    return map_column(count, text, "bigint", _TEXT_PER_BATCH)
 
 
-def decoded_bytes(ids: Column | str, tokenizer: Tokenizer) -> Column:
+def decoded_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; none for a null or empty array. An unknown id is an error."""
 
     def decode(lists: pa.Array) -> list[bytes]:
-        return [tokenizer.decode(own.values.fill_null(-1).to_numpy()) if own.is_valid else b"" for own in lists]
+        return [decode_ids(own.values, vocabulary) if own.is_valid else b"" for own in lists]
 
     return map_column(decode, ids, "binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``. Rows with null ids and repeated rows are encoded like any."""
-    return docs.select("doc_id", token_ids("text", tokenizer).alias("ids"))
+    return docs.select("doc_id", token_ids("text", vocabulary).alias("ids"))
+
+
+def _concatenated(strings: pa.LargeBinaryArray) -> pa.Buffer:
+    if not len(strings):
+        return pa.py_buffer(b"")
+    _, offsets, data = strings.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[strings.offset, strings.offset + len(strings)]].tolist()
+    return data[start:end]

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.llm.bpe import Tokenizer, token_count
+from platbook.llm.bpe import token_count
+from platbook.llm.vocabulary import Vocabulary
 from platbook.storage.scratch import materialize
 
 CAPACITY = 2_048
@@ -94,12 +95,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_shard:
     return packed.unionByName(pieces.where("n_tokens = 0").drop("shard"), allowMissingColumns=True)
 
 
-def pack_texts(docs: DataFrame, tokenizer: Tokenizer | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack rows of ``doc_id``, ``text`` and ``source`` as :func:`pack_documents` does, with equal texts as clusters.
 
-    Tokens are counted with the ``tokenizer``, by default the multilingual one.
+    Tokens are counted in the ``vocabulary``, by default the multilingual one.
     """
-    n_tokens = token_count("text", tokenizer or Tokenizer.load()).alias("n_tokens")
+    n_tokens = token_count("text", vocabulary or Vocabulary.load()).alias("n_tokens")
     return pack_documents(docs.select("doc_id", "source", n_tokens, F.xxhash64("text").alias("cluster_id")), capacity)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platbook.llm.arrays import opens_run, stands_alone
-from platbook.llm.batches import MEGABYTE, by_size, map_batches
+from platbook.llm.batches import MEGABYTE, by_size, byte_strings, map_batches
 
 _TOKENS_PER_SHARD = 1 << 19
 _TEXT_PER_DEAL = 8 * MEGABYTE
@@ -69,11 +69,8 @@ def _packed(shards: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     """One row per run of equal shards, with that run of each column as bytes."""
     starts = np.flatnonzero(opens_run(shards))
     borders = np.append(starts, len(shards))
-    packed = [pa.array(shards[starts].astype(np.int64))]
-    for column in columns:
-        buffers = [None, pa.py_buffer((borders * column.itemsize).astype(np.int32)), pa.py_buffer(column)]
-        packed.append(pa.Array.from_buffers(pa.binary(), len(starts), buffers))
-    return packed
+    packed = (byte_strings(column, borders * column.itemsize).cast(pa.binary()) for column in columns)
+    return [pa.array(shards[starts].astype(np.int64)), *packed]
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.llm import warc
-from platbook.llm.bpe import Tokenizer, decoded_bytes, encode_documents
+from platbook.llm.bpe import decoded_bytes, encode_documents
 from platbook.llm.jaccard_join import jaccard_components
 from platbook.llm.packing import pack_texts
 from platbook.llm.passages import remove_passages
@@ -13,6 +13,7 @@ from platbook.llm.repeats import remove_repeats
 from platbook.llm.spans import covered_bytes
 from platbook.llm.tables import fit_labelled_chain, read_table
 from platbook.llm.toxicity import score_toxicity
+from platbook.llm.vocabulary import Vocabulary
 from platbook.storage.scratch import scratch_folder
 
 
@@ -40,12 +41,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the multilingual vocabulary, decode it again, and give digests of both."""
-    tokenizer = Tokenizer.load()
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+    vocabulary = Vocabulary.load()
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2(decoded_bytes("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
 
