@@ -30,6 +30,7 @@ from platbook.storage.scratch import materialize
 
 _SET_ID = ["leader", "digest"]
 _MEMBERS_TYPE = f"array<struct<key: {KEY_TYPE}, leader: bigint, digest: bigint>>"
+_FIRST_KEY = "min(struct(key.doc_id IS NULL, key)).key"
 _SIZES_FIT = "smallest <= most AND largest >= least"
 
 
@@ -85,8 +86,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         labels = _label_groups(groups, early_links.union(late_links))
 
     members = groups.join(labels, "group").select("label", F.inline("members"))
-    ids_first = F.struct(F.col("key.doc_id").isNull(), "key")
-    keepers = members.groupBy("label").agg(F.min(ids_first)["key"].alias("keeper"))
+    keepers = members.groupBy("label").agg(F.expr(_FIRST_KEY).alias("keeper"))
     kept_for = splittable_join(members.drop("key"), keepers, ["label"])
     keeper = F.coalesce("keeper", "key")
     return sets.join(kept_for, _SET_ID, "left").select(
@@ -139,7 +139,7 @@ def _linkable_sets(sets: DataFrame, docs: DataFrame, similarity: Similarity) ->
         .join(private.withColumnRenamed("owner", "digest"), "digest", "left")
         .where(shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
         .groupBy(*_SET_ID, "n_shingles")
-        .agg(F.min("key").alias("key"))
+        .agg(F.expr(_FIRST_KEY).alias("key"))
     )
 
 

@@ -8,7 +8,7 @@ NEAR_DUPLICATE_COMPONENTS = r"""
         FROM documents
     ), shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 4, 1) + 1), first -> array_to_string(words[first : first + 4], ' ')
+            range(1, greatest(len(words) - 4, 1) + 1), lambda place: array_to_string(words[place : place + 4], ' ')
         )) AS shingle
         FROM texts WHERE len(words) > 0
     ), sizes AS (
