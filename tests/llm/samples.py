@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.operators.frames import literal_frame
+from tests.support import rows_of
 
 type Row = tuple[int | None, str | None]
 
@@ -63,4 +64,4 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
 
 
 def supplied_rows(spark: SparkSession, data_dir: str) -> list[Row]:
-    return [tuple(row) for row in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
+    return rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")

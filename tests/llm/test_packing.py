@@ -11,6 +11,8 @@ from tests.support import rows_of
 
 SCHEMA = "doc_id long, n_tokens long, source string, cluster_id long"
 
+tags = st.none() | st.integers(0, 4)
+
 
 def assert_valid_bins(pieces: list, capacity: int) -> int:
     """Check that no bin has a hole, an overflow or a conflict, and return the number of bins."""
@@ -29,7 +31,7 @@ def test_the_search_passes_over_tighter_bins_that_conflict():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 10), st.none() | st.integers(0, 3), st.none() | st.integers(0, 6)), min_size=1))
+@given(st.lists(st.tuples(st.integers(1, 10), tags, tags), min_size=1))
 def test_every_piece_goes_to_the_tightest_compatible_bin(pieces):
     bins = []
     for piece, (number, offset) in zip(pieces, best_fit(*zip(*pieces), 10)):
@@ -55,7 +57,9 @@ def test_every_token_of_odd_and_hot_rows_is_placed_once_whatever_the_partitionin
     pieces = packed.collect()
     assert_valid_bins(pieces, 100)
     expected = Counter(
-        (doc_id, start, min(100, (total or 0) - start)) for doc_id, total, *_ in rows for start in range(0, total or 1, 100)
+        (doc_id, start, min(100, (total or 0) - start))
+        for doc_id, total, *_ in rows
+        for start in range(0, total or 1, 100)
     )
     assert Counter((piece.doc_id, piece.token_start, piece.n_tokens) for piece in pieces) == expected
     assert {piece.doc_id for piece in pieces if piece.bin_id is None} == {901, 902}

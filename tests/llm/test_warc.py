@@ -28,7 +28,7 @@ def described(html: str | None) -> tuple[int, str]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 1_500), st.integers(0, 400), st.sampled_from([b"", b"\0" * 9, b"\x1f\x8b\x08\xff"]))
+@given(st.booleans(), st.integers(0, 1_500), st.integers(0, 400), st.sampled_from([b"", bytes(9), b"\x1f\x8b\x08\xff"]))
 def test_all_untouched_records_survive_and_every_byte_is_accounted_for(zipped, start, lost, junk):
     parts = [gzip.compress(record(number)) if zipped else record(number) for number in range(7)]
     whole = b"".join(parts)
