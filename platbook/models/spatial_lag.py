@@ -5,6 +5,8 @@ two-stage least squares, with the traits of neighbours and of their neighbours a
 Prucha, 1998). Effects are summarised as by LeSage and Pace (2009).
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,6 +23,14 @@ from platbook.storage.scratch import materialize
 
 NEIGHBOUR_TERM = "neighbour_ln_price"
 
+# The error allowed in a direct effect, as a share of the trait's coefficient.
+TOLERANCE = 5e-4
+
+# From here on the process is as good as explosive, and no effects are reported.
+MAX_RHO = 0.99
+
+_MIN_PROBES = 4
+_STEPS_PER_TABLE = 4
 _SCHEMA = """
     term string, coefficient double, std_error double, direct_effect double, spillover_effect double,
     total_effect double, sale_count bigint"""
@@ -35,7 +45,9 @@ def spatial_lag_price_model(sales: DataFrame, records: Records, neighbours: int
     variables = [*BUILDING_TERMS, "ln_price"]
     described = described_sales(with_values(last_sales(sales), "point"), building_traits(records), BUILDING_TERMS)
     sample = materialize(described.selectExpr(f"{PARCEL} AS id", "point", *COUNTY_YEAR, *variables))
-    means = sample.groupBy(*COUNTY_YEAR).agg(*(F.avg(name).alias(f"mean_{name}") for name in variables))
+    # A constant must become exactly 0, which subtracting a rounded average would not make it.
+    means = (f"if(min({name}) = max({name}), min({name}), avg({name})) AS mean_{name}" for name in variables)
+    means = sample.groupBy(*COUNTY_YEAR).agg(*map(F.expr, means))
     relative = splittable_join(sample, means, COUNTY_YEAR).selectExpr(
         "id", *(f"{name} - mean_{name} AS {name}" for name in variables)
     )
@@ -65,8 +77,8 @@ def fit_spatial_lag(rows: DataFrame, weights: DataFrame, terms: list[str]) -> Da
     if estimates is not None:
         report[["coefficient", "error"]] = estimates
         rho, slopes = estimates["coefficient"][NEIGHBOUR_TERM], estimates["coefficient"][terms]
-        if abs(rho) < 1:
-            direct, total = _multipliers(weights, rho, products["constant"]["constant"])
+        if abs(rho) < MAX_RHO:
+            direct, total = effect_multipliers(weights, rho, products["constant"]["constant"])
             report = report.assign(direct=slopes * direct, spillover=slopes * (total - direct), total=slopes * total)
     report = report.astype(object).where(report.notna(), None).assign(size=int(products["constant"]["constant"]))
     return literal_frame(rows.sparkSession, report.itertuples(), _SCHEMA)
@@ -100,24 +112,24 @@ def _two_stage_least_squares(
     return pd.DataFrame({"coefficient": slopes, "error": np.sqrt(variance * np.diag(inverse))}, regressors)
 
 
-def _multipliers(weights: DataFrame, rho: float, size: float) -> tuple[float, float]:
-    """The mean diagonal entry and the mean row sum of the inverse of (I - rho W).
+def effect_multipliers(weights: DataFrame, rho: float, size: float) -> tuple[float, float]:
+    """The mean diagonal entry and the mean row sum of the inverse of (I - rho W). The row sum is exact.
 
-    The diagonal counts walks that return to their start. Those of two to four steps are counted exactly, and
-    longer ones are taken to return as often as those of three and four steps do on average. The row sum is exact.
+    For the diagonal, each parcel sends out a seeded sign on one of several probes and measures how much of it
+    comes back, with one sparse join per step. Steps go on until all that could still return is below ``TOLERANCE``.
+    Parcels disturb each other only on the same probe, and there are enough probes to keep that noise as small.
     """
-
-    def walks(first: DataFrame, second: DataFrame) -> DataFrame:
-        onward = second.toDF("neighbour", "end", "next_weight")
-        return first.join(onward, "neighbour").groupBy("id", "end").agg(F.expr("sum(weight * next_weight)"))
-
-    def returning(there: DataFrame, back: DataFrame):
-        loops = there.toDF("a", "b", "out").join(back.toDF("b", "a", "home"), ["a", "b"])
-        return loops.selectExpr("zeroifnull(sum(out * home))").scalar()
-
-    two_steps = materialize(walks(weights, weights))
-    sums = [returning(weights, weights), returning(two_steps, weights), returning(two_steps, two_steps)]
-    total_weight = weights.selectExpr("zeroifnull(sum(weight)) AS weight")
-    with_neighbours, two, three, four = (value / size for value in total_weight.select("weight", *sums).first())
-    direct = 1 + rho**2 * two + rho**3 * three + rho**4 * four + rho**5 / (1 - rho) * (three + four) / 2
-    return direct, 1 + with_neighbours * rho / (1 - rho)
+    probes = max(_MIN_PROBES, math.ceil(TOLERANCE**-2 / size))
+    steps = math.ceil(math.log(TOLERANCE * (1 - abs(rho)), abs(rho))) - 1 if rho else 0
+    senders = weights.select("id").distinct()
+    signs = senders.selectExpr("id", f"pmod(xxhash64(id), {probes}) AS probe", "pmod(hash(id), 2) * 2 - 1D AS value")
+    echoes = signs.limit(0)
+    for step in range(1, steps + 1):
+        heard = weights.join(signs.union(echoes).withColumnRenamed("id", "neighbour"), "neighbour")
+        echoes = heard.groupBy("id", "probe").agg((F.sum(F.expr("weight * value")) * float(rho)).alias("value"))
+        if step % _STEPS_PER_TABLE == 0:
+            echoes = materialize(echoes)
+    returned = echoes.join(signs.withColumnRenamed("value", "sign"), ["id", "probe"])
+    (returning,) = returned.selectExpr("zeroifnull(sum(sign * value))").first()
+    (with_neighbours,) = weights.selectExpr("zeroifnull(sum(weight))").first()
+    return 1 + returning / size, 1 + with_neighbours / size * rho / (1 - rho)

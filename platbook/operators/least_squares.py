@@ -15,9 +15,13 @@ COLLINEARITY = 1e-10
 def group_moments(rows: DataFrame, groups: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Per group: its ``size``, the variables' ``means``, and their summed centred ``products`` (upper triangle).
 
-    Adding up the products of several groups gives a regression with one intercept per group.
+    Adding up the products of several groups gives a regression with one intercept per group. A variable that is
+    constant in a group has products of exactly 0, not the rounding noise that merging partitions would leave.
     """
-    products = [f"covar_pop({a}, {b}) * count(*)" for a, b in combinations_with_replacement(variables, 2)]
+    products = [
+        f"if(min({a}) = max({a}) OR min({b}) = max({b}), 0, covar_pop({a}, {b}) * count(*))"
+        for a, b in combinations_with_replacement(variables, 2)
+    ]
     return rows.groupBy(*groups).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, variables)).alias("means"),

@@ -38,6 +38,8 @@ def start_session() -> SparkSession:
 
 def supplied_data(name: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -62,6 +64,12 @@ def hot_keys_from(spark: SparkSession, rows: int):
     return settings(spark, {HOT_ROWS_SETTING: str(rows)})
 
 
+def shuffled_into(spark: SparkSession, partitions: int):
+    """Shuffle every join, and keep all partitions however small, so that little data runs as it would on a cluster."""
+    unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return settings(spark, unmerged | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from partial rows. Missing values are null, and ``seq`` defaults to the row's place."""
     fields = [declaration.split() for declaration in TABLE_SCHEMAS[name].split(",")]

@@ -8,13 +8,13 @@ from platbook.functions.sql import latest, number, year
 from platbook.models import queries
 from platbook.models.hedonic import BUILDING_TERMS, county_hedonic_index, hedonic_price_model
 from platbook.models.repeat_sales import repeat_sales_index
-from platbook.models.spatial_lag import NEIGHBOUR_TERM, fit_spatial_lag, neighbour_weights
+from platbook.models.spatial_lag import NEIGHBOUR_TERM, effect_multipliers, fit_spatial_lag, neighbour_weights
 from platbook.operators.frames import literal_frame
 from platbook.plans.entities import sales
 from platbook.plans.sql import ENTITIES
 from platbook.records import PARCEL
 from platbook.sources.data_folder import DataFolder
-from tests.support import assert_same_rows, rows_of, run_sql, table
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_into, table
 
 DESCRIBED_SALES = f"""
     SELECT s.fips, sale_year, next_sale_date IS NULL AS is_last, ln(price) AS ln_price,
@@ -100,6 +100,34 @@ def test_collinear_traits_give_no_estimates(spark, odd):
     assert county_hedonic_index(sales(records), records).collect() == []
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+@pytest.mark.parametrize("areas", [[1500] * 5, [1500, 1700, 900, 2100, 1234]], ids=["overall", "in each county"])
+def test_a_constant_trait_gives_no_estimates_however_rows_are_partitioned(spark, partitions, areas):
+    ids, pick = [str(number) for number in range(1_500)], np.random.default_rng(1).integers
+    deed = "trans_id fips data_class_stnd_code recording_date sales_price_amount"
+    deeds = [(key, str(int(key) % 5), "D", f"{pick(2000, 2003)}-06-01", str(pick(1_000, 9_000))) for key in ids]
+    building = "row_id building_area_sq_ft total_bedrooms total_calculated_bath_count year_built"
+    buildings = [(key, *map(str, (areas[int(key) % 5], pick(1, 6), pick(1, 4), pick(1900, 1999)))) for key in ids]
+    records = {
+        "trans_main": table(spark, "trans_main", deed, deeds),
+        "trans_property": table(spark, "trans_property", f"trans_id {PARCEL}", zip(ids, ids)),
+        "asmt_main": table(spark, "asmt_main", f"row_id {PARCEL}", zip(ids, ids)),
+        "asmt_building": table(spark, "asmt_building", building, buildings),
+        "asmt_pool": table(spark, "asmt_pool", "row_id", zip(ids[::3])),
+    }
+    with shuffled_into(spark, partitions):
+        assert rows_of(hedonic_price_model(sales(records), records), "coefficient", "std_error") == [(None, None)] * 5
+        assert county_hedonic_index(sales(records), records).collect() == []
+
+
+@pytest.mark.parametrize("name", ["hedonic_price_model", "county_hedonic_index", "repeat_sales_index"])
+def test_fits_do_not_depend_on_the_partitioning(spark, odd, name):
+    query = getattr(queries, name)
+    expected = rows_of(query(spark, odd))
+    with shuffled_into(spark, 16):
+        assert_same_rows(rows_of(query(spark, odd)), expected)
+
+
 def test_fixed_effects(spark, data_dir):
     rows = fetch("SELECT trans_id, tract, fips, sale_year, price FROM sales", data_dir).dropna()
     design = np.hstack([dummies(rows, "tract"), dummies(rows, "fips", "sale_year")])
@@ -128,6 +156,16 @@ def test_the_spatial_lag_model_recovers_the_process_that_made_the_prices(spark):
     assert fit["area"].total_effect == pytest.approx(impacts.sum() / size)
 
 
+def test_strong_echoes_are_followed_until_they_fade(spark):
+    links = [(0, 1, 1.0), (1, 0, 1.0), (2, 3, 1.0), (3, 4, 0.5), (3, 0, 0.5), (4, 2, 1.0)]
+    matrix = np.zeros((6, 6))
+    for row, column, weight in links:
+        matrix[row, column] = weight
+    impacts = np.linalg.inv(np.eye(6) - 0.8 * matrix)
+    found = effect_multipliers(literal_frame(spark, links, "id int, neighbour int, weight double"), 0.8, 6)
+    assert found == pytest.approx((np.trace(impacts) / 6, impacts.sum() / 6), rel=1e-3)
+
+
 def test_the_spatial_lag_model_reports_every_term(spark, data_dir):
     fit = queries.spatial_lag_price_model(spark, data_dir).collect()
     assert [row.term for row in fit] == [NEIGHBOUR_TERM, *BUILDING_TERMS]
