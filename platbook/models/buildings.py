@@ -10,6 +10,7 @@ from platbook.functions.values import positive_number, valid_year
 from platbook.models.learning import (
     SEED,
     building_features,
+    classify,
     fit_and_predict,
     parcel_features,
     split_name,
@@ -25,9 +26,6 @@ from platbook.storage.scratch import materialize
 # Buildings whose row_id ends in one of these characters are held out for testing.
 TEST_ENDINGS = "012"
 
-# The classifier chooses among this many of the commonest codes.
-MAX_LAND_USES = 100
-
 
 def impute_year_built(records: Records) -> DataFrame:
     """A construction year for every building, from its traits and the years known in its block, tract and ZIP."""
@@ -56,14 +54,11 @@ def classify_land_use(records: Records) -> DataFrame:
     labelled = buildings.withColumnRenamed("property_land_use_stnd_code", "known_use").withColumn(
         "split_name", split_name("known_use", "row_id", TEST_ENDINGS)
     )
-    seen = labelled.where("split_name = 'train'").groupBy("known_use").count()
-    commonest = seen.orderBy(F.desc("count"), "known_use")
-    codes = F.lit([row.known_use for row in commonest.take(MAX_LAND_USES)]).cast("array<string>")
-    label = F.when(F.col("split_name") == "train", F.nullifzero(F.array_position(codes, F.col("known_use"))) - 1)
+    label = F.when(F.col("split_name") == "train", F.col("known_use"))
     features = [*traits, "ln_area - ln_lot", "ln_tax - ln_area", "try_divide(exp(ln_area), valid_total_rooms)"]
     forest = RandomForestClassifier(numTrees=16, maxDepth=8, featureSubsetStrategy="0.5", seed=SEED)
-    predicted = fit_and_predict(labelled, "seq", features, label, forest, keep=shown)
-    return predicted.select("seq", *shown, F.get(codes, F.col("prediction").cast("int")).alias("predicted_use"))
+    predicted = classify(labelled.select("seq", *shown, *traits), "seq", features, label, forest, keep=shown)
+    return predicted.withColumnRenamed("prediction", "predicted_use")
 
 
 def housing_submarkets(records: Records, submarkets: int = 8) -> DataFrame:

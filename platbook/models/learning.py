@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.functions.values import positive_number, valid_number
+from platbook.operators.frames import with_values
+from platbook.operators.ordered import number_rows
 from platbook.operators.skew import splittable_join
 from platbook.records import ADDRESS
 from platbook.storage.scratch import materialize
@@ -20,6 +23,7 @@ MISSING = -1e6
 
 _ROWS_PER_TASK = 200_000
 _MIN_TASKS = 8
+_CLASS_GROUPS = 64
 
 
 def building_features() -> dict[str, Column]:
@@ -82,3 +86,40 @@ def fit_and_predict(
         return examples.selectExpr(key, *keep, "double(NULL) AS prediction")
     model = estimator.fit(training.repartition(_MIN_TASKS + size // _ROWS_PER_TASK, key).sortWithinPartitions(key))
     return model.transform(examples).select(key, *keep, "prediction")
+
+
+def classify(
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: Column,
+    forest: RandomForestClassifier,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """As :func:`fit_and_predict`, for a ``label`` with any number of different values.
+
+    MLlib holds a count per class in every node, so the trees are grown on groups of classes, dealt out in order of
+    frequency. Each leaf is then named after the class that most of its training rows really have, and the trees
+    vote with that class's share of their leaf. So every class can be predicted, however rare.
+    """
+    rows = materialize(rows.withColumn("class", label))
+    sizes = with_values(rows, "class").groupBy("class").agg(F.count("*").alias("size"), F.lit(True).alias("seen"))
+    if sizes.isEmpty():
+        return rows.select(key, *keep, F.col("class").alias("prediction"))
+    ranked = number_rows(materialize(sizes), ["seen"], [-F.col("size"), "class"], "rank")
+    grouped = splittable_join(rows, ranked.select("class", "rank"), ["class"], "left")
+
+    to_leaves = forest.copy().setPredictionCol("group").setLeafCol("prediction")
+    placed = fit_and_predict(grouped, key, features, (F.col("rank") - 1) % _CLASS_GROUPS, to_leaves, [*keep, "class"])
+    placed = materialize(placed.withColumn("prediction", vector_to_array("prediction")))
+    leaves = placed.select(key, *keep, "class", F.posexplode("prediction").alias("tree", "leaf"))
+    # One row per leaf of the forest.
+    names = F.broadcast(
+        with_values(leaves, "class")
+        .groupBy("tree", "leaf", "class")
+        .count()
+        .groupBy("tree", "leaf")
+        .agg(F.expr("min(struct(-count, class)).class AS name"), F.expr("1000 * max(count) DIV sum(count) AS share"))
+    )
+    votes = leaves.join(names, ["tree", "leaf"]).groupBy(key, *keep, "name").agg(F.sum("share").alias("votes"))
+    return votes.groupBy(key, *keep).agg(F.expr("min(struct(-votes, name)).name AS prediction"))

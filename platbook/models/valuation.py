@@ -18,6 +18,7 @@ from platbook.operators.skew import salted_join, splittable_join
 from platbook.plans.entities import (
     DEED,
     MIN_MARKET_PRICE,
+    NON_MARKET_CODE,
     current_parcels,
     documents,
     hot_parcels,
@@ -30,8 +31,6 @@ from platbook.records import PARCEL, Records
 # Parcels and documents whose id ends in one of these digits are held out for testing.
 TEST_ENDINGS = "05"
 
-NON_MARKET_CODE = "NM"
-
 # Sums of multiples of this step are exact in floating point, so a model does not depend on the order of addition.
 _LABEL_STEP = 2**-8
 
@@ -74,7 +73,7 @@ def score_non_market_deeds(records: Records) -> DataFrame:
     """The chance that each priced deed is no market sale, learned from the deeds that carry a price code.
 
     The telling feature is the price against the tax bills of the deed's parcels, compared with what market deeds
-    of the same county and year show.
+    of the same county and year show. If no deed has a code to learn from, all get even odds.
     """
     properties = identified_properties(records).select("trans_id", PARCEL)
     taxes = current_parcels(records).select(PARCEL, valid_amount("tax_amount").alias("tax")).where("tax > 0")
@@ -100,7 +99,7 @@ def score_non_market_deeds(records: Records) -> DataFrame:
     scored = fit_and_predict(
         with_group_means(deeds, "trans_id", levels), "trans_id", features, F.col("target"), _forest(), keep=shown
     )
-    return scored.withColumnRenamed("prediction", "score")
+    return scored.selectExpr("trans_id", *shown, "coalesce(prediction, 0.5D) AS score")
 
 
 def _forest() -> RandomForestRegressor:

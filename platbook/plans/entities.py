@@ -15,6 +15,9 @@ DEED = "D"
 MORTGAGE = "M"
 FORECLOSURE = "F"
 
+# The price code of a deed whose price is not a market price.
+NON_MARKET_CODE = "NM"
+
 # Deeds below this price are gifts and other nominal transfers.
 MIN_MARKET_PRICE = 1000
 

@@ -10,7 +10,7 @@ from platbook.plans.entities import sales
 from platbook.plans.sql import ENTITIES
 from platbook.records import PARCEL
 from platbook.sources.data_folder import DataFolder
-from tests.support import rows_of, run_sql, settings
+from tests.support import rows_of, run_sql, settings, table
 
 
 def altered(data: DataFolder, name: str, column: str, held_out: str, value: str) -> dict:
@@ -40,6 +40,18 @@ def test_predicted_land_uses_beat_the_commonest_one(spark, supplied):
     assert (test.predicted_use != test.known_use).mean() < 0.6 * (test.known_use != known.mode()[0]).mean()
 
 
+def test_the_rarest_of_very_many_land_uses_is_predicted(spark):
+    rows = [(f"U{number % 130}", str(1_000 + number % 7)) for number in range(130 * 21)] + [("RT60", "90000")] * 20
+    stock = table(spark, "asmt_building", "property_land_use_stnd_code building_area_sq_ft", [*rows, (None, "95000")])
+    predicted = buildings.classify_land_use({"asmt_building": stock, "asmt_main": table(spark, "asmt_main")})
+    assert rows_of(predicted.where("predicted_use = 'RT60'"), "known_use") == [("RT60",)] * 20 + [(None,)]
+
+
+def test_deeds_are_scored_even_if_none_has_a_price_code(spark, odd):
+    records = altered(DataFolder(spark, odd), "trans_main", "sales_price_amount_stnd_code", "true", "NULL")
+    assert set(rows_of(valuation.score_non_market_deeds(records), "split_name", "score")) == {("missing", 0.5)}
+
+
 def test_non_market_deeds_score_higher(spark, supplied):
     rows = queries.score_non_market_deeds(spark, supplied).toPandas()
     test = rows.query("split_name == 'test'")
