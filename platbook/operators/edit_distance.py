@@ -1,12 +1,12 @@
 """The closest texts by Levenshtein distance, exactly, without comparing every text of a block with every other."""
 
+import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platbook.operators.frames import union_all
+from platbook.operators.frames import union_all, union_labelled
 from platbook.operators.skew import splittable_join
 from platbook.operators.versions import rows_with_keys
 from platbook.storage.scratch import materialize
@@ -15,40 +15,54 @@ from platbook.storage.scratch import materialize
 def closest_texts(probes: DataFrame, targets: DataFrame, block: Sequence[str], max_distance: int) -> DataFrame:
     """For each distinct ``text`` of ``probes``, every ``match`` in its block at the smallest ``distance``.
 
-    Texts are compared only if they share a signature that any close enough pair must share. Equal texts are
-    sought first and then those one edit apart, which have very selective signatures. Only the probes that are
-    still unmatched then go through the full search.
+    Texts are compared only if they share a signature that any close enough pair must share. Equal texts are sought
+    first and then those one edit apart, by what is left of them after deletions. Probes that are still unmatched
+    are then searched by segments. Those are few, but tell little apart in a block of very similar texts, so a
+    block that could have more pairs than deletions goes on by deletions, whose number grows only linearly.
     """
     keys = [*block, "text"]
     probes, targets = probes.select(*keys).distinct(), targets.select(*keys).distinct()
-    searches = [(0, _whole, _whole), (1, _deletions, _deletions)][: max_distance + 1]
-    if max_distance > 1:
-        segments = partial(_segments, edits=max_distance)
-        searches.append((max_distance, partial(segments, slack=max_distance), partial(segments, slack=0)))
-
     found = []
-    for limit, sign_probes, sign_targets in searches:
-        in_play = rows_with_keys(targets, probes, *block) if found else targets
-        pairs = splittable_join(
-            sign_probes(probes), sign_targets(in_play).withColumnRenamed("text", "match"), [*block, "signature"]
-        )
+
+    def search(signed_probes: DataFrame, signed_targets: DataFrame, limit: int) -> None:
+        pairs = splittable_join(signed_probes, signed_targets.withColumnRenamed("text", "match"), [*block, "signature"])
         close = pairs.select(*keys, "match", F.levenshtein("text", "match", limit).alias("distance"))
-        closest = close.where("distance >= 0").withColumn(
+        ranked = close.where("distance >= 0").withColumn(
             "rank", F.rank().over(Window.partitionBy(*keys).orderBy("distance"))
         )
-        found.append(materialize(closest.where("rank = 1").drop("rank").distinct()))
-        probes = probes.join(found[-1], keys, "left_anti")
+        found.append(materialize(ranked.where("rank = 1").drop("rank").distinct()))
+
+    for edits in range(max_distance + 1):
+        seekers = probes
+        if edits > 1:
+            large = materialize(_large_blocks(probes, targets, block, edits))
+            if large.isEmpty():
+                break
+            seekers = rows_with_keys(probes, large, *block)
+        in_play = rows_with_keys(targets, seekers, *block) if edits else targets
+        search(_deletions(seekers, edits), _deletions(in_play, edits), edits)
+        probes = materialize(probes.join(seekers if edits == max_distance else found[-1], keys, "left_anti"))
+    if max_distance > 1:
+        in_play = rows_with_keys(targets, probes, *block)
+        search(_segments(probes, max_distance, slack=max_distance), _segments(in_play, max_distance, 0), max_distance)
     return union_all(found)
 
 
-def _whole(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("*", "xxhash64(text) AS signature")
+def _large_blocks(probes: DataFrame, targets: DataFrame, block: Sequence[str], edits: int) -> DataFrame:
+    """The blocks with more pairs of texts than ways to delete that many characters from one."""
+    deletions = f"sum(pow(length(text) + {edits / 2}, {edits})) / {math.factorial(edits)}"
+    is_large = F.expr(f"double(count_if(side = 'probe')) * count_if(side = 'target') > {deletions} AS is_large")
+    texts = union_labelled({"probe": probes, "target": targets}, "side")
+    return texts.groupBy(*block).agg(is_large).where("is_large")
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Two texts within one edit become equal when at most one character is deleted from each."""
-    places = texts.selectExpr("*", "explode(sequence(0, length(text))) AS place")
-    return places.selectExpr(*texts.columns, "xxhash64(left(text, place) || substr(text, place + 2)) AS signature")
+def _deletions(texts: DataFrame, edits: int) -> DataFrame:
+    """Two texts within some edits become equal when at most that many characters are deleted from each."""
+    variants = texts.selectExpr("*", "text AS rest", "0 AS place")
+    for _ in range(edits):
+        places = variants.selectExpr(*texts.columns, "rest", "explode(sequence(place, length(rest))) AS place")
+        variants = places.withColumn("rest", F.expr("left(rest, place) || substr(rest, place + 2)"))
+    return variants.selectExpr(*texts.columns, "xxhash64(rest) AS signature")
 
 
 def _segments(texts: DataFrame, edits: int, slack: int) -> DataFrame:

@@ -3,8 +3,9 @@
 *Probes* ask and *sites* are found. Both have a ``point``, and a ``day`` if the search has a time limit. They
 meet in an equi-join on grid cells, in which a probe visits four cells and two periods.
 
-Rows may have an ``owner``, and nobody looks for their own sites. An owner with many sites gets a ``lane`` of its
-own within each cell, which its probes pass by. A resort with a million sales is thus never paired with itself.
+Rows may have an ``owner``, and nobody looks for their own sites. An owner that dominates a cell gets a *lane* of its
+own there, which its probes pass by. A resort with a million sales is thus never paired with itself, and no cell
+has more than two lanes.
 """
 
 import math
@@ -19,10 +20,10 @@ from platbook.operators.skew import splittable_join
 from platbook.operators.versions import top_rows
 from platbook.storage.scratch import materialize
 
-# An owner with more sites than this has its own lane.
+# An owner dominates a cell if it has most of its sites, and more than this many.
 BUSY_OWNER_SITES = 20
 
-# More sites than this in one lane of a cell are a crowd.
+# More sites than this in a cell, outside a probe's own lane, are a crowd.
 CROWD = 1_000
 
 _CELL = ["band", "sector", "period"]
@@ -41,17 +42,22 @@ class Reach:
         return [*same_spot_last_week, *(Reach(self.metres // factor, self.days) for factor in (64, 16, 4))]
 
 
-def assign_lanes(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the ``lane`` of each row's owner: the owner itself if it has many ``sites``, else null."""
-    busy = sites.groupBy("owner").count().where(f"count > {BUSY_OWNER_SITES}").selectExpr("owner", "owner AS lane")
-    return splittable_join(rows, busy, ["owner"], "left")
+def nearby_pairs(probes: DataFrame, sites: DataFrame, reach: Reach, busy: DataFrame | None = None) -> DataFrame:
+    """Each probe with every ``site`` in reach that has not the same owner, and their ``distance_m``.
 
-
-def nearby_pairs(probes: DataFrame, sites: DataFrame, reach: Reach) -> DataFrame:
-    """Each probe with every ``site`` in reach, other than those of its own lane, and their ``distance_m``."""
-    placed = _placed(sites, reach)
-    visits = _visits(probes, placed.select(*_CELL, "track").distinct(), reach)
-    pairs = splittable_join(visits, placed, [*_CELL, "track"])
+    ``busy`` spares counting the sites by cell, if the caller has done that.
+    """
+    visits, placed, meeting = _visits(probes, reach), _placed(sites, reach), _CELL
+    owned = "owner" in sites.columns
+    if owned and busy is None:
+        busy = _busy_cells(sites, reach)
+    if owned and not (lanes := busy.where("lane_size > 0")).isEmpty():
+        tracks = F.expr("explode(if(lane_size IS NULL OR owner = lane, array(false), array(false, true)))")
+        visits = splittable_join(visits, lanes, _CELL, "left").withColumn("in_lane", tracks)
+        in_lane = F.expr("(site.owner = lane) IS TRUE")
+        placed = splittable_join(placed, lanes, _CELL, "left").select(*_CELL, "site", in_lane.alias("in_lane"))
+        meeting = [*_CELL, "in_lane"]
+    pairs = splittable_join(visits, placed, meeting).where("(owner = site.owner) IS NOT TRUE" if owned else "true")
     if reach.days:
         pairs = pairs.where(f"datediff(day, site.day) BETWEEN 1 AND {reach.days}")
     measured = pairs.select(*probes.columns, "site", whole_metres("point", "site.point").alias("distance_m"))
@@ -68,20 +74,18 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
     thinned to those that can win. If many probes still face a crowd, they try narrower reaches first, and each is
     settled as soon as one of those yields ``count`` sites.
     """
-    owned = "owner" in sites.columns
 
-    def search(seekers: DataFrame, within: Reach) -> DataFrame:
-        pairs = nearby_pairs(seekers, sites, within).where("owner <> site.owner" if owned else "true")
+    def search(seekers: DataFrame, within: Reach, counted: DataFrame | None = None) -> DataFrame:
         order = ["distance_m", *([F.desc("site.day")] if reach.days else []), "site.id"]
+        pairs = nearby_pairs(seekers, sites, within, counted)
         return top_rows(pairs.select("id", "site", "distance_m"), ["id"], order, count, "rank")
 
-    if owned:
-        laned = materialize(assign_lanes(sites, sites))
-        probes, sites = laned if probes is sites else assign_lanes(probes, sites), laned
-    settled = []
-    if not _full_lanes(sites, reach, crowd).isEmpty():
+    busy, settled = _busy_cells(sites, reach, crowd), []
+    if not busy.where(f"size > {crowd}").isEmpty():
         sites = materialize(_contenders(sites, reach, count))
-        visits = _visits(probes, materialize(_full_lanes(sites, reach, crowd)), reach)
+        busy = _busy_cells(sites, reach, crowd)
+        own_lane = "if(owner = lane, lane_size, 0)" if "owner" in sites.columns else "0"
+        visits = splittable_join(_visits(probes, reach), busy, _CELL).where(f"size - {own_lane} > {crowd}")
         crowded = materialize(visits.select(*probes.columns).distinct())
         for narrow in reach.narrower():
             if crowded.count() <= crowd:
@@ -90,11 +94,17 @@ def nearest(probes: DataFrame, sites: DataFrame, reach: Reach, count: int, crowd
             complete = found.where(f"rank = {count}").select("id")
             settled.append(found.join(complete, "id", "left_semi"))
             crowded, probes = crowded.join(complete, "id", "left_anti"), probes.join(complete, "id", "left_anti")
-    return union_all([*settled, search(probes, reach)])
+    return union_all([*settled, search(probes, reach, busy)])
 
 
-def _full_lanes(sites: DataFrame, reach: Reach, crowd: int) -> DataFrame:
-    return _placed(sites, reach).groupBy(*_CELL, "track").count().where(f"count > {crowd}").drop("count")
+def _busy_cells(sites: DataFrame, reach: Reach, crowd: int = CROWD) -> DataFrame:
+    """The cells with a crowd or a dominant owner: their ``size``, that owner as ``lane``, and its ``lane_size``."""
+    owner = F.expr("site.owner" if "owner" in sites.columns else "string(NULL)").alias("owner")
+    owners = _placed(sites, reach).groupBy(*_CELL, owner).count()
+    cells = owners.groupBy(*_CELL).agg(F.sum("count").alias("size"), F.max(F.struct("count", "owner")).alias("top"))
+    dominates = f"top.owner IS NOT NULL AND top.count > greatest({BUSY_OWNER_SITES}, size / 2)"
+    cells = cells.selectExpr(*_CELL, "size", "top.owner AS lane", f"if({dominates}, top.count, 0) AS lane_size")
+    return materialize(cells.where(f"size > {crowd} OR lane_size > 0"))
 
 
 def _contenders(sites: DataFrame, reach: Reach, count: int) -> DataFrame:
@@ -107,19 +117,18 @@ def _contenders(sites: DataFrame, reach: Reach, count: int) -> DataFrame:
 
 
 def _placed(sites: DataFrame, reach: Reach) -> DataFrame:
-    """Each site in its cell. ``track`` is its lane in a struct, so that the common lane, null, can be joined on."""
+    """Each ``site`` in its cell."""
     banded = sites.selectExpr("struct(*) AS site", f"floor({_band('point.lat', reach)}) AS band")
     return banded.withColumn("sectors", F.expr(_sector_count(reach))).selectExpr(
         "band",
         "pmod(floor(site.point.lon / 360 * sectors), sectors) AS sector",
         f"floor(unix_date(site.day) / {reach.days}) AS period" if reach.days else "0L AS period",
-        f"struct({'site.lane' if 'lane' in sites.columns else 'string(NULL)'} AS lane) AS track",
         "site",
     )
 
 
-def _visits(probes: DataFrame, lanes: DataFrame, reach: Reach) -> DataFrame:
-    """Each probe with each of the ``lanes`` that lies in a cell within its reach and is not its own.
+def _visits(probes: DataFrame, reach: Reach) -> DataFrame:
+    """Each probe with each cell within its reach.
 
     Cells are twice as wide as the reach, so in each direction only the nearer neighbour is needed.
     """
@@ -128,14 +137,12 @@ def _visits(probes: DataFrame, lanes: DataFrame, reach: Reach) -> DataFrame:
     if reach.days:
         periods = f"sequence(floor(unix_date(day) / {reach.days}) - 1, floor((unix_date(day) - 1) / {reach.days}))"
     both_sectors = f"array(pmod(floor({sector} - 0.5D), sectors), pmod(floor({sector} + 0.5D), sectors))"
-    cells = (
+    return (
         probes.selectExpr("*", f"explode(sequence(floor({band} - 0.5D), floor({band} + 0.5D))) AS band")
         .withColumn("sectors", F.expr(_sector_count(reach)))
         .selectExpr("* EXCEPT (sectors)", f"explode(array_distinct({both_sectors})) AS sector")
         .selectExpr("*", f"explode({periods}) AS period")
     )
-    visits = splittable_join(cells, lanes, _CELL)
-    return visits.where("(lane = track.lane) IS NOT TRUE") if "lane" in probes.columns else visits
 
 
 def _angle(reach: Reach) -> float:

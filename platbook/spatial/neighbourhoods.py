@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.functions.geo import valid_point, whole_metres
 from platbook.operators.density import density_clusters
-from platbook.operators.frames import with_values
-from platbook.operators.proximity import CROWD, Reach, assign_lanes, nearby_pairs, nearest
+from platbook.operators.frames import union_all, with_values
+from platbook.operators.proximity import BUSY_OWNER_SITES, CROWD, Reach, nearby_pairs, nearest
+from platbook.operators.ring_counts import DENSE_CUBE, count_in_rings
 from platbook.operators.skew import splittable_join
 from platbook.operators.versions import first_rows
 from platbook.plans.entities import FORECLOSURE, documents, identified_properties
 from platbook.records import PARCEL, Records
 from platbook.storage.scratch import materialize
 
-_SPOT = "struct(point, day, lane) AS spot"
-
 
 def comparable_sales(
     sales: DataFrame, count: int = 5, metres: int = 500, days: int = 365, crowd: int = CROWD
@@ -29,31 +28,55 @@ def comparable_sales(
 
 
 def nearby_foreclosures(
-    sales: DataFrame, foreclosures: DataFrame, rings: Sequence[int] = (100, 250), days: int = 365
+    sales: DataFrame,
+    foreclosures: DataFrame,
+    rings: Sequence[int] = (100, 250),
+    days: int = 365,
+    dense: int = DENSE_CUBE,
 ) -> DataFrame:
     """For each located sale, how many other parcels within each of the ``rings`` were foreclosed shortly before.
 
-    Sales at one point on one day share a single count, so a block of flats does not multiply the work. That
-    count includes the sale's own parcel unless it has a lane, and is corrected from the parcel's own few sites.
+    A parcel that is always recorded at one point counts at most once on any day, so such parcels are simply added
+    up, in dense places a cube at a time. Only parcels that move between points are met one by one.
+
+    Sales at one point on one day share their counts. These include the sale's own parcel, which is then taken off
+    again, unless it moves between so many points that it is better passed by.
     """
     sites = foreclosures.select(PARCEL, valid_point(), "recorded_on").toDF("owner", "point", "day")
     sites = materialize(with_values(sites, "point").distinct())
-    sold = materialize(assign_lanes(_located(sales).drop("price"), sites))
-    sites = assign_lanes(sites, sites)
-
-    shared_counts = _owners_around(sold, sites, rings, days)
-    own_sites = sites.where("lane IS NULL").selectExpr("owner", "point AS own_point", "day AS own_day")
-    own_distances = (
-        splittable_join(sold, own_sites, ["owner"])
-        .where(f"datediff(day, own_day) BETWEEN 1 AND {days}")
-        .groupBy("id")
-        .agg(F.min(whole_metres("point", "own_point")).alias("own_distance"))
+    owners = materialize(sites.groupBy("owner").agg(F.count_distinct("point").alias("points")).where("points > 1"))
+    sites = splittable_join(sites, owners, ["owner"], "left")
+    sold = splittable_join(_located(sales).drop("price"), owners, ["owner"], "left")
+    spot = f"struct(point, day, if(points > {BUSY_OWNER_SITES}, owner, NULL) AS owner) AS spot"
+    sold = materialize(sold.selectExpr("id", "owner", "point", "day", spot))
+
+    # A parcel at one point has at most one site a day, which bounds its window.
+    last_day = F.least(F.date_add("day", days), F.lead("day").over(Window.partitionBy("owner").orderBy("day")))
+    fixed = materialize(sites.where("points IS NULL").withColumn("last_day", last_day))
+    fixed_counts = count_in_rings(sold.select("point", "day").distinct(), fixed, rings, days, dense)
+
+    def once_each(pairs: DataFrame, *keys: str | Column) -> DataFrame:
+        return pairs.groupBy(*keys).agg(*(F.expr(f"max(int(distance_m <= {ring})) AS within_{ring}") for ring in rings))
+
+    moving = nearby_pairs(sold.select("spot.*").distinct(), sites.where("points > 1"), Reach(max(rings), days))
+    moving_counts = once_each(moving, F.expr("struct(point, day, owner) AS spot"), "site.owner")
+    moving_counts = moving_counts.groupBy("spot").agg(*(F.expr(f"sum(within_{r}) AS within_{r}") for r in rings))
+
+    own_spans = (
+        sites.where(f"zeroifnull(points) <= {BUSY_OWNER_SITES}")
+        .groupBy("owner", F.col("point").alias("own_point"), F.floor(F.unix_date("day") / days))
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    corrected = [
-        f"zeroifnull(within_{ring}) - if(own_distance <= {ring}, 1, 0) AS parcels_within_{ring}_m" for ring in rings
+    own = splittable_join(sold, own_spans, ["owner"]).where(f"day > first_day AND day <= last_day + {days}")
+    own_counts = once_each(own.withColumn("distance_m", whole_metres("point", "own_point")), "id")
+
+    parts = [
+        splittable_join(sold, fixed_counts, ["point", "day"], "left"),
+        splittable_join(sold, moving_counts, ["spot"]),
+        own_counts.withColumns({f"within_{ring}": -F.col(f"within_{ring}") for ring in rings}),
     ]
-    counted = splittable_join(sold.selectExpr("id", _SPOT), shared_counts, ["spot"], "left")
-    return counted.join(own_distances, "id", "left").selectExpr("id AS trans_id", *corrected)
+    totals = (F.zeroifnull(F.sum(f"within_{ring}")).alias(f"parcels_within_{ring}_m") for ring in rings)
+    return union_all(parts).groupBy(F.col("id").alias("trans_id")).agg(*totals)
 
 
 def foreclosure_hot_spots(records: Records, radius_m: int = 100, min_neighbours: int = 4) -> DataFrame:
@@ -64,22 +87,6 @@ def foreclosure_hot_spots(records: Records, radius_m: int = 100, min_neighbours:
     return density_clusters(parcels, radius_m, min_neighbours).toDF(PARCEL, "point_kind", "hot_spot_id")
 
 
-def _owners_around(probes: DataFrame, sites: DataFrame, rings: Sequence[int], days: int) -> DataFrame:
-    """For each distinct ``spot`` of the probes, the number of different owners with a site within each ring.
-
-    Only an owner with several sites can be met twice. All others are simply counted, before anything is shuffled.
-    """
-    repeaters = sites.groupBy("owner").count().where("count > 1").selectExpr("owner", "owner AS repeater")
-    spots = probes.select("point", "day", "lane").distinct()
-    return (
-        nearby_pairs(spots, splittable_join(sites, repeaters, ["owner"], "left"), Reach(max(rings), days))
-        .groupBy(F.expr(_SPOT), "site.repeater")
-        .agg(*(F.expr(f"count_if(distance_m <= {ring}) AS sites_{ring}") for ring in rings))
-        .groupBy("spot")
-        .agg(*(F.expr(f"sum(least(sites_{ring}, nvl2(repeater, 1, NULL))) AS within_{ring}") for ring in rings))
-    )
-
-
 def _located(sales: DataFrame) -> DataFrame:
     return with_values(sales, "point").selectExpr(
         "trans_id AS id", f"{PARCEL} AS owner", "point", "sale_date AS day", "price"

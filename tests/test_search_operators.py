@@ -5,12 +5,15 @@ from datetime import date, timedelta
 
 import pytest
 
+from platbook.operators import edit_distance, proximity, ring_counts
 from platbook.operators.components import connected_components
 from platbook.operators.density import density_clusters
 from platbook.operators.edit_distance import closest_texts
 from platbook.operators.frames import literal_frame
-from platbook.operators.proximity import Reach, assign_lanes, nearby_pairs, nearest
+from platbook.operators.proximity import Reach, nearby_pairs, nearest
 from platbook.operators.temporal import flag_nearby_dates
+from platbook.records import LATITUDE, LONGITUDE, PARCEL
+from platbook.spatial.neighbourhoods import nearby_foreclosures
 from tests import brute_force
 from tests.support import rows_of, sort_rows
 
@@ -27,6 +30,20 @@ def scatter(source: random.Random, place: tuple[float, float], degrees: float) -
     return lat, (lon + 180) % 360 - 180
 
 
+def count_rows_made_by(monkeypatch, module, *names: str) -> list[int]:
+    """A list that gets the number of rows of every frame that the named functions of a module return."""
+    counts = []
+    for name in names:
+
+        def counting(*arguments, function=getattr(module, name)):
+            rows = function(*arguments)
+            counts.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(module, name, counting)
+    return counts
+
+
 @pytest.mark.parametrize("last_edges", [0, 100], ids=["contracted to the end", "finished in one task"])
 def test_components_of_a_long_chain_a_large_star_and_random_edges(spark, last_edges):
     pick = random.Random(1).randrange
@@ -84,8 +101,7 @@ def test_nearby_pairs_anywhere_on_the_globe(spark):
 def test_a_busy_owner_is_never_paired_with_itself(spark):
     rows = [(number, "resort" if number else "house", (25.0, -90.0)) for number in range(101)]
     frame = literal_frame(spark, rows, f"id int, owner string, point {POINT}")
-    laned = assign_lanes(frame, frame)
-    assert nearby_pairs(laned, laned, Reach(10)).count() == 2 * 100 + 1
+    assert nearby_pairs(frame, frame, Reach(10)).count() == 2 * 100 + 1
 
 
 @pytest.mark.parametrize("crowd", [5, 10_000], ids=["narrow searches first", "one search"])
@@ -110,6 +126,72 @@ def test_nearest_earlier_sites_of_other_owners(spark, crowd):
     assert rows_of(nearest(frame, frame, Reach(200, 365), 3, crowd), "id", "rank", "site.id") == expected
 
 
+def test_a_tower_of_busy_parcels_costs_pairs_in_proportion_to_its_sales(spark, monkeypatch):
+    counts, totals = count_rows_made_by(monkeypatch, proximity, "nearby_pairs"), []
+    for size in (4_200, 8_400):
+        rows = [(n, f"flat {n // 21}", PLACES[0], date(2020, 1, 1) + timedelta(n * 17 % 365)) for n in range(size)]
+        frame = literal_frame(spark, rows, f"id int, owner string, point {POINT}, day date")
+        found = rows_of(nearest(frame, frame, Reach(500, 365), 5), "id", "rank", "site.id")
+        latest_first, expected = sorted(rows, key=lambda row: (-row[3].toordinal(), row[0])), []
+        for number, owner, _, day in rows[:400]:
+            sites = [row[0] for row in latest_first if row[3] < day and row[1] != owner]
+            expected += [(number, rank, site) for rank, site in enumerate(sites[:5], 1)]
+        assert found[: len(expected)] == expected
+        totals.append(sum(counts) - sum(totals))
+    assert totals[1] < 2.5 * totals[0]
+
+
+def test_a_block_of_similar_texts_costs_pairs_in_proportion_to_its_probes(spark, monkeypatch):
+    counts, totals = count_rows_made_by(monkeypatch, edit_distance, "splittable_join"), []
+    for size in (1_000, 2_000):
+        probes, targets = (
+            literal_frame(spark, [(1, f"{street} APT {1_000 + n}") for n in range(size)], "block int, text string")
+            for street in ("MAXY ST", "MAIN ST")
+        )
+        found = rows_of(closest_texts(probes, targets, ["block"], 3), "text", "match", "distance")
+        assert found == [(f"MAXY ST APT {unit}", f"MAIN ST APT {unit}", 2) for unit in range(1_000, 1_000 + size)]
+        totals.append(sum(counts) - sum(totals))
+    assert totals[1] < 2.5 * totals[0]
+
+
+def foreclosure_counts(spark, sold: list[tuple], sites: list[tuple], dense: int) -> list[tuple]:
+    """The counts for sales and foreclosures that are each given as (parcel, point, day)."""
+    schema = f"trans_id int, {PARCEL} string, point {POINT}, sale_date date, price int"
+    sales = literal_frame(spark, [(number, *sale, 1) for number, sale in enumerate(sold)], schema)
+    texts = [(parcel, *(f"{value:.8f}" for value in point), day) for parcel, point, day in sites]
+    schema = f"{PARCEL} string, {LATITUDE} string, {LONGITUDE} string, recorded_on date"
+    return rows_of(nearby_foreclosures(sales, literal_frame(spark, texts, schema), dense=dense))
+
+
+def test_foreclosures_added_up_by_cubes_equal_those_measured_one_by_one(spark):
+    source = random.Random(1)
+    points = [tuple(round(value, 8) for value in scatter(source, PLACES[0], 0.002)) for _ in range(150)]
+    points += [(round(25.0009 + step * 1e-6, 8), -90.0) for step in range(-25, 25)] + [PLACES[0]] * 50
+
+    def events(count: int) -> list[tuple]:
+        parcels = [source.randrange(len(points)) * (number % 8 > 0) for number in range(count)]
+        places = [points[parcel] if parcel > 20 else source.choice(points) for parcel in parcels]
+        days = [date(2020, 1, 1) + timedelta(source.choice([0, 1, 200, 365, 366, 730])) for _ in parcels]
+        return list(zip(map(str, parcels), places, days))
+
+    sold, sites, expected = events(300), events(900), []
+    for number, (parcel, here, day) in enumerate(sold):
+        recent = [site for site in sites if site[0] != parcel and 1 <= (day - site[2]).days <= 365]
+        distances = [(other, brute_force.metres_between(here, there)) for other, there, _ in recent]
+        expected.append((number, *(len({other for other, far in distances if far <= ring}) for ring in (100, 250))))
+    assert foreclosure_counts(spark, sold, sites, dense=3) == expected
+
+
+def test_a_dense_place_costs_foreclosure_pairs_in_proportion_to_its_sales(spark, monkeypatch):
+    counts, totals = count_rows_made_by(monkeypatch, ring_counts, "nearby_pairs", "_contents"), []
+    for size in (2_000, 4_000):
+        points = [scatter(random.Random(number), PLACES[0], 0.0001) for number in range(size)]
+        sold, sites = ([(str(n), point, date(2020, month, 1)) for n, point in enumerate(points)] for month in (6, 1))
+        assert {row[1:] for row in foreclosure_counts(spark, sold, sites, dense=64)} == {(size - 1, size - 1)}
+        totals.append(sum(counts) - sum(totals))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_density_clusters(spark):
     source = random.Random(2)
     points = [scatter(source, place, 0.004) for place in PLACES[:3] + PLACES[4:5] for _ in range(60)]
