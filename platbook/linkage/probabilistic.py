@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from platbook.functions.geo import distance_m, valid_point
 from platbook.functions.text import comparison_key, house_number
+from platbook.operators.edit_distance import closest_texts
 from platbook.operators.frames import with_values
 from platbook.operators.proximity import Reach, nearest
 from platbook.operators.skew import salted_join, splittable_join
+from platbook.operators.versions import rows_with_keys
 from platbook.plans.entities import current_parcels
 from platbook.records import ADDRESS, PARCEL, PARCEL_NUMBER, Records
 from platbook.storage.scratch import materialize
@@ -22,9 +24,14 @@ from platbook.storage.scratch import materialize
 # and one more grade stands for a difference that cannot be measured.
 GRADE_LIMITS = {"number": (0, 1, 2), "address": (0, 1, 3, 6), "distance": (2, 15, 50, 250), "zip": (0,)}
 
-NEAREST_CANDIDATES = 3
+# Candidates are sought at this many different points around a property, however many parcels each has.
+NEAREST_POINTS = 3
 CANDIDATE_REACH = Reach(150)
 
+# If more parcels than this share a clue or a point, their numbers and addresses say which are worth grading.
+FEW_PARCELS = 4
+MAX_EDITS = 3
+
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
@@ -48,8 +55,8 @@ def link_properties(records: Records) -> DataFrame:
         .groupBy("id")
         .agg(
             F.expr("min_by(candidate, struct(-odds, candidate)) AS matched_parcel_id"),
-            F.expr("round(max(odds) / (1 + sum(odds)), 6) AS match_probability"),
-            F.count("*").alias("candidate_count"),
+            F.expr("round(max(odds) / (1 + sum(odds * stands_for)), 6) AS match_probability"),
+            F.sum("stands_for").alias("candidate_count"),
         )
     )
     verdicts = cases.join(best, "id").drop("id", "truth")
@@ -68,22 +75,42 @@ def _description() -> Column:
 
 
 def _candidates(cases: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The parcels nearest to a case, and every parcel that is alone in sharing one of its clues."""
-    zip_code, number, address = (F.col(f"description.{part}") for part in ("zip", "number", "address"))
-    in_zip = [F.concat(clue, F.lit("/"), zip_code) for clue in (number, address, house_number(address))]
-    clues = F.posexplode(F.array(number, address, *in_zip)).alias("kind", "clue")
-    singled_out = (
-        with_values(parcels.select("candidate", clues), "clue")
-        .groupBy("kind", "clue")
-        .agg(F.min("candidate").alias("candidate"), F.count("*").alias("parcels"))
-        .where("parcels = 1")
+    """The parcels that share a clue with a case or lie at one of the points nearest to it.
+
+    Of the many flats of one block, those with the closest number and those with the closest address are taken. If
+    even these are many, they have the very same text, and one ``stands_for`` all in sharing the probability.
+    """
+    block = ["kind", "clue"]
+    zip_code, number, address, point = (F.col(f"description.{part}") for part in ("zip", "number", "address", "point"))
+    in_zip = (F.concat(clue, F.lit("/"), zip_code) for clue in (number, address, house_number(address)))
+    clues, place = [number, address, *in_zip], point.cast("string")
+
+    sites = materialize(with_values(parcels.select(place.alias("id"), point), "point").distinct())
+    around = nearest(with_values(cases.select("id", point), "point"), sites, CANDIDATE_REACH, NEAREST_POINTS)
+    by_clue = cases.select("id", "description", F.posexplode(F.array(*clues)).alias(*block))
+    by_place = around.join(cases, "id").select("id", "description", F.lit(len(clues)), "site.id")
+    seekers = materialize(by_clue.union(by_place))
+    members = with_values(parcels.select("*", F.posexplode(F.array(*clues, place)).alias(*block)), "clue")
+    members = materialize(_with_group_size(members, block))
+    in_small_blocks = splittable_join(seekers, members.where(f"parcels <= {FEW_PARCELS}").drop("description"), block)
+
+    text = F.posexplode(F.array(number, address)).alias("field", "text")
+    spelling = [*block, "field", "text"]
+    known = with_values(members.where(f"parcels > {FEW_PARCELS}").select("candidate", *block, text), "text")
+    wanted = with_values(rows_with_keys(seekers, known, *block).select("id", *block, text), "text")
+    closest = splittable_join(wanted, closest_texts(wanted, known, [*block, "field"], MAX_EDITS), spelling)
+    known = _with_group_size(known, spelling).where(f"parcels <= {FEW_PARCELS} OR candidate = first")
+    in_large_blocks = splittable_join(closest.drop("text").withColumnRenamed("match", "text"), known, spelling)
+
+    found = in_small_blocks.selectExpr("id", "candidate", "1L AS stands_for").union(
+        in_large_blocks.selectExpr("id", "candidate", f"if(parcels > {FEW_PARCELS}, parcels, 1)")
     )
-    by_clue = splittable_join(cases.select("id", clues), singled_out, ["kind", "clue"]).select("id", "candidate")
+    return found.groupBy("id", "candidate").agg(F.min("stands_for").alias("stands_for"))
+
 
-    probes = with_values(cases.select("id", "description.point"), "point")
-    sites = with_values(parcels.selectExpr("candidate AS id", "description.point"), "point")
-    by_place = nearest(probes, sites, CANDIDATE_REACH, NEAREST_CANDIDATES).selectExpr("id", "site.id AS candidate")
-    return by_clue.union(by_place).distinct()
+def _with_group_size(rows: DataFrame, keys: list[str]) -> DataFrame:
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("parcels"), F.min("candidate").alias("first"))
+    return splittable_join(rows, groups, keys)
 
 
 def _graded(candidates: DataFrame, cases: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -98,7 +125,8 @@ def _graded(candidates: DataFrame, cases: DataFrame, parcels: DataFrame) -> Data
         f"coalesce({' + '.join(f'int({name} > {limit})' for limit in limits)}, {len(limits) + 1}) AS {name}"
         for name, limits in GRADE_LIMITS.items()
     ]
-    return pairs.withColumns(differences).selectExpr("id", "candidate", "candidate = truth AS is_match", *grades)
+    measured = pairs.withColumns(differences)
+    return measured.selectExpr("id", "candidate", "stands_for", "candidate = truth AS is_match", *grades)
 
 
 def _learn_log_odds(labelled: DataFrame) -> Column:

@@ -10,11 +10,11 @@ from platbook.functions.sql import letters_and_digits, point
 from platbook.linkage import queries
 from platbook.linkage.probabilistic import link_properties
 from platbook.plans.sql import ENTITIES
-from platbook.records import ADDRESS, PARCEL, PARCEL_NUMBER
+from platbook.records import ADDRESS, LATITUDE, LONGITUDE, PARCEL, PARCEL_NUMBER
 from platbook.sources.data_folder import DataFolder
 from platbook.spatial.queries import foreclosure_hot_spots
 from tests import brute_force
-from tests.support import rows_of, run_sql, sort_rows
+from tests.support import rows_of, run_sql, sort_rows, table
 
 
 def column_of(statement: str, data_dir: str) -> list:
@@ -69,6 +69,18 @@ def test_learned_links_find_hidden_ids_with_honest_probabilities(spark, supplied
     assert sum(row.match_probability or 0 for row in links) == pytest.approx(right, rel=0.03)
 
 
+def test_flats_at_one_point_are_told_apart_by_their_misspelled_addresses(spark, supplied):
+    data, columns = DataFolder(spark, supplied), f"seq {PARCEL} property_zip {ADDRESS} {LATITUDE} {LONGITUDE}"
+
+    def with_flats(name: str, street: str, known: bool):
+        flats = [(-n, f"F{n}" if known else None, "32003", f"7 {street} APT {n}", "9.5", "9.5") for n in range(1, 41)]
+        return data[name].union(table(spark, name, columns, flats))
+
+    roll, properties = with_flats("asmt_main", "TOWER RD", True), with_flats("trans_property", "TOWAR RD", False)
+    links = link_properties({"asmt_main": roll, "trans_property": properties}).where("seq < 0")
+    assert rows_of(links, "seq", "matched_parcel_id") == [(-n, f"F{n}") for n in range(40, 0, -1)]
+
+
 def test_every_unlinked_property_gets_one_verdict(spark, odd):
     links = queries.probabilistic_parcel_links(spark, odd).collect()
     unlinked = column_of(f"SELECT seq FROM trans_property ANTI JOIN asmt_main USING ({PARCEL})", odd)
