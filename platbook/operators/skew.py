@@ -3,20 +3,24 @@
 One timeshare resort can hold a large share of all recorded properties, and placeholder ids behave alike.
 :func:`salted_join` looks for such keys first and spreads their rows. :func:`splittable_join` looks at nothing
 and leaves the splitting to adaptive execution; it suits inputs that would be costly to read twice.
+:func:`multiplying_join` is for keys that repeat on both sides, whose output can be huge though their input is not.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platbook.operators.frames import with_values
+from platbook.operators.frames import union_all, with_values
 from platbook.session import shuffle_partitions
 
 # A key is hot if it has more than MIN_HOT_ROWS rows and would fill half of an average shuffle partition by itself.
-# The session setting replaces that rule with a fixed number of rows.
+# For the rows that a join makes of it, MIN_HOT_PRODUCT takes that place. The session setting replaces both rules
+# with a fixed number of rows.
 MIN_HOT_ROWS = 50_000
+MIN_HOT_PRODUCT = 10_000
 HOT_ROWS_SETTING = "spark.platbook.hotKeyRows"
 
 # A key outside the largest MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows and is processed unsplit.
@@ -25,6 +29,7 @@ MAX_SALTS = 512
 
 # The sample is just large enough to hold this many rows of a key that is on the verge of being hot.
 _SAMPLED_ROWS_AT_LIMIT = 100
+_SAMPLED_PRODUCT_AT_LIMIT = 1_000
 _SALT = "_salt"
 
 
@@ -39,20 +44,36 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys by counting a sample of the key columns."""
-        fixed_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
-        limit, partitions = int(fixed_limit or MIN_HOT_ROWS), shuffle_partitions(rows.sparkSession)
+        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_ROWS)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        largest = dict(
-            rows.select(F.xxhash64(*keys).alias("fingerprint"))
-            .sample(fraction, seed=0)
-            .rollup("fingerprint")
-            .count()
-            .where(f"count > {limit * fraction}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS + 1)
+        sample = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(fraction, seed=0)
+        return cls._heaviest(sample, F.lit(1 / fraction), keys, limit)
+
+    @classmethod
+    def by_product(cls, tables: Sequence[DataFrame], keys: Sequence[str], by: Sequence[str] = ()) -> "HotKeys":
+        """Find the keys of which joining the tables would make too many rows, from samples and without joining.
+
+        Given ``by``, a part of the keys, the rows are added up for its values, and the hot ones of those are found.
+        """
+        limit = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_PRODUCT)
+        fraction, by = min(1.0, _SAMPLED_PRODUCT_AT_LIMIT / limit), by or keys
+        hashes = f"xxhash64({', '.join(by)}) AS fingerprint", f"xxhash64({', '.join(keys)}) AS key"
+        samples = union_all(
+            with_values(rows, *keys).selectExpr(*hashes, f"{side} AS side").sample(fraction, seed=side)
+            for side, rows in enumerate(tables)
         )
+        factors = (F.expr(f"greatest(count_if(side = {side}) / {fraction}D, 1)") for side in range(len(tables)))
+        products = samples.groupBy("fingerprint", "key").agg(math.prod(factors).alias("product"))
+        return cls._heaviest(products, F.col("product"), by, limit)
+
+    @classmethod
+    def _heaviest(cls, sample: DataFrame, weight: Column, keys: Sequence[str], limit: int) -> "HotKeys":
+        spark = sample.sparkSession
+        weights = sample.rollup("fingerprint").agg(F.sum(weight).alias("weight")).where(f"weight > {limit}")
+        largest = dict(weights.orderBy(F.desc("weight")).take(MAX_HOT_KEYS + 1))
+        is_fixed, partitions = spark.conf.get(HOT_ROWS_SETTING, None), shuffle_partitions(spark)
         half_a_partition = largest.pop(None, 0) / (2 * partitions)
-        hot = (fingerprint for fingerprint, count in largest.items() if fixed_limit or count > half_a_partition)
+        hot = (fingerprint for fingerprint, rows in largest.items() if is_fixed or rows > half_a_partition)
         return cls(tuple(keys), tuple(hot), salts=min(MAX_SALTS, 4 * partitions))
 
     def __bool__(self) -> bool:
@@ -111,18 +132,35 @@ def salted_join(
     return hot.deal(many).join(hot.copy(few), [*keys, _SALT], how).drop(_SALT)
 
 
-def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join parents to their children, however many one parent has.
+def multiplying_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left join that spreads the keys with a large output, which adaptive execution cannot see.
 
-    Adaptive execution never splits the optional side of an outer join, so hot keys are salted here. A parent
-    is copied only for the salts that its children use, which keeps unmatched copies out of the result.
+    Both sides of a hot key are dealt out, and each row is copied for the salts that the other side uses. So the
+    output is cut into a grid, and no side is copied more often than the join repeats it anyway. Unless ``hot``
+    names the keys, they are found by :meth:`HotKeys.by_product`.
     """
-    children = with_values(children, *keys)
-    hot = HotKeys.find(children, keys)
+    hot = HotKeys.by_product([left, right], keys) if hot is None else hot
     if not hot:
-        return parents.join(children, list(keys), "left")
-    children = hot.deal(children)
-    # At most MAX_HOT_KEYS * MAX_SALTS rows.
-    salts_in_use = F.broadcast(children.where(hot.match()).select(*keys, _SALT).distinct())
-    copies = parents.join(salts_in_use, list(keys), "left").fillna(0, [_SALT])
-    return copies.join(children, [*keys, _SALT], "left").drop(_SALT)
+        return left.join(right, list(keys), how)
+    salts = ["_left_salt", "_right_salt"]
+    left, right = hot.deal(left, salts[0]), hot.deal(right, salts[1])
+
+    def spread(rows: DataFrame, other: DataFrame, salt: str) -> DataFrame:
+        # At most MAX_HOT_KEYS * MAX_SALTS rows.
+        in_use = F.broadcast(other.where(hot.match()).select(*keys, salt).distinct())
+        copies = rows.join(in_use, list(keys), "left").fillna(0, [salt])
+        # A stated number of partitions keeps these small inputs from being merged into one task again.
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *keys, *salts)
+
+    return spread(left, right, salts[1]).join(spread(right, left, salts[0]), [*keys, *salts], how).drop(*salts)
+
+
+def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str], *sources: DataFrame) -> DataFrame:
+    """Left-join parents to their children, however many of either one key has.
+
+    If the two are costly to compute, name the ``sources`` whose rows per key multiply to the result's.
+    """
+    hot = HotKeys.by_product(sources or (parents, children), keys)
+    return multiplying_join(parents, with_values(children, *keys), keys, "left", hot)

@@ -46,10 +46,11 @@ def equipped_buildings(records: Records, extras: Collection[str] = tuple(_EXTRAS
 def characteristics(records: Records) -> DataFrame:
     """One row per assessed parcel and building; a parcel without buildings keeps one row."""
     parcels, buildings = project(records, "asmt_main", seq_as="parcel_seq"), equipped_buildings(records)
-    return attach_children(parcels, buildings, ["row_id", *slice_scope(buildings)])
+    return attach_children(parcels, buildings, ["row_id", *slice_scope(buildings)], parcels, records["asmt_building"])
 
 
 def with_assessor_sales(described_parcels: DataFrame, records: Records) -> DataFrame:
     """Repeat each row of :func:`characteristics` for every sale that the assessor noted, or once if there is none."""
     sales = project(records, "asmt_sale", seq_as="sale_seq")
-    return attach_children(described_parcels, sales, ["row_id", *slice_scope(sales)])
+    sources = records["asmt_main"], records["asmt_building"], sales
+    return attach_children(described_parcels, sales, ["row_id", *slice_scope(sales)], *sources)

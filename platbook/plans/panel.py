@@ -1,16 +1,19 @@
 """The sales panel: each parcel's transactions, numbered by date, beside its building characteristics."""
 
-from pyspark.sql import DataFrame
+from operator import call
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.values import match_flag, nulls_last
 from platbook.operators.frames import with_values
 from platbook.operators.ordered import Pieces, running_total
-from platbook.operators.skew import splittable_join
+from platbook.operators.skew import multiplying_join, splittable_join
 from platbook.plans.assessments import characteristics
 from platbook.plans.columns import ASSESSOR_COORDINATES, PANEL_COLUMNS, SALE_FACT_COLUMNS, project, slice_scope
 from platbook.plans.slicing import select_zips
 from platbook.records import LATITUDE, LONGITUDE, PARCEL, Records
+from platbook.session import run_together
 from platbook.sources.worklist import ZipSelection
 from platbook.storage.scratch import materialize
 
@@ -26,7 +29,7 @@ def transactions(records: Records) -> DataFrame:
     """Each document paired with every property that it covers, with ``document_seq`` and ``property_seq``."""
     documents = project(records, "trans_main", seq_as="document_seq")
     properties = project(records, "trans_property", seq_as="property_seq")
-    return documents.join(properties, ["trans_id", *slice_scope(documents)])
+    return multiplying_join(documents, properties, ["trans_id", *slice_scope(documents)])
 
 
 def sale_facts(paired: DataFrame) -> DataFrame:
@@ -73,5 +76,10 @@ def numbered_panel(stored_facts: DataFrame, described_parcels: DataFrame) -> Dat
 
 def build_panel(records: Records, zips: ZipSelection) -> DataFrame:
     """The sales panel of one ZIP or many, straight from the record tables."""
-    chosen = select_zips(records, zips)
-    return numbered_panel(materialize(sale_facts(transactions(chosen))), characteristics(chosen))
+    return assemble_panel(select_zips(records, zips), zips.spark)
+
+
+def assemble_panel(chosen: Records, spark: SparkSession) -> DataFrame:
+    """The panel of all the given records. The recorder's and the assessor's side are prepared at the same time."""
+    sides = [lambda: materialize(sale_facts(transactions(chosen))), lambda: characteristics(chosen)]
+    return numbered_panel(*run_together(spark, call, sides))

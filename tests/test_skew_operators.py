@@ -12,7 +12,12 @@ from platbook.operators.ordered import Pieces, number_rows, previous_value, runn
 from platbook.operators.quantiles import quantile, ranked_values
 from platbook.operators.skew import HOT_ROWS_SETTING, HotKeys, attach_children, salted_join, splittable_join
 from platbook.operators.versions import latest_rows
-from tests.support import assert_same_rows, final_plan, hot_keys_from, rows_of, settings
+from platbook.plans.assessments import characteristics, with_assessor_sales
+from platbook.plans.compat import compat_slices
+from platbook.plans.panel import transactions
+from platbook.records import RECORD_TABLES
+from platbook.sources.worklist import ZipSelection
+from tests.support import assert_same_rows, final_plan, hot_keys_from, rows_of, settings, table
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -112,6 +117,24 @@ def test_no_task_gets_even_half_of_a_hot_key(spark, facts, names, operation):
         assert largest_task(operation(facts, names).where("key = 'hot'")) < 450
 
 
+def test_small_keys_with_a_huge_output_are_spread_without_any_setting(spark):
+    def task_sizes(rows) -> list[int]:
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    spark.conf.unset(HOT_ROWS_SETTING)
+    records = {name: table(spark, name) for name in RECORD_TABLES} | {
+        "asmt_main": table(spark, "asmt_main", "row_id property_zip", [("0", "32003")] * 100),
+        "asmt_building": table(spark, "asmt_building", "row_id", [("0",)] * 100),
+        "asmt_sale": table(spark, "asmt_sale", "row_id", [("0",)] * 100),
+        "trans_main": table(spark, "trans_main", "trans_id", [(None,)] * 30),
+        "trans_property": table(spark, "trans_property", "property_zip", [("32003",)] * 60),
+    }
+    assessed = task_sizes(with_assessor_sales(characteristics(records), records))
+    recorded = task_sizes(transactions(compat_slices(records, ZipSelection.of(spark, "32003"), ["trans_id"])))
+    assert (sum(assessed), sum(recorded)) == (100**3, 30 * 60**2)
+    assert max(assessed) < sum(assessed) / 4 and max(recorded) < sum(recorded) / 4
+
+
 def test_adaptive_execution_splits_a_join_to_an_aggregate(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS key", "xxhash64(id) AS load")
     thresholds = {
