@@ -35,11 +35,13 @@ class ZipSelection:
 
     @classmethod
     def of_frame(cls, zips: DataFrame) -> "ZipSelection":
-        """The ZIPs in the column ``zip``."""
-        head = zips.select(ZIP).take(MAX_FILTER_ZIPS + 1)
-        if len(head) > MAX_FILTER_ZIPS:
-            return cls(zips.sparkSession, None, zips.select(ZIP).distinct())
-        return cls.of(zips.sparkSession, *(row[ZIP] for row in head))
+        """The distinct ZIPs in the column ``zip``, padded like any others."""
+        padded = zips.select(padded_zip(ZIP).alias(ZIP)).dropna()
+        # Most lists are short as they are, and need no shuffle to remove their repeats.
+        for listed in (padded, padded.distinct()):
+            if len(head := listed.take(MAX_FILTER_ZIPS + 1)) <= MAX_FILTER_ZIPS:
+                return cls.of(zips.sparkSession, *(row[ZIP] for row in head))
+        return cls(zips.sparkSession, None, padded.distinct())
 
     @classmethod
     def of_worklist(cls, worklist: DataFrame) -> "ZipSelection":

@@ -104,6 +104,24 @@ def test_no_damaged_byte_stops_the_reader_or_changes_a_line(compression):
             assert verdict["fault"] or {row["block"] for row in rows} <= {None, b"\n".join([b"k|some text|1"] * 3)}
 
 
+@pytest.mark.parametrize(("place", "value"), [(8, 1), (10, 99)], ids=["encrypted", "unknown method"])
+def test_only_a_wanted_member_must_be_decodable(place, value):
+    def fault(*names: str) -> str | None:
+        content = bytearray(archive(dict.fromkeys(names, "k|text|1")))
+        content[content.rindex(b"PK\x01\x02") + place] = value
+        return inflate(bytes(content), 1000)[-1]["fault"]
+
+    assert fault(MEMBER.member_name, "notes.txt") is None
+    assert fault("notes.txt", MEMBER.member_name)
+
+
+def test_a_bad_checksum_in_an_unwanted_member_and_an_endless_line_are_damage(monkeypatch):
+    content = archive({MEMBER.member_name: "k" * 50, "notes.txt": "some notes"}, zipfile.ZIP_STORED)
+    assert "CRC" in inflate(content.replace(b"some notes", b"some nodes"), 10)[-1]["fault"]
+    monkeypatch.setattr(unzip, "MAX_LINE_BYTES", 20)
+    assert "line of over 20 bytes" in inflate(content, 10)[-1]["fault"]
+
+
 def test_a_file_that_cannot_be_fetched_is_not_taken_for_a_damaged_one(tmp_path):
     work = {"archive_name": "a", "archive_uri": (tmp_path / "gone.zip").as_uri(), "share": 0, "shares": 1}
     with pytest.raises(unzip.StorageError):
@@ -199,6 +217,13 @@ def test_a_work_list_in_csv_keeps_and_restores_leading_zeros(spark, tmp_path):
     assert ZipSelection.choose(spark, "1234", None).values == ("01234",)
 
 
+@pytest.mark.parametrize("size", [worklist.MAX_FILTER_ZIPS, worklist.MAX_FILTER_ZIPS + 1])
+def test_lists_of_any_length_are_padded_and_lose_their_repeats(spark, size):
+    zips = ZipSelection.of_frame(spark.range(2 * size).selectExpr(f"string(id % {size}) AS zip"))
+    assert rows_of(zips.frame) == [(f"{number:05d}",) for number in range(size)]
+    assert (zips.values is None) == (size > worklist.MAX_FILTER_ZIPS)
+
+
 def test_a_short_work_list_reaches_the_scan_and_a_long_one_is_joined(spark, odd, monkeypatch):
     data = DataFolder(spark, odd)
     filtered = data.zips().restrict(data["asmt_main"], "property_zip")
