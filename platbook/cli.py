@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platbook.jobs.export import export_compat, export_slices
 from platbook.jobs.full_run import run_all_stages
-from platbook.jobs.ingest import export_catalog, ingest, staged_records
+from platbook.jobs.ingest import export_catalog, ingest, ingest_fields, staged_records
+from platbook.jobs.legacy_export import TITLES, export_legacy
 from platbook.jobs.slicing import slice_staged
 from platbook.jobs.workspace import Workspace
 from platbook.session import build_session
-from platbook.sources.layout import Layout
+from platbook.sources.layout import Layout, parse_positions
 from platbook.sources.worklist import ALL_LISTED, ZipSelection
 from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE, TableStore
 
@@ -74,17 +75,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("ingest", _ingest, delivery, output)
+    command("ingest", _ingest, delivery, output).add_argument(
+        "--fields", nargs="+", metavar="TABLE=POSITIONS", help="stage only these fields, as in asmt_main=0-4,29"
+    )
     command("catalog", _catalog, output).add_argument("--csv-dir", required=True, help="new folder for the catalog")
     command("slice", _slice, output, choice).add_argument("--refresh", action="store_true", help="redo finished slices")
     export = command("export", _export, output, choice)
     export.add_argument("--csv-dir", help="where to export (default: OUT_DIR/csv)")
     export.add_argument("--compat", action="store_true", help="let repeated and null keys multiply rows")
+    export.add_argument("--headers-from", metavar="LAYOUT", help="spell the headers as this layout does")
+    export.add_argument("--legacy", action="store_true", help="--compat, as <ZIP>/za.csv etc. with capitalised headers")
     command("run", _run, delivery, output, choice)
     command("list", _list)
     query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="name", help="see the command 'list'")
-    query.add_argument("--data-dir", required=True, help="folder with the input tables as <name>.parquet")
+    query.add_argument("--data-dir", "--out-dir", required=True, help="tables as <name>.parquet, or an ingested folder")
     query.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
     return parser
 
@@ -93,7 +98,11 @@ def _ingest(arguments: argparse.Namespace) -> None:
     """Load archives into staged tables."""
     spark = build_session()
     layout = _layout(spark, arguments)
-    ingest(spark, layout, arguments.archives, arguments.out_dir, arguments.rows_per_file, arguments.strict)
+    if arguments.fields:
+        positions = {table: parse_positions(spans) for table, spans in (item.split("=") for item in arguments.fields)}
+        ingest_fields(spark, layout, arguments.archives, arguments.out_dir, positions, arguments.rows_per_file)
+    else:
+        ingest(spark, layout, arguments.archives, arguments.out_dir, arguments.rows_per_file, arguments.strict)
 
 
 def _catalog(arguments: argparse.Namespace) -> None:
@@ -110,10 +119,13 @@ def _export(arguments: argparse.Namespace) -> None:
     """Assemble the slices and export three CSV outputs per ZIP."""
     spark, workspace = build_session(), Workspace(arguments.out_dir)
     csv_dir, zips = arguments.csv_dir or workspace.csv, _zips(spark, arguments)
-    if arguments.compat:
-        export_compat(staged_records(TableStore(spark, workspace.staged)), csv_dir, zips)
+    titles = TITLES | Layout.read(spark, arguments.headers_from).spellings if arguments.headers_from else None
+    if arguments.legacy:
+        export_legacy(staged_records(TableStore(spark, workspace.staged)), csv_dir, zips)
+    elif arguments.compat:
+        export_compat(staged_records(TableStore(spark, workspace.staged)), csv_dir, zips, titles)
     else:
-        export_slices(spark, workspace.slices, csv_dir, zips)
+        export_slices(spark, workspace.slices, csv_dir, zips, titles)
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -7,7 +7,6 @@ from platbook.jobs.export import export_slices
 from platbook.jobs.ingest import ingest, staged_records
 from platbook.jobs.slicing import store_slices
 from platbook.jobs.workspace import Workspace
-from platbook.plans.slicing import SLICE_TABLES
 from platbook.sources.layout import Layout
 from platbook.sources.worklist import ZIP, ZipSelection
 from platbook.storage.folders import Location
@@ -33,12 +32,9 @@ def run_all_stages(
     progress = Location(spark, workspace.progress)
     staged = ingest(spark, layout, archive_dir, out_dir, rows_per_file, strict)
 
-    slices = SliceStore(spark, workspace.slices)
-    slices_follow_staging = progress / f"slicing-staged-version-{staged.version}.json"
-    if not slices_follow_staging.exists():
-        if slices.last_run_no:
-            slices.withdraw(ZipSelection.of_frame(slices.finished()), SLICE_TABLES, slices.last_run_no + 1)
-        slices_follow_staging.create_json({})
+    slices = SliceStore(spark, workspace.slices, source=staged)
+    if slices.last_run_no and not (stale := slices.stale(zips)).isEmpty():
+        slices.withdraw(stale, slices.last_run_no + 1)
     store_slices(staged_records(staged), zips, slices)
 
     exported = progress / f"exported-slice-run-{slices.last_run_no}-zips-{_fingerprint(zips)}.json"

@@ -1,20 +1,24 @@
 """Stage 1: load archives into seven staged Parquet tables and catalog their ZIPs."""
 
 import logging
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.jobs.workspace import Workspace
+from platbook.operators.frames import union_all
 from platbook.operators.versions import first_rows
 from platbook.plans.catalog import catalog_zips
 from platbook.records import RECORD_TABLES, Records
+from platbook.session import run_together
 from platbook.sources.archives import SOURCE_ORDER, UnpackedArchives, read_archives
-from platbook.sources.audit import UNREADABLE, audit_archives
-from platbook.sources.layout import Layout
-from platbook.sources.lines import rejected_lines
+from platbook.sources.audit import UNREADABLE, audit_archives, audit_members
+from platbook.sources.layout import Layout, MemberLayout
+from platbook.sources.lines import parse_or_reject
 from platbook.storage.csv_export import CSV_OPTIONS
-from platbook.storage.scratch import materialize, scratch_scope
+from platbook.storage.scratch import scratch_scope
 from platbook.storage.table_store import DEFAULT_ROWS_PER_FILE, Append, Replace, TableStore
 
 LEDGER = "archive_ledger"
@@ -39,45 +43,76 @@ def ingest(
     """Stage the archives of a folder (see ``read_archives``) that are not staged yet, and return the store."""
     store = TableStore(spark, Workspace(out_dir).staged, rows_per_file)
     with scratch_scope(spark):
-        stage_archives(read_archives(spark, archive_dir), layout, store, strict)
+        stage_archives(read_archives(spark, archive_dir), layout.members(), store, strict)
     return store
 
 
-def stage_archives(archives: DataFrame, layout: Layout, store: TableStore, strict: bool = False) -> None:
+def ingest_fields(
+    spark: SparkSession,
+    layout: Layout,
+    archive_dir: str,
+    out_dir: str,
+    positions: Mapping[str, Collection[int]],
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+) -> TableStore:
+    """Like :func:`ingest`, but stage only the fields at each table's ``positions``, and check only those.
+
+    Every choice of fields has a store of its own, beside the full staging and beside any other choice.
+    """
+    members = [layout.member(table).only(positions[table]) for table in sorted(positions)]
+    choice = repr([(member.table_name, member.names) for member in members])
+    store = TableStore(spark, Workspace(out_dir).selection(choice), rows_per_file)
+    with scratch_scope(spark):
+        stage_archives(read_archives(spark, archive_dir), members, store)
+    return store
+
+
+def stage_archives(
+    archives: DataFrame, members: Sequence[MemberLayout], store: TableStore, strict: bool = False
+) -> None:
     """Append new archives to the staged tables, in one commit with the ledger, the rejects and the catalog.
 
-    An archive is known by its name, and is loaded at most once. One that was unreadable is tried again, since
-    it may have been replaced. A ``strict`` run stores nothing if any archive or line would be set aside.
+    Each line is parsed once; the ledger and the catalog are derived from what was written. An archive is known by
+    its name, and is loaded at most once. One that was unreadable is tried again, since it may have been replaced.
+    A ``strict`` run checks all lines beforehand, and stores nothing if any archive or line would be set aside.
     """
-    members = layout.members()
     earlier = store.read(LEDGER) if LEDGER in store else None
     if earlier is not None:
         archives = archives.join(earlier.where(f"load_status <> '{UNREADABLE}'"), "archive_name", "left_anti")
     unpacked = UnpackedArchives.unpack(archives, members)
-    entries = audit_archives(unpacked, members)
-    if strict or earlier is not None:
-        entries = materialize(entries)
     if strict:
-        _refuse_faults(entries)
+        _refuse_faults(audit_members(unpacked, members))
     if earlier is not None:
-        entries = entries.join(earlier, ["archive_name", "load_status"], "left_anti").select(*entries.columns)
-        if entries.isEmpty():
+        offered = unpacked.status()
+        still_unreadable = offered.where("fault IS NOT NULL").join(earlier, "archive_name", "left_semi")
+        if offered.join(still_unreadable, "archive_name", "left_anti").isEmpty():
             log.info("no new archives for %s", store.root.path)
             return
 
-    tables = {member.table_name: unpacked.records(member) for member in members}
-    store.commit(
-        *(Append(name, rows) for name, rows in tables.items()),
-        Append(REJECTS, rejected_lines(unpacked.lines(*members), members, keep=SOURCE_ORDER)),
-        Append(LEDGER, entries),
-        Replace(CATALOG, _extended_catalog(store, _with_seq(tables["asmt_main"]))),
-    )
+    def sift(member: MemberLayout) -> tuple[Append, DataFrame, list[Replace]]:
+        parsed = parse_or_reject(unpacked.lines(member), member, keep=SOURCE_ORDER)
+        records, rejected = store.sift(member.table_name, parsed, "rejection", SOURCE_ORDER)
+        has_zips = member.table_name == "asmt_main" and "property_zip" in member.names
+        catalog = [Replace(CATALOG, _extended_catalog(store, _with_seq(records.rows)))] if has_zips else []
+        return records, rejected.select(*SOURCE_ORDER, "rejection.*"), catalog
+
+    appends, rejected, catalogs = zip(*run_together(store.spark, sift, members))
+    rejects = union_all(rejected)
+    entries = audit_archives(unpacked, {change.table: change.rows for change in appends}, rejects)
+    if earlier is not None:
+        entries = entries.join(earlier, ["archive_name", "load_status"], "left_anti").select(*entries.columns)
+    store.commit(*appends, Append(REJECTS, rejects), Append(LEDGER, entries), *chain(*catalogs))
     log.info("staged archives in %s", store.root.path)
 
 
 def staged_records(store: TableStore) -> Records:
     """The staged record tables, with archive name and line number as their ``seq``."""
-    return {name: _with_seq(store.read(name)) for name in RECORD_TABLES}
+    return {name: staged_table(store, name) for name in RECORD_TABLES}
+
+
+def staged_table(store: TableStore, name: str) -> DataFrame:
+    """One of the :func:`staged_records`."""
+    return _with_seq(store.read(name))
 
 
 def archive_ledger(store: TableStore) -> DataFrame:
@@ -112,5 +147,6 @@ def _extended_catalog(store: TableStore, new_parcels: DataFrame) -> DataFrame:
 def _refuse_faults(entries: DataFrame) -> None:
     worst = entries.where("fault IS NOT NULL OR malformed_lines > 0").orderBy("archive_name").first()
     if worst is not None:
-        problem = f"is unreadable ({worst.fault})" if worst.fault else f"has {worst.malformed_lines} malformed lines"
+        malformed = f"has {worst.malformed_lines} malformed lines of {worst.table_name}"
+        problem = f"is unreadable ({worst.fault})" if worst.fault else malformed
         raise BadDeliveryError(f"{worst.archive_name} {problem}")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from platbook.jobs.export import OUTPUTS, PANEL, TRANSACTIONS, Output, export_slices
 from platbook.jobs.full_run import run_all_stages
-from platbook.jobs.ingest import ingest, stored_catalog
+from platbook.jobs.ingest import ingest, ingest_fields, stored_catalog
+from platbook.jobs.legacy_export import export_legacy, read_legacy
 from platbook.jobs.slicing import store_slices
 from platbook.jobs.workspace import Workspace
 from platbook.operators.frames import union_all, union_labelled
@@ -15,6 +16,7 @@ from platbook.plans.slicing import KEY_LISTS, Slices, select_zips
 from platbook.records import ADDRESS, PARCEL, RECORD_TABLES
 from platbook.session import run_together
 from platbook.sources.data_folder import EXAMPLE_ZIP, DataFolder
+from platbook.sources.layout import MemberLayout, parse_positions
 from platbook.sources.lines import null_fields, record_text
 from platbook.sources.worklist import ZIP, ZipSelection
 from platbook.storage.csv_export import with_line_numbers
@@ -22,22 +24,32 @@ from platbook.storage.scratch import scratch_folder
 from platbook.storage.slice_store import SliceStore
 from platbook.storage.table_store import Append, TableStore
 
+# The positions of the fields that the assembled tables are made of.
+USEFUL_FIELDS = {
+    "asmt_main": "0-4,26-33,35-38",
+    "asmt_building": "0,2-13",
+    "asmt_sale": "0-1,3-6",
+    "asmt_garage": "0-1,3-5",
+    "asmt_pool": "0-1,3-4",
+    "trans_main": "0-4,6-9",
+    "trans_property": "0-1,3-11",
+}
+
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every bulk archive, and list each staged record with its origin and its values."""
     data = DataFolder(spark, data_dir)
     layout = data.layout()
     store = ingest(spark, layout, data.path("bulk_archives"), scratch_folder(spark, "ingest"))
-    return union_all(
-        store.read(member.table_name).select(
-            "archive_name",
-            F.lit(member.table_name).alias("table_name"),
-            "line_no",
-            record_text(member).alias("record_text"),
-            null_fields(member).alias("null_fields"),
-        )
-        for member in layout.members()
-    )
+    return _listed_records(store, layout.members())
+
+
+def ingest_selected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage only some fields, chosen by position, of every bulk archive, and list each staged record."""
+    data = DataFolder(spark, data_dir)
+    layout, positions = data.layout(), {table: parse_positions(spans) for table, spans in USEFUL_FIELDS.items()}
+    store = ingest_fields(spark, layout, data.path("bulk_archives"), scratch_folder(spark, "ingest"), positions)
+    return _listed_records(store, [layout.member(table).only(chosen) for table, chosen in positions.items()])
 
 
 def zip_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +132,26 @@ def archives_to_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return PANEL.read(spark, Workspace(out_dir).csv, zips).drop(ZIP)
 
 
+def export_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every listed ZIP under the file names and headers that older scripts expect, and list each record."""
+    data, csv_dir = DataFolder(spark, data_dir), scratch_folder(spark, "csv")
+    export_legacy(data, csv_dir, data.zips())
+    return read_legacy(spark, csv_dir)
+
+
+def _listed_records(store: TableStore, members: list[MemberLayout]) -> DataFrame:
+    return union_all(
+        store.read(member.table_name).select(
+            "archive_name",
+            F.lit(member.table_name).alias("table_name"),
+            "line_no",
+            record_text(member).alias("record_text"),
+            null_fields(member).alias("null_fields"),
+        )
+        for member in members
+    )
+
+
 def _sliced(data: DataFolder, zips: ZipSelection) -> SliceStore:
     store = SliceStore(data.spark, scratch_folder(data.spark, "slices"))
     store_slices(data, zips, store)

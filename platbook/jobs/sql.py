@@ -1,8 +1,17 @@
 """What the stages store, stated in DuckDB SQL."""
 
 from platbook.functions.sql import listed
-from platbook.plans.columns import INTEGER_COLUMNS, TRANSACTION_COLUMNS
-from platbook.plans.sql import SALES_PANEL, ZIP_FIRST_APPEARANCES, sliced
+from platbook.jobs.legacy_export import TITLES
+from platbook.plans.columns import ASSESSMENT_SALE_COLUMNS, INTEGER_COLUMNS, PANEL_COLUMNS, TRANSACTION_COLUMNS
+from platbook.plans.sql import (
+    LISTED_ZIPS,
+    PLACED_COMPAT_ASSESSMENTS,
+    PLACED_COMPAT_PANEL,
+    PLACED_COMPAT_TRANSACTIONS,
+    SALES_PANEL,
+    ZIP_FIRST_APPEARANCES,
+    sliced,
+)
 from platbook.records import LOCATING_TABLES, RECORD_TABLES
 from platbook.sources.data_folder import EXAMPLE_ZIP
 
@@ -52,3 +61,19 @@ EXPORTED_RECORDS = f"""
            {_SHOWN}
     FROM ({SALES_PANEL})
 """
+
+LEGACY_RECORDS = " UNION ALL ".join(
+    f"""
+    SELECT zip, '{name}' AS file_name, 0::BIGINT AS line_no, '{"|".join(map(TITLES.get, columns))}' AS record_text
+    FROM {LISTED_ZIPS}
+    UNION ALL
+    SELECT property_zip, '{name}', row_number() OVER (PARTITION BY property_zip ORDER BY place),
+           concat_ws('|', {listed(f"coalesce({column}::VARCHAR, '')" for column in columns)})
+    FROM {rows}
+    """
+    for name, columns, rows in (
+        ("za.csv", ASSESSMENT_SALE_COLUMNS, PLACED_COMPAT_ASSESSMENTS),
+        ("zt.csv", TRANSACTION_COLUMNS, PLACED_COMPAT_TRANSACTIONS),
+        ("df.csv", PANEL_COLUMNS, PLACED_COMPAT_PANEL),
+    )
+)

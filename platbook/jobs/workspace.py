@@ -1,5 +1,6 @@
 """Where the stages keep their results within one output folder."""
 
+import hashlib
 from dataclasses import dataclass
 
 
@@ -14,6 +15,10 @@ class Workspace:
         """The table store with the record tables, the ZIP catalog, the archive ledger and the rejected lines."""
         return self._path("staged")
 
+    def selection(self, choice: str) -> str:
+        """The table store of a staging that holds only some fields, given a description of those."""
+        return self._path(f"staged-fields-{hashlib.sha256(choice.encode()).hexdigest()[:12]}")
+
     @property
     def worklist(self) -> str:
         """The work list that is used unless another is named."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platbook.plans.assessments import characteristics, with_assessor_sales
 from platbook.plans.columns import ASSESSMENT_SALE_COLUMNS, CHARACTERISTIC_COLUMNS, TRANSACTION_COLUMNS
-from platbook.plans.compat import build_compat_panel, surplus_by_zip
+from platbook.plans.compat import build_compat_panel, compat_slices, surplus_by_zip, unboxed
 from platbook.plans.document_panel import build_document_panel
 from platbook.plans.panel import build_panel, transactions
 from platbook.plans.slicing import select_zips
@@ -49,6 +49,19 @@ def transaction_properties(spark: SparkSession, data_dir: str, zipcode: str = AL
     return transactions(select_zips(data, data.zips(zipcode))).select(*TRANSACTION_COLUMNS)
 
 
+def assessment_sales_compat(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
+    """The assessor's table with the surplus rows that repeated and null keys cause in careless merges."""
+    data = DataFolder(spark, data_dir)
+    records = compat_slices(data, data.zips(zipcode), ["row_id"])
+    return unboxed(with_assessor_sales(characteristics(records), records)).select(*ASSESSMENT_SALE_COLUMNS)
+
+
+def transaction_properties_compat(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
+    """The recorder's table with the surplus rows that repeated and null keys cause in careless merges."""
+    data = DataFolder(spark, data_dir)
+    return unboxed(transactions(compat_slices(data, data.zips(zipcode), ["trans_id"]))).select(*TRANSACTION_COLUMNS)
+
+
 def property_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assessed parcel, in any ZIP or none, with its buildings, garages and pools."""
     return characteristics(DataFolder(spark, data_dir)).select(*CHARACTERISTIC_COLUMNS)

@@ -139,21 +139,41 @@ def _copied(table: str) -> str:
     )"""
 
 
-COMPAT_SALES_PANEL = f"""
-    WITH buildings AS (
+_COMPAT_CHARACTERISTICS = f"""
+    buildings AS (
         SELECT * FROM {_copied("asmt_building")}
         LEFT JOIN ({_rollup("asmt_garage", _copied("asmt_garage"), f"zip, {BUILDING_KEY}")}) USING (zip, {BUILDING_KEY})
         LEFT JOIN ({_rollup("asmt_pool", _copied("asmt_pool"), f"zip, {BUILDING_KEY}")}) USING (zip, {BUILDING_KEY})),
     described AS (
         SELECT m.* RENAME (seq AS parcel_seq), b.* EXCLUDE (row_id, zip) RENAME (seq AS building_seq)
         FROM asmt_main m LEFT JOIN buildings b ON b.zip = m.property_zip AND b.row_id IS NOT DISTINCT FROM m.row_id)
-    SELECT {listed(PANEL_COLUMNS)} FROM (
-        SELECT {_PANEL_VALUES}
-        FROM {_copied("trans_main")} d
-        JOIN trans_property p ON p.property_zip = d.zip AND p.trans_id IS NOT DISTINCT FROM d.trans_id
-        JOIN described c ON c.property_zip = d.zip AND c.import_parcel_id IS NOT DISTINCT FROM p.import_parcel_id)
 """
 
+# Each compat table with the ``place`` of its rows in their ZIP's export.
+PLACED_COMPAT_ASSESSMENTS = f"""(
+    WITH {_COMPAT_CHARACTERISTICS}
+    SELECT c.*, s.* EXCLUDE (row_id, fips), (parcel_seq, building_seq, s.seq) AS place
+    FROM described c
+    LEFT JOIN {_copied("asmt_sale")} s ON s.zip = property_zip AND s.row_id IS NOT DISTINCT FROM c.row_id
+    WHERE property_zip IN {LISTED_ZIPS}
+)"""
+PLACED_COMPAT_TRANSACTIONS = f"""(
+    SELECT d.*, p.* EXCLUDE (trans_id), (d.seq, p.seq) AS place
+    FROM {_copied("trans_main")} d
+    JOIN trans_property p ON p.property_zip = d.zip AND p.trans_id IS NOT DISTINCT FROM d.trans_id
+)"""
+PLACED_COMPAT_PANEL = f"""(
+    WITH {_COMPAT_CHARACTERISTICS}
+    SELECT {_PANEL_VALUES}, (c.import_parcel_id, d.recording_date, d.seq, p.seq, c.parcel_seq, c.building_seq) AS place
+    FROM {_copied("trans_main")} d
+    JOIN trans_property p ON p.property_zip = d.zip AND p.trans_id IS NOT DISTINCT FROM d.trans_id
+    JOIN described c ON c.property_zip = d.zip AND c.import_parcel_id IS NOT DISTINCT FROM p.import_parcel_id
+)"""
+
+COMPAT_ASSESSMENT_SALES = f"SELECT {listed(ASSESSMENT_SALE_COLUMNS)} FROM {PLACED_COMPAT_ASSESSMENTS}"
+COMPAT_TRANSACTION_PROPERTIES = f"SELECT {listed(TRANSACTION_COLUMNS)} FROM {PLACED_COMPAT_TRANSACTIONS}"
+COMPAT_SALES_PANEL = f"SELECT {listed(PANEL_COLUMNS)} FROM {PLACED_COMPAT_PANEL}"
+
 COMPAT_SURPLUS = f"""
     SELECT zip, coalesce(plain, 0) AS panel_rows, compat_rows, 1 - panel_rows / compat_rows AS surplus_share
     FROM (SELECT property_zip AS zip, count(*) AS compat_rows FROM ({COMPAT_SALES_PANEL}) GROUP BY ALL)
@@ -178,7 +198,7 @@ DOCUMENT_PANEL = f"""
 PARCELS_OF_ONE_ZIP = f"SELECT * FROM asmt_main WHERE property_zip = '{EXAMPLE_ZIP}'"
 PROPERTIES_OF_LISTED_ZIPS = f"SELECT * FROM {sliced('trans_property')}"
 DOCUMENTS_OF_LISTED_ZIPS = f"SELECT * FROM {sliced('trans_main')}"
-PADDED_PARCEL_ZIPS = f"SELECT seq, property_zip, {padded('property_zip')} AS zip FROM asmt_main"
+PADDED_LISTED_ZIPS = f"SELECT zipcode, {padded('zipcode')} AS zip FROM zip_worklist"
 
 ZIP_FIRST_APPEARANCES = """
     SELECT row_number() OVER (ORDER BY min(seq)) AS catalog_no, property_zip, min(seq) AS seq

@@ -33,8 +33,8 @@ def filter_by_zip_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_key_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parcel's ZIP beside the padded form that it would take in a work list."""
-    return DataFolder(spark, data_dir)["asmt_main"].select("seq", "property_zip", padded_zip("property_zip").alias(ZIP))
+    """Every value of the work list beside the padded form in which it is compared with the records' ZIPs."""
+    return DataFolder(spark, data_dir)["zip_worklist"].select("zipcode", padded_zip("zipcode").alias(ZIP))
 
 
 def distinct_zips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Spark session defaults, and helpers that depend on the session alone."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -38,18 +37,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions to ``limit`` for the length of a block."""
-    configured = shuffle_partitions(spark)
-    if configured <= limit:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def with_fewer_partitions(spark: SparkSession, limit: int) -> SparkSession:
+    """A session like the given one that shuffles into at most ``limit`` partitions. The given one is not changed."""
+    if shuffle_partitions(spark) <= limit:
+        return spark
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in (spark.conf.getAll | {_SHUFFLE_PARTITIONS: str(limit)}).items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def run_together[Item, Result](

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.records import RECORD_TABLES
+from platbook.operators.frames import union_all
+from platbook.records import RECORD_TABLES, Records
 from platbook.sources.archives import UnpackedArchives
 from platbook.sources.layout import MemberLayout
 from platbook.sources.lines import BLANK, check_lines
@@ -49,27 +50,18 @@ def audit_members(unpacked: UnpackedArchives, members: Sequence[MemberLayout]) -
     )
 
 
-def audit_archives(unpacked: UnpackedArchives, members: Sequence[MemberLayout]) -> DataFrame:
-    """One row per archive: whether it is complete, incomplete or unreadable, and how many records it gives."""
-
-    def records_of(family: str):
-        tables = [table.name for table in RECORD_TABLES.values() if table.family == family]
-        return F.sum(F.when(F.col("table_name").isin(tables), F.col("record_lines")))
-
-    counts = {
-        "assessment_records": records_of("Asmt"),
-        "transaction_records": records_of("Trans"),
-        "malformed_lines": F.sum("malformed_lines"),
-    }
+def audit_archives(unpacked: UnpackedArchives, records: Records, rejects: DataFrame) -> DataFrame:
+    """One row per archive: whether it is complete, incomplete or unreadable, and how many records it gave."""
+    counted_as = {"Asmt": "assessment_records", "Trans": "transaction_records"}
+    parts = [(counted_as[RECORD_TABLES[name].family], rows) for name, rows in records.items()]
+    lines = union_all(
+        rows.selectExpr("archive_name", f"'{kind}' AS kind") for kind, rows in [*parts, ("malformed_lines", rejects)]
+    )
+    kinds = [*counted_as.values(), "malformed_lines"]
+    counts = lines.groupBy("archive_name").agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds))
     status = f"""
         CASE WHEN fault IS NOT NULL THEN '{UNREADABLE}'
-             WHEN every(member_status = 'present') THEN 'complete'
+             WHEN size(members) = {len(records)} THEN 'complete'
              ELSE 'incomplete' END AS load_status"""
-    return (
-        audit_members(unpacked, members)
-        .groupBy("archive_name", "fault")
-        .agg(
-            F.expr(status),
-            *(F.when(F.isnull("fault"), F.zeroifnull(count)).alias(name) for name, count in counts.items()),
-        )
-    )
+    totals = (f"if(fault IS NULL, zeroifnull({kind}), NULL) AS {kind}" for kind in kinds)
+    return unpacked.status().join(counts, "archive_name", "left").selectExpr("archive_name", "fault", status, *totals)

@@ -1,27 +1,51 @@
-"""A data folder: one Parquet file or directory ``<name>.parquet`` per input table."""
+"""A data folder: one Parquet file or directory ``<name>.parquet`` per input table, or an ingested output folder."""
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from platbook.jobs.ingest import CATALOG, staged_table
+from platbook.jobs.workspace import Workspace
+from platbook.records import RECORD_TABLES
 from platbook.sources.layout import Layout
-from platbook.sources.tables import TABLE_SCHEMAS
+from platbook.sources.tables import TABLE_SCHEMAS, read_control_table
 from platbook.sources.worklist import ALL_LISTED, ZipSelection
+from platbook.storage.folders import Location
+from platbook.storage.table_store import TableStore
 
 # The ZIP that single-ZIP queries show unless they are given another.
 EXAMPLE_ZIP = "32003"
 
 
 class DataFolder(Mapping[str, DataFrame]):
-    """The tables of a data folder by name. Only those that are asked for need to exist."""
+    """The tables of a data folder by name. Only those that are asked for need to exist.
+
+    In a folder that archives were ingested into, the record tables are the staged ones. Its work list is its
+    ``worklist.csv`` or, without one, every ZIP of the catalog.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in RECORD_TABLES and self._staged is not None:
+            rows, declared = staged_table(self._staged, name), StructType.fromDDL(TABLE_SCHEMAS[name])
+            return rows.to(StructType([rows.schema["seq"], *declared.fields[1:]]))
+        if name == "zip_worklist" and self._staged is not None:
+            worklist = Workspace(self.data_dir).worklist
+            if Location(self.spark, worklist).exists():
+                return read_control_table(self.spark, worklist).select("zipcode")
+            return self._staged.read(CATALOG).selectExpr("property_zip AS zipcode")
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    @cached_property
+    def _staged(self) -> TableStore | None:
+        store = TableStore(self.spark, Workspace(self.data_dir).staged)
+        return store if store.version else None
+
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_SCHEMAS)
 

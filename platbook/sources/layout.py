@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,7 @@ NULL_TOKENS = (
 INTEGER_TYPES = ("smallint",)
 
 # The columns that the jobs put beside a record's fields.
-RESERVED_NAMES = ("archive_name", "line_no", "line_id", "batch_no", "seq", "zip")
+RESERVED_NAMES = ("archive_name", "line_no", "line_id", "batch_no", "seq", "zip", "rejection")
 
 MAX_LAYOUT_FIELDS = 100_000
 
@@ -61,12 +61,16 @@ class Field:
 
 @dataclass(frozen=True)
 class MemberLayout:
-    """How the lines of one record table are laid out, and under which name they are delivered."""
+    """How the lines of one record table are laid out, and under which name they are delivered.
+
+    If ``is_partial``, the lines have other fields too, which are neither read nor checked.
+    """
 
     table_name: str
     member_name: str
     fields: tuple[Field, ...]
     null_tokens: tuple[str, ...]
+    is_partial: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -77,13 +81,19 @@ class MemberLayout:
             raise LayoutError(f"{self.member_name} has no field at position {position}")
         return self.fields[position]
 
+    def only(self, positions: Collection[int]) -> "MemberLayout":
+        """The layout of just the fields at ``positions``, in their order within a line."""
+        if not positions:
+            raise LayoutError(f"no field of {self.member_name} is chosen")
+        return replace(self, fields=tuple(map(self.field_at, sorted(set(positions)))), is_partial=True)
+
 
 class Layout:
     """A layout table with the columns ``family``, ``table_name``, ``field_name`` and ``date_type``.
 
     Fields are in the order of the column ``ordinal`` or, without one, in the order of their rows. Their names are
-    turned into snake case, so ``RowID`` becomes ``row_id``. ``family_prefix`` is whatever a vendor puts before the
-    family names ``Asmt`` and ``Trans``, in the layout and in member names alike.
+    turned into snake case, so ``RowID`` becomes ``row_id``; ``spellings`` leads back. ``family_prefix`` is whatever
+    a vendor puts before the family names ``Asmt`` and ``Trans``, in the layout and in member names alike.
     """
 
     def __init__(
@@ -101,10 +111,12 @@ class Layout:
         self._integer_types = integer_types
         self._null_tokens = tuple(null_tokens)
         self._tables = defaultdict(dict)
+        self.spellings: dict[str, str] = {}
         for family, table_name, place, name, declared_type in rows:
             if place is None or not name:
                 raise LayoutError(f"a field of {family}/{table_name} lacks its ordinal or its name")
             declaration = _snake_case(name), declared_type
+            self.spellings[declaration[0]] = min(name, self.spellings.get(declaration[0], name))
             if self._tables[family, table_name].setdefault(place, declaration) != declaration:
                 raise LayoutError(f"{family}/{table_name} has two fields with the ordinal {place}")
 
@@ -137,5 +149,11 @@ class Layout:
         return [self.member(table_name) for table_name in RECORD_TABLES]
 
 
+def parse_positions(spans: str) -> list[int]:
+    """The field positions that a text such as ``0-4,26`` names."""
+    ends = (span.split("-") for span in spans.split(","))
+    return [position for span in ends for position in range(int(span[0]), int(span[-1]) + 1)]
+
+
 def _snake_case(name: str) -> str:
     return _WORD_BORDER.sub("_", name).lower()

@@ -59,6 +59,22 @@ def parse_lines(lines: DataFrame, member: MemberLayout, keep: Sequence[str]) ->
     return well_formed.where("fields IS NOT NULL").selectExpr(*keep, *values)
 
 
+def parse_or_reject(lines: DataFrame, member: MemberLayout, keep: Sequence[str]) -> DataFrame:
+    """:func:`parse_lines` and :func:`rejected_lines` of one member at once, splitting each line a single time.
+
+    Every line that is not blank has the columns of a record and a ``rejection``, which is null if it is one.
+    """
+    width = len(member.fields)
+    too_many = "false" if member.is_partial else f"size(fields) > {width}"
+    rejection = f"""if({too_many} OR bad_field IS NOT NULL, struct(
+        member_name, if({too_many}, '{TOO_MANY_FIELDS}', '{BAD_INTEGER}') AS reason,
+        bigint(size(fields)) AS field_count, {"bigint(NULL)" if member.is_partial else f"{width}L"} AS expected_fields,
+        if({too_many}, NULL, bad_field) AS bad_field, line_text), NULL) AS rejection"""
+    values = [f"{_typed(member, field)} AS {sql_name(field.name)}" for field in member.fields]
+    checked = _with_fields(lines).where("fields IS NOT NULL").selectExpr("*", f"{_bad_field(member)} AS bad_field")
+    return checked.selectExpr(*keep, *values, rejection)
+
+
 def with_declared_types(records: DataFrame, member: MemberLayout) -> DataFrame:
     """Also give the fields declared as numbers or dates their type, with null for values that do not convert.
 

@@ -45,6 +45,16 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was written by another run")
 
+    def create_folder(self) -> None:
+        """Create this folder unless it exists."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def uri(self) -> str:
+        """The path with its file system, as executors and other libraries can open it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def create_until_exit(self) -> None:
         """Create this folder and have it removed when the application ends. An existing one is left alone."""
         file_system, path = self._resolve()

@@ -23,16 +23,19 @@ from platbook.storage.scratch import scratch_folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
-# Readers pay for pending merges with a join, so a table is rewritten whole when it would have more than this.
+# Readers pay for pending merges with a join, so more than this many are folded into one. The table itself is
+# rewritten only once that would replace this share of its rows, which keeps the cost of a small merge small.
 MAX_PENDING_MERGES = 8
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table. If they come from :meth:`TableStore.sift`, they already lie in its ``folder``."""
 
     table: str
     rows: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -97,22 +100,44 @@ class TableStore:
             raise LookupError(f"{self.root.path} holds no table {table}")
         return like.limit(0)
 
+    def sift(self, table: str, rows: DataFrame, objection: str, order: Sequence[str]) -> tuple[Append, DataFrame]:
+        """Write rows in one pass and in ``order``, keeping those whose ``objection`` is not null apart.
+
+        Returns the change that appends the others, without that column, and the rows that were kept apart.
+        """
+        folder = self._new_folder()
+        sifted = rows.withColumn("apart", F.isnotnull(objection)).sortWithinPartitions("apart", *order)
+        sifted.write.option("maxRecordsPerFile", self.rows_per_file).parquet(
+            (self.root / table / folder).path, partitionBy="apart"
+        )
+
+        def part(name: str, like: DataFrame) -> DataFrame:
+            place = self.root / table / folder / name
+            place.create_folder()
+            return self.spark.read.schema(like.schema).parquet(place.path)
+
+        accepted = Append(table, part("apart=false", rows.drop(objection)), f"{folder}/apart=false")
+        return accepted, part("apart=true", rows)
+
     def commit(self, *changes: Change) -> None:
         """Apply the changes, at most one per table, as a unit."""
         version = self.version
         manifest = self._manifest(version)
-        folder = f"commit={version + 1:06d}-{uuid4().hex[:8]}"
+        folder = self._new_folder()
         entries = run_together(
             self.spark, lambda change: self._write(change, manifest.get(change.table), folder), changes
         )
         manifest |= {change.table: entry for change, entry in zip(changes, entries)}
         self._manifest_file(version + 1).create_json(manifest)
 
+    def _new_folder(self) -> str:
+        return f"commit={self.version + 1:06d}-{uuid4().hex[:8]}"
+
     def _write(self, change: Change, entry: dict | None, folder: str) -> dict:
         """Write one change and return its table's new manifest entry."""
         if entry is None or isinstance(change, Replace):
-            self._save(change.rows, change.table, folder)
-            return {"schema": change.rows.schema.toNullable().jsonValue(), "folders": [folder], "merges": []}
+            folders = [self._place(change, folder)]
+            return {"schema": change.rows.schema.toNullable().jsonValue(), "folders": folders, "merges": []}
         if StructType.fromJson(entry["schema"]).simpleString() != change.rows.schema.simpleString():
             raise ValueError(f"the new rows of {change.table} differ in their columns from the stored ones")
         keys = list(change.keys) if isinstance(change, Merge) else None
@@ -120,26 +145,41 @@ class TableStore:
             raise ValueError(f"{change.table} can only be replaced, or merged into by {entry['keys']}")
 
         if isinstance(change, Append):
-            return entry | {"folders": [*entry["folders"], self._save(change.rows, change.table, folder)]}
+            return entry | {"folders": [*entry["folders"], self._place(change, folder)]}
         if len(entry["merges"]) >= MAX_PENDING_MERGES:
-            whole = replace_groups(self._rows(change.table, entry), change.rows, keys, change.replaced)
-            return self._write(Replace(change.table, whole), entry, folder)
+            return self._write(self._folded(change, entry), entry | {"merges": []}, folder)
         merge = {"rows": self._save(change.rows, change.table, folder), "replaced": folder}
         if change.replaced is not None:
             merge["replaced"] = self._save(change.replaced.select(*keys), change.table, f"{folder}-keys")
         return entry | {"keys": keys, "merges": [*entry["merges"], merge]}
 
+    def _folded(self, change: Merge, entry: dict) -> Merge | Replace:
+        """One change that does what the pending merges and this one do together."""
+        table, keys = change.table, list(change.keys)
+        replaced = [self._scan(table, entry, [merge["replaced"] for merge in entry["merges"]])]
+        replaced.append(change.rows if change.replaced is None else change.replaced)
+        replaced = union_all(rows.select(*keys) for rows in replaced).distinct()
+        is_small = replaced.count() < REWRITE_SHARE * self._scan(table, entry, entry["folders"]).count()
+        kept = self._rows(table, entry | {"folders": []} if is_small else entry)
+        rows = replace_groups(kept, change.rows, keys, change.replaced).sortWithinPartitions(*keys)
+        return Merge(table, rows, keys, replaced) if is_small else Replace(table, rows)
+
+    def _place(self, change: Change, folder: str) -> str:
+        return getattr(change, "folder", None) or self._save(change.rows, change.table, folder)
+
+    def _scan(self, table: str, entry: dict, folders: Sequence[str]) -> DataFrame:
+        paths = [(self.root / table / folder).path for folder in folders]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def _save(self, rows: DataFrame, table: str, folder: str) -> str:
         rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet((self.root / table / folder).path)
         return folder
 
     def _rows(self, table: str, entry: dict) -> DataFrame:
         """Stack the table's folders and merges, and keep of each key the rows of the last merge that replaced it."""
-        schema = StructType.fromJson(entry["schema"])
 
         def scan(folders: Sequence[str], merge_no: int) -> DataFrame:
-            paths = [(self.root / table / folder).path for folder in folders]
-            return self.spark.read.schema(schema).parquet(*paths).withColumn("_merge_no", F.lit(merge_no))
+            return self._scan(table, entry, folders).withColumn("_merge_no", F.lit(merge_no))
 
         rows, merges = scan(entry["folders"], 0), list(enumerate(entry["merges"], 1))
         if merges:
@@ -147,7 +187,7 @@ class TableStore:
             replaced = union_all(scan([merge["replaced"]], number) for number, merge in merges)
             last = replaced.groupBy(*entry["keys"]).agg(F.max("_merge_no").alias("_last"))
             rows = splittable_join(rows, last, entry["keys"], "left").where("_merge_no = zeroifnull(_last)")
-        return rows.selectExpr(*map(sql_name, schema.names))
+        return rows.selectExpr(*map(sql_name, StructType.fromJson(entry["schema"]).names))
 
     def _manifest(self, version: int) -> dict:
         return self._manifest_file(version).read_json() if version else {}

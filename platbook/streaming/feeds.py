@@ -1,14 +1,15 @@
 """Streams over files, and ways to run them."""
 
+import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platbook.session import at_most_partitions, run_together
-from platbook.sources.archives import ARCHIVE_PATTERN
+from platbook.operators.frames import union_all
+from platbook.session import run_together, with_fewer_partitions
+from platbook.sources.archives import ARCHIVE_PATTERN, read_archives
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.tables import TABLE_SCHEMAS
 from platbook.storage.scratch import scratch_folder, scratch_scope
@@ -17,6 +18,9 @@ from platbook.storage.table_store import TableStore
 # A backlog is worked off in micro-batches of about this many bytes of input.
 BATCH_BYTES = 64 * 1024**3
 
+# Stored history is replayed in deliveries of about this many rows.
+ROWS_PER_DELIVERY = 50_000_000
+
 _ROWS_PER_STATE_PARTITION = 100_000
 
 
@@ -36,6 +40,16 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
         pathGlobFilter=ARCHIVE_PATTERN,
         maxBytesPerTrigger=BATCH_BYTES,
     )
+    return _as_archives(files)
+
+
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's zip files of length zero. They start a batch of :func:`archive_stream`, but give it no row."""
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=ARCHIVE_PATTERN)
+    return read_archives(spark, folder).join(_as_archives(files), "archive_name", "left_anti")
+
+
+def _as_archives(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS archive_name", "_metadata.file_path AS archive_uri"
     )
@@ -57,22 +71,34 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay_in_order(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = 2) -> None:
+def replay_in_order(
+    tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], deliveries: int | None = None
+) -> None:
     """Feed stored tables to a streaming ``job`` in ``loaded_at`` order, as when catching up on history.
 
-    The tables are cut at the same moments into deliveries of similar size. Each delivery is written in parallel
-    and drained before the next, so no row is ever behind the watermark.
+    The tables are cut at the same moments into ``deliveries``, by default of ``ROWS_PER_DELIVERY`` rows and at
+    least two. Each is drained before the next. So no row is ever behind the watermark, and a job's state holds no
+    more than one delivery and what it keeps of earlier ones.
     """
-    spark = tables[0].sparkSession
-    shares = [F.lit(step / deliveries) for step in range(1, deliveries)]
-    cuts = F.array(*(F.percentile_approx("loaded_at", share).cast("string") for share in shares))
-    moments, size = tables[0].agg(F.array_compact(cuts), F.count("*")).first()
+    spark, arrivals = tables[0].sparkSession, union_all(rows.select("loaded_at") for rows in tables)
+    size = arrivals.count()
+    deliveries = max(2, deliveries or math.ceil(size / ROWS_PER_DELIVERY))
+    cuts = F.percentile_approx("loaded_at", [step / deliveries for step in range(1, deliveries)], 100 * deliveries)
+    moments = F.lit(arrivals.agg(cuts.cast("array<string>")).first()[0] or []).cast("array<timestamp_ntz>")
+    delivery = F.size(F.filter(moments, lambda moment: moment <= F.col("loaded_at")))
+
+    def deliver(rows: DataFrame) -> str:
+        inbox = scratch_folder(spark, "inbox")
+        rows.withColumn("delivery", delivery).hint("rebalance", "delivery").write.parquet(inbox, partitionBy="delivery")
+        if not size:
+            # Without any file no batch would run, and the job would not create its tables.
+            rows.write.parquet(f"{inbox}/delivery=0")
+        return inbox
+
+    inboxes = run_together(spark, deliver, tables)
     # Adaptive execution does not shrink a stateful stream, and even an empty partition of state costs several files.
-    state_partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
-    inboxes = [(rows, scratch_folder(spark, "inbox")) for rows in tables]
-    arrived = ["false", *(f"loaded_at < TIMESTAMP_NTZ '{moment}'" for moment in moments), "true"]
-    for before, now in pairwise(arrived):
-        writes = [(rows.where(f"{now} AND NOT ({before})"), inbox) for rows, inbox in inboxes]
-        run_together(spark, lambda write: write[0].write.parquet(write[1], mode="append"), writes)
-        with at_most_partitions(spark, state_partitions):
-            drain(job(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in inboxes)))
+    state_partitions = max(spark.sparkContext.defaultParallelism, size // deliveries // _ROWS_PER_STATE_PARTITION)
+    session = with_fewer_partitions(spark, state_partitions)
+    for number in range(deliveries):
+        readers = (session.readStream.schema(rows.schema) for rows in tables)
+        drain(job(*(reader.parquet(f"{inbox}/{{delivery={number}}}") for reader, inbox in zip(readers, inboxes))))

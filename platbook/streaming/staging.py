@@ -11,7 +11,7 @@ from platbook.sources.deliveries import delivered_copies, distinct_lines
 from platbook.sources.layout import Layout
 from platbook.storage.scratch import materialize
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
-from platbook.streaming.feeds import for_each_batch
+from platbook.streaming.feeds import archive_stream, empty_archives, for_each_batch
 from platbook.updates.quarantine import set_aside
 
 SEEN_LINES = "seen_lines"
@@ -20,7 +20,16 @@ ASSESSMENTS = "current_assessments"
 
 def ingest_archives(archives: DataFrame, layout: Layout, store: TableStore) -> DataStreamWriter:
     """Run the ingest stage on every batch of archives. Its ledger keeps any archive from being loaded twice."""
-    return for_each_batch(archives, lambda batch: stage_archives(batch, layout, store), store)
+    return for_each_batch(archives, lambda batch: stage_archives(batch, layout.members(), store), store)
+
+
+def ingest_folder(folder: str, layout: Layout, store: TableStore) -> DataStreamWriter:
+    """:func:`ingest_archives` for the zip files that are moved into a folder. Empty files are entered as unreadable."""
+
+    def stage(batch: DataFrame) -> None:
+        stage_archives(batch.union(empty_archives(store.spark, folder)).distinct(), layout.members(), store)
+
+    return for_each_batch(archive_stream(store.spark, folder), stage, store)
 
 
 def ingest_lines(lines: DataFrame, layout: Layout, store: TableStore) -> DataStreamWriter:

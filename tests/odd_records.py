@@ -15,6 +15,7 @@ from platbook.sources.tables import TABLE_SCHEMAS
 HOT_PARCEL = "8800"
 
 _SMALLINTS = ("building_or_improvement_number", "sale_seq_num", "property_sequence_number")
+_WIDTHS = {"asmt_main": 39}
 _FIXED_POSITIONS = {"asmt_main": {29: "property_zip"}, "trans_main": {6: "recording_date", 7: "sales_price_amount"}}
 
 _ZIPS = ["32003", "32003", "32003", "01234", "01234", "71505", "a/b=c%"]
@@ -37,7 +38,7 @@ def field_names(table: str) -> list[str]:
     names += [f"filler_{position}" for position in range(len(names), min(fixed, default=0))]
     for position, name in fixed.items():
         names.insert(position, name)
-    return names
+    return names + [f"filler_{position}" for position in range(len(names), _WIDTHS.get(table, 0))]
 
 
 def member_name(table: str) -> str:

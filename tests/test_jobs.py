@@ -9,13 +9,13 @@ import pytest
 from platbook import cli
 from platbook.jobs import full_run, queries
 from platbook.jobs.export import OUTPUTS, PANEL, export_compat, export_slices
-from platbook.jobs.ingest import REJECTS, BadDeliveryError, archive_ledger, ingest, stored_catalog
+from platbook.jobs.ingest import REJECTS, BadDeliveryError, archive_ledger, ingest, ingest_fields, stored_catalog
 from platbook.jobs.slicing import slice_inventory, store_slices
 from platbook.plans.slicing import Slices
 from platbook.plans.sql import SALES_PANEL
 from platbook.records import PARCEL, RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
-from platbook.sources.layout import Layout, LayoutError
+from platbook.sources.layout import Layout, LayoutError, parse_positions
 from platbook.sources.worklist import ZipSelection
 from platbook.storage.slice_store import SliceStore
 from platbook.storage.table_store import TableStore
@@ -85,7 +85,7 @@ def test_ingest_loads_each_archive_once_and_retries_unreadable_ones(spark, layou
     store = run()
     assert dict(rows_of(archive_ledger(store), "archive_name", "load_status"))["a.zip"] == "unreadable"
     assert rows_of(store.read(REJECTS), "archive_name", "line_no", "reason") == [("c.zip", 1, "bad_integer")]
-    staged = [pq.read_table(path)["line_no"].to_pylist() for path in sorted(tmp_path.rglob("trans_main/*/*.parquet"))]
+    staged = [pq.read_table(path)["line_no"].to_pylist() for path in sorted(tmp_path.rglob("trans_main/**/*.parquet"))]
     assert [lines for lines in staged if lines] == [[1, 2], [3]]
 
     before = files_in(tmp_path / "out")
@@ -115,6 +115,35 @@ def test_ingest_fails_at_once_on_an_incomplete_layout(spark, empty, inbox, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+def test_chosen_fields_are_staged_apart_and_alone_are_checked(spark, layout, inbox, tmp_path):
+    def run(*positions: int) -> TableStore:
+        return ingest_fields(spark, layout, str(inbox), str(tmp_path / "out"), {"asmt_pool": positions})
+
+    with pytest.raises(LayoutError, match="position 99"):
+        run(0, 99)
+    (inbox / "c.zip").write_bytes(archive({"asmt_pool": "R1|+01" + "|surplus" * 20 + "\n\nR2|two\nR3"}))
+    store = run(1, 0)
+    assert rows_of(store.read("asmt_pool")) == [("c.zip", 1, "R1", 1), ("c.zip", 4, "R3", None)]
+    assert rows_of(store.read(REJECTS), "line_no", "reason") == [(3, "bad_integer")]
+    before = files_in(tmp_path / "out")
+    run(0, 1)
+    assert files_in(tmp_path / "out") == before and not (tmp_path / "out" / "staged").exists()
+    assert rows_of(run(0).read("asmt_pool"), "row_id") == [("R1",), ("R2",), ("R3",)]
+
+
+def test_selected_fields_agree_with_plain_python(spark, data_dir):
+    layout, expected = DataFolder(spark, data_dir).layout(), []
+    chosen = {name: layout.member(name).only(parse_positions(spans)) for name, spans in queries.USEFUL_FIELDS.items()}
+    for found in brute_force.read_delivery(data_dir)[1]:
+        fields = chosen[found.table].fields
+        text = "|".join(str(found.values.get(field.name)) for field in fields)
+        kind, values = brute_force.parse(text + "\r", {field.name: field.declared_type for field in fields})
+        if found.kind != "blank" and kind != "malformed":
+            text = "|".join("" if value is None else str(value) for value in values.values())
+            expected.append((found.archive, found.table, found.number, text, [*values.values()].count(None)))
+    assert rows_of(queries.ingest_selected_fields(spark, data_dir)) == sort_rows(expected)
+
+
 def test_a_stored_catalog_is_reused_without_the_roll(spark, tmp_path):
     parcels = table(spark, "asmt_main", "property_zip", [("1234",), (None,), ("01234",), ("1234",)])
     for records in ({"asmt_main": parcels}, {}):
@@ -224,6 +253,31 @@ def test_the_stages_from_the_command_line(spark, empty, inbox, tmp_path):
     plain, compat = (exported(out / folder / "df" / "zip=01234", *PANEL.columns) for folder in ("csv", "compat"))
     assert compat == plain
 
+    for _ in range(2):
+        cli.main(["export", "--out-dir", str(out), "--legacy", "--csv-dir", str(out / "old style")])
+    assert sorted(path.name for path in (out / "old style" / "01234").iterdir()) == ["df.csv", "za.csv", "zt.csv"]
+    assert (out / "old style" / "01234" / "za.csv").read_text().startswith("RowID,FIPS,ImportParcelID,Unformatted")
+
+    (tmp_path / "spelled.csv").write_text("family,table_name,field_name,date_type\nTrans,utMain,TransID,bigint\n")
+    cli.main(["export", "--out-dir", str(out), "--headers-from", str(tmp_path / "spelled.csv")])
+    assert exported(out / "csv" / "zt" / "zip=01234", "TransID", "RecordingDate")[0] == ("92010", "2010")
+
+    cli.main(["query", "sales_panel", "--out-dir", str(out), "--output", str(tmp_path / "panel")])
+    assert pq.read_table(tmp_path / "panel").num_rows == len(plain)
+
+
+def test_the_export_refuses_slices_from_before_the_last_ingest(spark, layout, inbox, tmp_path):
+    out, choice = tmp_path / "out", ["--out-dir", str(tmp_path / "out"), "--zip", "01234"]
+    for name in ("b.zip", "c.zip"):
+        (inbox / name).write_bytes(delivery(name, "01234", "2020"))
+        ingest(spark, layout, str(inbox), str(out))
+        cli.main(["slice", *choice])
+    with pytest.raises(LookupError, match="behind the staged tables"):
+        cli.main(["export", *choice])
+    cli.main(["slice", *choice, "--refresh"])
+    cli.main(["export", *choice])
+    assert exported(out / "csv" / "df" / "zip=01234", PARCEL) == [("b.zip",), ("c.zip",)]
+
 
 def test_queries_from_the_command_line(spark, odd, tmp_path, capsys):
     cli.main(["list"])

@@ -13,7 +13,7 @@ from platbook.storage.csv_export import read_csv, with_line_numbers, write_csv
 from platbook.storage.folders import Location
 from platbook.storage.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
-from tests.support import rows_of, settings
+from tests.support import hot_keys_from, rows_of
 
 AWKWARD = ['say "hi"', '"', "a,b", "back\\slash\\", '\\"', "  pad ", "Peña 🏠", "a\nb", "cr\rcrlf\r\n", "#1", "NA", None]
 
@@ -66,6 +66,19 @@ def test_merges_replace_whole_groups_before_and_after_compaction(spark, tmp_path
         assert rows_of(store.read("groups")) == sorted(row for rows in expected.values() for row in rows)
 
 
+def test_many_small_merges_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_PENDING_MERGES", 1)
+    store = TableStore(spark, str(tmp_path))
+    store.commit(Replace("groups", pairs(spark, *((str(key), 0) for key in range(100)))))
+    first_files = set(store.read("groups").inputFiles())
+    store.commit(Merge("groups", pairs(spark), ["key"], replaced=pairs(spark, ("0", 0))))
+    for step in (1, 2):
+        store.commit(Merge("groups", pairs(spark, (str(step), step), ("9", step)), ["key"]))
+    groups = store.read("groups")
+    assert groups.count() == 99 and rows_of(groups.where("value > 0")) == [("1", 1), ("2", 2), ("9", 2)]
+    assert first_files < set(groups.inputFiles())
+
+
 def test_a_store_refuses_unknown_tables_and_other_columns(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit(Append("log", pairs(spark)))
@@ -89,10 +102,21 @@ def test_awkward_values_survive_csv_for_spark_and_for_other_readers(spark, tmp_p
 def test_a_large_zip_is_written_by_several_tasks_and_stays_in_order(spark, tmp_path):
     zips, folder = ZipSelection.of(spark, "00001", "00002"), Location(spark, str(tmp_path))
     rows = spark.range(1, 3001).repartition(5).selectExpr("id", "if(id <= 2900, '00001', '00002') AS property_zip")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with hot_keys_from(spark, 1_000):
         write_csv(rows.selectExpr("*", "id AS place"), ["id"], ["place"], folder, zips)
     files = sorted((tmp_path / "zip=00001").glob("*.csv"))
     assert len(files) > 4
     assert [int(value) for path in files for value in path.read_text().split()[1:]] == list(range(1, 2901))
     numbered = with_line_numbers(read_csv(folder, "id bigint", zips), ["id"])
     assert rows_of(numbered.selectExpr("zip", "id - line_no").distinct()) == [("00001", 0), ("00002", 2900)]
+
+
+def test_a_rerun_empties_any_number_of_zips_with_a_few_jobs(spark, tmp_path):
+    codes, folder = [f"{number:05d}" for number in range(30)], Location(spark, str(tmp_path / "csv"))
+    zips, rows = ZipSelection.of(spark, *codes), literal_frame(spark, enumerate(codes), "id int, property_zip string")
+    write_csv(rows, ["id"], ["id"], folder, zips)
+    spark.sparkContext.setJobGroup("rerun", "")
+    write_csv(rows.where("id = 7"), ["id"], ["id"], folder, zips)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("rerun")) < 12
+    assert rows_of(read_csv(folder, "id int", zips)) == [(7, "00007")]
+    assert [path.read_text() for path in (tmp_path / "csv" / "zip=00003").glob("*.csv")] == ["id\n"]
