@@ -21,6 +21,9 @@ _LINK_SCHEMA = """
     row_id string, lat_match bigint, long_match bigint"""
 _STILL_WAITING = "waiting_at_close"
 
+# A stream's first watermark is 1970-01-01. Times are moved 2,000 years on, so that no placeholder date is behind it.
+_WATERMARK_TIME = f"timestamp_micros(unix_micros(timestamp(loaded_at)) + {2_000 * 365 * 86_400 * 10**6})"
+
 
 def pair_documents(
     documents: DataFrame,
@@ -41,7 +44,7 @@ def pair_documents(
     """
 
     def timed(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        times = [f"loaded_at AS {side}_loaded", f"timestamp(loaded_at) AS {side}_time"]
+        times = [f"loaded_at AS {side}_loaded", f"{_WATERMARK_TIME} AS {side}_time"]
         return rows.selectExpr(*columns, *times).withWatermark(f"{side}_time", max_delay)
 
     documents = timed(documents, "document", *_DOCUMENT_COLUMNS)

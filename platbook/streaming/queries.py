@@ -16,6 +16,7 @@ from platbook.sources.lines import record_text
 from platbook.storage.scratch import scratch_folder
 from platbook.storage.table_store import TableStore
 from platbook.streaming import pairing, staging, summaries
+from platbook.streaming.buckets import BUCKET
 from platbook.streaming.feeds import drain, replay_in_order, table_stream
 
 
@@ -80,11 +81,11 @@ def stream_parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each parcel's numbered document history current, renumbering when a late or amended document arrives."""
     data, store = DataFolder(spark, data_dir), TableStore.in_scratch(spark)
     drain(summaries.parcel_history(table_stream(data, "trans_main"), data["trans_property"], store))
-    return store.read(summaries.PARCEL_HISTORY).selectExpr(PARCEL, f"* EXCEPT ({PARCEL}, seq)")
+    return store.read(summaries.PARCEL_HISTORY).selectExpr(PARCEL, f"* EXCEPT ({PARCEL}, seq, {BUCKET})")
 
 
 def stream_recording_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each parcel's arriving documents into episodes, such as a deed with its mortgages."""
     data, store = DataFolder(spark, data_dir), TableStore.in_scratch(spark)
     drain(summaries.recording_episodes(table_stream(data, "trans_main"), data["trans_property"], store))
-    return store.read(summaries.EPISODES)
+    return store.read(summaries.EPISODES).drop(BUCKET)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platbook.functions.values import nulls_last, valid_amount, valid_date
-from platbook.operators.frames import with_values
+from platbook.operators.frames import union_all, with_values
 from platbook.operators.ordered import number_rows
 from platbook.operators.skew import splittable_join
 from platbook.operators.versions import first_rows, latest_rows, rows_with_keys
@@ -13,6 +13,7 @@ from platbook.plans.entities import DEED
 from platbook.records import PARCEL
 from platbook.storage.scratch import materialize
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
+from platbook.streaming.buckets import BUCKET, bucketed, look_up
 from platbook.streaming.feeds import for_each_batch
 
 MONTHLY_VOLUME = "monthly_volume"
@@ -20,6 +21,7 @@ PARCEL_HISTORY = "parcel_history"
 EPISODES = "episodes"
 
 _COUNTED_DOCUMENTS = "counted_documents"
+_COVERAGE = "covered_parcels"
 _SEEN_EVENTS = "seen_events"
 _MONTH = ["fips", "month_start"]
 _MEASURES = {"document_count": "bigint", "deed_count": "bigint", "deed_volume": "decimal(38,8)", "late_count": "bigint"}
@@ -53,16 +55,31 @@ def monthly_volume(documents: DataFrame, store: TableStore, late_after_days: int
 
 
 def parcel_history(documents: DataFrame, properties: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep each parcel's documents, in their latest version, numbered by date. A batch renumbers only its parcels."""
+    """Keep each parcel's documents, in their latest version, numbered by date.
+
+    A batch reads only its own parcels' histories, and rewrites each only from the earliest date that it changes.
+    ``properties`` stands still: what each document covers is stored on the first start.
+    """
+    coverage = _stored_coverage(properties, store)
+    identity, date = [PARCEL, "trans_id"], F.struct(*nulls_last("recording_date"))
+    order = [*nulls_last("recording_date"), "trans_id"]
 
     def renumber(batch: DataFrame) -> None:
         shown = ["trans_id", "seq", "recording_date", "sales_price_amount", "data_class_stnd_code"]
-        history = materialize(_with_parcels(latest_rows(batch, "trans_id").select(*shown), properties))
-        if PARCEL_HISTORY in store:
-            earlier = rows_with_keys(store.read(PARCEL_HISTORY).drop("document_num"), history, PARCEL)
-            history = materialize(latest_rows(history.unionByName(earlier), PARCEL, "trans_id"))
-        numbered = number_rows(history, [PARCEL], [*nulls_last("recording_date"), "trans_id"], "document_num")
-        store.commit(Merge(PARCEL_HISTORY, numbered, [PARCEL]))
+        covered = look_up(coverage, batch, "trans_id")
+        arrived = materialize(splittable_join(covered, latest_rows(batch, "trans_id").select(*shown), ["trans_id"]))
+        if PARCEL_HISTORY not in store:
+            numbered = number_rows(arrived, [PARCEL], order, "document_num")
+        else:
+            stored = look_up(store.read(PARCEL_HISTORY), arrived, PARCEL)
+            versions = union_all([arrived, rows_with_keys(stored, arrived, *identity)])
+            stored = splittable_join(stored, versions.groupBy(PARCEL).agg(F.min(date).alias("since")), [PARCEL])
+            heads = stored.where(date < F.col("since")).groupBy(PARCEL).agg(F.count("*").alias("before"))
+            tails = stored.where(date >= F.col("since")).select(*arrived.columns)
+            numbered = number_rows(materialize(latest_rows(arrived.union(tails), *identity)), [PARCEL], order, "place")
+            numbered = splittable_join(numbered, heads, [PARCEL], "left")
+            numbered = numbered.selectExpr(*arrived.columns, "place + zeroifnull(before) AS document_num")
+        store.commit(Merge(PARCEL_HISTORY, bucketed(numbered, PARCEL), [BUCKET, *identity]))
 
     return for_each_batch(documents, renumber, store)
 
@@ -75,20 +92,23 @@ def recording_episodes(
     A session window would need a watermark, which would drop late documents. Here each new day is a small
     episode that is merged with the parcel's stored ones, and may well join two of them.
     """
+    coverage = _stored_coverage(properties, store)
 
     def extend(batch: DataFrame) -> None:
-        dated = with_values(batch.select("trans_id", valid_date("recording_date").alias("day")), "day").distinct()
-        seen = rows_with_keys(store.read(_SEEN_EVENTS, like=dated), batch, "trans_id")
-        new = materialize(dated.join(seen, dated.columns, "left_anti"))
+        new = with_values(batch.select("trans_id", valid_date("recording_date").alias("day")), "day").distinct()
+        if _SEEN_EVENTS in store:
+            new = new.join(look_up(store.read(_SEEN_EVENTS), batch, "trans_id"), new.columns, "left_anti")
+        new = materialize(new)
         days = (
-            _with_parcels(new, properties)
+            splittable_join(look_up(coverage, new, "trans_id"), new, ["trans_id"])
             .groupBy(PARCEL, F.col("day").alias("first_date"), F.col("day").alias("last_date"))
             .agg(F.count("*").alias("event_count"))
         )
         if EPISODES in store:
             days = materialize(days)
-            days = days.unionByName(rows_with_keys(store.read(EPISODES), days, PARCEL))
-        store.commit(Append(_SEEN_EVENTS, new), Merge(EPISODES, _merge_spans(days, max_gap_days), [PARCEL]))
+            days = days.unionByName(look_up(store.read(EPISODES), days, PARCEL))
+        episodes = bucketed(_merge_spans(days, max_gap_days), PARCEL)
+        store.commit(Append(_SEEN_EVENTS, bucketed(new, "trans_id")), Merge(EPISODES, episodes, [BUCKET, PARCEL]))
 
     return for_each_batch(documents, extend, store)
 
@@ -110,10 +130,12 @@ def _contributions(batch: DataFrame, late_after_days: int) -> DataFrame:
     )
 
 
-def _with_parcels(documents: DataFrame, properties: DataFrame) -> DataFrame:
-    """Each of the distinct ``documents`` rows once for every parcel that it covers."""
-    covered = with_values(properties, PARCEL).select("trans_id", PARCEL)
-    return splittable_join(covered, documents, ["trans_id"]).distinct()
+def _stored_coverage(properties: DataFrame, store: TableStore) -> DataFrame:
+    """The distinct parcels of each document, stored once for all batches to look up."""
+    if _COVERAGE not in store:
+        covered = with_values(properties, "trans_id", PARCEL).select("trans_id", PARCEL).distinct()
+        store.commit(Replace(_COVERAGE, bucketed(covered, "trans_id")))
+    return store.read(_COVERAGE)
 
 
 def _merge_spans(spans: DataFrame, max_gap_days: int) -> DataFrame:

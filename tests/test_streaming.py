@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,13 +18,14 @@ from platbook.session import shuffle_partitions
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.deliveries import delivered_records
 from platbook.storage.table_store import TableStore
-from platbook.streaming import pairing, queries, sql, staging, summaries
+from platbook.streaming import feeds, pairing, queries, sql, staging, summaries
+from platbook.streaming.buckets import BUCKET, look_up
 from platbook.streaming.feeds import archive_stream, drain, replay_in_order, table_stream
 from platbook.updates import sql as updates_sql
 from platbook.updates.quarantine import REJECTED_LINES
 from tests import brute_force
 from tests.odd_records import archive
-from tests.support import assert_matches_sql, hot_keys_from, rows_of, settings, sort_rows, table
+from tests.support import assert_matches_sql, final_plan, hot_keys_from, rows_of, settings, sort_rows, table
 
 
 class FragileStore(TableStore):
@@ -100,6 +102,15 @@ def test_archive_files_are_picked_up_from_a_folder(spark, layout, store, tmp_pat
     assert rows_of(store.read("asmt_pool"), "archive_name", "row_id") == [("a b+c%.zip", "R1")]
 
 
+def test_an_empty_file_is_entered_as_unreadable(spark, layout, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, content in (("a.zip", archive({"asmt_pool": "R1|1"})), ("b c.zip", b"")):
+        (tmp_path / "inbox" / name).write_bytes(content)
+        drain(staging.ingest_folder(str(tmp_path / "inbox"), layout, store))
+    ledger = rows_of(archive_ledger(store), "archive_name", "load_status")
+    assert ledger == [("a.zip", "incomplete"), ("b c.zip", "unreadable")]
+
+
 def test_lines_are_staged_exactly_once(feed, data, layout, store, odd):
     feed("update_lines", lambda lines: staging.ingest_lines(lines, layout, store), store)
     for member in layout.members():
@@ -121,13 +132,29 @@ def test_monthly_volume_counts_each_document_as_it_first_arrived(feed, store, od
 def test_late_documents_renumber_a_history(spark, feed, data, store, odd):
     with hot_keys_from(spark, 20):
         feed("trans_main", lambda rows: summaries.parcel_history(rows, data["trans_property"], store), store)
-    history = store.read(summaries.PARCEL_HISTORY).selectExpr(PARCEL, f"* EXCEPT ({PARCEL}, seq)")
+    history = store.read(summaries.PARCEL_HISTORY).selectExpr(PARCEL, f"* EXCEPT ({PARCEL}, seq, {BUCKET})")
     assert_matches_sql(history, sql.PARCEL_DOCUMENTS, odd)
 
 
+def test_one_document_reads_one_bucket_and_rewrites_only_what_follows_it(spark, store, tmp_path):
+    arriving = DataFolder(spark, str(tmp_path))
+    covered = table(spark, "trans_property", f"trans_id {PARCEL}", [(str(n), str(n % 2 * n)) for n in range(1_001)])
+    for documents in ([(str(n), str(1_000 + n)) for n in range(1_000)], [("1000", "1995")]):
+        table(spark, "trans_main", "trans_id recording_date", documents).write.parquet(
+            arriving.path("trans_main"), mode="append"
+        )
+        drain(summaries.parcel_history(table_stream(arriving, "trans_main"), covered, store))
+    written = ds.dataset(max(Path(store.root.path, summaries.PARCEL_HISTORY).iterdir())).to_table().to_pylist()
+    assert {row["trans_id"]: row["document_num"] for row in written} == {"1000": 499, "996": 500, "998": 501}
+
+    resort = look_up(store.read(summaries.PARCEL_HISTORY), covered.where("trans_id = '0'"), PARCEL)
+    scans = [line for line in final_plan(resort).splitlines() if "FileScan" in line]
+    assert resort.count() == 501 and all(f"({BUCKET}" in scan.partition("PushedFilters")[2] for scan in scans)
+
+
 def test_late_documents_join_episodes(feed, data, store, odd):
     feed("trans_main", lambda rows: summaries.recording_episodes(rows, data["trans_property"], store), store)
-    assert_matches_sql(store.read(summaries.EPISODES), sql.RECORDING_EPISODES, odd)
+    assert_matches_sql(store.read(summaries.EPISODES).drop(BUCKET), sql.RECORDING_EPISODES, odd)
 
 
 def test_linked_properties_are_filed_by_zip(spark, feed, data, odd, tmp_path):
@@ -152,3 +179,17 @@ def test_pairs_span_restarts_and_the_watermark_releases_lone_documents(spark, tm
     for _ in range(2):
         pairing.close_pairs(documents, out_dir)
         assert rows_of(pairing.read_pairs(spark, out_dir), "trans_id", "property_seq") == [("last", None), *emitted]
+
+
+def test_a_replay_is_cut_by_its_size_and_pairs_rows_from_before_1970(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_DELIVERY", 3)
+    rows, starts = [(str(year), datetime(year, 1, 1)) for year in (1900, 1969, 1970, 2020)], []
+
+    def job(*streams):
+        starts.append(streams)
+        return pairing.pair_documents(*streams, str(tmp_path))
+
+    replay_in_order([table(spark, name, "trans_id loaded_at", rows) for name in ("trans_main", "trans_property")], job)
+    assert len(starts) == 3
+    pairs = rows_of(pairing.read_pairs(spark, str(tmp_path)), "document_seq", "property_seq")
+    assert pairs == [(seq, seq) for seq in range(1, 5)]
