@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platbook.jobs.slicing import refresh_slices, store_slices
+from platbook.operators.frames import union_labelled
+from platbook.operators.skew import splittable_join
 from platbook.plans.entities import stacked_rolls, yearly_assessments
-from platbook.records import PARCEL
+from platbook.records import PARCEL, RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.deliveries import delivered_copies
+from platbook.sources.worklist import ZIP
+from platbook.storage.scratch import scratch_folder
+from platbook.storage.slice_store import SLICE, SliceStore
 from platbook.storage.table_store import Replace, TableStore
 from platbook.updates.merges import BUILDINGS, DOCUMENTS, replace_buildings, upsert_documents
 from platbook.updates.panel_refresh import PANEL, refresh_panel, store_panel
 from platbook.updates.quarantine import REJECTED_LINES, set_aside
+from platbook.updates.record_updates import apply_updates, current_records, start_from
 from platbook.updates.roll_changes import changed_fields, parcel_versions
 
 
@@ -43,6 +50,25 @@ def refresh_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(PANEL)
 
 
+def refresh_zip_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the listed ZIPs' slices, apply the update batches to all tables, and rewrite the slices that change."""
+    data, tables, slice_dir = DataFolder(spark, data_dir), TableStore.in_scratch(spark), scratch_folder(spark, "slices")
+    zips = data.zips()
+    start_from(data, tables)
+    store_slices(current_records(tables), zips, SliceStore(spark, slice_dir, tables))
+    apply_updates(data["update_lines"], data.layout(), tables)
+    slices = SliceStore(spark, slice_dir, tables)
+    refresh_slices(current_records(tables), zips, slices)
+
+    origin = ["seq.origin", "coalesce(seq.line_id, seq.staged) AS origin_id"]
+    stored = {
+        table: rows.selectExpr(ZIP, *origin, f"{RECORD_TABLES[table].key} AS record_key")
+        for table, rows in slices.read_records(zips).items()
+    }
+    listed = splittable_join(union_labelled(stored, "table_name"), slices.finished(), SLICE)
+    return listed.selectExpr(*SLICE, "origin", "origin_id", "record_key", "run_no > 1 AS rewritten")
+
+
 def assessment_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, what the update batches change in the assessment roll."""
     data = DataFolder(spark, data_dir)

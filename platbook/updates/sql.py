@@ -2,7 +2,8 @@
 
 from platbook.functions.sql import latest, listed
 from platbook.plans.columns import KEPT_COLUMNS
-from platbook.plans.sql import ENTITIES, panel_of
+from platbook.plans.sql import ENTITIES, LISTED_ZIPS, panel_of, sliced
+from platbook.records import LOCATING_TABLES, RECORD_TABLES
 from platbook.sources.sql import LINE_TABLES, delivered
 
 _DOCUMENT = KEPT_COLUMNS["trans_main"]
@@ -95,3 +96,43 @@ ASSESSMENT_VERSIONS = f"""
            count(*) AS years_seen, property_zip, lot_size_acres, no_of_buildings
     FROM numbered GROUP BY import_parcel_id, version_no, property_zip, lot_size_acres, no_of_buildings
 """
+
+
+def _updated_rows(table: str) -> str:
+    """A subquery with the origin, key and, if the table has one, ZIP of each row after all updates."""
+    key = RECORD_TABLES[table].key
+    columns = [key, *(["property_zip"] if table == LOCATING_TABLES[key] else [])]
+    resent = f"""(
+        SELECT value AS {key}, max(batch_no) AS batch_no FROM record_fields
+        WHERE record_table IN ('asmt_main', '{table}') AND field_name = '{key}' GROUP BY value)"""
+    return f"""(
+        SELECT 'staged' AS origin, seq AS origin_id, {listed(columns)} FROM {table} ANTI JOIN {resent} USING ({key})
+        UNION ALL
+        SELECT 'update', line_id, {listed(columns)}
+        FROM {delivered(table, columns)} JOIN {resent} USING ({key}, batch_no))"""
+
+
+def _updated_slices(table: str) -> str:
+    key = RECORD_TABLES[table].key
+    rows = _updated_rows(LOCATING_TABLES[key])
+    if table != LOCATING_TABLES[key]:
+        rows = f"{_updated_rows(table)} JOIN (SELECT DISTINCT {key}, property_zip FROM {rows}) USING ({key})"
+    return f"""
+        SELECT property_zip AS zip, '{table}' AS table_name, origin, origin_id, {key} AS record_key
+        FROM {rows} WHERE property_zip IN {LISTED_ZIPS}
+    """
+
+
+_SLICES_BEFORE = " UNION ALL ".join(
+    f"SELECT zip, '{table}' AS table_name, 'staged' AS origin, seq AS origin_id FROM {sliced(table)}"
+    for table in RECORD_TABLES
+)
+_SLICES_AFTER = " UNION ALL ".join(map(_updated_slices, RECORD_TABLES))
+
+REFRESHED_SLICES = f"""
+    WITH {LINE_TABLES}, old_rows AS ({_SLICES_BEFORE}), new_rows AS ({_SLICES_AFTER}),
+    changed AS (
+        SELECT DISTINCT zip, table_name, true AS differs FROM (FROM old_rows UNION ALL BY NAME FROM new_rows)
+        GROUP BY zip, table_name, origin, origin_id HAVING count(*) = 1)
+    SELECT new_rows.*, coalesce(differs, false) AS rewritten FROM new_rows LEFT JOIN changed USING (zip, table_name)
+"""

@@ -2,13 +2,21 @@
 
 import pytest
 
+from platbook.jobs.export import export_slices
+from platbook.jobs.slicing import refresh_slices, store_slices
+from platbook.plans.slicing import Slices
+from platbook.records import RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
+from platbook.sources.worklist import ZipSelection
+from platbook.storage.slice_store import SliceStore
 from platbook.storage.table_store import TableStore
 from platbook.updates import sql
 from platbook.updates.merges import BUILDINGS, DOCUMENTS, replace_buildings, upsert_documents
 from platbook.updates.panel_refresh import PANEL, refresh_panel, store_panel
 from platbook.updates.quarantine import REJECTED_LINES
-from tests.support import assert_matches_sql, rows_of
+from platbook.updates.record_updates import apply_updates, current_records, start_from
+from tests.odd_records import line, member_name
+from tests.support import assert_matches_sql, rows_of, table
 
 
 @pytest.fixture
@@ -51,3 +59,38 @@ def test_a_panel_refreshed_batch_by_batch_equals_a_rebuild(data, layout, store,
     panel = store.read(PANEL)
     assert_matches_sql(panel.drop("refreshed"), f"SELECT * EXCLUDE (refreshed) FROM ({sql.REFRESHED_PANEL})", odd)
     assert rows_of(panel) == rows_of(before)
+
+
+def test_a_refresh_rewrites_just_the_slices_that_a_moved_parcel_changes(spark, layout, tmp_path, monkeypatch):
+    records = {name: table(spark, name) for name in RECORD_TABLES} | {
+        "asmt_main": table(spark, "asmt_main", "row_id property_zip", [("A", "00001"), ("B", "00003")]),
+        "asmt_pool": table(spark, "asmt_pool", "row_id", [("A",), ("B",)]),
+    }
+    moved = (1, 1, member_name("asmt_main"), line("asmt_main", row_id="A", property_zip="00002"))
+    lines = table(spark, "update_lines", "line_id batch_no member_name line_text", [moved] * 2)
+    zips, slice_dir = ZipSelection.of(spark, "1", "2", "3"), str(tmp_path / "slices")
+    tables = TableStore(spark, str(tmp_path / "my tables"))
+    start_from(records, tables)
+    store_slices(current_records(tables), zips, SliceStore(spark, slice_dir, tables))
+
+    def refresh() -> dict:
+        apply_updates(lines, layout, tables)
+        refresh_slices(current_records(tables), zips, SliceStore(spark, slice_dir))
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SliceStore, "confirm", stop)
+        refresh()
+    with pytest.raises(LookupError, match="behind the staged tables"):
+        export_slices(spark, slice_dir, str(tmp_path / "csv"), zips)
+    assert refresh() == refresh()
+
+    slices, changed = SliceStore(spark, slice_dir), ["asmt_main", "asmt_pool", "row_id_list"]
+    slices.require_current(zips, RECORD_TABLES)
+    rewritten = rows_of(slices.finished().where("run_no > 1"), "zip", "table_name")
+    assert rewritten == [*(("00001", name) for name in changed), ("00002", "asmt_main"), ("00002", "row_id_list")]
+    wanted = Slices(current_records(tables), zips)
+    assert all(rows_of(slices.read(name, zips)) == rows_of(wanted[name]) for name in changed)
