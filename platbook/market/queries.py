@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platbook.market import financing, histories, prices, resales, taxation, volumes
+from platbook.market import financing, histories, prices, resales, study_file, taxation, volumes
 from platbook.plans.entities import (
     FORECLOSURE,
     MORTGAGE,
@@ -14,6 +14,7 @@ from platbook.plans.entities import (
 )
 from platbook.records import PARCEL
 from platbook.sources.data_folder import DataFolder
+from platbook.storage.table_store import TableStore
 
 
 def market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,13 @@ def market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales(DataFolder(spark, data_dir)).select("trans_id", PARCEL, "zip", "fips", "sale_date", "price")
 
 
+def home_sales_study_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a cleaned file of home sales with their buildings, and say for every document why it is in or out."""
+    store = TableStore.in_scratch(spark)
+    study_file.build_study_file(DataFolder(spark, data_dir), store)
+    return store.read(study_file.OUTCOMES)
+
+
 def combined_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorder's and the assessor's sales as one history, without counting a sale twice."""
     data = DataFolder(spark, data_dir)

@@ -1,7 +1,9 @@
 """What the market statistics are, stated in DuckDB SQL."""
 
 from platbook.functions.sql import amount, date, latest, number, year
+from platbook.linkage.sql import RECOVERED_PARCEL_IDS
 from platbook.plans.sql import BUILDING_KEY, ENTITIES
+from platbook.quality.sql import DUPLICATE_RECORDINGS
 
 MARKET_SALES = f"WITH {ENTITIES} SELECT trans_id, import_parcel_id, zip, fips, sale_date, price FROM sales"
 
@@ -117,16 +119,39 @@ TRAILING_MEDIAN_PRICES = f"""
     GROUP BY ALL
 """
 
-PRICE_OUTLIERS = f"""
-    WITH {ENTITIES},
+_OUTLIERS_OF = """
     centred AS (
         SELECT *, median(ln(price)) OVER (PARTITION BY zip, sale_year) AS centre
-        FROM sales WHERE zip IS NOT NULL QUALIFY count(*) OVER (PARTITION BY zip, sale_year) >= 5),
+        FROM {sales} WHERE zip IS NOT NULL QUALIFY count(*) OVER (PARTITION BY zip, sale_year) >= 5),
     spread AS (SELECT *, median(abs(ln(price) - centre)) OVER (PARTITION BY zip, sale_year) AS deviation FROM centred)
     SELECT trans_id, zip, sale_year, price, exp(centre) AS typical_price,
            (ln(price) - centre) / (1.4826 * deviation) AS robust_z
     FROM spread WHERE deviation > 0 AND abs(robust_z) > 3.5
 """
+PRICE_OUTLIERS = f"WITH {ENTITIES}, {_OUTLIERS_OF.format(sales='sales')}"
+
+STUDY_FILE_OUTCOMES = f"""
+    WITH filled AS (
+        SELECT p.* REPLACE (coalesce(import_parcel_id, recovered_parcel_id) AS import_parcel_id)
+        FROM trans_property p LEFT JOIN ({RECOVERED_PARCEL_IDS}) USING (seq)),
+    repeats AS ({DUPLICATE_RECORDINGS.replace("trans_property", "filled")}),
+    {ENTITIES.replace("trans_property", "filled")},
+    screened AS (
+        SELECT s.*, b.seq AS building_seq,
+               CASE WHEN trans_id IN (SELECT trans_id FROM repeats WHERE trans_id <> kept_trans_id) THEN 'duplicate'
+                    WHEN sales_price_amount_stnd_code = 'NM' THEN 'non_market'
+                    WHEN b.seq IS NULL THEN 'no_building'
+                    WHEN coalesce(property_land_use_stnd_code, '') NOT IN ('RS10', 'RC20', 'RM30') THEN 'not_a_home'
+                    WHEN {year("year_built")} > sale_year THEN 'built_later' END AS reason
+        FROM sales s JOIN documents USING (trans_id) LEFT JOIN parcels USING (import_parcel_id)
+        LEFT JOIN {latest("asmt_building", "row_id", order="seq")} b USING (row_id)),
+    outliers AS (WITH {_OUTLIERS_OF.format(sales="(FROM screened WHERE reason IS NULL)")})
+    SELECT trans_id, d.fips,
+           CASE WHEN s.price IS NULL THEN 'not_a_sale' WHEN trans_id IN (SELECT trans_id FROM outliers) THEN 'outlier'
+                ELSE coalesce(reason, 'kept') END AS outcome,
+           import_parcel_id, zip, sale_date, s.price, building_seq
+    FROM documents d LEFT JOIN screened s USING (trans_id)
+"""
 
 SALES_VOLUME_ROLLUP = f"""
     WITH {ENTITIES}

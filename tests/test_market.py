@@ -3,9 +3,16 @@
 import math
 from datetime import date, timedelta
 
-from platbook.market import financing, histories, prices, resales, taxation
+from pyspark.sql import functions as F
+
+from platbook.functions.geo import EARTH_RADIUS_M
+from platbook.market import financing, histories, prices, resales, study_file, taxation
 from platbook.plans.entities import FORECLOSURE, MORTGAGE, dated_properties, sales, yearly_assessments
-from platbook.records import PARCEL
+from platbook.quality.keys import duplicate_recordings
+from platbook.records import LATITUDE, LONGITUDE, PARCEL
+from platbook.spatial.neighbourhoods import nearby_foreclosures
+from platbook.spatial.zips import repair_zips
+from platbook.storage.table_store import TableStore
 from tests.support import assert_same_rows, rows_of, table
 
 DOCUMENTS = "trans_id fips data_class_stnd_code recording_date sales_price_amount"
@@ -100,3 +107,76 @@ def test_a_sale_gets_the_last_assessment_that_is_not_from_a_later_year(spark):
     assessed = taxation.sales_with_assessment_at_sale(sales(records), yearly_assessments(records))
     found = rows_of(assessed, "trans_id", "assessment_year", "roll", "tax_amount")
     assert found == [("0", None, None, None), ("1", 2011, "history", "1"), ("2", 2013, "current", None)]
+
+
+def test_an_outlier_needs_five_sales_a_spread_and_over_three_and_a_half_deviations(spark):
+    # With a median of 4,000 and a deviation of ln 2, the limit is 4,000 * 2 ** (3.5 * 1.4826), about 145,927.
+    usual = [1_000, 2_000, 4_000, 8_000]
+    years = [[*usual, 146_000], [*usual, 145_900], [*usual[:3], 10**9], [4_000] * 4 + [10**9]]
+    events = [("a", "D", 400 * number, price) for number, year in enumerate(years) for price in year]
+    found = rows_of(prices.price_outliers(sales(recorded(spark, *events))), "price", "typical_price", "robust_z")
+    assert_same_rows(found, [(146_000.0, 4_000.0, math.log2(36.5) / 1.4826)])
+
+
+def test_a_tax_rate_takes_the_last_sale_of_the_tax_year_and_the_two_before(spark):
+    events = [("a", "D", 0, 1_000), ("b", "D", -1, 1_000), ("c", "D", 400, 9_000), ("c", "D", 1_095, 5_000)]
+    events += [("c", "D", 1_096, 9_000), ("d", "D", 400, 2_000)]
+    bills = [(parcel, "07001", "2012", tax) for parcel, tax in zip("abcd", ("100", "100", "100", "0"))]
+    parcels = table(spark, "asmt_main", f"{PARCEL} fips tax_year tax_amount", bills)
+    rates = taxation.effective_tax_rates(sales(recorded(spark, *events)), parcels)
+    assert_same_rows(rows_of(rates, "price_fifth", "parcel_count", "median_rate"), [(3, 1, 0.1), (5, 1, 0.02)])
+
+
+def test_a_ratio_study_takes_the_last_assessment_of_the_year_of_sale(spark):
+    events = [(parcel, "D", 0, price) for parcel, price in zip("abcde", (1_000, 2_000, 5_000, 1_000, 1_000))]
+    rolls = [("a", "2010", "1"), ("a", "2010", "1200"), ("b", "2010", "1600"), ("c", "2010", "2000")]
+    rolls += [("d", "2010", "900"), ("d", "2010", "0"), ("e", "2011", "900")]
+    history = table(spark, "asmt_history", f"{PARCEL} tax_year assessed_value", rolls)
+    study = taxation.assessment_ratio_study(sales(recorded(spark, *events)), history)
+    assert_same_rows(rows_of(study), [("07001", 2010, 3, 0.8, 100 / 3, 0.8 / 0.6)])
+
+
+def test_duplicates_agree_in_their_price_as_a_number_and_their_parcels_as_a_set(spark):
+    cases = [("9", "100", "ab"), ("1", "100.00", "baa"), ("2", "100", "a"), ("3", "UNK", "c"), ("4", None, "c")]
+    cases += [("5", "7", ""), ("6", "7", "")]
+    documents = [(key, None, "D", "2010-01-01", price) for key, price, _ in cases]
+    properties = [(key, parcel, None) for key, _, parcels in cases for parcel in [*parcels, None]]
+    records = {
+        "trans_main": table(spark, "trans_main", DOCUMENTS, documents),
+        "trans_property": table(spark, "trans_property", PROPERTIES, properties),
+    }
+    assert rows_of(duplicate_recordings(records)) == [("1", "9", 2), ("3", "3", 2), ("4", "3", 2), ("9", "9", 2)]
+
+
+def test_a_zip_is_repaired_from_its_text_or_from_a_neighbour_within_250_metres(spark):
+    cases = [("11111", 0), ("22222", 0.2), (" 1234-5678 ", 5), ("00000", 250.4), ("123", 250.8), (None, 0.19)]
+    rows = [(code, f"{math.degrees(metres / EARTH_RADIUS_M):.8f}", "9") for code, metres in cases]
+    repaired = repair_zips(table(spark, "asmt_main", f"property_zip {LATITUDE} {LONGITUDE}", rows))
+    expected = [(3, "01234", "format"), (4, "11111", "neighbour"), (5, None, "none"), (6, "11111", "neighbour")]
+    assert rows_of(repaired, "seq", "repaired_zip", "repaired_by") == expected
+
+
+def test_a_nearby_foreclosure_is_another_parcels_and_one_to_365_days_old(spark):
+    # Each parcel is named after how many metres north of the sold one it lies.
+    events = [("0", "D", 366, 1_000), ("0", "F", 300, None), ("1", "F", 366, None), ("2", "F", 0, None)]
+    events += [(parcel, "F", when, None) for parcel in ("100.4", "100.6", "250.4", "250.6") for when in (1, 365)]
+    records = recorded(spark, *events)
+    latitude = F.expr(f"format_string('%.8f', degrees(double({PARCEL}) / {EARTH_RADIUS_M}))")
+    records["trans_property"] = records["trans_property"].withColumns({LATITUDE: latitude, LONGITUDE: F.lit("9")})
+    assert rows_of(nearby_foreclosures(sales(records), dated_properties(records, FORECLOSURE))) == [("0", 1, 3)]
+
+
+def test_the_study_file_keeps_home_sales_and_counts_why_the_others_go(spark, tmp_path):
+    events = [("home", "D", 0, 1_000), ("home", "D", 0, 1_000), ("home", "M", 0, 1_000), ("lot", "D", 0, 1_000)]
+    events += [("shop", "D", 0, 1_000), ("home", "D", -1, 1_000)]
+    building = "row_id property_land_use_stnd_code year_built"
+    records = recorded(spark, *events) | {
+        "asmt_main": table(spark, "asmt_main", f"row_id {PARCEL}", [("H", "home"), ("L", "lot"), ("S", "shop")]),
+        "asmt_building": table(spark, "asmt_building", building, [("H", "RS10", "2010"), ("S", None, None)]),
+    }
+    store = TableStore(spark, str(tmp_path))
+    study_file.build_study_file(records, store)
+    outcomes = ["kept", "duplicate", "not_a_sale", "no_building", "not_a_home", "built_later"]
+    assert [row[1] for row in rows_of(store.read(study_file.OUTCOMES), "trans_id", "outcome")] == outcomes
+    assert rows_of(store.read(study_file.ATTRITION)) == [("07001", outcome, 1) for outcome in sorted(outcomes)]
+    assert rows_of(store.read(study_file.HOME_SALES), "trans_id", "row_id", "year_built") == [("0", "H", "2010")]
