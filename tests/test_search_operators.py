@@ -98,10 +98,12 @@ def test_nearby_pairs_anywhere_on_the_globe(spark):
     assert found == [pair for pair in pairs if pair[2] <= 120]
 
 
-def test_a_busy_owner_is_never_paired_with_itself(spark):
+def test_a_busy_owner_is_never_paired_with_itself(spark, monkeypatch):
     rows = [(number, "resort" if number else "house", (25.0, -90.0)) for number in range(101)]
     frame = literal_frame(spark, rows, f"id int, owner string, point {POINT}")
-    assert nearby_pairs(frame, frame, Reach(10)).count() == 2 * 100 + 1
+    joined = count_rows_made_by(monkeypatch, proximity, "splittable_join")
+    assert nearby_pairs(frame, frame, Reach(10)).count() == 2 * 100
+    assert joined[-1] == 2 * 100 + 1
 
 
 @pytest.mark.parametrize("crowd", [5, 10_000], ids=["narrow searches first", "one search"])
