@@ -24,11 +24,12 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         spark = rows.sparkSession
         path = scratch_folder(spark, "table")
         with scratch_scope(spark):
-            result = step(rows, *arguments, **options)
-            result.write.parquet(path)
-        # Spark frees shuffle files only once their plans are collected as garbage, by default every half hour.
+            step(rows, *arguments, **options).write.parquet(path)
+        # Spark frees shuffle files only once their plan is collected as garbage, by default every half hour. It also
+        # holds on to the plan of the last job, so the small job that reads the table's schema has to come first.
+        stored = spark.read.parquet(path)
         spark.sparkContext._jvm.System.gc()
-        return spark.read.schema(result.schema).parquet(path)
+        return stored
 
     return run
 
