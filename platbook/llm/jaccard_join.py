@@ -136,10 +136,11 @@ def _linkable_sets(sets: DataFrame, docs: DataFrame, similarity: Similarity) ->
     shared = F.col("n_shingles") - F.zeroifnull("n_private")
     return (
         sets.where("n_shingles > 0")
-        .join(private.withColumnRenamed("owner", "digest"), "digest", "left")
-        .where(shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
         .groupBy(*_SET_ID, "n_shingles")
         .agg(F.expr(_FIRST_KEY).alias("key"))
+        .join(private.withColumnRenamed("owner", "digest"), "digest", "left")
+        .where(shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
+        .drop("n_private")
     )
 
 
