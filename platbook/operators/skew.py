@@ -54,9 +54,11 @@ class HotKeys:
         """Find the keys of which joining the tables would make too many rows, from samples and without joining.
 
         Given ``by``, a part of the keys, the rows are added up for its values, and the hot ones of those are found.
+        Samples say little about the many small products in such a sum, so all rows are then counted.
         """
-        limit = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_PRODUCT)
-        fraction, by = min(1.0, _SAMPLED_PRODUCT_AT_LIMIT / limit), by or keys
+        setting = tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        limit = int(setting or (MIN_HOT_ROWS if by else MIN_HOT_PRODUCT))
+        fraction, by = 1.0 if by else min(1.0, _SAMPLED_PRODUCT_AT_LIMIT / limit), by or keys
         hashes = f"xxhash64({', '.join(by)}) AS fingerprint", f"xxhash64({', '.join(keys)}) AS key"
         samples = union_all(
             with_values(rows, *keys).selectExpr(*hashes, f"{side} AS side").sample(fraction, seed=side)
