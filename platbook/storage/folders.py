@@ -50,6 +50,12 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file in this folder another name, which must be free."""
+        (file_system, old), (_, new) = (self / name)._resolve(), (self / new_name)._resolve()
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise FileExistsError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def uri(self) -> str:
         """The path with its file system, as executors and other libraries can open it."""
         file_system, path = self._resolve()
