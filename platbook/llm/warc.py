@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from platbook.llm import warc_format
 from platbook.llm.batches import expand_rows
 from platbook.operators.skew import splittable_join
+from platbook.session import run_together
+from platbook.storage.folders import Location
 from platbook.storage.scratch import materialize
 
 PAGE_ID_FIELD = "Page-ID"
@@ -40,8 +42,7 @@ def write_archives(
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and
-    the others revisit it. Each record is a gzip member of its own, or plain if ``gzip_level`` is None. The files
-    have Spark's usual part names.
+    the others revisit it. Each record is a gzip member of its own, or plain if ``gzip_level`` is None.
 
     Null html is an empty payload and a null url is ``about:blank``; spaces and control characters in a url are
     percent-encoded. A null id is smaller than any other and is left out of its record. Rows that tie for the
@@ -75,6 +76,10 @@ def write_archives(
     writer = records.selectExpr("string(record)").write.option("maxRecordsPerFile", records_per_archive)
     writer.text(folder, compression="none", lineSep=warc_format.last_byte(gzip_level))
 
+    written, suffix = Location(pages.sparkSession, folder), ".warc" if gzip_level is None else ".warc.gz"
+    parts = (name for name in written.names() if name.endswith(".txt"))
+    run_together(written.spark, lambda name: written.rename(name, name.removesuffix(".txt") + suffix), parts)
+
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = warc_format.MAX_MEMBER_BYTES) -> DataFrame:
     """One row per valid record of the archives at ``path``, and one per run of bytes that had to be quarantined.

@@ -96,7 +96,7 @@ def test_odd_pages_come_back_with_revisits_for_equal_payloads(spark, tmp_path, g
 def test_a_damaged_file_gives_its_other_pages_and_a_log_of_the_gap(spark, tmp_path):
     pages = documents(spark, [(number, "u", prose(number // 2, 50)) for number in range(20)], SCHEMA)
     warc.write_archives(pages, str(tmp_path / "good"), min_revisit_bytes=10_000)
-    data = bytearray(b"".join(path.read_bytes() for path in Path(tmp_path, "good").glob("part-*")))
+    data = bytearray(b"".join(path.read_bytes() for path in Path(tmp_path, "good").glob("*.warc.gz")))
     assert gzip.decompress(data).count(b"WARC-Type: response") == 20
     victim = list(salvage(bytes(data)))[7]
     data[victim.offset + 100] ^= 0xFF
