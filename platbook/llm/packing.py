@@ -22,6 +22,7 @@ CAPACITY = 2_048
 PIECES_PER_SHARD = 4_096
 
 _BIN_BITS = 32
+_COPIES_AT_ONCE = 1 << 16
 _PACKED = "doc_id long, source string, cluster_id long, token_start long, n_tokens long, bin_id long, bin_offset long"
 _ORDER = ("doc_id", "token_start", "source", "cluster_id")
 
@@ -86,7 +87,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_shard:
     n_pieces = sized.agg(F.sum(F.ceil(F.col("total") / capacity) * F.col("count"))).first()[0] or 0
     shard = F.pmod(F.xxhash64(*_ORDER, "total", "copy"), F.lit(n_pieces // pieces_per_shard + 1))
     pieces = (
-        sized.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        sized.withColumn("copy", F.expr(f"explode(sequence(1L, count, {_COPIES_AT_ONCE}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {_COPIES_AT_ONCE - 1}, count)))"))
         .withColumn("token_start", F.expr(f"explode(sequence(0L, greatest(total - 1, 0), {capacity}))"))
         .withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(capacity)))
         .select("doc_id", "source", "cluster_id", "token_start", "n_tokens", shard.alias("shard"))
