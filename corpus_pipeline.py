@@ -5,6 +5,8 @@ the last return the columns that they were given, extra ones included. What each
 repeated rows is stated by the function that it calls. An empty table passes through all of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platbook.llm import corpus
@@ -14,8 +16,8 @@ from platbook.llm.tables import TOXIC, fit_labelled_chain, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a classifier chain on the labelled ones among the documents, and drop all that it finds toxic."""
-    return corpus.drop_toxic(docs, fit_labelled_chain(docs, sf_dir), TOXIC)
+    """Train a classifier chain on the folder's labelled documents, and drop all given ones that it finds toxic."""
+    return corpus.drop_toxic(docs, fit_labelled_chain(read_table(spark, sf_dir, "documents"), sf_dir), TOXIC)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @stored_step
-def _apply(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
+def _apply(docs: DataFrame, stage: Callable[[SparkSession, DataFrame, str], DataFrame], sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
