@@ -24,8 +24,10 @@ def bucketed(rows: DataFrame, key: str) -> DataFrame:
 def look_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a :func:`bucketed` table whose ``key`` occurs in ``wanted``, without their bucket."""
     buckets = [str(bucket) for (bucket,) in wanted.select(_bucket(key)).distinct().collect()]
-    nearby = stored.where(f"{BUCKET} IN ({', '.join(buckets)})" if buckets else "false")
-    return rows_with_keys(nearby.drop(BUCKET), wanted, key)
+    # A batch that touches most buckets finds some of them in every page.
+    if len(buckets) < BUCKETS / 2:
+        stored = stored.where(f"{BUCKET} IN ({', '.join(buckets)})" if buckets else "false")
+    return rows_with_keys(stored.drop(BUCKET), wanted, key)
 
 
 def _bucket(key: str) -> Column:
