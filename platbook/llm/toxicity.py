@@ -5,7 +5,7 @@ it. In training those probabilities are out-of-fold: they come from models, and
 seen the row. A later model so learns to trust them just as far as it can on new text.
 
 Spark draws a bounded sample of the labelled rows, counts its features and chooses the telling ones. Only the
-sample's counts of those reach the driver. Scoring is one pass over the whole texts, without a shuffle.
+sample's counts of those are collected. Scoring is one pass over the whole texts, without a shuffle.
 """
 
 from collections.abc import Sequence
