@@ -66,6 +66,9 @@ class HotKeys:
         )
         factors = (F.expr(f"greatest(count_if(side = {side}) / {fraction}D, 1)") for side in range(len(tables)))
         products = samples.groupBy("fingerprint", "key").agg(math.prod(factors).alias("product"))
+        # Mostly no key is over the limit, which takes one shuffle less to tell than which of them are hot.
+        if by == keys and not products.where(f"product > {limit}").take(1):
+            return cls(tuple(keys))
         return cls._heaviest(products, F.col("product"), by, limit)
 
     @classmethod
@@ -159,10 +162,8 @@ def multiplying_join(
     return spread(left, right, salts[1]).join(spread(right, left, salts[0]), [*keys, *salts], how).drop(*salts)
 
 
-def attach_children(parents: DataFrame, children: DataFrame, keys: Sequence[str], *sources: DataFrame) -> DataFrame:
-    """Left-join parents to their children, however many of either one key has.
-
-    If the two are costly to compute, name the ``sources`` whose rows per key multiply to the result's.
-    """
-    hot = HotKeys.by_product(sources or (parents, children), keys)
+def attach_children(
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """Left-join parents to their children, however many of either one key has."""
     return multiplying_join(parents, with_values(children, *keys), keys, "left", hot)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.frames import union_all, with_values
-from platbook.operators.skew import attach_children, splittable_join
+from platbook.operators.skew import HotKeys, attach_children, splittable_join
 from platbook.plans.columns import project, slice_scope
 from platbook.records import BUILDING_NUMBER, Records
 
@@ -43,14 +43,27 @@ def equipped_buildings(records: Records, extras: Collection[str] = tuple(_EXTRAS
     return splittable_join(buildings, roll_up(records, *extras), [*BUILDING_KEY, *slice_scope(buildings)], "left")
 
 
-def characteristics(records: Records) -> DataFrame:
+def hot_assessments(records: Records, *children: str) -> HotKeys:
+    """The ``row_id`` values whose parcels, buildings and further ``children`` multiply to too many rows."""
+    tables = [records[table] for table in ("asmt_main", "asmt_building", *children)]
+    return HotKeys.by_product(tables, ["row_id", *slice_scope(tables[1])])
+
+
+def characteristics(records: Records, hot: HotKeys | None = None) -> DataFrame:
     """One row per assessed parcel and building; a parcel without buildings keeps one row."""
     parcels, buildings = project(records, "asmt_main", seq_as="parcel_seq"), equipped_buildings(records)
-    return attach_children(parcels, buildings, ["row_id", *slice_scope(buildings)], parcels, records["asmt_building"])
+    hot = hot_assessments(records) if hot is None else hot
+    return attach_children(parcels, buildings, ["row_id", *slice_scope(buildings)], hot)
 
 
-def with_assessor_sales(described_parcels: DataFrame, records: Records) -> DataFrame:
+def with_assessor_sales(described_parcels: DataFrame, records: Records, hot: HotKeys | None = None) -> DataFrame:
     """Repeat each row of :func:`characteristics` for every sale that the assessor noted, or once if there is none."""
     sales = project(records, "asmt_sale", seq_as="sale_seq")
-    sources = records["asmt_main"], records["asmt_building"], sales
-    return attach_children(described_parcels, sales, ["row_id", *slice_scope(sales)], *sources)
+    hot = hot_assessments(records, "asmt_sale") if hot is None else hot
+    return attach_children(described_parcels, sales, ["row_id", *slice_scope(sales)], hot)
+
+
+def assessor_table(records: Records) -> DataFrame:
+    """Both of these joins, after a single search for hot keys."""
+    hot = hot_assessments(records, "asmt_sale")
+    return with_assessor_sales(characteristics(records, hot), records, hot)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platbook.plans.assessments import characteristics, with_assessor_sales
+from platbook.plans.assessments import assessor_table, characteristics
 from platbook.plans.columns import ASSESSMENT_SALE_COLUMNS, CHARACTERISTIC_COLUMNS, TRANSACTION_COLUMNS
 from platbook.plans.compat import build_compat_panel, compat_slices, surplus_by_zip, unboxed
 from platbook.plans.document_panel import build_document_panel
@@ -40,7 +40,7 @@ def assessment_sales(spark: SparkSession, data_dir: str, zipcode: str = ALL_LIST
     """The assessor's table: parcels with their buildings, garages, pools and the assessor's own sale records."""
     data = DataFolder(spark, data_dir)
     records = select_zips(data, data.zips(zipcode))
-    return with_assessor_sales(characteristics(records), records).select(*ASSESSMENT_SALE_COLUMNS)
+    return assessor_table(records).select(*ASSESSMENT_SALE_COLUMNS)
 
 
 def transaction_properties(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
@@ -53,7 +53,7 @@ def assessment_sales_compat(spark: SparkSession, data_dir: str, zipcode: str = A
     """The assessor's table with the surplus rows that repeated and null keys cause in careless merges."""
     data = DataFolder(spark, data_dir)
     records = compat_slices(data, data.zips(zipcode), ["row_id"])
-    return unboxed(with_assessor_sales(characteristics(records), records)).select(*ASSESSMENT_SALE_COLUMNS)
+    return unboxed(assessor_table(records)).select(*ASSESSMENT_SALE_COLUMNS)
 
 
 def transaction_properties_compat(spark: SparkSession, data_dir: str, zipcode: str = ALL_LISTED) -> DataFrame:
