@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.llm.batches import as_bytes, map_batches, map_column
 from platbook.llm.logistic import Features, fit_logistic
 from platbook.llm.stems import count_stems
 from platbook.llm.words import shingle_sets
+from platbook.session import run_together
 from platbook.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
@@ -162,18 +163,16 @@ def _choose_features(sample: DataFrame, n_categories: int, training: Training) -
     models = [(category, _ALL_FOLDS) for category in range(n_categories)]
     models += [(category, fold) for category in range(n_categories - 1) for fold in folds]
     scores = f"stack({len(models)}, {', '.join(evidence(*model) for model in models)}) AS (category, held_out, score)"
-    best_first = Window.partitionBy("category", "held_out").orderBy(F.desc("score"), "feature")
-    chosen = (
-        map_batches(sample, count_documents, ", ".join(["feature long", *(f"{name} int" for name in names.values())]))
-        .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in names.values()))
-        .selectExpr("feature", scores)
-        .where("score > 0")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= training.max_features)
-        .toArrow()
-        .sort_by("rank")
-    )
+    schema = ", ".join(["feature long", *(f"{name} int" for name in names.values())])
+    counts = map_batches(sample, count_documents, schema).groupBy("feature")
+    totals = counts.agg(*(F.sum(name).alias(name) for name in names.values()))
+    scored = materialize(totals.selectExpr("feature", scores).where("score > 0"))
+
+    def best(model: tuple[int, int]) -> pa.Table:
+        own = scored.where("category = {} AND held_out = {}".format(*model))
+        return own.orderBy(F.desc("score"), "feature").limit(training.max_features).toArrow()
+
+    chosen = pa.concat_tables(run_together(sample.sparkSession, best, models))
     return {name: chosen[name].to_numpy() for name in ("category", "held_out", "feature")}
 
 
