@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from platbook.llm.arrays import opens_run
 from platbook.llm.batches import byte_strings
@@ -17,12 +17,18 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """Whether each code point is a letter, a number, white space or something else."""
+    """Whether each code point is a letter, a number, white space or something else.
+
+    Pattern engines know different versions of Unicode, so the one that the rank files are meant for is asked. With
+    single bytes as its only tokens, it hands back just the characters that a pattern matches.
+    """
     classes = np.full(0x110000, _OTHER, np.uint8)
-    characters = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for found in regex.finditer(pattern, characters):
-            classes[found.start() : found.end()] = kind
+    characters = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        members = bytes(matcher.encode_ordinary(characters)).decode()
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 

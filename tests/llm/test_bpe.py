@@ -59,6 +59,13 @@ def test_odd_rows_encode_like_the_library_and_decode_again(spark, vocabulary):
     assert_same_rows(rows_of(encoded.select("*", decoded_bytes("ids", vocabulary))), expected)
 
 
+def test_characters_of_every_age_split_as_in_the_library(vocabulary):
+    # A contraction is a piece of its own after a letter or a number, but not after an unassigned code point.
+    points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x34000, 7)]
+    texts = [f"a{chr(point)}'s 1{chr(point)}'t" for point in points]
+    assert encode_texts(pa.array(texts), vocabulary, CLASSES).to_pylist() == [*map(library_encoder(vocabulary), texts)]
+
+
 @pytest.mark.parametrize("unknown", [-1, 60_000, None])
 def test_an_unknown_id_is_an_error(vocabulary, unknown):
     with pytest.raises(IndexError):
