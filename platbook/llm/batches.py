@@ -62,8 +62,22 @@ def map_batches(
     return rows.mapInArrow(in_batches, fields)
 
 
-def expand_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Replace each row with the tuples that ``function`` yields for its values, passing them on as they come."""
+def row_values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The Python values of each row."""
+    for batch in by_size(batches, MEGABYTE):
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def expand_rows(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    schema: str,
+    read: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]] = row_values,
+) -> DataFrame:
+    """Replace each row with the tuples that ``function`` yields for its values, passing them on as they come.
+
+    Another way to ``read`` a task's batches can give the function its arguments from several rows at a time.
+    """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -72,14 +86,13 @@ def expand_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schem
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, size = [], 0
-        for batch in by_size(batches, MEGABYTE):
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                for result in function(*values):
-                    results.append(result)
-                    size += _ROW_OVERHEAD + sum(len(value) for value in result if type(value) is bytes)
-                    if size > _OUTPUT_BYTES:
-                        yield to_batch(results)
-                        results, size = [], 0
+        for values in read(batches):
+            for result in function(*values):
+                results.append(result)
+                size += _ROW_OVERHEAD + sum(len(value) for value in result if type(value) is bytes)
+                if size > _OUTPUT_BYTES:
+                    yield to_batch(results)
+                    results, size = [], 0
         if results:
             yield to_batch(results)
 

@@ -1,8 +1,8 @@
 """Writing web pages as WARC archives, and reading archives back whatever state they are in.
 
 Files go through Spark's own writer and reader, so they may lie on any file system that Spark reaches, and a task
-that is lost or retried leaves no partial archive. The reader holds one archive at a time in each task; an archive
-must be under 2 GB and fit an executor's memory.
+that is lost or retried leaves no partial archive. Each archive streams through one task, which holds a record at a
+time, so its size does not matter.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from platbook.llm import warc_format
 from platbook.llm.batches import expand_rows
+from platbook.llm.byte_streams import ByteStream, file_parts, streamed_files
 from platbook.operators.skew import splittable_join
 from platbook.session import run_together
 from platbook.storage.folders import Location
@@ -87,9 +88,11 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = warc_f
     Every row has its ``archive`` and its ``offset`` and ``length`` in the stored bytes. A record has a null
     ``fault``, its ``record_type``, ``record_id``, ``fields`` by lower-case name, ``payload_bytes`` and ``payload``.
     A gap has only the ``fault``. Damage never fails the job, and an empty file gives no rows.
+
+    Files named ``*.gz`` or ``*.warc`` are streamed. Any other is read whole, and must be under 2 GB.
     """
 
-    def entries(archive: str, content: bytes) -> Iterator[tuple]:
+    def entries(archive: str, content: ByteStream) -> Iterator[tuple]:
         for item in warc_format.salvage(content, max_member_bytes):
             if isinstance(item, warc_format.Gap):
                 yield archive, *item, None, None, None, None, None
@@ -97,7 +100,7 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = warc_f
                 identity = item.fields["warc-type"], item.fields["warc-record-id"]
                 yield archive, item.offset, item.length, None, *identity, item.fields, len(item.payload), item.payload
 
-    return expand_rows(spark.read.format("binaryFile").load(path).select("path", "content"), entries, _ENTRIES)
+    return expand_rows(file_parts(spark, path, (".gz", ".warc")), entries, _ENTRIES, read=streamed_files)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:

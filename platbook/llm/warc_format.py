@@ -7,12 +7,15 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from platbook.llm.byte_streams import ByteStream
+
 MAX_MEMBER_BYTES = 1 << 30
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _EMPTY_MEMBER = zlib.compress(b"", 1, _GZIP)
-_VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+_VERSION = re.compile(rb"WARC/\d\.\d{1,3}\r\n")
+_LONGEST_START = len(b"WARC/0.000\r\n")
 _RESTART = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _FIELDS = re.compile(r"(?:[!-9;-~]+:[^\r\n]*\r\n)+")
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -64,38 +67,44 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, _GZIP)
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    data: bytes | ByteStream, max_member_bytes: int = MAX_MEMBER_BYTES, members: bool = True
+) -> Iterator[Record | Gap]:
     """Every valid record of an archive, plain or in gzip ``members``, and the gaps between them, in order.
 
     After a failed check the reader searches for the next gzip member or version line that passes all checks, and
     all bytes up to there are one gap. A member is trusted only if its checksum holds. What is found in one, be it
     records or gaps, has the offset and length of the whole member.
+
+    Only the member or record that is being checked is held. One of over ``max_member_bytes`` is quarantined.
     """
+    if not isinstance(data, ByteStream):
+        data = ByteStream([data], len(data))
     position, gap_start, fault = 0, 0, None
-    while position < len(data):
+    while position < data.size:
         try:
-            if members and data.startswith(_GZIP_MAGIC, position):
+            if members and data.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 found = _read_member(data, position, max_member_bytes)
             else:
-                found = [_read_record(data, position)]
+                found = [_read_record(data, position, max_member_bytes)]
         except _Damage as damage:
             if fault is None:
                 gap_start, fault = position, damage.fault
-            restart = _RESTART.search(data, position + damage.skip)
-            position = restart.start() if restart else len(data)
+            position = data.skip_to(_RESTART, position + damage.skip, _LONGEST_START)
             continue
         if fault is not None:
             yield Gap(gap_start, position - gap_start, fault)
         yield from found
         position, fault = position + found[0].length, None
+        data.forget(position)
     if fault is not None:
         yield Gap(gap_start, position - gap_start, fault)
 
 
-def _read_member(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
+def _read_member(data: ByteStream, start: int, max_bytes: int) -> list[Record | Gap]:
     inflater, parts, size, position = zlib.decompressobj(_GZIP), [], 0, start
     while not inflater.eof:
-        chunk = data[position : position + _INFLATED_AT_ONCE]
+        chunk = data.read(position, _INFLATED_AT_ONCE)
         if not chunk:
             raise _Damage("truncated_member")
         try:
@@ -106,27 +115,33 @@ def _read_member(data: bytes, start: int, max_bytes: int) -> list[Record | Gap]:
         if size > max_bytes:
             raise _Damage("oversized_member")
     length = position - len(inflater.unused_data) - start
-    if data.startswith(_EMPTY_MEMBER, start + length):
+    if data.read(start + length, len(_EMPTY_MEMBER)) == _EMPTY_MEMBER:
         length += len(_EMPTY_MEMBER)
-    found = [type(item)(start, length, *item[2:]) for item in salvage(b"".join(parts), members=False)]
+    inside = salvage(ByteStream(parts, size), max_bytes, members=False)
+    found = [type(item)(start, length, *item[2:]) for item in inside]
     if not any(isinstance(item, Record) for item in found):
         raise _Damage(found[0].fault if found else "empty_member", skip=length)
     return found
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    version = _VERSION.match(data, start)
+def _read_record(data: ByteStream, start: int, max_bytes: int) -> Record:
+    version = _VERSION.match(data.read(start, _LONGEST_START))
     if not version:
         raise _Damage("no_version_line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    fields = _parse_fields(data[version.end() : header_end + 2] if header_end > 0 else b"")
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    end = block_end + len(_BLANK_LINE)
-    if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damage("truncated_record" if end > len(data) else "bad_length")
-
-    block = data[block_start:block_end]
+    header_end = data.find(_BLANK_LINE, start, _MAX_HEADER_BYTES)
+    if header_end is None:
+        raise _Damage("bad_header")
+    fields = _parse_fields(data.read(start, header_end + 2 - start)[version.end() :])
+    block_start, block_bytes = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    end = block_start + block_bytes + len(_BLANK_LINE)
+    if end > data.size:
+        raise _Damage("truncated_record")
+    if block_bytes > max_bytes:
+        raise _Damage("oversized_record")
+    if data.read(block_start + block_bytes, len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("bad_length")
+
+    block = data.read(block_start, block_bytes)
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     is_whole = fields["warc-type"] != "revisit" and fields.keys().isdisjoint({"warc-truncated", "warc-segment-number"})
@@ -134,7 +149,8 @@ def _read_record(data: bytes, start: int) -> Record:
         is_whole and _digest_fails(fields.get("warc-payload-digest"), payload)
     ):
         # If the record ends where it should, a record that its payload merely quotes must not be taken for real.
-        raise _Damage("bad_digest", skip=end - start if end == len(data) or _RESTART.match(data, end) else 1)
+        is_framed = end == data.size or _RESTART.match(data.read(end, _LONGEST_START))
+        raise _Damage("bad_digest", skip=end - start if is_framed else 1)
     return Record(start, end - start, fields, payload)
 
 

@@ -3,14 +3,19 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platbook.llm import queries, warc
+from platbook.llm.byte_streams import ByteStream, file_parts, streamed_files
 from platbook.llm.warc_format import Gap, Record, format_record, last_byte, salvage, without_last_byte
+from tests import support
 from tests.llm.samples import documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -35,6 +40,9 @@ def test_all_untouched_records_survive_and_every_byte_is_accounted_for(zipped, s
     damaged = whole[:start] + junk + whole[start + lost :]
     found = list(salvage(damaged))
     assert b"".join(damaged[item.offset : item.offset + item.length] for item in found) == damaged
+    for step in (1, 7, 100):
+        chunks = (damaged[place : place + step] for place in range(0, len(damaged), step))
+        assert list(salvage(ByteStream(chunks, len(damaged)))) == found
 
     ends = [len(b"".join(parts[: number + 1])) for number in range(7)]
     untouched = [n for n, end in enumerate(ends) if end <= start or end - len(parts[n]) >= start + lost]
@@ -52,6 +60,7 @@ def test_all_untouched_records_survive_and_every_byte_is_accounted_for(zipped, s
         (record(1, b"x" + record(9)).replace(b"xWARC", b"yWARC"), "bad_digest"),
         (gzip.compress(record(1))[:-8] + bytes(8), "corrupt_member"),
         (gzip.compress(record(1, bytes(9_000))), "oversized_member"),
+        (record(1, bytes(9_000)), "oversized_record"),
     ],
 )
 def test_a_gap_is_logged_with_its_bytes_and_its_fault(damaged, fault):
@@ -60,6 +69,50 @@ def test_a_gap_is_logged_with_its_bytes_and_its_fault(damaged, fault):
     assert [item.fields["warc-record-id"] for item in (before, after)] == ["<urn:test:0>", "<urn:test:2>"]
 
 
+def test_neither_a_long_archive_nor_a_long_gap_is_held_in_memory():
+    member, hole = gzip.compress(record(0, random.Random(0).randbytes(1 << 16))), bytes(1 << 16)
+    chunks = [member] * 500 + [hole] * 500 + [member]
+    tracemalloc.start()
+    kinds = [type(item) for item in salvage(ByteStream(chunks, sum(map(len, chunks))))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Record] * 500 + [Gap, Record] and peak < 2 << 20
+
+
+def test_files_of_any_name_and_content_are_read_as_they_are_stored(spark, tmp_path):
+    records = [record(number, random.Random(number).randbytes(3_000)) for number in range(40)]
+    zipped, plain, order_mark = b"".join(map(gzip.compress, records)), b"".join(records), b"\xef\xbb\xbf"
+    contents = [zipped, plain, order_mark + zipped + b"\xbb", order_mark + plain[:-9], b"", b"\xbb", b"\xbb\xbb\r\n"]
+    files = {f"{n}{suffix}": data for n, data in enumerate(contents) for suffix in (".warc.gz", ".warc", ".bz2", "")}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+
+    small_steps = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with support.settings(spark, small_steps | {"spark.sql.files.openCostInBytes": "1"}):
+        entries = warc.read_archives(spark, str(tmp_path))
+        found = rows_of(entries.selectExpr("substring_index(archive, '/', -1)", "offset", "length", "fault", "payload"))
+    expected = [
+        (name, item.offset, item.length, getattr(item, "fault", None), getattr(item, "payload", None))
+        for name, data in files.items()
+        for item in salvage(data)
+    ]
+    assert_same_rows(found, expected)
+    parts = file_parts(spark, str(tmp_path / "0.warc.gz"), [".gz"])
+    assert parts.selectExpr("max(length(part))").first()[0] < len(zipped) / 10
+
+
+@pytest.mark.parametrize("size", [5, 5_000])
+def test_bytes_that_differ_from_the_stored_size_are_an_error_and_no_gap(size):
+    batch = pa.record_batch({"path": ["a.warc.gz"], "size": [size], "part": [record(0)]})
+    with pytest.raises(OSError, match="a.warc.gz"):
+        [list(salvage(content)) for _, content in streamed_files([batch])]
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    warc.write_archives(documents(spark, [], SCHEMA), str(tmp_path / "archives"))
+    assert warc.list_pages(warc.read_archives(spark, str(tmp_path / "archives"))).isEmpty()
+
+
 def test_an_archive_zipped_as_a_whole_is_salvaged_inside():
     found = salvage(gzip.compress(record(0) + b"junk" + record(1)))
     assert [type(item) for item in found] == [Record, Gap, Record]
