@@ -11,6 +11,8 @@ Every pair of neighbours is then one that was valid before, which proves that no
 Each task reduces the distinct pieces of its texts together, one level of all their trees at a time.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -85,13 +87,36 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> pa.Array:
     """The list of ids of each text. The strings of special tokens are ordinary text."""
-    parts = [[text.decode(errors="replace").encode() for text in as_bytes(part)] for part in by_size([texts], MEGABYTE)]
-    pieces, counts = zip(*(split_texts(part, classes) for part in parts))
-    numbered = pa.concat_arrays(pieces).dictionary_encode()
-    encoded = [encode_pieces(part, vocabulary) for part in by_size([numbered.dictionary], _PIECES_PER_REDUCTION)]
-    per_piece = pa.chunked_array(encoded, pa.large_list(pa.int32())).combine_chunks().take(numbered.indices)
-    borders = np.cumsum(np.concatenate([[0], *counts]))
-    return pa.LargeListArray.from_arrays(per_piece.offsets.take(borders), per_piece.values)
+    lists = []
+    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes):
+        per_piece = encodings.take(numbers)
+        lists.append(pa.LargeListArray.from_arrays(per_piece.offsets.take(borders), per_piece.values))
+    return pa.concat_arrays(lists)
+
+
+def count_tokens(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> np.ndarray:
+    """The lengths of the lists of :func:`encode_texts`, which are not strung together for it."""
+    counts = []
+    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes):
+        before = np.append(0, np.cumsum(encodings.value_lengths().take(numbers).to_numpy()))
+        counts.append(np.diff(before[borders]))
+    return np.concatenate(counts)
+
+
+def _encoded_parts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[tuple]:
+    """For a few texts at a time: the encodings of all distinct pieces, each piece's number, and the texts' borders.
+
+    Each part is numbered as soon as it is split, so that a piece takes four bytes while the others are worked on.
+    """
+    numbered, borders = [], []
+    for part in by_size([texts], MEGABYTE):
+        pieces, counts = split_texts([text.decode(errors="replace").encode() for text in as_bytes(part)], classes)
+        numbered.append(pieces.dictionary_encode())
+        borders.append(np.append(0, np.cumsum(counts)))
+    numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+    encoded = [encode_pieces(part, vocabulary) for part in by_size([numbered[0].dictionary], _PIECES_PER_REDUCTION)]
+    encodings = pa.chunked_array(encoded, pa.large_list(pa.int32())).combine_chunks()
+    return ((encodings, part.indices, own) for part, own in zip(numbered, borders))
 
 
 def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> bytes:
@@ -113,11 +138,7 @@ def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of :func:`token_ids`, without handing the ids to Spark."""
     classes = character_classes()
-
-    def count(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, vocabulary, classes).value_lengths()
-
-    return map_column(count, text, "bigint", _TEXT_PER_BATCH)
+    return map_column(lambda texts: count_tokens(texts, vocabulary, classes), text, "bigint", _TEXT_PER_BATCH)
 
 
 def decoded_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platbook.llm import queries
-from platbook.llm.bpe import decode_ids, decoded_bytes, encode_documents, encode_texts
+from platbook.llm.bpe import count_tokens, decode_ids, decoded_bytes, encode_documents, encode_texts
 from platbook.llm.pretokens import SPLIT_PATTERN, character_classes, split_texts
 from platbook.llm.vocabulary import Vocabulary
-from tests.llm.samples import documents, odd_rows, supplied_rows
+from tests.llm.samples import documents, odd_rows, prose, supplied_rows
 from tests.support import assert_same_rows, rows_of
 
 CLASSES = character_classes()
@@ -59,6 +59,13 @@ def test_odd_rows_encode_like_the_library_and_decode_again(spark, vocabulary):
     assert_same_rows(rows_of(encoded.select("*", decoded_bytes("ids", vocabulary))), expected)
 
 
+def test_texts_of_several_megabytes_share_one_numbering_of_their_pieces(vocabulary):
+    texts = [None, prose(1, 2_000) * 100, "", None, prose(2, 2_000) * 100, prose(1, 50), ""]
+    expected = list(map(library_encoder(vocabulary), (text or "" for text in texts)))
+    assert encode_texts(pa.array(texts), vocabulary, CLASSES).to_pylist() == expected
+    assert count_tokens(pa.array(texts), vocabulary, CLASSES).tolist() == list(map(len, expected))
+
+
 def test_characters_of_every_age_split_as_in_the_library(vocabulary):
     # A contraction is a piece of its own after a letter or a number, but not after an unassigned code point.
     points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x34000, 7)]
