@@ -8,10 +8,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from platbook.llm.arrays import opens_run, stands_alone
 from platbook.llm.batches import MEGABYTE, by_size, byte_strings, map_batches
+from platbook.session import shuffle_partitions
 
 _TOKENS_PER_SHARD = 1 << 19
 _TEXT_PER_DEAL = 8 * MEGABYTE
@@ -49,13 +50,14 @@ def count_private_tokens(texts: DataFrame, read_sets: SetReader, total_tokens: i
         owners, counts = np.unique(_unpacked(shard["owners"], np.int64), return_counts=True)
         return pa.table({"owner": owners, "n_private": counts})
 
-    return (
-        map_batches(texts.select("text"), deal_tokens, "shard long, tokens binary, owners binary", _TEXT_PER_DEAL)
-        .groupBy("shard")
-        .applyInArrow(deal_owners, "shard long, owners binary")
-        .groupBy("shard")
-        .applyInArrow(count_owners, "owner long, n_private long")
-    )
+    tokens = map_batches(texts.select("text"), deal_tokens, "shard int, tokens binary, owners binary", _TEXT_PER_DEAL)
+    owners = _by_shard(tokens).applyInArrow(deal_owners, "shard int, owners binary")
+    return _by_shard(owners).applyInArrow(count_owners, "owner long, n_private long")
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Deal the shards to the tasks in turn. They are equally large, and hashing would give some tasks several more."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
 
 def _one_owner_each(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def _packed(shards: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     starts = np.flatnonzero(opens_run(shards))
     borders = np.append(starts, len(shards))
     packed = (byte_strings(column, borders * column.itemsize).cast(pa.binary()) for column in columns)
-    return [pa.array(shards[starts].astype(np.int64)), *packed]
+    return [pa.array(shards[starts].astype(np.int32)), *packed]
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
