@@ -30,6 +30,11 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def run_starts(opens: np.ndarray) -> np.ndarray:
+    """For each place, the last one up to it that opens a run."""
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
 def stands_alone(ordered: np.ndarray) -> np.ndarray:
     """Whether each of some sorted values occurs only once."""
     opens = opens_run(ordered)

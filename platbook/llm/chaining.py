@@ -5,10 +5,11 @@ An *anchor* is a pair of word positions, one in each text, at which the same see
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 from typing import NamedTuple
 
 type Anchor = tuple[int, int]
+type Extension = tuple[int, int, int]
 
 # An alignment is not carried across more than this many edits between two anchors.
 MAX_GAP_EDITS = 16
@@ -30,6 +31,11 @@ class Alignment(NamedTuple):
     def identity(self) -> float:
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
+    def extended(self, back: Extension, ahead: Extension) -> "Alignment":
+        start, end, source_start, source_end, edits = self
+        edits += back[2] + ahead[2]
+        return Alignment(start - back[0], end + ahead[0], source_start - back[1], source_end + ahead[1], edits)
+
 
 class FenwickMaximum:
     """The largest entry below a position, in logarithmic time per question and per entry."""
@@ -80,10 +86,13 @@ def chain_anchors(anchors: Iterable[Anchor], reward: float) -> Iterator[list[Anc
             yield chain[::-1]
 
 
-def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity: float) -> Iterator[Alignment]:
+def align_chain(
+    words: list, source: list, chain: Sequence[Anchor], min_identity: float, min_words: int = 0
+) -> Iterator[Alignment]:
     """Align the words between a chain's anchors and beyond its ends, in stretches of at least ``min_identity``.
 
-    A stretch that falls short is cut at its worst gap, so its good parts are not lost with it.
+    A stretch that falls short is cut at its worst gap, so its good parts are not lost with it. One whose best
+    ends leave it under ``min_words`` is carried on to further equal words, if that makes it long enough.
     """
     gaps = [_edit_distance(words[a[0] : b[0]], source[a[1] : b[1]]) for a, b in pairwise(chain)]
     cuts = [number + 1 for number, edits in enumerate(gaps) if edits > MAX_GAP_EDITS]
@@ -94,11 +103,16 @@ def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity
         # Extensions need not look past the neighbouring anchors' own reach.
         floor = chain[first - 1] if first else (0, 0)
         ceiling = chain[after] if after < len(chain) else (len(words), len(source))
-        back = _extend(words[floor[0] : start][::-1], source[floor[1] : source_start][::-1], edit_cost)
-        ahead = _extend(words[end : ceiling[0]], source[source_end : ceiling[1]], edit_cost)
-        edits = back[2] + sum(gaps[first : after - 1]) + ahead[2]
-        found = Alignment(start - back[0], end + ahead[0], source_start - back[1], source_end + ahead[1], edits)
+        behind = words[floor[0] : start][::-1], source[floor[1] : source_start][::-1]
+        beyond = words[end : ceiling[0]], source[source_end : ceiling[1]]
+        inner = Alignment(start, end, source_start, source_end, sum(gaps[first : after - 1]))
+        found = inner.extended(_extend(*behind, edit_cost), _extend(*beyond, edit_cost))
         if found.end > found.start and found.identity >= min_identity:
+            if found.end - found.start < min_words:
+                spare = int(min_words / max(edit_cost - 1, 1)) - inner.edits
+                longer = (inner.extended(*ends) for ends in product(_ends(*behind, spare), _ends(*beyond, spare)))
+                fitting = (one for one in longer if one.end - one.start >= min_words and one.identity >= min_identity)
+                found = max(fitting, key=lambda one: one.identity, default=found)
             yield found
         elif after - first > 1:
             worst = max(range(first, after - 1), key=gaps.__getitem__) + 1
@@ -115,7 +129,7 @@ def _edit_distance(words: list, source: list) -> int:
     return MAX_GAP_EDITS + 1
 
 
-def _extend(words: list, source: list, edit_cost: float) -> tuple[int, int, int]:
+def _extend(words: list, source: list, edit_cost: float) -> Extension:
     """The lengths of the two beginnings that align best, and their edits."""
     best_score, best = 0.0, (0, 0, 0)
     for edits, front in zip(count(), _wavefronts(words, source)):
@@ -128,6 +142,15 @@ def _extend(words: list, source: list, edit_cost: float) -> tuple[int, int, int]
     return best
 
 
+def _ends(words: list, source: list, max_edits: int) -> Iterator[Extension]:
+    """No extension, and for each number of edits the longest one that ends in equal words."""
+    yield 0, 0, 0
+    for edits, front in zip(range(max_edits + 1), _wavefronts(words, source)):
+        ends = ((reached, reached + shift) for shift, reached in front.items())
+        if equal := [(here, there) for here, there in ends if here and there and words[here - 1] == source[there - 1]]:
+            yield *max(equal), edits
+
+
 def _wavefronts(words: list, source: list) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how many of ``words`` can be aligned on each diagonal (Ukkonen, 1985)."""
     front, size, source_size = {0: 0}, len(words), len(source)

@@ -1,32 +1,27 @@
 """Substring deduplication by collinear chaining: passages that an earlier document holds, exactly or nearly.
 
-1. Every text is reduced to seeds, the minimizers of its word k-mers.
-2. Each shared seed is joined to its first occurrence in the corpus. A passage in n documents so gives n matches
-   per seed, not n * n. A common seed is also joined by the longer run of words that it starts, so that a passage
-   made of stock phrases still finds the text that has them in the same order.
+1. Seeds, the short runs of words that texts share, are looked for at every word.
+2. Each seed is joined to its first occurrence in the corpus. A passage in n documents so gives n matches per seed,
+   not n * n.
 3. The matches of each pair of texts are chained, with a cost for gaps.
 4. Only the words around chains are fetched and aligned, which finds the passage's true ends and its edits.
 
-Seeds are a heuristic: a passage is missed if its edits leave no two seeds intact, or if its seeds all lead to
-earlier texts that each hold too little of it. Whatever is reported has been aligned word by word.
+Whatever is reported has been aligned word by word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.llm.arrays import GOLDEN, minimizers, opens_run
-from platbook.llm.batches import as_bytes, expand_rows, map_batches
+from platbook.llm.batches import expand_rows
 from platbook.llm.chaining import align_chain, chain_anchors
+from platbook.llm.seeds import shared_seeds
 from platbook.llm.spans import covered_bytes, cut_spans
 from platbook.llm.stages import KEY_TYPE, keyed_texts, stored_step, with_findings
 from platbook.llm.words import Words
-from platbook.storage.scratch import materialize
 
 _MARGIN_WORDS = 64
 
@@ -35,7 +30,7 @@ _MARGIN_WORDS = 64
 class PassageRule:
     """A passage has ``min_words`` words, of which ``min_identity`` need no edit; A to Z count as lower case.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed.
+    Every shared run of ``seed_words`` words is found. A longer match has an anchor at least every ``window`` words.
     """
 
     min_words: int = 50
@@ -46,11 +41,8 @@ class PassageRule:
     def __post_init__(self):
         if self.min_words < self.seed_words + 2 * self.window:
             raise ValueError("a passage must be long enough to hold two seeds")
-
-    @property
-    def context_words(self) -> int:
-        """The words from its first seed on that an exact passage is sure to have."""
-        return self.min_words - self.window + 1
+        if self.seed_words < 2:
+            raise ValueError("a seed must have at least two words")
 
     @property
     def min_chain_words(self) -> int:
@@ -94,41 +86,35 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     ones are searched whole.
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    chains = _chain_matches(_shared_seeds(texts, rule), rule)
+    seeds = shared_seeds(texts, rule.seed_words, rule.window)
+    firsts = seeds.where("rank = 0").selectExpr("seed", "key AS source", "position AS source_position")
+    waiting = seeds.where("earlier > 0")
+    matches = waiting.join(firsts.hint("shuffle_hash"), "seed")
+    passages = _align(_chain_matches(matches, rule, rule.min_chain_words), texts, rule)
+    return passages.drop("first_word")
+
+
+@stored_step
+def _align(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that the chains lead to, each with the number of its ``first_word`` in the later text."""
     excerpts = _excerpts(chains, texts)
 
     def align(here: dict, there: dict, anchors: list[list[int]], own: dict, other: dict) -> Iterator[tuple]:
         words, source = own["text"].lower().split(), other["text"].lower().split()
-        for found in align_chain(words, source, anchors, rule.min_identity):
-            if found.end - found.start >= rule.min_words:
+        for found in align_chain(words, source, anchors, rule.min_identity, rule.min_words):
+            if (n_words := found.end - found.start) >= rule.min_words:
                 spans = *_bytes(own, found.start, found.end), *_bytes(other, found.source_start, found.source_end)
-                yield here["key"], there["key"], *spans, found.end - found.start, found.identity
+                yield here["key"], there["key"], *spans, n_words, found.identity, here["low"] + found.start
 
     for side, name in (("here", "own"), ("there", "other")):
         chains = chains.join(excerpts.selectExpr(f"place AS {side}", f"struct(offset, text) AS {name}"), side)
     schema = f"""key {KEY_TYPE}, source {KEY_TYPE}, start long, end long, source_start long, source_end long,
-        n_words long, identity double"""
+        n_words long, identity double, first_word long"""
     return expand_rows(chains.select("here", "there", "anchors", "own", "other"), align, schema)
 
 
 @stored_step
-def _shared_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``position`` of each ``seed`` that occurs more than once, with its ``length`` in words."""
-
-    def find_seeds(batch: pa.RecordBatch) -> tuple:
-        owners, *columns = _seeds(Words([text.lower() for text in as_bytes(batch["text"])]), rule)
-        return batch["key"].take(owners), *columns
-
-    seeds = materialize(map_batches(texts, find_seeds, f"key {KEY_TYPE}, position int, seed long, context int"))
-    counts = materialize(seeds.groupBy("seed").count().where("count > 1"))
-    both_lengths = f"""stack(2, seed, {rule.seed_words},
-        if(count > 2 AND context IS NOT NULL, xxhash64(seed, context), NULL), {rule.context_words}) AS (seed, length)"""
-    shared = seeds.join(counts.hint("shuffle_hash"), "seed")
-    return shared.selectExpr("key", "position", both_lengths).where("seed IS NOT NULL")
-
-
-@stored_step
-def _chain_matches(seeds: DataFrame, rule: PassageRule) -> DataFrame:
+def _chain_matches(matches: DataFrame, rule: PassageRule, min_span: int) -> DataFrame:
     """Chains of ``anchors``, counted from the starts of the ranges of words ``here`` and ``there`` around them."""
 
     def chain(key: dict, source: dict, positions: list[int], source_positions: list[int]) -> Iterator[tuple]:
@@ -136,26 +122,20 @@ def _chain_matches(seeds: DataFrame, rule: PassageRule) -> DataFrame:
             steps = (max(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(whole))
             cuts = [number for number, step in enumerate(steps, 1) if step > 2 * _MARGIN_WORDS]
             for part in (whole[first:after] for first, after in pairwise([0, *cuts, len(whole)])):
-                if part[-1][0] - part[0][0] >= rule.min_chain_words:
+                if part[-1][0] - part[0][0] >= min_span:
                     low, source_low = (max(position - _MARGIN_WORDS, 0) for position in part[0])
                     high, source_high = (position + _MARGIN_WORDS for position in part[-1])
                     anchors = [(here - low, there - source_low) for here, there in part]
                     yield (key, low, high), (source, source_low, source_high), anchors
 
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("key", "position")).alias("origin"), F.count("*").alias("n"))
-    # A long seed counts as two anchors, one at each of its ends.
-    shift = F.explode(F.array_distinct(F.array(F.lit(0), F.col("length") - rule.seed_words)))
-    matches = (
-        seeds.join(materialize(firsts.where("n > 1").drop("n")).hint("shuffle_hash"), "seed")
-        .where("key <> origin.key")
-        .withColumn("shift", shift)
-        .groupBy("key", F.col("origin.key").alias("source"))
-        .agg(F.expr("collect_list(struct(position + shift AS here, origin.position + shift AS there)) AS anchors"))
-        .where(f"array_max(anchors.here) - array_min(anchors.here) >= {rule.min_chain_words}")
+    pairs = (
+        matches.groupBy("key", "source")
+        .agg(F.expr("collect_list(struct(position AS here, source_position AS there)) AS anchors"))
+        .where(f"array_max(anchors.here) - array_min(anchors.here) >= {min_span}")
         .select("key", "source", "anchors.here", "anchors.there")
     )
     place = f"struct<key: {KEY_TYPE}, low: int, high: int>"
-    return expand_rows(matches, chain, f"here {place}, there {place}, anchors array<array<int>>")
+    return expand_rows(pairs, chain, f"here {place}, there {place}, anchors array<array<int>>")
 
 
 @stored_step
@@ -174,32 +154,6 @@ def _excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return expand_rows(texts.join(wanted.hint("shuffle_hash"), "key"), cut, f"place {place}, offset long, text binary")
 
 
-def _seeds(words: Words, rule: PassageRule) -> tuple:
-    """Each seed's text, position and hash, and a short hash of the words from there on if there are enough."""
-    grams = words.gram_hashes(rule.seed_words)
-    chosen, first_windows = minimizers(grams, rule.window)
-    last_windows = np.append(first_windows, len(grams) - rule.window + 1)[1:] - 1
-    owners = np.searchsorted(words.firsts, chosen, "right") - 1
-    begins, ends = words.firsts[owners], (words.firsts + words.counts)[owners]
-    # Only windows that lie wholly in one text may choose, so that seeds do not depend on a text's neighbours.
-    valid = np.maximum(first_windows, begins) <= np.minimum(last_windows, ends - rule.seed_words - rule.window + 1)
-    chosen, owners, begins, ends = chosen[valid], owners[valid], begins[valid], ends[valid]
-
-    contexts, last_gram = np.zeros(len(chosen), np.uint64), rule.context_words - rule.seed_words
-    for offset in (*range(rule.seed_words, last_gram, rule.seed_words), last_gram):
-        contexts = contexts * GOLDEN + grams.take(chosen + offset, mode="clip")
-    contexts = pa.array((contexts >> 33).astype(np.int32), mask=chosen + rule.context_words > ends)
-
-    # In a stretch that loops, each round of a seed is a seed of its own, which matches the same round elsewhere.
-    seeds = grams[chosen]
-    order = np.argsort(seeds, kind="stable")
-    far = np.diff(chosen[order], prepend=0) > rule.min_words
-    numbers = np.arange(len(order))
-    opens = opens_run(seeds[order]) | opens_run(owners[order]) | far
-    seeds[order] += (numbers - np.maximum.accumulate(numbers * opens)).astype(np.uint64) * GOLDEN
-    return owners, chosen - begins, seeds.view(np.int64), contexts
-
-
 def _bytes(excerpt: dict, first_word: int, end_word: int) -> tuple[int, int]:
     """Where a range of an excerpt's words starts and ends in the whole text."""
     text = excerpt["text"]

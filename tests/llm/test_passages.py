@@ -76,6 +76,26 @@ def test_edited_copies_of_a_common_passage_are_each_aligned_to_its_first_holder(
         assert 1 - brute_force.edit_distance(own, other) / max(len(own), len(other)) >= row.identity >= 0.8
 
 
+def replaced(words: list[str], places) -> list[str]:
+    return [f"changed{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def embedded(doc_id: int, words: list[str]) -> tuple[int, str]:
+    """A row with the words between others that no other row has."""
+    filler = [f"filler{doc_id}x{number}" for number in range(40)]
+    return doc_id, " ".join([*filler[:20], *words, *filler[20:]])
+
+
+def test_short_passages_are_found_down_to_the_lowest_identity(spark):
+    cases = [(60, range(6, 55, 6)), (50, range(2, 50, 5)), (100, range(2, 100, 5)), (50, [1, 48])] * 10
+    rows = []
+    for case, (size, edits) in enumerate(cases):
+        words = prose(case, size).split()
+        rows += [embedded(2 * case, words), embedded(2 * case + 1, replaced(words, edits))]
+    found = {(row.source.doc_id, row.key.doc_id) for row in find_passages(documents(spark, rows)).collect()}
+    assert found == {(2 * case, 2 * case + 1) for case in range(len(cases))}
+
+
 def test_the_query_catches_all_shared_passages_and_leaves_the_rest(spark, supplied):
     def later_holders(size: int) -> set[int]:
         firsts, later = {}, set()
