@@ -5,6 +5,8 @@
    not n * n.
 3. The matches of each pair of texts are chained, with a cost for gaps.
 4. Only the words around chains are fetched and aligned, which finds the passage's true ends and its edits.
+5. Each occurrence that no passage covers is extended in the next earliest holders of its seed, until none is left.
+   There one seed is enough, if it lies in a stretch of a passage's least length that has the required identity.
 
 Whatever is reported has been aligned word by word.
 """
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 
 from platbook.llm.batches import expand_rows
 from platbook.llm.chaining import align_chain, chain_anchors
+from platbook.llm.holders import next_holders
 from platbook.llm.seeds import shared_seeds
 from platbook.llm.spans import covered_bytes, cut_spans
 from platbook.llm.stages import KEY_TYPE, keyed_texts, stored_step, with_findings
 from platbook.llm.words import Words
 
 _MARGIN_WORDS = 64
+# How many further holders an occurrence is aligned with at first, and by what factor that grows while it stays open.
+_FIRST_HOLDERS = 2
+_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,14 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     firsts = seeds.where("rank = 0").selectExpr("seed", "key AS source", "position AS source_position")
     waiting = seeds.where("earlier > 0")
     matches = waiting.join(firsts.hint("shuffle_hash"), "seed")
-    passages = _align(_chain_matches(matches, rule, rule.min_chain_words), texts, rule)
+    passages, count = _align(_chain_matches(matches, rule, rule.min_chain_words), texts, rule), _FIRST_HOLDERS
+    while not (waiting := _uncovered(waiting, passages, rule)).isEmpty():
+        matches = next_holders(_with_holders(waiting, seeds), texts, rule.min_words, rule.min_identity, count)
+        if matches.isEmpty():
+            break
+        passages = passages.unionByName(_additions(_align(_chain_matches(matches, rule, 0), texts, rule), passages))
+        waiting = matches.groupBy("key", "position", "seed").count().where(F.col("count") == count)
+        count *= _GROWTH
     return passages.drop("first_word")
 
 
@@ -113,6 +126,34 @@ def _align(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     return expand_rows(chains.select("here", "there", "anchors", "own", "other"), align, schema)
 
 
+@stored_step
+def _additions(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """The found passages that lie in none of the known ones, each with its earliest source."""
+    known = passages.selectExpr("key AS known_key", "start AS known_start", "end AS known_end")
+    new = found.join(known, F.expr("key = known_key AND known_start <= start AND end <= known_end"), "left_anti")
+    rest = F.struct(*found.drop("key", "start", "end").columns)
+    return new.groupBy("key", "start", "end").agg(F.min(rest).alias("rest")).select("key", "start", "end", "rest.*")
+
+
+@stored_step
+def _uncovered(occurrences: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """The occurrences of seeds that lie in none of the passages."""
+    spans = passages.selectExpr("key AS holder", "first_word", "n_words").hint("shuffle_hash")
+    inside = F.expr(f"key = holder AND position - first_word BETWEEN 0 AND n_words - {rule.seed_words}")
+    return occurrences.select("key", "position", "seed").join(spans, inside, "left_anti")
+
+
+@stored_step
+def _with_holders(waiting: DataFrame, seeds: DataFrame) -> DataFrame:
+    """By ``key``, all occurrences of the seeds that have a waiting one. Those that wait are ``open``."""
+    needed = seeds.join(waiting.select("seed").distinct().hint("shuffle_hash"), "seed", "left_semi")
+    flags = waiting.withColumn("open", F.lit(True)).hint("shuffle_hash")
+    flagged = needed.join(flags, ["key", "position", "seed"], "left").fillna(False, "open")
+    names = "position", "seed", "rank", "earlier", "open"
+    by_text = flagged.repartition("key").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("own"))
+    return by_text.select("key", *(f"own.{name}" for name in names))
+
+
 @stored_step
 def _chain_matches(matches: DataFrame, rule: PassageRule, min_span: int) -> DataFrame:
     """Chains of ``anchors``, counted from the starts of the ranges of words ``here`` and ``there`` around them."""

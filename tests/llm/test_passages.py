@@ -86,6 +86,20 @@ def embedded(doc_id: int, words: list[str]) -> tuple[int, str]:
     return doc_id, " ".join([*filler[:20], *words, *filler[20:]])
 
 
+def test_a_passage_is_found_although_earlier_documents_hold_its_parts(spark):
+    halves = [slice(0, 44), slice(36, 80)]
+    cases = [(60, [30], [slice(0, 45)]), (80, [20, 60], halves), (55, [], [slice(0, 48), slice(7, 55)])] * 8
+    cases += [(80, [20, 60], halves * 20), (55, [], [slice(0, 48), slice(7, 55)] * 20), (52, [], [slice(0, 49)] * 40)]
+    rows, expected = [], []
+    for case, (size, edits, parts) in enumerate(cases):
+        words, first = prose(case, size).split(), 100 * case
+        rows += [embedded(first + number, words[part]) for number, part in enumerate(parts)]
+        rows += [embedded(first + 98, words), embedded(first + 99, replaced(words, edits))]
+        expected.append((first + 99, first + 98, size))
+    found = find_passages(documents(spark, rows)).collect()
+    assert sorted((row.key.doc_id, row.source.doc_id, row.n_words) for row in found) == expected
+
+
 def test_short_passages_are_found_down_to_the_lowest_identity(spark):
     cases = [(60, range(6, 55, 6)), (50, range(2, 50, 5)), (100, range(2, 100, 5)), (50, [1, 48])] * 10
     rows = []
