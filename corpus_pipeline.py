@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platbook.llm import corpus
 from platbook.llm.packing import pack_texts
 from platbook.llm.stages import stored_step
-from platbook.llm.tables import TOXIC, fit_labelled_chain, read_table
+from platbook.llm.tables import TOXIC, fit_labelled_bands, fit_labelled_chain, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or incompressible."""
-    return corpus.drop_low_quality(docs)
+    """Drop documents that are null, too short, repetitive or incompressible, by bands fitted to the given ones."""
+    return corpus.drop_low_quality(docs, fit_labelled_bands(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

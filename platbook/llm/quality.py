@@ -3,24 +3,33 @@
 Prose compresses by a predictable amount for its length. Text that compresses much better repeats itself; text that
 compresses much worse is keys, encoded files or noise. The whole text is held against the band for its length, and
 so is each fixed chunk of it, which finds junk that averages out in the whole.
+
+Symbol spam and menu lists compress only a little better than prose, by less than one corpus differs from another.
+The lower limits that tell them apart are therefore fitted to the corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from platbook.llm.arrays import opens_run, stands_alone
-from platbook.llm.batches import as_bytes, map_column
+from platbook.llm.batches import as_bytes, map_batches, map_column
 from platbook.llm.words import Words
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+MIN_TEXTS_PER_LENGTH = 20
+FLOOR_DEVIATIONS = 3.0
 
+_CLASSES_PER_DOUBLING = 2
+_QUARTILE_DEVIATIONS = 1.349
 _SYMBOLS = b"#*$%&|<>"
 _SIGNALS = """struct<
     n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,
@@ -34,6 +43,9 @@ class CompressionBands:
     ``limits`` lists a length in bytes with the lowest and highest ratio at that length. In between, limits follow
     the logarithm of the length, and beyond the ends they stay level. The defaults suit alphabetic scripts. A text
     also fails if more than ``max_odd_share`` of its bytes lie in chunks that are outside their own band.
+
+    ``floors`` lists a length with a stricter lowest ratio for whole texts; see :func:`fit_bands`. They stay level
+    before the first length, and fall in proportion to the lower ``limits`` after the last.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -48,6 +60,7 @@ class CompressionBands:
     chunk_bytes: int = 2_048
     max_odd_share: float = 0.3
     level: int = 3
+    floors: tuple[tuple[int, float], ...] = ()
 
     def judge(self, texts: list[bytes]) -> list[tuple[str | None, float | None, float]]:
         """For each text the reason to reject it, if any, its ratio, and the share of its bytes in odd chunks."""
@@ -69,7 +82,7 @@ class CompressionBands:
         chunk_lengths, _, chunk_sides = measure([chunk for _, chunk in chunks])
         owners = np.array([number for number, _ in chunks], int)
         odd_shares = np.bincount(owners, chunk_lengths * (chunk_sides != 0), len(texts)) / lengths
-        faults = [sides < 0, sides > 0, odd_shares > self.max_odd_share]
+        faults = [(sides < 0) | (ratios < self.floor(lengths)), sides > 0, odd_shares > self.max_odd_share]
         reasons = np.select(faults, ["repetitive", "incompressible", "odd_chunks"], "")
         return [
             (reason or None, ratio, odd_share) if text else (None, None, 0.0)
@@ -82,6 +95,81 @@ class CompressionBands:
         low, high = (np.interp(np.log(lengths), np.log(knots), limit) for limit in (lowest, highest))
         return (ratios > high).astype(int) - (ratios < low)
 
+    def floor(self, lengths: np.ndarray) -> np.ndarray:
+        """The fitted lowest ratio at each length, or 0 without ``floors``."""
+        if not self.floors:
+            return np.zeros(len(lengths))
+        (knots, lowest, _), (fitted, floors) = np.array(self.limits).T, np.array(self.floors).T
+        low, fitted_low = (np.interp(np.log(sizes), np.log(knots), lowest) for sizes in (lengths, fitted))
+        scaled = low * np.interp(np.log(lengths), np.log(fitted), floors / fitted_low)
+        return np.where(lengths < fitted[0], floors[0], scaled)
+
+
+def fit_bands(
+    docs: DataFrame, clean: DataFrame | None = None, bands: CompressionBands = CompressionBands()
+) -> CompressionBands:
+    """The ``bands`` with floors fitted to all texts that pass them and the base rules, most of which must be prose.
+
+    A length class's floor lies three standard deviations below its median ratio. The deviation is estimated from
+    quartiles, which junk hardly moves, around the curve of medians in that class and its two neighbours. Texts with
+    the same lowest hash of three words count once, so that a crowd of copies does not set the norm. A class of under
+    20 texts gets no floor of its own, and so a tiny corpus gets none.
+
+    Three deviations should cost one clean text in 740. If they cost more of the texts that are known to be ``clean``,
+    all floors are lowered in proportion until they do not.
+    """
+    # Counts by rounded length and ratio take bounded room, and do not depend on the partitioning.
+    cells = (
+        _measure(docs, bands)
+        .groupBy(F.round(F.log2("length") * _CLASSES_PER_DOUBLING).alias("class"), "family")
+        .agg(F.min(F.struct("length", "ratio")).alias("one"))
+        .groupBy("class", F.round(F.log2("one.length"), 1), F.round("one.ratio", 3))
+        .count()
+    )
+    fitted = replace(bands, floors=_fit_floors(*np.array(sorted(cells.collect()), float).reshape(-1, 4).T))
+    if clean is None or not fitted.floors:
+        return fitted
+    margin = F.expr("least(floor(1000 * try_divide(ratio, floor)), 1000) / 1000")
+    if not (margins := _measure(clean, fitted).groupBy(margin).count().collect()):
+        return fitted
+    shares, counts = np.array(margins, float).T
+    scale = float(np.quantile(shares, NormalDist().cdf(-FLOOR_DEVIATIONS), weights=counts, method="inverted_cdf"))
+    return replace(fitted, floors=tuple((length, scale * floor) for length, floor in fitted.floors))
+
+
+def _measure(docs: DataFrame, bands: CompressionBands) -> DataFrame:
+    """The ``length``, ``ratio``, ``family`` and ``floor`` of each text that nothing but its floor could reject."""
+    judge = replace(bands, floors=()).judge
+
+    def measure(batch: pa.RecordBatch) -> tuple:
+        texts = as_bytes(batch["text"])
+        words = Words(texts)
+        faults = map(_base_reason, words.counts.tolist(), map(_repeated_words, words.grams_by_text(REPEAT_WINDOW)))
+        rows = [
+            (len(text), ratio, int(triples.view(np.int64).min()))
+            for text, fault, (reason, ratio, _), triples in zip(texts, faults, judge(texts), words.grams_by_text(3))
+            if not (fault or reason)
+        ]
+        lengths, ratios, families = ([row[column] for row in rows] for column in range(3))
+        return lengths, ratios, families, bands.floor(np.array(lengths, float))
+
+    return map_batches(docs.select("text"), measure, "length long, ratio double, family long, floor double")
+
+
+def _fit_floors(classes: np.ndarray, log_lengths: np.ndarray, ratios: np.ndarray, counts: np.ndarray) -> tuple:
+    def quantile(values: np.ndarray, chosen: np.ndarray, share: float) -> float:
+        return float(np.quantile(values[chosen], share, weights=counts[chosen], method="inverted_cdf"))
+
+    filled = [number for number in np.unique(classes) if counts[classes == number].sum() >= MIN_TEXTS_PER_LENGTH]
+    if not filled:
+        return ()
+    knots, medians = ([quantile(values, classes == one, 0.5) for one in filled] for values in (log_lengths, ratios))
+    residuals, floors = ratios - np.interp(log_lengths, knots, medians), []
+    for number, knot, median in zip(filled, knots, medians):
+        lower, upper = (quantile(residuals, abs(classes - number) <= 1, share) for share in (0.25, 0.75))
+        floors.append((round(2**knot), median - FLOOR_DEVIATIONS * (upper - lower) / _QUARTILE_DEVIATIONS))
+    return tuple(floors)
+
 
 def quality_signals(text: Column | str, bands: CompressionBands = CompressionBands()) -> Column:
     """A struct of a text's counts and verdict. It is computed row by row, without a shuffle.
@@ -116,8 +204,7 @@ def judge_quality(docs: DataFrame, bands: CompressionBands = CompressionBands())
 
 def _signals(text: bytes, characters: int, word_bytes: int, n_words: int, n_repeated: int, verdict: tuple) -> tuple:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    too_repeated = 100 * n_repeated > MAX_REPEAT_PERCENT * n_words
-    base_reason = "too_short" if n_words < MIN_WORDS else "repeated_words" if too_repeated else None
+    base_reason = _base_reason(n_words, n_repeated)
     band_reason, ratio, odd_share = verdict
     reason = base_reason or band_reason
     word_chars = characters - (len(text) - word_bytes)
@@ -125,6 +212,11 @@ def _signals(text: bytes, characters: int, word_bytes: int, n_words: int, n_repe
     return *counts, n_repeated, base_reason is not None, reason is None, reason, ratio, odd_share
 
 
+def _base_reason(n_words: int, n_repeated: int) -> str | None:
+    too_repeated = 100 * n_repeated > MAX_REPEAT_PERCENT * n_words
+    return "too_short" if n_words < MIN_WORDS else "repeated_words" if too_repeated else None
+
+
 def _repeated_words(windows: np.ndarray) -> int:
     if opens_run(np.sort(windows)).all():
         return 0

@@ -11,7 +11,7 @@ from platbook.llm.passages import remove_passages
 from platbook.llm.quality import judge_quality
 from platbook.llm.repeats import remove_repeats
 from platbook.llm.spans import covered_bytes
-from platbook.llm.tables import fit_labelled_chain, read_table
+from platbook.llm.tables import fit_labelled_bands, fit_labelled_chain, read_table
 from platbook.llm.toxicity import score_toxicity
 from platbook.llm.vocabulary import Vocabulary
 from platbook.storage.scratch import scratch_folder
@@ -24,7 +24,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and judge it by them and by how well it compresses."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_labelled_bands(docs, data_dir))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

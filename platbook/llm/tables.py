@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platbook.llm.quality import CompressionBands, fit_bands
 from platbook.llm.toxicity import ClassifierChain, fit_chain
 
 JUNK, TOXIC = "junk", "toxic"
@@ -16,3 +17,9 @@ def fit_labelled_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
     """Train on the two kinds of unwanted text that the folder's labels mark: first junk, then abuse."""
     labels = read_table(docs.sparkSession, data_dir, "labels").selectExpr("doc_id", f"1 - quality AS {JUNK}", TOXIC)
     return fit_chain(docs, labels, (JUNK, TOXIC))
+
+
+def fit_labelled_bands(docs: DataFrame, data_dir: str) -> CompressionBands:
+    """Fit compression bands to the documents, sparing those of the folder that its labels mark as clean."""
+    labelled, labels = (read_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
+    return fit_bands(docs, labelled.join(labels.where("quality = 1"), "doc_id", "left_semi"))

@@ -3,11 +3,12 @@ import random
 
 import zstandard
 
+import corpus_pipeline
 from platbook.llm import queries
-from platbook.llm.quality import CompressionBands, judge_quality
+from platbook.llm.quality import CompressionBands, fit_bands, judge_quality
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, supplied_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, supplied_data
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -50,3 +51,21 @@ def test_the_query_counts_rightly_and_keeps_clean_documents(spark, supplied):
     assert_same_rows(rows_of(judged, *COUNTS), expected)
     clean = judged.join(spark.read.parquet(f"{supplied}/labels.parquet"), "doc_id").where("quality = 1")
     assert clean.where("kept = base_failed").isEmpty()
+
+
+def test_fitted_bands_catch_held_out_junk_and_keep_clean_documents(spark):
+    docs, labels = (spark.read.parquet(f"{supplied_data('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    known, held_out = docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1")
+    judged = judge_quality(held_out, fit_bands(known, known.join(labels.where("quality = 1"), "doc_id")))
+    verdicts = judged.where("NOT base_failed").join(labels, "doc_id").selectExpr("quality", "int(NOT kept) AS lost")
+    rejected = dict(rows_of(verdicts.groupBy("quality").avg("lost")))
+    assert rejected[0] > 0.7 and rejected[1] < 0.005
+
+
+def test_the_query_and_the_pipeline_reject_most_junk_that_passes_the_base_rules(spark, supplied):
+    docs, labels = (spark.read.parquet(f"{supplied}/{name}.parquet") for name in ("documents", "labels"))
+    judged = queries.document_quality(spark, supplied)
+    junk = rows_of(judged.join(labels, "doc_id").where("quality = 0 AND NOT base_failed"), "kept")
+    assert junk.count((False,)) > len(junk) / 2
+    staged = corpus_pipeline.drop_low_quality(spark, docs, supplied)
+    assert rows_of(staged, "doc_id") == rows_of(judged.where("kept"), "doc_id")
