@@ -11,11 +11,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.llm.bpe import token_count
+from platbook.llm.jaccard_join import jaccard_components
+from platbook.llm.stages import text_key
 from platbook.llm.vocabulary import Vocabulary
+from platbook.operators.skew import splittable_join
 from platbook.storage.scratch import materialize
 
 CAPACITY = 2_048
@@ -100,10 +103,28 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, pieces_per_shard:
 def pack_texts(docs: DataFrame, vocabulary: Vocabulary | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack rows of ``doc_id``, ``text`` and ``source`` as :func:`pack_documents` does, with equal texts as clusters.
 
-    Tokens are counted in the ``vocabulary``, by default the multilingual one.
+    Tokens are counted in the ``vocabulary``, by default the multilingual one. For texts among which there may still
+    be near copies, use :func:`pack_near_copies_apart`.
     """
-    n_tokens = token_count("text", vocabulary or Vocabulary.load()).alias("n_tokens")
-    return pack_documents(docs.select("doc_id", "source", n_tokens, F.xxhash64("text").alias("cluster_id")), capacity)
+    sized = docs.select("doc_id", "source", _n_tokens(vocabulary), F.xxhash64("text").alias("cluster_id"))
+    return pack_documents(sized, capacity)
+
+
+def pack_near_copies_apart(
+    docs: DataFrame, vocabulary: Vocabulary | None = None, capacity: int = CAPACITY
+) -> DataFrame:
+    """Pack as :func:`pack_texts` does, with the components of :func:`jaccard_components` as clusters.
+
+    A component without any id, and a text without words, has the hash of its text as its ``cluster_id``.
+    """
+    cluster = "if(n_shingles > 0 AND component_id IS NOT NULL, component_id, keeper.variant) AS cluster_id"
+    clusters = materialize(jaccard_components(docs).selectExpr("key", cluster).distinct())
+    sized = docs.select("doc_id", "source", _n_tokens(vocabulary), text_key().alias("key"))
+    return pack_documents(splittable_join(sized, clusters, ["key"], "left"), capacity)
+
+
+def _n_tokens(vocabulary: Vocabulary | None) -> Column:
+    return token_count("text", vocabulary or Vocabulary.load()).alias("n_tokens")
 
 
 def _bits(values: Sequence) -> Iterator[int]:

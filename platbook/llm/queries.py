@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platbook.llm import warc
 from platbook.llm.bpe import decoded_bytes, encode_documents
 from platbook.llm.jaccard_join import jaccard_components
-from platbook.llm.packing import pack_texts
+from platbook.llm.packing import pack_near_copies_apart
 from platbook.llm.passages import remove_passages
 from platbook.llm.quality import judge_quality
 from platbook.llm.repeats import remove_repeats
@@ -36,8 +36,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences that hold no source and no text twice."""
-    return pack_texts(read_table(spark, data_dir, "documents"))
+    """Pack all documents into sequences that hold no source twice, and no two exact or near copies."""
+    return pack_near_copies_apart(read_table(spark, data_dir, "documents"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

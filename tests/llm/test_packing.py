@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from platbook.llm import queries
 from platbook.llm.packing import CAPACITY, best_fit, pack_documents
-from tests.llm.samples import documents
+from tests.llm.samples import documents, edited, prose
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, n_tokens long, source string, cluster_id long"
@@ -73,3 +73,13 @@ def test_the_query_needs_few_more_bins_than_any_packing_must(spark, supplied):
     commonest = max(Counter(piece.source for piece in pieces if piece.n_tokens < CAPACITY).values())
     fewest = max(sum(piece.n_tokens for piece in pieces) / CAPACITY, full + commonest)
     assert assert_valid_bins(pieces, CAPACITY) < 1.2 * fewest
+
+
+def test_the_query_keeps_near_copies_out_of_one_sequence(spark, tmp_path):
+    rows = [(number, edited(prose(1, 200), 1, number), f"s{number}") for number in range(3)]
+    rows += [(None, prose(2, 30), None)] * 2 + [(7, " ", None), (8, " ", None), (9, None, None)]
+    documents(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(pieces) == len(rows)
+    for ids, n_bins in (({0, 1, 2}, 3), ({None}, 2), ({7, 8}, 2)):
+        assert len({piece.bin_id for piece in pieces if piece.doc_id in ids}) == n_bins
