@@ -38,6 +38,10 @@ _BSD_TERMS = (
     "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+_CC_OPENING = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+    'of this Creative Commons {} 4.0 International Public License ("Public License").'
+)
 
 # The standard headers and granting paragraphs, as the licences publish them.
 _PARAGRAPHS = (
@@ -54,6 +58,28 @@ _PARAGRAPHS = (
         f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission.",
     ),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        'and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+        "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+        "permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    ),
+    ("CC-BY-4.0", _CC_OPENING.format("Attribution")),
+    ("CC-BY-NC-4.0", _CC_OPENING.format("Attribution-NonCommercial")),
+    ("CC-BY-ND-4.0", _CC_OPENING.format("Attribution-NoDerivatives")),
+    ("CC-BY-SA-4.0", _CC_OPENING.format("Attribution-ShareAlike")),
+    (
+        "CC0-1.0",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+        'Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original '
+        'work of authorship and/or a database (each, a "Work").',
+    ),
+    (
+        "EPL-2.0",
+        "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC "
+        'LICENSE ("AGREEMENT").',
+    ),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
     (
@@ -89,4 +115,14 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 )
 
 # Every template holds one of these, in lower case or capitalised; text without any need not be compared.
-CUES = ("icens", "icenc", "ights reserved", "ights Reserved", "ed under", "ermission", "edistribut", "ublic domain")
+CUES = (
+    "icens",
+    "icenc",
+    "ights reserved",
+    "ights Reserved",
+    "ed under",
+    "ermission",
+    "edistribut",
+    "ublic domain",
+    "urisdictions",
+)

@@ -1,11 +1,13 @@
 """Licence scans in built-in functions only: TF-IDF cosine to templates, then inheritance along directories.
 
 A notice may stand anywhere in a file, so whole texts are searched. Each line, paragraph and run of paragraphs that
-holds a cue word becomes a sparse TF-IDF vector, and so does all of a licence file. These meet the templates in a
-join on their terms. Terms are weighed by how few licences use them, so a file's verdict does not depend on which
-other files are scanned with it.
+holds a cue word becomes a sparse TF-IDF vector, and so does all of a licence file. Wherever the first two words of a
+template stand, so do as many words as that template has, which finds a notice amid other words. These vectors meet
+the templates in a join on their terms. Terms are weighed by how few licences use them, so a file's verdict does not
+depend on which other files are scanned with it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +25,8 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.][^/]*)?$"
 # Names and years surround most notices, so a term that no template has weighs as little as one that all have.
 _UNKNOWN_IDF = 1.0
 _LONGEST_RUN = 4
+_WORD = r"\p{L}++|\d++(?:\.\d++)?"
+_BETWEEN_WORDS = r"[^\p{L}\d]*+"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
@@ -56,7 +60,7 @@ def scan_licenses(
             "file": F.struct("doc_id", F.xxhash64("path", "text").alias("variant")),
         }
     )
-    stated = materialize(_best_matches(_passages(files, cues), templates, min_cosine))
+    stated = materialize(_best_matches(_passages(files, templates, cues), templates, min_cosine))
     listed = materialize(files.drop("text").join(stated, "file", "left").drop("file"))
 
     own = F.when(F.col("match").isNotNull(), F.struct("match", F.col("path").alias("license_path")))
@@ -68,7 +72,7 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+def _passages(files: DataFrame, templates: Sequence[tuple[str, str]], cues: Sequence[str]) -> DataFrame:
     """Each ``file`` with the distinct parts of its text that may be a notice."""
 
     def has_cue(text: Column) -> Column:
@@ -83,7 +87,7 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
 
     lines = F.filter(F.split("text", "\n"), has_cue)
     whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
-    parts = F.concat(lines, whole, *(runs(size) for size in range(1, _LONGEST_RUN + 1)))
+    parts = F.concat(lines, whole, _windows(templates), *(runs(size) for size in range(1, _LONGEST_RUN + 1)))
     return (
         files.where(has_cue(F.col("text")))
         .withColumn("paragraphs", F.filter(F.split("text", _BLANK_LINE), has_cue))
@@ -91,6 +95,26 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     )
 
 
+def _windows(templates: Sequence[tuple[str, str]]) -> Column:
+    """The runs of words in ``text`` that open as a template does and are as long as it is."""
+    sizes: dict[str, set[int]] = {}
+    for _, wording in templates:
+        if words := re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", wording.lower()):
+            opening = re.sub("licen[cs]e", "licen[cs]e", _BETWEEN_WORDS.join(map(re.escape, words[:2])))
+            sizes.setdefault(opening, set()).add(len(words))
+
+    def after(opening: str, lengths: list[int]) -> Column:
+        def beginnings(words: Column) -> Column:
+            return F.transform(F.lit(lengths), lambda length: F.array_join(F.slice(words, 1, length), " "))
+
+        pattern = rf"(?iu)(?<!\p{{L}})(?={opening})(?=((?:(?:{_WORD}){_BETWEEN_WORDS}){{1,{lengths[-1]}}}+))"
+        longest = F.regexp_extract_all("text", F.lit(pattern), 1)
+        words = F.transform(longest, lambda run: F.regexp_extract_all(run, F.lit(_WORD), 0))
+        return F.flatten(F.transform(words, beginnings))
+
+    return F.concat(F.array(), *(after(opening, sorted(lengths)) for opening, lengths in sizes.items()))
+
+
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     """Each ``file`` with its best ``match``. A passage that many files share is compared once."""
     passages = materialize(passages.withColumn("id", F.unhex(F.md5("passage"))))

@@ -54,6 +54,25 @@ def test_files_inherit_from_the_nearest_recognised_licence_file(spark):
     assert_same_rows(rows_of(found, "path", "license", "license_path", "origin"), expected)
 
 
+def test_a_notice_is_found_amid_other_words_of_its_line(spark):
+    dedication = (
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose\n\nThe laws of most jurisdictions "
+        "throughout the world automatically confer\nexclusive Copyright and Related Rights (defined below) upon the "
+        'creator\nand subsequent owner(s) (each and all, an "owner") of an original work of\nauthorship and/or a '
+        f'database (each, a "Work").\n\n{prose(3, 300)}'
+    )
+    cases = [(key, f"{' '.join(prose(1, 30).split())} {wording} {prose(2, 30)}") for key, wording in TEMPLATES]
+    cases += [
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
+        ("CC0-1.0", dedication),
+        (None, "The pilot was licensed under the laws of the state, and released under a caution that same day."),
+        (None, "Our essay asks why so many people say that the MIT License is short and easy to read."),
+    ]
+    rows = [(number, f"{number}/LICENSE", text) for number, (_, text) in enumerate(cases)]
+    found = rows_of(scan_licenses(documents(spark, rows, SCHEMA)), "doc_id", "license")
+    assert found == [(number, key) for number, (key, _) in enumerate(cases)]
+
+
 def test_the_cosine_is_that_of_the_weighted_terms(spark):
     templates = [("A", "free red"), ("B", "free blue blue")]
     rows = [(1, "LICENSE", "free blue green"), (2, "/deep/file", "")]
