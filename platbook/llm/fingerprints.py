@@ -59,6 +59,11 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     )
 
 
+def likeness(part: Column | str, whole: Column | str, equal_texts: Column) -> Column:
+    """The :func:`containment`, except that two empty sketches, which say nothing, are alike only for equal texts."""
+    return F.when(F.size(part) > 0, containment(part, whole)).otherwise(equal_texts.cast("double"))
+
+
 def resemblance(first: Column | str, second: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts; 1 if both sketches are empty."""
     shared, either = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
