@@ -64,7 +64,12 @@ def chain_anchors(anchors: Iterable[Anchor], reward: float) -> Iterator[list[Anc
     A chain earns ``reward`` per anchor and pays 1 for each word that it advances in either text. That cost splits
     into a part of each end, so the best predecessor is a prefix maximum over positions in the second text.
     """
-    ordered = sorted(set(anchors), key=lambda anchor: (anchor[0], -anchor[1]))
+    ordered = sorted(anchors)
+    if ordered and all(a < c and b < d and c - a + d - b < reward for (a, b), (c, d) in pairwise(ordered)):
+        # Every step gains, as it does between copies, so there is nothing to choose.
+        yield ordered
+        return
+    ordered = sorted(set(ordered), key=lambda anchor: (anchor[0], -anchor[1]))
     columns = sorted({there for _, there in ordered})
     tree, scores, predecessors = FenwickMaximum(len(columns)), [], []
     for number, (here, there) in enumerate(ordered):

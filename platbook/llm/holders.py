@@ -2,7 +2,8 @@
 
 A stock phrase can have a tenth of the corpus as its holders, so they are not aligned pair by pair. Each occurrence
 carries its *context*, a byte for each word around it. Contexts meet through an index of their word triples, of which
-a passage leaves a known number intact, and only those that share enough are aligned.
+a passage leaves a known number intact, and only those that share enough are aligned. A context whose triples all
+holders have, such as that of a word said over and over, is looked up by its rarer words instead.
 """
 
 import numpy as np
@@ -21,32 +22,41 @@ _PAIRS_AT_ONCE = 1 << 18
 _PAIRS_IN_CACHE = 2_000
 # Asking for a few rare triples rather than for one rules out chance meetings.
 _RARE_TRIPLES = 4
+# A context whose triples lead to more holders than this may be cheaper to look up by its words.
+_MANY_MEETINGS = 200
+_COPY_BITS = 7
+_ROW = 0xFFFFFFFF
 
 
 @stored_step
-def next_holders(seeds: DataFrame, texts: DataFrame, min_words: int, min_identity: float, count: int) -> DataFrame:
+def next_holders(
+    seeds: DataFrame, texts: DataFrame, min_words: int, min_identity: float, count: int, exacting: bool = False
+) -> DataFrame:
     """Match each ``open`` occurrence with the first ``count`` earlier ones whose context aligns with its own.
 
     ``seeds`` has a row per ``key``, with arrays of ``position``, ``seed``, ``rank``, ``earlier`` and ``open``. An
-    occurrence that gets fewer matches has been held against all earlier holders of its seed.
+    occurrence that gets fewer matches has been held against all earlier holders of its seed. An ``exacting`` search
+    spends two bytes on a word, so that a large ``count`` is not filled with words that only look alike.
     """
+    letter = np.dtype(np.uint16 if exacting else np.uint8)
+    low_bits = 8 * (letter.itemsize - 1)
     tasks = shuffle_partitions(seeds.sparkSession)
     n_shards = max((seeds.agg(F.sum(F.size("open"))).first()[0] or 0) // _OCCURRENCES_PER_SHARD, tasks)
 
     def describe(batch: pa.RecordBatch) -> tuple:
         words = Words([text.lower() for text in as_bytes(batch["text"])])
         firsts = words.firsts + min_words * np.arange(len(batch))
-        letters = np.zeros(len(words.hashes) + min_words * (len(batch) + 1), np.uint8)
-        letters[ranges(firsts + min_words, words.counts)[0]] = np.maximum(words.hashes >> 56, 1)
+        letters = np.zeros(len(words.hashes) + min_words * (len(batch) + 1), letter)
+        letters[ranges(firsts + min_words, words.counts)[0]] = np.maximum(words.hashes >> 56 - low_bits, 1 << low_bits)
         owners = np.repeat(np.arange(len(batch)), batch["position"].value_lengths())
         positions, *rest = (batch[name].flatten() for name in ("position", "seed", "rank", "earlier", "open"))
         contexts = np.lib.stride_tricks.sliding_window_view(letters, 2 * min_words)[firsts[owners] + positions]
-        packed = byte_strings(contexts.tobytes(), np.arange(len(owners) + 1) * 2 * min_words)
+        packed = byte_strings(contexts.tobytes(), np.arange(len(owners) + 1) * 2 * min_words * letter.itemsize)
         return batch["key"].take(owners), positions, *rest, packed
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("seed", "ascending"), ("rank", "ascending")])
-        contexts = np.frombuffer(b"".join(shard["context"].to_numpy()), np.uint8).reshape(len(shard), -1)
+        contexts = np.frombuffer(b"".join(shard["context"].to_numpy()), letter).reshape(len(shard), -1)
         wanted = shard["earlier"].to_numpy() * shard["open"].to_numpy()
         own, other = _matches(contexts, run_starts(opens_run(shard["seed"].to_numpy())), wanted, min_identity, count)
         columns = [shard[name].take(rows) for rows in (own, other) for name in ("key", "position")]
@@ -61,25 +71,23 @@ def next_holders(seeds: DataFrame, texts: DataFrame, min_words: int, min_identit
 
 def _matches(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_identity: float, count: int) -> tuple:
     """Pairs of a row and the first ``count`` that align with it, of the ``wanted`` rows from its ``firsts`` on."""
-    size, min_words = len(contexts), contexts.shape[1] // 2
-    intact = max(min_words - 2 - int(3 * min_words * (1 - min_identity) + 1e-9), 1)
-    needed = min(_RARE_TRIPLES, intact)
-    index, entries = _rare_triples(contexts, firsts, wanted, intact, needed)
-    missing, found, low, high = np.full(size, count), [np.empty((2, 0), np.int64)], 0, 2 * count
+    size, short = len(contexts), (contexts >> 8 * (contexts.itemsize - 1)).astype(np.uint8)
+    index, entries, needed = _lookups(contexts, short, firsts, wanted, min_identity)
+    missing, found, low, high = np.full(size, count), [np.empty((2, 0), np.int64)], 0, count
     while len(entries):
-        rows = entries & 0xFFFFFFFF
+        rows = entries & _ROW
         bounds = (entries - rows + firsts[rows] + rank for rank in (low, np.minimum(high, wanted[rows])))
         starts, ends = (np.searchsorted(index, bound) for bound in bounds)
         lengths = ends - starts
         parts = np.cumsum(lengths)[run_starts(opens_run(rows))] // _PAIRS_AT_ONCE
         for part in np.split(np.arange(len(rows)), np.flatnonzero(opens_run(parts))[1:]):
             places, owners = ranges(starts[part], lengths[part])
-            pairs, shared = np.unique(rows[part][owners] << 32 | index[places] & 0xFFFFFFFF, return_counts=True)
-            pairs = np.array(np.divmod(pairs[shared >= needed], 1 << 32))
-            for passes in (_share_neighbours, _may_align):
+            pairs, shared = np.unique(rows[part][owners] << 32 | index[places] & _ROW, return_counts=True)
+            pairs = np.array(np.divmod(pairs[shared >= needed[pairs >> 32]], 1 << 32))
+            for passes, letters in ((_share_neighbours, short), (_share_words, contexts), (_may_align, contexts)):
                 if pairs.size:
                     blocks = np.array_split(pairs, pairs.shape[1] // _PAIRS_IN_CACHE + 1, axis=1)
-                    pairs = pairs[:, np.concatenate([passes(*contexts[block], min_identity) for block in blocks])]
+                    pairs = pairs[:, np.concatenate([passes(*letters[block], min_identity) for block in blocks])]
             pairs = pairs[:, np.arange(pairs.shape[1]) - run_starts(opens_run(pairs[0])) < missing[pairs[0]]]
             missing -= np.bincount(pairs[0], minlength=size)
             found.append(pairs)
@@ -88,33 +96,104 @@ def _matches(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_i
     return tuple(np.concatenate(found, axis=1))
 
 
+def _lookups(
+    contexts: np.ndarray, short: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_identity: float
+) -> tuple:
+    """An index, row by row the entries to look up in it, and how many of them a row's partner must share."""
+    size, min_words = len(contexts), contexts.shape[1] // 2
+    intact = _intact(3, min_words, min_identity)
+    needed = min(_RARE_TRIPLES, intact)
+    index, entries, holders = _rare_triples(short, firsts, wanted, intact, needed)
+    meetings = np.bincount(entries & _ROW, holders, size)
+    costly = meetings > _MANY_MEETINGS
+    if not costly.any():
+        return index, entries, np.full(size, needed)
+
+    rows = np.flatnonzero(np.bincount(firsts, costly)[firsts])
+    word_index, words, holders = _rare_words(contexts[rows], rows, firsts, _intact(1, min_words, min_identity))
+    by_word = costly & (np.bincount(words & _ROW, holders, size) * needed < meetings)
+    entries = np.concatenate([words[by_word[words & _ROW]], entries[~by_word[entries & _ROW]]])
+    return np.concatenate([word_index, index]), entries, np.where(by_word, 1, needed)
+
+
+def _intact(run: int, min_words: int, min_identity: float) -> int:
+    """How many runs of that many words a passage leaves without an edit, and 1 at least."""
+    return max(min_words - run + 1 - int(run * min_words * (1 - min_identity) + 1e-9), 1)
+
+
 def _rare_triples(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, intact: int, needed: int) -> tuple:
-    """All triples in order, each above its row's number, and row by row those that have to be looked up.
+    """All triples in order, each above its row's number; row by row those to look up; and their earlier holders.
 
-    A row that shares ``intact`` triples with another still shares ``needed`` without its commonest ones.
+    A row that shares ``intact`` triples with another still shares ``needed`` without its commonest ones. The copies
+    of a triple in one row are numbered, as each can be aligned with but one copy in the other.
     """
     triples = contexts[:, :-2].astype(np.int32) << 16 | contexts[:, 1:-1].astype(np.int32) << 8 | contexts[:, 2:]
-    index = triples.astype(np.int64) << 32 | np.arange(len(contexts))[:, None]
-    index = index[(contexts[:, :-2] > 0) & (contexts[:, 2:] > 0)]
+    triples *= (contexts[:, :-2] > 0) & (contexts[:, 2:] > 0)
+    triples <<= _COPY_BITS
+    triples.sort(axis=1)
+    index = (triples.astype(np.int64) << 32 | np.arange(len(contexts))[:, None])[triples > 0]
+    again = np.flatnonzero(~opens_run(index))
+    numbers = np.arange(len(again))
+    index[again] |= np.minimum(numbers - run_starts(opens_run(again - numbers)) + 1, (1 << _COPY_BITS) - 1) << 32
     index.sort()
+
     rows = index.astype(np.int32)
-    before = np.arange(len(index)) - run_starts(opens_run(index - rows + firsts[rows]))
-    shared = np.flatnonzero(before)
-    hopeful = (np.bincount(rows[shared], minlength=len(contexts)) >= intact) & (wanted > 0)
-    shared = shared[hopeful[rows[shared]]]
-    shared = shared[np.argsort((rows[shared].astype(np.int64) << 32) - before[shared])]
-    return index, index[shared[np.arange(len(shared)) - run_starts(opens_run(rows[shared])) >= intact - needed]]
+    shared = np.flatnonzero(~opens_run(index - rows + firsts[rows]))
+    rows, numbers = rows[shared], np.arange(len(shared))
+    before = numbers - run_starts(opens_run(shared - numbers)) + 1
+    hopeful = np.flatnonzero(((np.bincount(rows, minlength=len(contexts)) >= intact) & (wanted > 0))[rows])
+    hopeful = hopeful[np.argsort((rows[hopeful].astype(np.int64) << 32) - before[hopeful])]
+    rare = hopeful[np.arange(len(hopeful)) - run_starts(opens_run(rows[hopeful])) >= intact - needed]
+    return index, index[shared[rare]], before[rare]
+
+
+def _rare_words(contexts: np.ndarray, rows: np.ndarray, firsts: np.ndarray, intact: int) -> tuple:
+    """As :func:`_rare_triples`, for the single words of some ``rows``. A partner shares one of those to look up.
+
+    A row's commonest words are left out as long as they are too few, or too close together, to be a passage.
+    """
+    index, places = np.unique(contexts.astype(np.int64) << 32 | rows[:, None], return_inverse=True)
+    owners = index & _ROW
+    before = (np.arange(len(index)) - run_starts(opens_run(index - owners + firsts[owners]))) * (index > _ROW)
+    holders, half = before[places], contexts.shape[1] // 2
+    of_both_ends = np.minimum(np.maximum.accumulate(holders[:, : half + 1], axis=1), holders[:, half - 1 :])
+    limits = np.zeros(len(firsts), np.int64)
+    limits[rows] = np.minimum(of_both_ends.max(axis=1), np.sort(holders, axis=1)[:, -intact])
+    rare = np.flatnonzero((before > 0) & (before <= limits[owners]))
+    rare = rare[np.argsort(owners[rare])]
+    return index, index[rare], before[rare]
 
 
 def _share_neighbours(own: np.ndarray, other: np.ndarray, min_identity: float) -> np.ndarray:
     """Whether two contexts share as many runs of two words, at nearly the same places, as a passage leaves intact."""
+    min_words = own.shape[1] // 2
     own, other = ((side[:, :-1].astype(np.uint16) << 8 | side[:, 1:]).T.copy() for side in (own, other))
-    min_words = (len(own) + 1) // 2
-    edits, shared = int(min_words * (1 - min_identity) + 1e-9), own == other
-    for shift in range(1, min(int((edits + 1) / max(min_identity, 1e-9)), min_words) + 1):
+    edits = int(min_words * (1 - min_identity) + 1e-9)
+    shared = _held_nearby(own, other, min(int((edits + 1) / max(min_identity, 1e-9)), min_words))
+    return shared.sum(axis=0, dtype=np.int16) >= min_words - 1 - 2 * edits
+
+
+def _share_words(own: np.ndarray, other: np.ndarray, min_identity: float) -> np.ndarray:
+    """As :func:`_may_align`, but counting as edits only the words that the other context lacks near their place."""
+    half = own.shape[1] // 2
+    own, other, reach = own.T.copy(), other.T.copy(), min(int(2 * half * (1 - min_identity) + 1e-2), half - 1)
+    demanded, spare = np.float32(min_identity) * np.arange(1, half + 1, dtype=np.float32)[:, None], []
+    for side in (slice(half - 1, None, -1), slice(half, None)):
+        shared = _held_nearby(own[side], other[side], reach)
+        matched = shared.astype(np.int16)
+        for place in range(1, half):
+            matched[place] += matched[place - 1]
+        spare.append(np.pad(matched - np.int16(2 * half) * ~shared - demanded, ((1, 0), (0, 0))))
+    return _long_enough(*spare)
+
+
+def _held_nearby(own: np.ndarray, other: np.ndarray, reach: int) -> np.ndarray:
+    """By place and pair, whether the other side has the same value at most ``reach`` places away."""
+    shared = own == other
+    for shift in range(1, reach + 1):
         shared[shift:] |= own[shift:] == other[:-shift]
         shared[:-shift] |= own[:-shift] == other[shift:]
-    return (shared & (own > 0)).sum(axis=0, dtype=np.int16) >= min_words - 1 - 2 * edits
+    return shared & (own > 0)
 
 
 def _may_align(own: np.ndarray, other: np.ndarray, min_identity: float) -> np.ndarray:
@@ -122,20 +201,29 @@ def _may_align(own: np.ndarray, other: np.ndarray, min_identity: float) -> np.nd
     half = own.shape[1] // 2
     back = _spare_edits(own[:, half - 1 :: -1], other[:, half - 1 :: -1], min_identity)
     ahead = _spare_edits(own[:, half:], other[:, half:], min_identity)
-    return (back + np.maximum.accumulate(ahead[::-1])).max(axis=0) >= -1e-3
+    return _long_enough(back, ahead)
+
+
+def _long_enough(back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """Whether the spare edits of two sides make up for each other, at lengths that add up to a whole side or more."""
+    for length in range(len(ahead) - 1, 0, -1):
+        np.maximum(ahead[length - 1], ahead[length], out=ahead[length - 1])
+    return (back + ahead[::-1]).max(axis=0) >= -1e-3
 
 
 def _spare_edits(own: np.ndarray, other: np.ndarray, min_identity: float) -> np.ndarray:
     """By length and pair, the edits that an alignment from the start to two equal words has left to spend."""
     own, other = own.T.copy(), other.T.copy()
-    columns = np.arange(len(own) + 1, dtype=np.int16)[:, None]
-    edits, spare = columns.repeat(own.shape[1], axis=1), np.zeros((len(columns), own.shape[1]), np.float32)
+    size, small = len(own), np.min_scalar_type(-2 * len(own) - 2).type
+    columns = np.arange(1, size + 1, dtype=np.float32)[:, None]
+    # Edits are held less their column's number, so that skipping words of the other side is a running minimum.
+    edits, spare = np.zeros((size + 1, own.shape[1]), small), np.zeros((size + 1, own.shape[1]), np.float32)
     for length, word in enumerate(own, 1):
-        differs = (other != word) | (word == 0)
-        diagonal = edits[:-1] + differs
-        allowed = np.float32(1 - min_identity) * np.maximum(columns[1:], length)
-        spare[length] = np.where(differs, -np.inf, allowed - diagonal).max(axis=0)
+        equal = ((other == word) & (word > 0)).view(np.int8)
+        diagonal = edits[:-1] - equal
+        allowed = np.float32(1 - min_identity) * np.maximum(columns, length) - columns
+        spare[length] = (allowed - np.maximum(diagonal, (1 - 2 * equal) * small(2 * size + 1))).max(axis=0)
         edits[1:], edits[0] = np.minimum(diagonal, edits[1:] + 1), length
-        for step in (1 << power for power in range(len(own).bit_length())):
-            edits[step:] = np.minimum(edits[step:], edits[:-step] + step)
+        for step in (1 << power for power in range(size.bit_length())):
+            edits[step:] = np.minimum(edits[step:], edits[:-step])
     return spare

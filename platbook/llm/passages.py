@@ -11,15 +11,17 @@
 Whatever is reported has been aligned word by word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.llm.batches import expand_rows
-from platbook.llm.chaining import align_chain, chain_anchors
+from platbook.llm.chaining import Anchor, align_chain, chain_anchors
 from platbook.llm.holders import next_holders
 from platbook.llm.seeds import shared_seeds
 from platbook.llm.spans import covered_bytes, cut_spans
@@ -30,6 +32,7 @@ _MARGIN_WORDS = 64
 # How many further holders an occurrence is aligned with at first, and by what factor that grows while it stays open.
 _FIRST_HOLDERS = 2
 _GROWTH = 32
+_OCCURRENCE = ["position", "seed", "rank", "earlier"]
 
 
 @dataclass(frozen=True)
@@ -93,16 +96,19 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     seeds = shared_seeds(texts, rule.seed_words, rule.window)
-    firsts = seeds.where("rank = 0").selectExpr("seed", "key AS source", "position AS source_position")
     waiting = seeds.where("earlier > 0")
-    matches = waiting.join(firsts.hint("shuffle_hash"), "seed")
-    passages, count = _align(_chain_matches(matches, rule, rule.min_chain_words), texts, rule), _FIRST_HOLDERS
+    passages, count = _align(_chain_matches(waiting, rule, rule.min_chain_words), texts, rule), _FIRST_HOLDERS
     while not (waiting := _uncovered(waiting, passages, rule)).isEmpty():
-        matches = next_holders(_with_holders(waiting, seeds), texts, rule.min_words, rule.min_identity, count)
+        holders, is_retry = _with_holders(waiting, seeds), count > _FIRST_HOLDERS
+        if is_retry:
+            texts = _texts_of(holders, texts)
+        matches = next_holders(holders, texts, rule.min_words, rule.min_identity, count, exacting=is_retry)
         if matches.isEmpty():
             break
         passages = passages.unionByName(_additions(_align(_chain_matches(matches, rule, 0), texts, rule), passages))
-        waiting = matches.groupBy("key", "position", "seed").count().where(F.col("count") == count)
+        unfinished = matches.groupBy("key", "position", "seed").count().where(F.col("count") == count)
+        waiting = waiting.join(unfinished.hint("shuffle_hash"), ["key", "position", "seed"], "left_semi")
+        seeds = holders.select("key", F.inline(F.arrays_zip(*_OCCURRENCE)))
         count *= _GROWTH
     return passages.drop("first_word")
 
@@ -112,11 +118,14 @@ def _align(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages that the chains lead to, each with the number of its ``first_word`` in the later text."""
     excerpts = _excerpts(chains, texts)
 
-    def align(here: dict, there: dict, anchors: list[list[int]], own: dict, other: dict) -> Iterator[tuple]:
+    def align(here: dict, there: dict, anchors: bytes, own: dict, other: dict) -> Iterator[tuple]:
         words, source = own["text"].lower().split(), other["text"].lower().split()
-        for found in align_chain(words, source, anchors, rule.min_identity, rule.min_words):
+        for found in align_chain(words, source, _unpacked(anchors), rule.min_identity, rule.min_words):
             if (n_words := found.end - found.start) >= rule.min_words:
-                spans = *_bytes(own, found.start, found.end), *_bytes(other, found.source_start, found.source_end)
+                spans = (
+                    *_bytes(own, found.start, len(words) - found.end),
+                    *_bytes(other, found.source_start, len(source) - found.source_end),
+                )
                 yield here["key"], there["key"], *spans, n_words, found.identity, here["low"] + found.start
 
     for side, name in (("here", "own"), ("there", "other")):
@@ -140,43 +149,63 @@ def _uncovered(occurrences: DataFrame, passages: DataFrame, rule: PassageRule) -
     """The occurrences of seeds that lie in none of the passages."""
     spans = passages.selectExpr("key AS holder", "first_word", "n_words").hint("shuffle_hash")
     inside = F.expr(f"key = holder AND position - first_word BETWEEN 0 AND n_words - {rule.seed_words}")
-    return occurrences.select("key", "position", "seed").join(spans, inside, "left_anti")
+    return occurrences.select("key", *_OCCURRENCE).join(spans, inside, "left_anti")
 
 
 @stored_step
 def _with_holders(waiting: DataFrame, seeds: DataFrame) -> DataFrame:
-    """By ``key``, all occurrences of the seeds that have a waiting one. Those that wait are ``open``."""
-    needed = seeds.join(waiting.select("seed").distinct().hint("shuffle_hash"), "seed", "left_semi")
-    flags = waiting.withColumn("open", F.lit(True)).hint("shuffle_hash")
-    flagged = needed.join(flags, ["key", "position", "seed"], "left").fillna(False, "open")
-    names = "position", "seed", "rank", "earlier", "open"
-    by_text = flagged.repartition("key").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("own"))
+    """By ``key``, the waiting occurrences, which are ``open``, and all those of their seeds in earlier texts."""
+    reach = waiting.groupBy("seed").agg(F.max("earlier").alias("reach"))
+    before = seeds.join(reach.hint("shuffle_hash"), "seed").where("rank < reach").select(*waiting.columns)
+    both = before.withColumn("open", F.lit(False)).union(waiting.withColumn("open", F.lit(True)))
+    flagged = both.repartition("key").groupBy(*waiting.columns).agg(F.max("open").alias("open"))
+    names = *_OCCURRENCE, "open"
+    by_text = flagged.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("own"))
     return by_text.select("key", *(f"own.{name}" for name in names))
 
 
+@stored_step
+def _texts_of(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(holders.select("key").hint("shuffle_hash"), "key", "left_semi")
+
+
 @stored_step
 def _chain_matches(matches: DataFrame, rule: PassageRule, min_span: int) -> DataFrame:
     """Chains of ``anchors``, counted from the starts of the ranges of words ``here`` and ``there`` around them."""
 
-    def chain(key: dict, source: dict, positions: list[int], source_positions: list[int]) -> Iterator[tuple]:
-        for whole in chain_anchors(zip(positions, source_positions), reward=2 * rule.min_words):
+    def chain(key: dict, source: dict, matched: bytes) -> Iterator[tuple]:
+        for whole in chain_anchors(_unpacked(matched), reward=2 * rule.min_words):
+            if whole[-1][0] - whole[0][0] < min_span:
+                continue
             steps = (max(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(whole))
             cuts = [number for number, step in enumerate(steps, 1) if step > 2 * _MARGIN_WORDS]
             for part in (whole[first:after] for first, after in pairwise([0, *cuts, len(whole)])):
                 if part[-1][0] - part[0][0] >= min_span:
                     low, source_low = (max(position - _MARGIN_WORDS, 0) for position in part[0])
                     high, source_high = (position + _MARGIN_WORDS for position in part[-1])
-                    anchors = [(here - low, there - source_low) for here, there in part]
+                    anchors = (np.array([*zip(*part)]).T - (low, source_low)).astype(">i4").tobytes()
                     yield (key, low, high), (source, source_low, source_high), anchors
 
+    # An anchor is one number while it is shuffled, and a pair's anchors reach Python as one string of bytes.
     pairs = (
-        matches.groupBy("key", "source")
-        .agg(F.expr("collect_list(struct(position AS here, source_position AS there)) AS anchors"))
-        .where(f"array_max(anchors.here) - array_min(anchors.here) >= {min_span}")
-        .select("key", "source", "anchors.here", "anchors.there")
+        matches.selectExpr("key", "source", "shiftleft(bigint(position), 32) + source_position AS anchor")
+        .groupBy("key", "source")
+        .agg(F.expr("sort_array(collect_list(anchor)) AS anchors"))
+        .where(f"shiftright(array_max(anchors), 32) - shiftright(array_min(anchors), 32) >= {min_span}")
     )
     place = f"struct<key: {KEY_TYPE}, low: int, high: int>"
-    return expand_rows(pairs, chain, f"here {place}, there {place}, anchors array<array<int>>")
+    return expand_rows(pairs, chain, f"here {place}, there {place}, anchors binary", _packed_rows)
+
+
+def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        anchors = (own.values.to_numpy().astype(">i8").tobytes() for own in batch["anchors"])
+        yield from zip(batch["key"].to_pylist(), batch["source"].to_pylist(), anchors)
+
+
+def _unpacked(anchors: bytes) -> list[Anchor]:
+    positions = np.frombuffer(anchors, ">i4").tolist()
+    return list(zip(positions[0::2], positions[1::2]))
 
 
 @stored_step
@@ -195,8 +224,8 @@ def _excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return expand_rows(texts.join(wanted.hint("shuffle_hash"), "key"), cut, f"place {place}, offset long, text binary")
 
 
-def _bytes(excerpt: dict, first_word: int, end_word: int) -> tuple[int, int]:
-    """Where a range of an excerpt's words starts and ends in the whole text."""
-    text = excerpt["text"]
-    start, after = (len(text) - len((text.split(None, word) + [b""])[word]) for word in (first_word, end_word))
-    return excerpt["offset"] + start, excerpt["offset"] + len(text[:after].rstrip())
+def _bytes(excerpt: dict, words_before: int, words_after: int) -> tuple[int, int]:
+    """Where an excerpt starts and ends in the whole text, without some words at either end."""
+    text, offset = excerpt["text"], excerpt["offset"]
+    rest, front = text.split(None, words_before)[-1], text.rsplit(None, words_after)[0]
+    return offset + len(text) - len(rest), offset + len(front)

@@ -32,6 +32,7 @@ def shared_seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
     """The ``key`` and word ``position`` of each occurrence of a ``seed`` that several of the binary texts hold.
 
     ``rank`` numbers a seed's occurrences from 0 by key and position, and ``earlier`` counts those in earlier texts.
+    If there are any, the first is at ``source_position`` in the text ``source``.
     """
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, shuffle_partitions(texts.sparkSession))
@@ -81,13 +82,17 @@ def _search(texts: DataFrame, shards: range, core_words: int, window: int) -> Da
         places, firsts = np.unique(_key_ranks(keys)[entries[order]] << 32 | cores["position"][order], return_index=True)
         cores, entries = cores.take(order[firsts]), entries[order[firsts]]
         rows, seeds, ranks, earlier = map(np.concatenate, zip(*_seeds(cores, places >> 32)))
-        columns = keys.take(entries[rows]), cores["position"][rows], seeds.view(np.int64), ranks, earlier
-        return pa.table(list(columns), names=["key", "position", "seed", "rank", "earlier"])
+        sources = pa.array(rows[np.arange(len(rows)) - ranks], mask=earlier == 0)
+        holders, positions = keys.take(entries), pa.array(cores["position"].copy())
+        own, first = ([holders.take(chosen), positions.take(chosen)] for chosen in (rows, sources))
+        names = ["key", "position", "source", "source_position", "seed", "rank", "earlier"]
+        return pa.table([*own, *first, seeds.view(np.int64), ranks, earlier], names=names)
 
     dealt = map_batches(texts, deal, f"shard int, keys array<{KEY_TYPE}>, counts array<int>, cores binary")
     tasks = min(len(shards), shuffle_partitions(texts.sparkSession))
     by_shard = dealt.repartitionById(max(tasks, 1), "shard").groupBy("shard")
-    return by_shard.applyInArrow(match, f"key {KEY_TYPE}, position int, seed long, rank long, earlier long")
+    places = f"key {KEY_TYPE}, position int, source {KEY_TYPE}, source_position int"
+    return by_shard.applyInArrow(match, f"{places}, seed long, rank long, earlier long")
 
 
 def _landmarks(words: Words, grams: np.ndarray, size: int, window: int) -> np.ndarray:
