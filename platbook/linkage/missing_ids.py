@@ -37,10 +37,11 @@ def recover_ids(properties: DataFrame, assessments: DataFrame) -> DataFrame:
 
 def closest_addresses(properties: DataFrame, assessments: DataFrame, max_edits: int = 3) -> DataFrame:
     """Take the parcel with the same ZIP and house number whose address needs the fewest edits, and count ties."""
+    # Addresses compress so well that Spark would take millions of them for small enough to broadcast.
     block = ["property_zip", "house"]
     wanted = materialize(_addressed(properties.where(F.isnull(PARCEL)), "seq"))
     known = _addressed(with_values(assessments, PARCEL), PARCEL)
-    known = materialize(rows_with_keys(known, wanted, *block))
+    known = materialize(rows_with_keys(known.hint("merge"), wanted, *block))
     matches = closest_texts(wanted, known, block, max_edits)
 
     # Many misspellings lead to the same set of addresses. One of them stands for all, by a digest of that set,
@@ -50,13 +51,14 @@ def closest_addresses(properties: DataFrame, assessments: DataFrame, max_edits:
         F.min("distance").cast("bigint").alias("edit_distance"), set_digest("match").alias("tie")
     )
     stand_ins = outcomes.groupBy(*block, "tie").agg(F.min("text").alias("text"))
-    tied_addresses = matches.join(stand_ins, spelling).selectExpr(*block, "match AS text", "tie")
+    tied_addresses = matches.join(stand_ins.hint("merge"), spelling).selectExpr(*block, "match AS text", "tie")
     parcels = (
-        splittable_join(known, tied_addresses, spelling)
+        splittable_join(known.hint("merge"), tied_addresses, spelling)
         .groupBy(*block, "tie")
         .agg(F.min(PARCEL).alias("matched_parcel_id"), F.count_distinct(PARCEL).alias("tied_parcels"))
     )
-    links = splittable_join(wanted, splittable_join(outcomes, parcels, [*block, "tie"]), spelling)
+    verdicts = splittable_join(outcomes.hint("merge"), parcels, [*block, "tie"])
+    links = splittable_join(wanted.hint("merge"), verdicts, spelling)
     return links.select("seq", "matched_parcel_id", "edit_distance", "tied_parcels")
 
 

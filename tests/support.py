@@ -145,6 +145,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def first_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark chooses before it has seen any rows."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_plans(monkeypatch, module) -> list[str]:
+    """A list that gets the :func:`first_plan` of each frame that the module stores from now on."""
+    plans, store = [], module.materialize
+
+    def noting(rows: DataFrame) -> DataFrame:
+        plans.append(first_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(module, "materialize", noting)
+    return plans
+
+
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in result.schema]
 

@@ -15,7 +15,7 @@ from platbook.operators.temporal import flag_nearby_dates
 from platbook.records import LATITUDE, LONGITUDE, PARCEL
 from platbook.spatial.neighbourhoods import nearby_foreclosures
 from tests import brute_force
-from tests.support import rows_of, sort_rows
+from tests.support import rows_of, sort_rows, stored_plans
 
 POINT = "struct<lat: double, lon: double>"
 
@@ -156,6 +156,24 @@ def test_a_block_of_similar_texts_costs_pairs_in_proportion_to_its_probes(spark,
     assert totals[1] < 2.5 * totals[0]
 
 
+@pytest.mark.parametrize("few", [0, 30])
+def test_large_blocks_give_the_closest_texts_without_broadcasting_signatures(spark, monkeypatch, few):
+    source, plans = random.Random(2), stored_plans(monkeypatch, edit_distance)
+    probes, targets = (
+        {(min(n % 4, 1), "".join(source.choices("abcé🏠", k=source.randrange(11)))) for n in range(count)}
+        for count in (300, 80)
+    )
+    expected = []
+    for block, text in probes:
+        distances = {match: brute_force.edit_distance(text, match) for other, match in targets if other == block}
+        smallest = min(3, *distances.values())
+        expected += [(block, text, match, found) for match, found in distances.items() if found == smallest]
+    frames = (literal_frame(spark, rows, "block int, text string") for rows in (probes, targets))
+    assert rows_of(closest_texts(*frames, ["block"], 3, few)) == sort_rows(expected)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "signature" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def foreclosure_counts(spark, sold: list[tuple], sites: list[tuple], dense: int) -> list[tuple]:
     """The counts for sales and foreclosures that are each given as (parcel, point, day)."""
     schema = f"trans_id int, {PARCEL} string, point {POINT}, sale_date date, price int"
