@@ -1,6 +1,9 @@
 """Running Python on Arrow batches of a bounded size, however long or short the rows are."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,22 @@ def byte_strings(data: bytes | np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
 
 
+def _releasing[Batch](task: Callable[[Iterator], Iterator[Batch]]) -> Callable[[Iterator], Iterator[Batch]]:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Spark keeps idle Python workers for later stages, and their allocators would each hold on to their peak.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator[Batch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def map_column(
     function: Callable[[pa.Array], Sequence], column: Column | str, result_type: str, max_bytes: int = MEGABYTE
 ) -> Column:
@@ -41,8 +60,9 @@ def map_column(
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
-    def in_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for result in map(function, by_size(arrays, max_bytes)):
+    @_releasing
+    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for result in map(function, by_size(batches, max_bytes)):
             yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     return F.arrow_udf(in_batches, data_type)(column)
@@ -55,6 +75,7 @@ def map_batches(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
+    @_releasing
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, max_bytes):
             yield pa.record_batch(list(function(batch)), schema=arrow_schema)
@@ -84,6 +105,7 @@ def expand_rows(
     def to_batch(results: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
 
+    @_releasing
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, size = [], 0
         for values in read(batches):
