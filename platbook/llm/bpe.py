@@ -27,6 +27,8 @@ from platbook.llm.vocabulary import Vocabulary
 _TEXT_PER_BATCH = 12 * MEGABYTE
 _PIECES_PER_REDUCTION = MEGABYTE // 2
 _DECODED_LEAF = 4_096
+# A seam mostly cuts a token, so a window of only the two tokens beside it would have to be encoded again.
+_SEAM_BYTES = 4
 
 
 class _Reduction:
@@ -58,7 +60,7 @@ class _Reduction:
 
     def join(self, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
         """Turn the encodings on both sides of each seam into that of the whole range."""
-        low, high = seams - 1, seams + 1
+        low, high = np.maximum(seams - _SEAM_BYTES, starts), np.minimum(seams + _SEAM_BYTES, ends)
         while len(seams):
             low, high = self.firsts[low], self.firsts[high - 1] + self.vocabulary.lengths[self.ids[high - 1]]
             first, last = self.ids[low], self.ids[high - 1]

@@ -34,6 +34,7 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs, self._merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_MERGE])
+        self._byte_merges = self._ranks(self.byte_ids.repeat(256), np.tile(self.byte_ids, 256))
 
     @classmethod
     def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Vocabulary":
@@ -58,18 +59,21 @@ class Vocabulary:
         """Make one merge in every window per round."""
         counts, results = ends - starts, []
         positions, _ = ranges(starts, counts)
-        ids = self.byte_ids[data[positions]]
-        ranks = self._ranks(ids, np.roll(ids, -1))
+        letters = data[positions].astype(np.int64)
+        ids, ranks = self.byte_ids[letters], self._byte_merges[letters << 8 | np.roll(letters, -1)]
         while len(counts):
             lasts = np.cumsum(counts) - 1
             ranks[lasts] = _NO_MERGE
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), lasts - counts + 1)
             merging = best >> 32 != _NO_MERGE
             stays, at = np.repeat(merging, counts), best[merging] & 0xFFFFFFFF
-            results.append((positions[~stays], ids[~stays]))
-            ids[at], stays[at + 1] = ranks[at], False
-            ranks[at - 1], ranks[at] = self._ranks(ids[at - 1], ids[at]), self._ranks(ids[at], ids[(at + 2) % len(ids)])
-            positions, ids, ranks, counts = positions[stays], ids[stays], ranks[stays], counts[merging] - 1
+            done = np.flatnonzero(~stays)
+            results.append((positions[done], ids[done]))
+            ids[at], stays[at + 1] = (merged := ranks[at]), False
+            before, after = ids[at - 1], ids.take(at + 2, mode="wrap")
+            ranks[at - 1], ranks[at] = self._ranks(before, merged), self._ranks(merged, after)
+            rest = np.flatnonzero(stays)
+            positions, ids, ranks, counts = positions[rest], ids[rest], ranks[rest], counts[merging] - 1
         return results
 
     def _merge_by_heap(self, data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:

@@ -87,3 +87,17 @@ def test_the_query_gives_the_digests_of_the_library(spark, supplied, vocabulary)
     encoded = [(doc_id, encode(text), text) for doc_id, text in supplied_rows(spark, supplied)]
     expected = [(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, ids, text in encoded]
     assert_same_rows(rows_of(queries.token_round_trip(spark, supplied)), expected)
+
+
+def test_a_seam_inside_a_short_word_is_repaired_in_one_go(vocabulary, monkeypatch):
+    windows, merge = [], vocabulary.merge
+
+    def noting(data, starts, ends):
+        windows.append(int((ends - starts).max()))
+        return merge(data, starts, ends)
+
+    monkeypatch.setattr(vocabulary, "merge", noting)
+    words = ["zzthezqx", "qxtionzq", "zqxingqz"]
+    expected = list(map(library_encoder(vocabulary), words))
+    assert encode_texts(pa.array(words), vocabulary, CLASSES).to_pylist() == expected
+    assert windows == [2, 4, 8]
