@@ -3,6 +3,7 @@
 import csv
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from platbook.operators.frames import literal_frame
@@ -12,8 +13,9 @@ from platbook.storage import table_store
 from platbook.storage.csv_export import read_csv, with_line_numbers, write_csv
 from platbook.storage.folders import Location
 from platbook.storage.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
+from platbook.storage.slice_store import SliceStore
 from platbook.storage.table_store import Append, Merge, Replace, TableStore
-from tests.support import hot_keys_from, rows_of
+from tests.support import first_plan, hot_keys_from, rows_of, settings
 
 AWKWARD = ['say "hi"', '"', "a,b", "back\\slash\\", '\\"', "  pad ", "Peña 🏠", "a\nb", "cr\rcrlf\r\n", "#1", "NA", None]
 
@@ -111,6 +113,22 @@ def test_a_large_zip_is_written_by_several_tasks_and_stays_in_order(spark, tmp_p
     assert rows_of(numbered.selectExpr("zip", "id - line_no").distinct()) == [("00001", 0), ("00002", 2900)]
 
 
+def test_records_are_numbered_without_being_shuffled(spark, tmp_path):
+    zips, folder = ZipSelection.of(spark, "00001"), Location(spark, str(tmp_path))
+    write_csv(spark.range(1, 50_001).selectExpr("id", "'00001' AS property_zip"), ["id"], ["id"], folder, zips)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        numbered = with_line_numbers(read_csv(folder, "id bigint", zips), ["id"])
+        assert "hashpartitioning" not in first_plan(numbered)
+        assert numbered.where("id = line_no").count() == 50_000
+
+
+def test_slices_are_stored_with_zstandard(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "'00001' AS zip")
+    SliceStore(spark, str(tmp_path)).write("numbers", rows, ZipSelection.of(spark, "00001"), run_no=1)
+    (path,) = (tmp_path / "numbers" / "zip=00001").glob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_rerun_empties_any_number_of_zips_with_a_few_jobs(spark, tmp_path):
     codes, folder = [f"{number:05d}" for number in range(30)], Location(spark, str(tmp_path / "csv"))
     zips, rows = ZipSelection.of(spark, *codes), literal_frame(spark, enumerate(codes), "id int, property_zip string")
