@@ -4,8 +4,9 @@ import pytest
 
 from platbook.jobs.export import export_slices
 from platbook.jobs.slicing import refresh_slices, store_slices
+from platbook.plans import slicing
 from platbook.plans.slicing import Slices
-from platbook.records import RECORD_TABLES
+from platbook.records import LOCATING_TABLES, RECORD_TABLES
 from platbook.sources.data_folder import DataFolder
 from platbook.sources.worklist import ZipSelection
 from platbook.storage.slice_store import SliceStore
@@ -16,7 +17,7 @@ from platbook.updates.panel_refresh import PANEL, refresh_panel, store_panel
 from platbook.updates.quarantine import REJECTED_LINES
 from platbook.updates.record_updates import apply_updates, current_records, start_from
 from tests.odd_records import line, member_name
-from tests.support import assert_matches_sql, rows_of, table
+from tests.support import assert_matches_sql, rows_of, stored_plans, table
 
 
 @pytest.fixture
@@ -94,3 +95,14 @@ def test_a_refresh_rewrites_just_the_slices_that_a_moved_parcel_changes(spark, l
     assert rewritten == [*(("00001", name) for name in changed), ("00002", "asmt_main"), ("00002", "row_id_list")]
     wanted = Slices(current_records(tables), zips)
     assert all(rows_of(slices.read(name, zips)) == rows_of(wanted[name]) for name in changed)
+
+
+def test_a_refresh_works_out_each_key_list_once(spark, data, store, tmp_path, monkeypatch):
+    zips, slice_dir = ZipSelection.of(spark, "01234"), str(tmp_path / "slices")
+    store_slices(data, zips, SliceStore(spark, slice_dir, store))
+    store.commit()
+    fewer = dict(data) | {"asmt_sale": data["asmt_sale"].where("seq % 2 = 0")}
+    key_lists, slices = stored_plans(monkeypatch, slicing), SliceStore(spark, slice_dir, store)
+    refresh_slices(fewer, zips, slices)
+    assert len(key_lists) == len(LOCATING_TABLES)
+    assert rows_of(slices.finished().where("run_no > 1"), "table_name") == [("asmt_sale",)]
