@@ -22,4 +22,4 @@ def fit_labelled_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
 def fit_labelled_bands(docs: DataFrame, data_dir: str) -> CompressionBands:
     """Fit compression bands to the documents, sparing those of the folder that its labels mark as clean."""
     labelled, labels = (read_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
-    return fit_bands(docs, labelled.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    return fit_bands(docs, labelled, clean_ids=labels.where("quality = 1").select("doc_id"))

@@ -4,11 +4,12 @@ import random
 import zstandard
 
 import corpus_pipeline
-from platbook.llm import queries
+from platbook.llm import quality, queries
 from platbook.llm.quality import CompressionBands, fit_bands, judge_quality
+from platbook.llm.tables import fit_labelled_bands
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, supplied_rows
-from tests.support import assert_same_rows, rows_of, supplied_data
+from tests.support import assert_same_rows, first_plan, rows_of, shuffled_into, supplied_data
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -69,3 +70,18 @@ def test_the_query_and_the_pipeline_reject_most_junk_that_passes_the_base_rules(
     assert junk.count((False,)) > len(junk) / 2
     staged = corpus_pipeline.drop_low_quality(spark, docs, supplied)
     assert rows_of(staged, "doc_id") == rows_of(judged.where("kept"), "doc_id")
+
+
+def test_texts_are_not_shuffled_to_meet_their_labels(spark, supplied, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{supplied}/{name}.parquet") for name in ("documents", "labels"))
+    expected = fit_bands(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    plans, map_batches = [], quality.map_batches
+
+    def noting(texts, *arguments):
+        plans.append(first_plan(texts))
+        return map_batches(texts, *arguments)
+
+    monkeypatch.setattr(quality, "map_batches", noting)
+    with shuffled_into(spark, 4):
+        assert fit_labelled_bands(docs, supplied) == expected
+    assert plans and not any("Exchange" in plan for plan in plans)
