@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that still occurs more than once, and drop documents that this empties."""
+    """Cut out every run of 50 words or 400 bytes that still occurs more than once, and drop emptied documents."""
     return corpus.cut_repeats(docs)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platbook.llm.jaccard_join import Similarity, jaccard_components
 from platbook.llm.quality import CompressionBands, quality_signals
-from platbook.llm.repeats import MIN_REPEAT_BYTES, repeated_spans
+from platbook.llm.repeats import MIN_REPEAT_BYTES, MIN_REPEAT_WORDS, repeated_spans
 from platbook.llm.spans import cut_spans
 from platbook.llm.stages import text_key, with_findings
 from platbook.llm.toxicity import THRESHOLD, ClassifierChain
@@ -38,13 +38,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select(docs["*"])
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
-    """Cut every long repeated string out of the texts, to the border of a character, and update any ``n_chars``.
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, min_words: int | None = MIN_REPEAT_WORDS
+) -> DataFrame:
+    """Cut every long repeat out of the texts, to the border of a character, and update any ``n_chars``.
+
+    A repeat is long if it has ``min_bytes`` bytes or ``min_words`` words; with None, only its bytes count.
 
     A row goes if nothing but white space is left of its text. Rows without repeats, among them those with a null
     or empty text, stay as they are.
     """
-    found, spans = with_findings(docs, repeated_spans(docs, min_bytes), "spans")
+    found, spans = with_findings(docs, repeated_spans(docs, min_bytes, min_words=min_words), "spans")
     rest = cut_spans("text", spans, whole_characters=True)["kept"].cast("string")
     cut = found.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(rest))
     cut = cut.where(spans.isNull() | F.col("text").rlike(r"\S"))

@@ -11,6 +11,8 @@ is built by prefix-free parsing, in shards that never separate equal windows:
 4. A core with too many different pieces for one task is cut again, into smaller pieces with longer cores.
 
 Windows are compared byte by byte. Copies of a piece are recognised by two 64-bit hashes.
+
+Runs of a number of words are found in the same way, in texts that are spelled with a 64-bit hash for each word.
 """
 
 from collections.abc import Iterator
@@ -23,17 +25,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from platbook.llm.arrays import distinct, minimizers, opens_run, ranges
-from platbook.llm.batches import as_bytes, expand_rows, map_batches
+from platbook.llm.batches import as_bytes, byte_strings, expand_rows, map_batches
 from platbook.llm.prefix_free import suffix_order
 from platbook.llm.spans import cut_spans
-from platbook.llm.stages import keyed_texts, stored_step, with_findings
-from platbook.llm.words import TextBuffer
+from platbook.llm.stages import KEY_TYPE, keyed_texts, stored_step, with_findings
+from platbook.llm.words import TextBuffer, Words
+from platbook.operators.frames import union_all
 from platbook.storage.scratch import materialize
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 PIECES_PER_CORE = 2_048
 
 _ANCHOR_BYTES = 8
+_WORD_BYTES = 8
 _PIECE_TYPE = "struct<core: bigint, digest: bigint>"
 _REFINEMENT = 15
 _COMPARED_BYTES = 1 << 22
@@ -54,7 +59,10 @@ def remove_repeats(
 
 @stored_step
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, pieces_per_core: int = PIECES_PER_CORE
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    pieces_per_core: int = PIECES_PER_CORE,
+    min_words: int | None = None,
 ) -> DataFrame:
     """For the ``key`` of each text with repeats, the byte ``spans`` that they cover; these may overlap.
 
@@ -62,15 +70,53 @@ def repeated_spans(
     but never runs across the end of a text. All its occurrences count, the first too. Every row is a text, whatever
     its id, so repeated rows repeat each other. Null, empty and short texts have no repeats, and long ones are
     searched whole. ``pieces_per_core`` bounds what one task must hold, and never changes the result.
+
+    With ``min_words``, a run of that many words that also starts anywhere else is a repeat too, however few bytes it
+    has and whatever white space stands between its words.
     """
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"repeats must be at least {_ANCHOR_BYTES} bytes long")
-    texts = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
-    texts = texts.select("key", F.col("text").cast("binary"), F.lit(1).alias("copies"))
-    runs = _repeated_windows(texts, min_bytes, (min_bytes - _ANCHOR_BYTES) // 2 + 1, pieces_per_core)
+    if min_words is not None and min_words < 1:
+        raise ValueError("repeats must be at least one word long")
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    by_length = {min_bytes: [texts.withColumn("in_words", F.lit(False))]}
+    if min_words:
+        spelled = map_batches(texts, _spell_words, f"key {KEY_TYPE}, text binary")
+        by_length.setdefault(min_words * _WORD_BYTES, []).append(spelled.withColumn("in_words", F.lit(True)))
+    spans = union_all(_covered(union_all(parts), length, pieces_per_core) for length, parts in by_length.items())
+    if min_words:
+        spans = materialize(spans)
+        spans = spans.where("NOT in_words").drop("in_words").union(_in_bytes(spans.where("in_words"), texts, min_words))
+    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _covered(texts: DataFrame, length: int, pieces_per_core: int) -> DataFrame:
+    """The ``start`` and ``end`` of what each run of repeated windows covers, by ``key`` and ``in_words``."""
+    texts = texts.where(F.length("text") >= length).selectExpr("struct(key, in_words) AS key", "text", "1 AS copies")
+    runs = _repeated_windows(texts, length, (length - _ANCHOR_BYTES) // 2 + 1, pieces_per_core)
     start = F.col("start").cast("long")
-    span = F.struct(start.alias("start"), (start + F.col("windows") + (min_bytes - 1)).alias("end"))
-    return runs.groupBy("key").agg(F.collect_set(span).alias("spans"))
+    return runs.select("key.*", start.alias("start"), (start + F.col("windows") + (length - 1)).alias("end"))
+
+
+def _spell_words(batch: pa.RecordBatch) -> tuple:
+    words = Words(as_bytes(batch["text"]))
+    return batch["key"], byte_strings(words.hashes.tobytes(), np.append(words.firsts, len(words.hashes)) * _WORD_BYTES)
+
+
+def _in_bytes(spans: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """For the spans of spelled texts that hold ``min_words`` whole words, where those words stand in the texts."""
+
+    def locate(batch: pa.RecordBatch) -> tuple:
+        words = Words(as_bytes(batch["text"]))
+        owners = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
+        first, after = (words.firsts[owners] + part.to_numpy() for part in batch["runs"].flatten().flatten())
+        origins = words.text_starts[owners]
+        return batch["key"].take(owners), words.starts[first] - origins, words.ends[after - 1] - origins
+
+    first, after = F.ceil(F.col("start") / _WORD_BYTES), F.floor(F.col("end") / _WORD_BYTES)
+    runs = F.collect_set(F.struct(first, after)).alias("runs")
+    wanted = spans.where(after - first >= min_words).groupBy("key").agg(runs)
+    return map_batches(texts.join(wanted.hint("shuffle_hash"), "key"), locate, f"key {KEY_TYPE}, start long, end long")
 
 
 def _repeated_windows(texts: DataFrame, length: int, stride: int, pieces_per_core: int) -> DataFrame:

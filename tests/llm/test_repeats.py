@@ -1,5 +1,7 @@
 import hashlib
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from platbook.llm import queries
 from platbook.llm.arrays import ranges
 from platbook.llm.prefix_free import Parse, suffix_order
-from platbook.llm.repeats import remove_repeats
+from platbook.llm.repeats import remove_repeats, repeated_spans
 from platbook.llm.words import TextBuffer
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, supplied_rows
@@ -59,6 +61,24 @@ def test_crowded_cores_are_cut_again_with_the_same_result(spark):
     assert_same_rows(removed(spark, rows, 70, 4), brute_force.without_repeats(rows, 70))
 
 
+def test_repeated_runs_of_words_are_those_of_the_plain_definition(spark):
+    chance, size = random.Random(3), 9
+    rows = [(number, "".join(chance.choices(["a ", "é\n", "a  ", "word "], k=number))) for number in range(70)]
+    windows = [
+        (doc_id, tuple(word[0] for word in words[first : first + size]), words[first], words[first + size - 1])
+        for doc_id, words in ((doc_id, list(re.finditer(rb"\S+", text.encode()))) for doc_id, text in rows)
+        for first in range(len(words) - size + 1)
+    ]
+    seen = Counter(run for _, run, _, _ in windows)
+    expected = [(doc_id, first.start(), last.end()) for doc_id, run, first, last in windows if seen[run] > 1]
+    found = repeated_spans(documents(spark, rows), min_words=size).selectExpr("key.doc_id", "inline(spans)").collect()
+
+    def covered(spans) -> set[tuple[int, int]]:
+        return {(doc_id, offset) for doc_id, start, end in spans for offset in range(start, end)}
+
+    assert 0 < len(expected) < len(windows) and covered(found) == covered(expected)
+
+
 def test_the_query_gives_the_digests_of_the_plain_definition(spark):
     data_dir = supplied_data("sf0.001")
     expected = [
