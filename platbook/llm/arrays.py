@@ -47,6 +47,25 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[opens_run(ordered)]
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The indexes that sort some whole numbers from 0 up, equal ones in their given order.
+
+    Each index is sorted along in the low bits of its number, which is several times quicker than ``argsort``.
+    """
+    index_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    both = values.astype(np.uint64)
+    both >>= lost_bits
+    both <<= index_bits
+    both |= np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    both &= (1 << index_bits) - 1
+    order = both.view(np.int64)
+    if lost_bits and ((ordered := values[order])[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
 def minimizers(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Let each window of ``width`` values choose the leftmost of them with the lowest hash.
 

@@ -44,8 +44,8 @@ class FenwickMaximum:
         self._nodes = [_NO_CHAIN] * (size + 1)
 
     def offer(self, position: int, entry: tuple[float, int]) -> None:
-        node, nodes = position + 1, self._nodes
-        while node < len(nodes) and nodes[node] < entry:
+        node, nodes, size = position + 1, self._nodes, len(self._nodes)
+        while node < size and nodes[node] < entry:
             nodes[node] = entry
             node += node & -node
 
@@ -64,12 +64,12 @@ def chain_anchors(anchors: Iterable[Anchor], reward: float) -> Iterator[list[Anc
     A chain earns ``reward`` per anchor and pays 1 for each word that it advances in either text. That cost splits
     into a part of each end, so the best predecessor is a prefix maximum over positions in the second text.
     """
-    ordered = sorted(anchors)
+    ordered = sorted(dict.fromkeys(anchors))
     if ordered and all(a < c and b < d and c - a + d - b < reward for (a, b), (c, d) in pairwise(ordered)):
         # Every step gains, as it does between copies, so there is nothing to choose.
         yield ordered
         return
-    ordered = sorted(set(ordered), key=lambda anchor: (anchor[0], -anchor[1]))
+    ordered.sort(key=lambda anchor: (anchor[0], -anchor[1]))
     columns = sorted({there for _, there in ordered})
     tree, scores, predecessors = FenwickMaximum(len(columns)), [], []
     for number, (here, there) in enumerate(ordered):
@@ -168,6 +168,10 @@ def _wavefronts(words: list, source: list) -> Iterator[dict[int, int]]:
         yield front
         previous, front = front, {}
         for shift, reached in previous.items():
-            for diagonal, start in ((shift - 1, reached + 1), (shift, reached + 1), (shift + 1, reached)):
-                if start <= size and start + diagonal <= source_size and start > front.get(diagonal, -1):
-                    front[diagonal] = start
+            if size > reached >= front.get(shift - 1, -1):
+                front[shift - 1] = reached + 1
+            if reached + shift < source_size:
+                if size > reached >= front.get(shift, -1):
+                    front[shift] = reached + 1
+                if reached > front.get(shift + 1, -1):
+                    front[shift + 1] = reached

@@ -3,7 +3,8 @@
 A stock phrase can have a tenth of the corpus as its holders, so they are not aligned pair by pair. Each occurrence
 carries its *context*, a byte for each word around it. Contexts meet through an index of their word triples, of which
 a passage leaves a known number intact, and only those that share enough are aligned. A context whose triples all
-holders have, such as that of a word said over and over, is looked up by its rarer words instead.
+holders have, such as that of a word said over and over, is looked up by its rarer words instead. The holders of
+a rare seed are too few to be worth an index, and all meet.
 """
 
 import numpy as np
@@ -11,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.llm.arrays import opens_run, ranges, run_starts
-from platbook.llm.batches import as_bytes, byte_strings, map_batches
+from platbook.llm.arrays import mix, opens_run, ranges, run_starts, stable_order
+from platbook.llm.batches import as_bytes, map_batches
+from platbook.llm.occurrences import BLOCKS, OCCURRENCE, key_column, key_ranks, packed_by, to_blocks, unpacked
 from platbook.llm.stages import KEY_TYPE, stored_step
 from platbook.llm.words import Words
 from platbook.session import shuffle_partitions
@@ -24,61 +26,89 @@ _PAIRS_IN_CACHE = 2_000
 _RARE_TRIPLES = 4
 # A context whose triples lead to more holders than this may be cheaper to look up by its words.
 _MANY_MEETINGS = 200
+# Indexing a context costs about as much as comparing this many pairs.
+_PAIRS_PER_CONTEXT = 8
+# What the index lists for all holders of a rare seed. It sorts between the words and the triples.
+_ANY_CONTEXT = 1 << 16
 _COPY_BITS = 7
 _ROW = 0xFFFFFFFF
 
 
 @stored_step
 def next_holders(
-    seeds: DataFrame, texts: DataFrame, min_words: int, min_identity: float, count: int, exacting: bool = False
+    seeds: DataFrame,
+    texts: DataFrame,
+    text_shards: int,
+    min_words: int,
+    min_identity: float,
+    count: int,
+    exacting: bool = False,
 ) -> DataFrame:
     """Match each ``open`` occurrence with the first ``count`` earlier ones whose context aligns with its own.
 
-    ``seeds`` has a row per ``key``, with arrays of ``position``, ``seed``, ``rank``, ``earlier`` and ``open``. An
-    occurrence that gets fewer matches has been held against all earlier holders of its seed. An ``exacting`` search
-    spends two bytes on a word, so that a large ``count`` is not filled with words that only look alike.
+    ``seeds`` and the result are blocks of occurrences. An occurrence that gets fewer matches has been held against
+    all earlier holders of its seed; of any other, the last match is still ``open``. An ``exacting`` search spends
+    two bytes on a word, so that a large ``count`` is not filled with words that only look alike.
     """
     letter = np.dtype(np.uint16 if exacting else np.uint8)
     low_bits = 8 * (letter.itemsize - 1)
+    record = np.dtype([("occurrence", OCCURRENCE), ("context", letter, 2 * min_words)])
     tasks = shuffle_partitions(seeds.sparkSession)
-    n_shards = max((seeds.agg(F.sum(F.size("open"))).first()[0] or 0) // _OCCURRENCES_PER_SHARD, tasks)
+    n_shards = max((seeds.agg(F.sum("size")).first()[0] or 0) // _OCCURRENCES_PER_SHARD, tasks)
+
+    def by_text(blocks: pa.Table) -> pa.Table:
+        own = unpacked(blocks["occurrences"])
+        firsts, sizes, packed = packed_by(key_ranks(own["key"]), own)
+        return pa.table([key_column(own["key"][firsts]), sizes, packed], ["key", "size", "occurrences"])
 
     def describe(batch: pa.RecordBatch) -> tuple:
         words = Words([text.lower() for text in as_bytes(batch["text"])])
         firsts = words.firsts + min_words * np.arange(len(batch))
         letters = np.zeros(len(words.hashes) + min_words * (len(batch) + 1), letter)
         letters[ranges(firsts + min_words, words.counts)[0]] = np.maximum(words.hashes >> 56 - low_bits, 1 << low_bits)
-        owners = np.repeat(np.arange(len(batch)), batch["position"].value_lengths())
-        positions, *rest = (batch[name].flatten() for name in ("position", "seed", "rank", "earlier", "open"))
-        contexts = np.lib.stride_tricks.sliding_window_view(letters, 2 * min_words)[firsts[owners] + positions]
-        packed = byte_strings(contexts.tobytes(), np.arange(len(owners) + 1) * 2 * min_words * letter.itemsize)
-        return batch["key"].take(owners), positions, *rest, packed
+        own, contexts = unpacked(batch["occurrences"]), np.lib.stride_tricks.sliding_window_view(letters, 2 * min_words)
+        rows = np.empty(len(own), record)
+        rows["occurrence"], rows["context"] = own, contexts[np.repeat(firsts, batch["size"]) + own["position"]]
+        homes = mix(_seed_numbers(own)) % n_shards
+        firsts, _, packed = packed_by(homes, rows)
+        return homes[firsts].astype(np.int32), packed
 
     def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("seed", "ascending"), ("rank", "ascending")])
-        contexts = np.frombuffer(b"".join(shard["context"].to_numpy()), letter).reshape(len(shard), -1)
-        wanted = shard["earlier"].to_numpy() * shard["open"].to_numpy()
-        own, other = _matches(contexts, run_starts(opens_run(shard["seed"].to_numpy())), wanted, min_identity, count)
-        columns = [shard[name].take(rows) for rows in (own, other) for name in ("key", "position")]
-        return pa.table([shard["seed"].take(own), *columns], ["seed", "key", "position", "source", "source_position"])
+        rows = unpacked(shard["described"], record)
+        # A seed is numbered by its first occurrence, so with the rank this orders them all, and repeated rows coincide.
+        numbers = _seed_numbers(rows["occurrence"]) + rows["occurrence"]["rank"].astype(np.uint64)
+        rows = rows.take(np.unique(numbers, return_index=True)[1])
+        held = rows["occurrence"]
+        firsts, wanted = run_starts(opens_run(_seed_numbers(held))), held["earlier"].astype(np.int64) * held["open"]
+        own, other = _matches(rows["context"].copy(), firsts, wanted, min_identity, count)
+        order = np.argsort(own, kind="stable")
+        matches, sources = held[own[order]], held[other[order]]
+        matches["source"], matches["source_position"] = sources["key"], sources["position"]
+        matches["open"] = np.arange(len(own)) - run_starts(opens_run(own[order])) == count - 1
+        return to_blocks(matches, text_shards)
+
+    wanted = seeds.groupBy("text_shard").applyInArrow(by_text, f"key {KEY_TYPE}, size long, occurrences binary")
+    described = map_batches(texts.join(wanted.hint("shuffle_hash"), "key"), describe, "shard int, described binary")
+    return described.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(search, BLOCKS)
+
 
-    schema = f"key {KEY_TYPE}, position int, seed long, rank long, earlier long, open boolean, context binary"
-    described = map_batches(texts.join(seeds.hint("shuffle_hash"), "key"), describe, schema)
-    dealt = described.withColumn("shard", F.pmod("seed", F.lit(n_shards)).cast("int")).repartitionById(tasks, "shard")
-    schema = f"seed long, key {KEY_TYPE}, position int, source {KEY_TYPE}, source_position int"
-    return dealt.groupBy("shard").applyInArrow(search, schema)
+def _seed_numbers(occurrences: np.ndarray) -> np.ndarray:
+    return occurrences["seed_shard"].astype(np.uint64) << 32 | occurrences["seed"].astype(np.uint64)
 
 
 def _matches(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_identity: float, count: int) -> tuple:
     """Pairs of a row and the first ``count`` that align with it, of the ``wanted`` rows from its ``firsts`` on."""
     size, short = len(contexts), (contexts >> 8 * (contexts.itemsize - 1)).astype(np.uint8)
     index, entries, needed = _lookups(contexts, short, firsts, wanted, min_identity)
-    missing, found, low, high = np.full(size, count), [np.empty((2, 0), np.int64)], 0, count
-    while len(entries):
-        rows = entries & _ROW
-        bounds = (entries - rows + firsts[rows] + rank for rank in (low, np.minimum(high, wanted[rows])))
-        starts, ends = (np.searchsorted(index, bound) for bound in bounds)
-        lengths = ends - starts
+    missing, found, high = np.full(size, count), [np.empty((2, 0), np.int64)], count
+    bases, limits = (entries & ~_ROW) + firsts[entries & _ROW], wanted[entries & _ROW]
+    askers, reached = entries & _ROW, _places_in(index, bases)
+    while len(askers):
+        bounds = bases + np.minimum(high, limits)
+        met = np.flatnonzero(index[reached] < bounds)
+        rows, starts = askers[met], reached[met]
+        reached[met] = _places_in(index, bounds[met])
+        lengths = reached[met] - starts
         parts = np.cumsum(lengths)[run_starts(opens_run(rows))] // _PAIRS_AT_ONCE
         for part in np.split(np.arange(len(rows)), np.flatnonzero(opens_run(parts))[1:]):
             places, owners = ranges(starts[part], lengths[part])
@@ -91,11 +121,18 @@ def _matches(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_i
             pairs = pairs[:, np.arange(pairs.shape[1]) - run_starts(opens_run(pairs[0])) < missing[pairs[0]]]
             missing -= np.bincount(pairs[0], minlength=size)
             found.append(pairs)
-        entries = entries[(missing[rows] > 0) & (wanted[rows] > high)]
-        low, high = high, 4 * high
+        left = np.flatnonzero((missing[askers] > 0) & (limits > high))
+        askers, bases, limits, reached, high = askers[left], bases[left], limits[left], reached[left], 4 * high
     return tuple(np.concatenate(found, axis=1))
 
 
+def _places_in(index: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where the values belong in the index. They are searched in order, which keeps it in the processor's cache."""
+    order, places = np.argsort(values), np.empty(len(values), np.int64)
+    places[order] = np.searchsorted(index, values[order])
+    return places
+
+
 def _lookups(
     contexts: np.ndarray, short: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, min_identity: float
 ) -> tuple:
@@ -103,17 +140,20 @@ def _lookups(
     size, min_words = len(contexts), contexts.shape[1] // 2
     intact = _intact(3, min_words, min_identity)
     needed = min(_RARE_TRIPLES, intact)
-    index, entries, holders = _rare_triples(short, firsts, wanted, intact, needed)
+    is_rare = (np.bincount(firsts, wanted) <= _PAIRS_PER_CONTEXT * np.bincount(firsts))[firsts]
+    rows, unindexed = np.flatnonzero(~is_rare), _ANY_CONTEXT << 32 | np.flatnonzero(is_rare)
+    index, entries, holders = _rare_triples(short[rows], rows, firsts, wanted, intact, needed)
     meetings = np.bincount(entries & _ROW, holders, size)
+    index, entries = np.append(unindexed, index), np.append(unindexed, entries)
     costly = meetings > _MANY_MEETINGS
     if not costly.any():
-        return index, entries, np.full(size, needed)
+        return index, entries, np.where(is_rare, 1, needed)
 
     rows = np.flatnonzero(np.bincount(firsts, costly)[firsts])
     word_index, words, holders = _rare_words(contexts[rows], rows, firsts, _intact(1, min_words, min_identity))
     by_word = costly & (np.bincount(words & _ROW, holders, size) * needed < meetings)
     entries = np.concatenate([words[by_word[words & _ROW]], entries[~by_word[entries & _ROW]]])
-    return np.concatenate([word_index, index]), entries, np.where(by_word, 1, needed)
+    return np.concatenate([word_index, index]), entries, np.where(by_word | is_rare, 1, needed)
 
 
 def _intact(run: int, min_words: int, min_identity: float) -> int:
@@ -121,7 +161,9 @@ def _intact(run: int, min_words: int, min_identity: float) -> int:
     return max(min_words - run + 1 - int(run * min_words * (1 - min_identity) + 1e-9), 1)
 
 
-def _rare_triples(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, intact: int, needed: int) -> tuple:
+def _rare_triples(
+    contexts: np.ndarray, rows: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, intact: int, needed: int
+) -> tuple:
     """All triples in order, each above its row's number; row by row those to look up; and their earlier holders.
 
     A row that shares ``intact`` triples with another still shares ``needed`` without its commonest ones. The copies
@@ -131,18 +173,18 @@ def _rare_triples(contexts: np.ndarray, firsts: np.ndarray, wanted: np.ndarray,
     triples *= (contexts[:, :-2] > 0) & (contexts[:, 2:] > 0)
     triples <<= _COPY_BITS
     triples.sort(axis=1)
-    index = (triples.astype(np.int64) << 32 | np.arange(len(contexts))[:, None])[triples > 0]
+    index = (triples.astype(np.int64) << 32 | rows[:, None])[triples > 0]
     again = np.flatnonzero(~opens_run(index))
     numbers = np.arange(len(again))
     index[again] |= np.minimum(numbers - run_starts(opens_run(again - numbers)) + 1, (1 << _COPY_BITS) - 1) << 32
     index.sort()
 
-    rows = index.astype(np.int32)
+    rows = index & _ROW
     shared = np.flatnonzero(~opens_run(index - rows + firsts[rows]))
     rows, numbers = rows[shared], np.arange(len(shared))
     before = numbers - run_starts(opens_run(shared - numbers)) + 1
-    hopeful = np.flatnonzero(((np.bincount(rows, minlength=len(contexts)) >= intact) & (wanted > 0))[rows])
-    hopeful = hopeful[np.argsort((rows[hopeful].astype(np.int64) << 32) - before[hopeful])]
+    hopeful = np.flatnonzero(((np.bincount(rows, minlength=len(firsts)) >= intact) & (wanted > 0))[rows])
+    hopeful = hopeful[stable_order((rows[hopeful] + 1) * len(index) - before[hopeful])]
     rare = hopeful[np.arange(len(hopeful)) - run_starts(opens_run(rows[hopeful])) >= intact - needed]
     return index, index[shared[rare]], before[rare]
 
@@ -152,15 +194,18 @@ def _rare_words(contexts: np.ndarray, rows: np.ndarray, firsts: np.ndarray, inta
 
     A row's commonest words are left out as long as they are too few, or too close together, to be a passage.
     """
-    index, places = np.unique(contexts.astype(np.int64) << 32 | rows[:, None], return_inverse=True)
+    order = np.argsort(contexts, axis=None, kind="stable")
+    index, places = (contexts.astype(np.int64) << 32 | rows[:, None]).take(order), np.empty(contexts.shape, np.int64)
+    places.put(order, np.cumsum(is_new := opens_run(index)) - 1)
+    index = index.compress(is_new)
     owners = index & _ROW
     before = (np.arange(len(index)) - run_starts(opens_run(index - owners + firsts[owners]))) * (index > _ROW)
-    holders, half = before[places], contexts.shape[1] // 2
+    holders, half = before.astype(np.int32).take(places), contexts.shape[1] // 2
     of_both_ends = np.minimum(np.maximum.accumulate(holders[:, : half + 1], axis=1), holders[:, half - 1 :])
     limits = np.zeros(len(firsts), np.int64)
     limits[rows] = np.minimum(of_both_ends.max(axis=1), np.sort(holders, axis=1)[:, -intact])
     rare = np.flatnonzero((before > 0) & (before <= limits[owners]))
-    rare = rare[np.argsort(owners[rare])]
+    rare = rare[stable_order(owners[rare])]
     return index, index[rare], before[rare]
 
 

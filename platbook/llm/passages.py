@@ -11,7 +11,7 @@
 Whatever is reported has been aligned word by word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,19 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.llm.arrays import opens_run, stable_order
 from platbook.llm.batches import expand_rows
 from platbook.llm.chaining import Anchor, align_chain, chain_anchors
 from platbook.llm.holders import next_holders
+from platbook.llm.occurrences import BLOCKS, key_column, key_ranks, key_records, text_shard, to_blocks, unpacked
 from platbook.llm.seeds import shared_seeds
 from platbook.llm.spans import covered_bytes, cut_spans
 from platbook.llm.stages import KEY_TYPE, keyed_texts, stored_step, with_findings
 from platbook.llm.words import Words
+from platbook.storage.scratch import scratch_folder, scratch_scope
 
 _MARGIN_WORDS = 64
 # How many further holders an occurrence is aligned with at first, and by what factor that grows while it stays open.
 _FIRST_HOLDERS = 2
 _GROWTH = 32
-_OCCURRENCE = ["position", "seed", "rank", "earlier"]
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,10 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     findings = mentions.groupBy("key").agg(F.struct(*collected).alias("found"))
 
     texts, found = with_findings(docs.select("doc_id", "text"), findings, "found")
-    return texts.withColumn("rest", cut_spans("text", found["cut"])).select(
+    is_cut = F.size(found["cut"]) > 0
+    return texts.withColumn("rest", cut_spans(F.when(is_cut, F.col("text")), found["cut"])).select(
         "doc_id",
-        F.when(F.col("text").isNotNull(), F.col("rest.kept").cast("string")).alias("text"),
+        F.when(is_cut, F.col("rest.kept").cast("string")).otherwise(F.col("text").cast("string")).alias("text"),
         "rest.removed",
         F.coalesce(F.sort_array(found["source_id"]), F.array()).alias("source_ids"),
         covered_bytes(found["span"]).alias("n_shared"),
@@ -95,24 +98,34 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     ones are searched whole.
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    seeds = shared_seeds(texts, rule.seed_words, rule.window)
-    waiting = seeds.where("earlier > 0")
-    passages, count = _align(_chain_matches(waiting, rule, rule.min_chain_words), texts, rule), _FIRST_HOLDERS
-    while not (waiting := _uncovered(waiting, passages, rule)).isEmpty():
-        holders, is_retry = _with_holders(waiting, seeds), count > _FIRST_HOLDERS
-        if is_retry:
-            texts = _texts_of(holders, texts)
-        matches = next_holders(holders, texts, rule.min_words, rule.min_identity, count, exacting=is_retry)
+    (passages, seeds, shards), count = _try_first_holders(texts, rule), _FIRST_HOLDERS
+    while not seeds.isEmpty():
+        if is_retry := count > _FIRST_HOLDERS:
+            texts = _texts_of(seeds, texts)
+        matches = next_holders(seeds, texts, shards, rule.min_words, rule.min_identity, count, exacting=is_retry)
         if matches.isEmpty():
             break
         passages = passages.unionByName(_additions(_align(_chain_matches(matches, rule, 0), texts, rule), passages))
-        unfinished = matches.groupBy("key", "position", "seed").count().where(F.col("count") == count)
-        waiting = waiting.join(unfinished.hint("shuffle_hash"), ["key", "position", "seed"], "left_semi")
-        seeds = holders.select("key", F.inline(F.arrays_zip(*_OCCURRENCE)))
+        seeds = _with_holders(_uncovered(matches, passages, shards, rule), seeds, shards)
         count *= _GROWTH
     return passages.drop("first_word")
 
 
+def _try_first_holders(texts: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame, int]:
+    """The passages that first occurrences lead to, the occurrences left to search, and the number of text shards.
+
+    The far larger table of all occurrences is freed before the search goes on.
+    """
+    spark = texts.sparkSession
+    found, left = (scratch_folder(spark, "table") for _ in range(2))
+    with scratch_scope(spark):
+        seeds, shards = shared_seeds(texts, rule.seed_words, rule.window)
+        passages = _align(_chain_matches(seeds, rule, rule.min_chain_words), texts, rule)
+        passages.write.parquet(found)
+        _with_holders(_uncovered(seeds, passages, shards, rule), seeds, shards).write.parquet(left)
+    return spark.read.parquet(found), spark.read.parquet(left), shards
+
+
 @stored_step
 def _align(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages that the chains lead to, each with the number of its ``first_word`` in the later text."""
@@ -145,62 +158,97 @@ def _additions(found: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _uncovered(occurrences: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """The occurrences of seeds that lie in none of the passages."""
-    spans = passages.selectExpr("key AS holder", "first_word", "n_words").hint("shuffle_hash")
-    inside = F.expr(f"key = holder AND position - first_word BETWEEN 0 AND n_words - {rule.seed_words}")
-    return occurrences.select("key", *_OCCURRENCE).join(spans, inside, "left_anti")
+def _uncovered(occurrences: DataFrame, passages: DataFrame, text_shards: int, rule: PassageRule) -> DataFrame:
+    """The open occurrences of seeds that lie in none of the passages."""
+
+    def outside(blocks: pa.Table, spans: pa.Table) -> pa.Table:
+        own = unpacked(blocks["occurrences"])
+        texts = key_ranks(np.concatenate([own["key"], key_records(spans["key"].combine_chunks())])) << 32
+        places, firsts = texts[: len(own)] + own["position"], texts[len(own) :] + spans["first_word"].to_numpy()
+        order, lasts = np.argsort(firsts), firsts + spans["n_words"].to_numpy() - rule.seed_words
+        reached = np.maximum.accumulate(np.append(-1, lasts[order]))[np.searchsorted(firsts[order], places, "right")]
+        return to_blocks(own.compress(own["open"] & (places > reached)), text_shards)
+
+    spans = passages.select(text_shard("key", text_shards), "key", "first_word", "n_words")
+    return occurrences.groupBy("text_shard").cogroup(spans.groupBy("text_shard")).applyInArrow(outside, BLOCKS)
 
 
 @stored_step
-def _with_holders(waiting: DataFrame, seeds: DataFrame) -> DataFrame:
-    """By ``key``, the waiting occurrences, which are ``open``, and all those of their seeds in earlier texts."""
-    reach = waiting.groupBy("seed").agg(F.max("earlier").alias("reach"))
-    before = seeds.join(reach.hint("shuffle_hash"), "seed").where("rank < reach").select(*waiting.columns)
-    both = before.withColumn("open", F.lit(False)).union(waiting.withColumn("open", F.lit(True)))
-    flagged = both.repartition("key").groupBy(*waiting.columns).agg(F.max("open").alias("open"))
-    names = *_OCCURRENCE, "open"
-    by_text = flagged.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("own"))
-    return by_text.select("key", *(f"own.{name}" for name in names))
+def _with_holders(waiting: DataFrame, seeds: DataFrame, text_shards: int) -> DataFrame:
+    """The waiting occurrences, which are ``open``, and all those of their seeds in earlier texts."""
+
+    def gather(blocks: pa.Table) -> pa.Table:
+        asks = blocks["asks"].to_numpy()
+        asking, own = (unpacked(blocks["occurrences"].filter(chosen)) for chosen in (asks, ~asks))
+        size = (own["seed"] + own["rank"]).max() + 1
+        reach, is_open = np.zeros(size, np.int32), np.zeros(size, bool)
+        np.maximum.at(reach, asking["seed"], asking["earlier"].copy())
+        is_open[asking["seed"] + asking["rank"]] = True
+        own = own.compress(is_open[own["seed"] + own["rank"]] | (own["rank"] < reach[own["seed"]]))
+        own["open"] = is_open[own["seed"] + own["rank"]]
+        return to_blocks(own, text_shards)
+
+    both = seeds.withColumn("asks", F.lit(False)).union(waiting.withColumn("asks", F.lit(True)))
+    return both.groupBy("seed_shard").applyInArrow(gather, BLOCKS)
 
 
 @stored_step
 def _texts_of(holders: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(holders.select("key").hint("shuffle_hash"), "key", "left_semi")
+    def distinct_keys(blocks: pa.Table) -> pa.Table:
+        keys = unpacked(blocks["occurrences"])["key"]
+        return pa.table([key_column(keys[np.unique(key_ranks(keys), return_index=True)[1]])], ["key"])
+
+    keys = holders.groupBy("text_shard").applyInArrow(distinct_keys, f"key {KEY_TYPE}")
+    return texts.join(keys.hint("shuffle_hash"), "key", "left_semi")
 
 
 @stored_step
 def _chain_matches(matches: DataFrame, rule: PassageRule, min_span: int) -> DataFrame:
     """Chains of ``anchors``, counted from the starts of the ranges of words ``here`` and ``there`` around them."""
+    reward = 2 * rule.min_words
+
+    def parts(matched: np.ndarray) -> Iterator[np.ndarray]:
+        for whole in chain_anchors(zip(*matched.T.tolist()), reward):
+            if whole[-1][0] - whole[0][0] >= min_span:
+                whole = np.array([*zip(*whole)]).T
+                cuts = np.flatnonzero((whole[1:] - whole[:-1]).max(axis=1) > 2 * _MARGIN_WORDS) + 1
+                for first, after in pairwise([0, *cuts.tolist(), len(whole)]):
+                    if whole[after - 1, 0] - whole[first, 0] >= min_span:
+                        yield whole[first:after]
+
+    def chain(blocks: pa.Table) -> pa.Table:
+        own = unpacked(blocks["occurrences"])
+        found = [(row, part) for row, matched in _anchors_by_pair(own, min_span, reward) for part in parts(matched)]
+        pairs = own[[row for row, _ in found]]
+        lows = np.maximum(np.array([part[0] for _, part in found], np.int32).reshape(-1, 2) - _MARGIN_WORDS, 0)
+        highs = np.array([part[-1] for _, part in found], np.int32).reshape(-1, 2) + _MARGIN_WORDS
+        sides = zip((key_column(pairs["key"]), key_column(pairs["source"])), lows.T, highs.T)
+        places = [pa.StructArray.from_arrays(side, ["key", "low", "high"]) for side in sides]
+        anchors = [(part - low).astype(">i4").tobytes() for (_, part), low in zip(found, lows)]
+        return pa.table([*places, pa.array(anchors, pa.binary())], ["here", "there", "anchors"])
 
-    def chain(key: dict, source: dict, matched: bytes) -> Iterator[tuple]:
-        for whole in chain_anchors(_unpacked(matched), reward=2 * rule.min_words):
-            if whole[-1][0] - whole[0][0] < min_span:
-                continue
-            steps = (max(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(whole))
-            cuts = [number for number, step in enumerate(steps, 1) if step > 2 * _MARGIN_WORDS]
-            for part in (whole[first:after] for first, after in pairwise([0, *cuts, len(whole)])):
-                if part[-1][0] - part[0][0] >= min_span:
-                    low, source_low = (max(position - _MARGIN_WORDS, 0) for position in part[0])
-                    high, source_high = (position + _MARGIN_WORDS for position in part[-1])
-                    anchors = (np.array([*zip(*part)]).T - (low, source_low)).astype(">i4").tobytes()
-                    yield (key, low, high), (source, source_low, source_high), anchors
-
-    # An anchor is one number while it is shuffled, and a pair's anchors reach Python as one string of bytes.
-    pairs = (
-        matches.selectExpr("key", "source", "shiftleft(bigint(position), 32) + source_position AS anchor")
-        .groupBy("key", "source")
-        .agg(F.expr("sort_array(collect_list(anchor)) AS anchors"))
-        .where(f"shiftright(array_max(anchors), 32) - shiftright(array_min(anchors), 32) >= {min_span}")
-    )
     place = f"struct<key: {KEY_TYPE}, low: int, high: int>"
-    return expand_rows(pairs, chain, f"here {place}, there {place}, anchors binary", _packed_rows)
+    return matches.groupBy("text_shard").applyInArrow(chain, f"here {place}, there {place}, anchors binary")
+
 
+def _anchors_by_pair(occurrences: np.ndarray, min_span: int, reward: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each pair of texts that may have a chain over ``min_span`` words, one of its rows and all its anchors.
 
-def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        anchors = (own.values.to_numpy().astype(">i8").tobytes() for own in batch["anchors"])
-        yield from zip(batch["key"].to_pylist(), batch["source"].to_pylist(), anchors)
+    The first step of a chain costs less than the ``reward``, so anchors that all lie further apart stay single.
+    """
+    rows = np.flatnonzero(occurrences["earlier"])
+    pairs = (key_ranks(occurrences["key"]) << 32 | key_ranks(occurrences["source"]))[rows]
+    pairs = pa.array(pairs).dictionary_encode().indices.to_numpy().astype(np.int64)
+    order = stable_order(pairs << 32 | occurrences["position"][rows])
+    rows, opens = rows[order], opens_run(pairs[order])
+    anchors = np.column_stack([occurrences[name][rows] for name in ("position", "source_position")])
+    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    if min_span > 0:
+        steps = np.diff(anchors[:, 0], prepend=0)
+        close = np.cumsum((steps > 0) & (steps < reward))
+        hopeful = (anchors[lasts, 0] - anchors[firsts, 0] >= min_span) & (close[lasts] > close[firsts])
+        firsts, lasts = firsts[hopeful], lasts[hopeful]
+    return ((rows[first], anchors[first : last + 1]) for first, last in zip(firsts.tolist(), lasts.tolist()))
 
 
 def _unpacked(anchors: bytes) -> list[Anchor]:

@@ -14,34 +14,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.llm.arrays import GOLDEN, minimizers, mix, opens_run, ranges, run_starts, stands_alone
+from platbook.llm.arrays import GOLDEN, minimizers, mix, opens_run, ranges, run_starts, stable_order, stands_alone
 from platbook.llm.batches import MEGABYTE, as_bytes, byte_strings, map_batches
-from platbook.llm.stages import KEY_TYPE, stored_step
+from platbook.llm.occurrences import BLOCKS, KEY, OCCURRENCE, key_ranks, key_records, to_blocks, unpacked
+from platbook.llm.stages import stored_step
 from platbook.llm.words import Words
 from platbook.operators.frames import union_all
 from platbook.session import shuffle_partitions
 
 _TEXT_BYTES_PER_SHARD = 2 * MEGABYTE
+_BYTES_PER_TEXT_SHARD = 4 * MEGABYTE
 # Cores take several times the room of their text, so the shards are shuffled in some passes, one after the other.
 _PASSES = 3
 _MIN_PASS_BYTES = 64 * MEGABYTE
 _LOOP_WORDS = 50
+_HOLDER = np.dtype([("key", KEY), ("count", "<i4")])
 
 
-def shared_seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """The ``key`` and word ``position`` of each occurrence of a ``seed`` that several of the binary texts hold.
+def shared_seeds(texts: DataFrame, seed_words: int, window: int) -> tuple[DataFrame, int]:
+    """The blocks of all occurrences of the seeds that several of the binary texts hold, and the number of text shards.
 
-    ``rank`` numbers a seed's occurrences from 0 by key and position, and ``earlier`` counts those in earlier texts.
-    If there are any, the first is at ``source_position`` in the text ``source``.
+    An occurrence is open, and matched with the first of its seed, if an earlier text holds that.
     """
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, shuffle_partitions(texts.sparkSession))
+    n_bytes, tasks = texts.agg(F.sum(F.length("text"))).first()[0] or 0, shuffle_partitions(texts.sparkSession)
+    n_shards, text_shards = (max(n_bytes // size, tasks) for size in (_TEXT_BYTES_PER_SHARD, _BYTES_PER_TEXT_SHARD))
     passes = min(_PASSES, n_bytes // _MIN_PASS_BYTES + 1)
-    return union_all(_search(texts, range(first, n_shards, passes), seed_words - 1, window) for first in range(passes))
+    parts = (range(first, n_shards, passes) for first in range(passes))
+    return union_all(_search(texts, shards, text_shards, seed_words - 1, window) for shards in parts), text_shards
 
 
 @stored_step
-def _search(texts: DataFrame, shards: range, core_words: int, window: int) -> DataFrame:
+def _search(texts: DataFrame, shards: range, text_shards: int, core_words: int, window: int) -> DataFrame:
     """The shared seeds of some of the ``shards.stop`` shards, to which cores are dealt by their hash."""
     # ``around`` has short hashes of the word before a core and of those after it, or 0 beyond the text's ends.
     record = np.dtype([("core", "<u8"), ("position", "<i4"), ("landmark", "?"), ("around", "<u2", core_words + 2)])
@@ -49,50 +52,67 @@ def _search(texts: DataFrame, shards: range, core_words: int, window: int) -> Da
     def deal(batch: pa.RecordBatch) -> tuple:
         words = Words([text.lower() for text in as_bytes(batch["text"])])
         grams = words.gram_hashes(core_words)
-        places, owners = ranges(words.firsts, np.maximum(words.counts - core_words, 0))
-        homes = ((grams[places] >> 32).astype(np.uint32) % shards.stop).astype(np.min_scalar_type(shards.stop))
-        chosen = np.flatnonzero(homes % shards.step == shards.start)
-        chosen = chosen[np.argsort(homes[chosen], kind="stable")]
-        places, owners, homes = places[chosen], owners[chosen], homes[chosen]
-
-        padded_firsts = words.firsts + core_words * np.arange(len(batch)) + 1
-        short = np.zeros(len(words.hashes) + core_words * len(batch) + 1, np.uint16)
-        short[ranges(padded_firsts, words.counts)[0]] = np.maximum(words.hashes >> 48, 1)
+        homes = _remainders((grams >> 32).astype(np.uint32), shards.stop)
+        chosen = np.append(_remainders(homes, shards.step) == shards.start, np.zeros(core_words, bool))
+        tails = np.minimum(words.counts, core_words)
+        chosen[ranges(words.firsts + words.counts - tails, tails)[0]] = False
+        places = np.flatnonzero(chosen)
+        places = places[stable_order(homes[places])]
+        owners, homes = np.repeat(np.arange(len(batch)), words.counts)[places], homes[places]
+
+        gaps = np.append(0, np.repeat(words.firsts + words.counts, core_words))
+        short = np.insert(np.maximum((words.hashes >> 48).astype(np.uint16), 1), gaps, 0)
         cores = np.empty(len(places), record)
         cores["core"], cores["position"] = grams[places], places - words.firsts[owners]
         cores["landmark"] = _landmarks(words, grams, core_words, window)[places]
-        padded = padded_firsts[owners] + cores["position"]
-        for column, offset in enumerate((-1, *range(core_words, 2 * core_words + 1))):
-            cores["around"][:, column] = short[padded + offset]
+        before = places + core_words * owners
+        for column, offset in enumerate((0, *range(core_words + 1, 2 * core_words + 2))):
+            cores["around"][:, column] = short[offset:].take(before)
 
         borders = np.append(np.flatnonzero(opens_run(homes)), len(homes))
         runs = np.flatnonzero(opens_run(homes) | opens_run(owners))
-        offsets = np.searchsorted(runs, borders).astype(np.int32)
-        keys = pa.ListArray.from_arrays(offsets, batch["key"].take(owners[runs]))
-        counts = pa.ListArray.from_arrays(offsets, np.diff(runs, append=len(homes)).astype(np.int32))
-        packed = byte_strings(cores.tobytes(), borders * record.itemsize)
-        return homes[borders[:-1]].astype(np.int32) // shards.step, keys, counts, packed
+        holders = np.empty(len(batch), _HOLDER)
+        holders["key"] = key_records(batch["key"])
+        holders = holders.take(owners[runs])
+        holders["count"] = np.diff(runs, append=len(homes))
+        return (
+            homes[borders[:-1]].astype(np.int32) // shards.step,
+            byte_strings(holders.view(np.uint8), np.searchsorted(runs, borders) * _HOLDER.itemsize),
+            byte_strings(cores.view(np.uint8), borders * record.itemsize),
+        )
 
     def match(shard: pa.Table) -> pa.Table:
-        keys, counts = (shard[name].combine_chunks().flatten() for name in ("keys", "counts"))
-        cores = np.frombuffer(b"".join(shard["cores"].to_pylist()), record)
-        entries = np.repeat(np.arange(len(keys)), counts)
-        order = np.argsort(cores["core"])
-        order = order[~stands_alone(cores["core"][order])]
-        places, firsts = np.unique(_key_ranks(keys)[entries[order]] << 32 | cores["position"][order], return_index=True)
-        cores, entries = cores.take(order[firsts]), entries[order[firsts]]
-        rows, seeds, ranks, earlier = map(np.concatenate, zip(*_seeds(cores, places >> 32)))
-        sources = pa.array(rows[np.arange(len(rows)) - ranks], mask=earlier == 0)
-        holders, positions = keys.take(entries), pa.array(cores["position"].copy())
-        own, first = ([holders.take(chosen), positions.take(chosen)] for chosen in (rows, sources))
-        names = ["key", "position", "source", "source_position", "seed", "rank", "earlier"]
-        return pa.table([*own, *first, seeds.view(np.int64), ranks, earlier], names=names)
-
-    dealt = map_batches(texts, deal, f"shard int, keys array<{KEY_TYPE}>, counts array<int>, cores binary")
+        holders, cores = unpacked(shard["holders"], _HOLDER), unpacked(shard["cores"], record)
+        entries = np.repeat(np.arange(len(holders)), holders["count"])
+        hashes = cores["core"].copy()
+        order = stable_order(hashes)
+        order = order[~stands_alone(hashes[order])]
+        sharing = np.zeros(len(holders), bool)
+        sharing[entries[order]] = True
+        texts = np.zeros(len(holders), np.int64)
+        texts[sharing] = key_ranks(holders.compress(sharing)["key"])
+        places = texts[entries[order]] << 32 | cores["position"][order]
+        by_place = stable_order(places)
+        by_place = by_place[opens_run(places[by_place])]
+        cores, entries = cores.take(order[by_place]), entries[order[by_place]]
+        rows, ranks, earlier = map(np.concatenate, zip(*_seeds(cores, places[by_place] >> 32)))
+
+        found, firsts = np.empty(len(rows), OCCURRENCE), np.arange(len(rows)) - ranks
+        holders, positions = holders.take(entries[rows]), cores["position"][rows]
+        found["key"], found["position"] = holders["key"], positions
+        found["source"], found["source_position"] = holders.take(firsts)["key"], positions[firsts]
+        found["seed_shard"], found["seed"] = shards[shard["shard"][0].as_py()], firsts
+        found["rank"], found["earlier"], found["open"] = ranks, earlier, earlier > 0
+        return to_blocks(found, text_shards)
+
+    dealt = map_batches(texts, deal, "shard int, holders binary, cores binary")
     tasks = min(len(shards), shuffle_partitions(texts.sparkSession))
-    by_shard = dealt.repartitionById(max(tasks, 1), "shard").groupBy("shard")
-    places = f"key {KEY_TYPE}, position int, source {KEY_TYPE}, source_position int"
-    return by_shard.applyInArrow(match, f"{places}, seed long, rank long, earlier long")
+    return dealt.repartitionById(max(tasks, 1), "shard").groupBy("shard").applyInArrow(match, BLOCKS)
+
+
+def _remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, which NumPy works out far more slowly than the quotients."""
+    return values - values // divisor * divisor
 
 
 def _landmarks(words: Words, grams: np.ndarray, size: int, window: int) -> np.ndarray:
@@ -107,15 +127,6 @@ def _landmarks(words: Words, grams: np.ndarray, size: int, window: int) -> np.nd
     return marked
 
 
-def _key_ranks(keys: pa.StructArray) -> np.ndarray:
-    """Numbers that are ordered and equal as the keys are."""
-    ids, variants = keys.flatten()
-    parts = [np.asarray(part) for part in (variants, ids.fill_null(0), ids.is_valid())]
-    order, ranks = np.lexsort(parts), np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.any([opens_run(part[order]) for part in parts], axis=0))
-    return ranks
-
-
 def _seeds(cores: np.ndarray, owners: np.ndarray) -> Iterator[tuple]:
     """For each kind of seed, the kept occurrences among cores that are ordered by text and position."""
     before, *after = cores["around"].T
@@ -129,21 +140,21 @@ def _seeds(cores: np.ndarray, owners: np.ndarray) -> Iterator[tuple]:
 
     def shared(rows: np.ndarray, seeds: np.ndarray, context: np.ndarray, needed: np.ndarray) -> tuple:
         """Keep the seeds of several texts whose ``context`` varies, or of which an occurrence is ``needed``."""
-        order = np.argsort(seeds, kind="stable")
+        order = stable_order(seeds)
         order = order[~stands_alone(seeds[order])]
         rows, seeds = rows[order], seeds[order]
         # In a stretch that loops, each turn of a seed is a seed of its own, which matches the same turn elsewhere.
         numbers, far = np.arange(len(rows)), np.diff(cores["position"][rows], prepend=0) > _LOOP_WORDS
         turns = numbers - run_starts(opens_run(seeds) | opens_run(owners[rows]) | far)
         seeds = seeds + turns.astype(np.uint64) * GOLDEN
-        order = np.argsort(seeds, kind="stable")
+        order = stable_order(seeds)
         rows, seeds = rows[order], seeds[order]
 
         firsts = run_starts(opens_run(seeds))
         earlier = run_starts(opens_run(seeds) | opens_run(owners[rows])) - firsts
         telling = needed[rows] | (context[rows] != context[rows[firsts]])
         kept = ((np.bincount(firsts, telling) > 0) & (np.bincount(firsts, earlier) > 0))[firsts]
-        return rows[kept], seeds[kept], (numbers - firsts)[kept], earlier[kept]
+        return rows[kept], (numbers - firsts)[kept], earlier[kept]
 
     at_text_end = (before == 0) | (after[1] == 0)
     yield shared(*continued(after[:1]), before.astype(np.uint32) << 16 | after[1], cores["landmark"] | at_text_end)

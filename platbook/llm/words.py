@@ -1,6 +1,7 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -40,15 +41,19 @@ class Words:
     """The words of some texts in a row. Text ``i`` has the ``counts[i]`` words from number ``firsts[i]`` on."""
 
     def __init__(self, texts: Sequence[bytes]):
-        buffer = TextBuffer(texts)
+        self._buffer = buffer = TextBuffer(texts)
         blank = (buffer.data == 0x20) | (buffer.data - np.uint8(0x09) <= 0x0D - 0x09)
         edges = np.flatnonzero(blank[1:] != blank[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
-        self.hashes = buffer.hash_spans(self.starts, self.ends - self.starts)
         self.firsts = np.searchsorted(self.starts, buffer.starts)
         self.counts = np.diff(self.firsts, append=len(self.starts))
         self.text_starts = buffer.starts
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        return self._buffer.hash_spans(self.starts, self.ends - self.starts)
+
     def gram_hashes(self, size: int) -> np.ndarray:
         """The hash of the ``size`` words from each word on, without regard to where texts end."""
         return _gram_hashes(self.hashes, size)

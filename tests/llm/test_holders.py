@@ -42,3 +42,20 @@ def test_the_index_loses_no_holder_that_aligns(count):
     expected = [(row, holder) for row in range(120) for holder in other[aligns & (own == row)][:count]]
     assert 0 < aligns.mean() < 0.5
     assert matches(contexts, count) == matches(contexts.astype(np.uint16) * 257, count) == expected
+
+
+def test_the_few_holders_of_rare_seeds_meet_without_an_index(monkeypatch):
+    indexed, index = [], holders._rare_triples
+
+    def counting(contexts, *arguments):
+        indexed.append(len(contexts))
+        return index(contexts, *arguments)
+
+    monkeypatch.setattr(holders, "_rare_triples", counting)
+    contexts, rows = stutters(200, 60, 9), np.arange(200)
+    firsts = np.where((rows >= 40) & (rows < 120), 40, rows - rows % 4)
+    own, other = np.nonzero((firsts[:, None] == firsts) & (rows[:, None] > rows))
+    aligns = holders._may_align(contexts[own], contexts[other], 0.8)
+    expected = [(row, holder) for row in rows for holder in other[aligns & (own == row)][:2]]
+    assert sorted(zip(*holders._matches(contexts, firsts, rows - firsts, 0.8, 2))) == expected
+    assert indexed == [80]
