@@ -26,6 +26,7 @@ from platbook.llm.vocabulary import Vocabulary
 # The more text is encoded at once, the smaller is the share of its pieces that are distinct.
 _TEXT_PER_BATCH = 12 * MEGABYTE
 _PIECES_PER_REDUCTION = MEGABYTE // 2
+_REMEMBERED_BYTES = 8 * MEGABYTE
 _DECODED_LEAF = 4_096
 # A seam mostly cuts a token, so a window of only the two tokens beside it would have to be encoded again.
 _SEAM_BYTES = 4
@@ -87,25 +88,50 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.searchsorted(tokens, borders), reduction.ids[tokens].astype(np.int32))
 
 
+class PieceMemo:
+    """The encodings of the pieces met so far, so that later texts need only their new ones worked out.
+
+    Beyond ``max_bytes`` of pieces it forgets the newer half, as the common ones are those that it met first.
+    """
+
+    def __init__(self, max_bytes: int = _REMEMBERED_BYTES):
+        self._max_bytes = max_bytes
+        self._pieces, self._encodings = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+        """As :func:`encode_pieces`. All calls must name the same vocabulary."""
+        while len(self._pieces) and self._pieces.nbytes > self._max_bytes:
+            self._pieces, self._encodings = (known[: len(known) // 2] for known in (self._pieces, self._encodings))
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        encoded = [encode_pieces(part, vocabulary) for part in by_size([new], _PIECES_PER_REDUCTION)]
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._encodings = pa.concat_arrays([self._encodings, *encoded])
+        return self._encodings.take(places)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> pa.Array:
     """The list of ids of each text. The strings of special tokens are ordinary text."""
     lists = []
-    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes):
+    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes, PieceMemo()):
         per_piece = encodings.take(numbers)
         lists.append(pa.LargeListArray.from_arrays(per_piece.offsets.take(borders), per_piece.values))
     return pa.concat_arrays(lists)
 
 
-def count_tokens(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> np.ndarray:
+def count_tokens(
+    texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray, memo: PieceMemo | None = None
+) -> np.ndarray:
     """The lengths of the lists of :func:`encode_texts`, which are not strung together for it."""
     counts = []
-    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes):
+    for encodings, numbers, borders in _encoded_parts(texts, vocabulary, classes, memo or PieceMemo()):
         before = np.append(0, np.cumsum(encodings.value_lengths().take(numbers).to_numpy()))
         counts.append(np.diff(before[borders]))
     return np.concatenate(counts)
 
 
-def _encoded_parts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> Iterator[tuple]:
+def _encoded_parts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray, memo: PieceMemo) -> Iterator[tuple]:
     """For a few texts at a time: the encodings of all distinct pieces, each piece's number, and the texts' borders.
 
     Each part is numbered as soon as it is split, so that a piece takes four bytes while the others are worked on.
@@ -116,8 +142,7 @@ def _encoded_parts(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray)
         numbered.append(pieces.dictionary_encode())
         borders.append(np.append(0, np.cumsum(counts)))
     numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
-    encoded = [encode_pieces(part, vocabulary) for part in by_size([numbered[0].dictionary], _PIECES_PER_REDUCTION)]
-    encodings = pa.chunked_array(encoded, pa.large_list(pa.int32())).combine_chunks()
+    encodings = memo.encode(numbered[0].dictionary, vocabulary)
     return ((encodings, part.indices, own) for part, own in zip(numbered, borders))
 
 
@@ -139,8 +164,8 @@ def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of :func:`token_ids`, without handing the ids to Spark."""
-    classes = character_classes()
-    return map_column(lambda texts: count_tokens(texts, vocabulary, classes), text, "bigint", _TEXT_PER_BATCH)
+    classes, memo = character_classes(), PieceMemo()
+    return map_column(lambda texts: count_tokens(texts, vocabulary, classes, memo), text, "bigint", _TEXT_PER_BATCH)
 
 
 def decoded_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -10,8 +10,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from platbook.llm.arrays import ranges
-
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _NO_MERGE = (1 << 30) - 1
@@ -26,14 +24,14 @@ class Vocabulary:
         spellings = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
         self.spellings = pa.array(spellings, pa.large_binary())
         self.lengths = np.array([len(token or b"") for token in spellings])
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs, self._merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_MERGE])
+        self._pairs, self._merged = pd.Index(list(merges), np.int64), np.array([*merges.values(), _NO_MERGE], np.int32)
         self._byte_merges = self._ranks(self.byte_ids.repeat(256), np.tile(self.byte_ids, 256))
 
     @classmethod
@@ -53,27 +51,34 @@ class Vocabulary:
         return np.concatenate([positions for positions, _ in results]), np.concatenate([ids for _, ids in results])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merged[self._pairs.get_indexer(left << 32 | right)]
+        return self._merged[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
     def _merge_in_step(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple]:
-        """Make one merge in every window per round."""
-        counts, results = ends - starts, []
-        positions, _ = ranges(starts, counts)
-        letters = data[positions].astype(np.int64)
-        ids, ranks = self.byte_ids[letters], self._byte_merges[letters << 8 | np.roll(letters, -1)]
-        while len(counts):
-            lasts = np.cumsum(counts) - 1
-            ranks[lasts] = _NO_MERGE
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), lasts - counts + 1)
-            merging = best >> 32 != _NO_MERGE
-            stays, at = np.repeat(merging, counts), best[merging] & 0xFFFFFFFF
-            done = np.flatnonzero(~stays)
-            results.append((positions[done], ids[done]))
-            ids[at], stays[at + 1] = (merged := ranks[at]), False
-            before, after = ids[at - 1], ids.take(at + 2, mode="wrap")
-            ranks[at - 1], ranks[at] = self._ranks(before, merged), self._ranks(merged, after)
-            rest = np.flatnonzero(stays)
-            positions, ids, ranks, counts = positions[rest], ids[rest], ranks[rest], counts[merging] - 1
+        """Make one merge in every window per round.
+
+        The windows are the columns of a matrix, which each joins when the longer ones are down to its length.
+        """
+        counts, origins, results = ends - starts, starts[:0], []
+        longest = int(counts.max(initial=1))
+        ids, ranks = np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
+        for size in range(longest, 0, -1):
+            places = np.arange(size, dtype=np.uint8)[:, None]
+            if len(joining := starts[counts == size]):
+                letters, origins = data.take(joining + places).astype(np.intp), np.append(origins, joining)
+                ids = np.hstack([ids, self.byte_ids.take(letters)])
+                ranks = np.hstack([ranks, self._byte_merges.take(letters[:-1] << 8 | letters[1:])])
+            merged = ranks.min(axis=0, initial=_NO_MERGE)
+            done, rest = np.flatnonzero(merged == _NO_MERGE), np.flatnonzero(merged != _NO_MERGE)
+            lengths = self.lengths.take(tokens := ids.take(done, axis=1))
+            results.append(((origins[done] + lengths.cumsum(axis=0) - lengths).ravel(), tokens.ravel()))
+
+            origins, merged, ids, ranks = (values.take(rest, axis=-1) for values in (origins, merged, ids, ranks))
+            at = size - ((ranks == merged) * (size - places[:-1])).max(axis=0, initial=0)
+            moved, at, columns = places[:-1] > at, at.astype(np.intp), np.arange(len(rest))
+            ids, ranks = (rows[:-1] + (rows[1:] - rows[:-1]) * moved[: len(rows) - 1] for rows in (ids, ranks))
+            ids.put(cells := at * len(rest) + columns, merged)
+            lefts = np.append(cells[at > 0] - len(rest), cells[at < size - 2])
+            ranks.put(lefts, self._ranks(ids.take(lefts), ids.take(lefts + len(rest))))
         return results
 
     def _merge_by_heap(self, data: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platbook.llm import queries
+from platbook.llm import bpe, queries
 from platbook.llm.bpe import count_tokens, decode_ids, decoded_bytes, encode_documents, encode_texts
 from platbook.llm.pretokens import SPLIT_PATTERN, character_classes, split_texts
 from platbook.llm.vocabulary import Vocabulary
@@ -101,3 +101,24 @@ def test_a_seam_inside_a_short_word_is_repaired_in_one_go(vocabulary, monkeypatc
     expected = list(map(library_encoder(vocabulary), words))
     assert encode_texts(pa.array(words), vocabulary, CLASSES).to_pylist() == expected
     assert windows == [2, 4, 8]
+
+
+def test_a_piece_is_worked_out_once_for_all_batches_that_share_a_memo(vocabulary, monkeypatch):
+    worked_out, encode_pieces, memo = [], bpe.encode_pieces, bpe.PieceMemo()
+
+    def noting(pieces, vocabulary):
+        worked_out.extend(pieces.to_pylist())
+        return encode_pieces(pieces, vocabulary)
+
+    monkeypatch.setattr(bpe, "encode_pieces", noting)
+    encode = library_encoder(vocabulary)
+    for text in (prose(1, 500), prose(2, 500), "", prose(1, 500)):
+        assert count_tokens(pa.array([text]), vocabulary, CLASSES, memo).tolist() == [len(encode(text))]
+    assert len(worked_out) == len(set(worked_out)) > 0
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2_000])
+def test_a_full_memo_still_counts_right(vocabulary, max_bytes):
+    encode, memo = library_encoder(vocabulary), bpe.PieceMemo(max_bytes)
+    for text in (prose(seed % 3, 500) for seed in range(6)):
+        assert count_tokens(pa.array([text]), vocabulary, CLASSES, memo).tolist() == [len(encode(text))]
