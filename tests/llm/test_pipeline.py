@@ -67,8 +67,8 @@ def test_cut_texts_stay_valid_and_emptied_ones_go(spark, folder):
 def test_repeats_of_fifty_words_go_however_few_bytes_they_have(spark, folder):
     passage, shorter, letters = prose(4, 50), prose(5, 49), " ".join(string.ascii_letters[:50])
     assert len(passage.encode()) < 400
-    rows = [(1, f"é {passage} 1"), (2, f"2 {'\t'.join(passage.split())}"), (3, f"3 {shorter} 3"), (4, f"4 {shorter} 4")]
-    rows += [(5, f"5 {letters} 5"), (None, letters)]
+    rows = [(1, f"é {passage} 1"), (2, f"2 {'\t'.join(passage.split())}"), (3, f"3 {shorter} 3")]
+    rows += [(4, f"4 {shorter} 4"), (5, f"5 {letters} 5"), (None, letters)]
     expected = [(1, "é  1"), (2, "2 "), *rows[2:4], (5, "5  5")]
     assert rows_of(STAGES["suffix_array_dedup"](spark, table(spark, rows), folder)) == rows_of(table(spark, expected))
 
