@@ -9,7 +9,7 @@ from platbook.llm.jaccard_join import jaccard_components
 from platbook.llm.packing import pack_near_copies_apart
 from platbook.llm.passages import remove_passages
 from platbook.llm.quality import judge_quality
-from platbook.llm.repeats import remove_repeats
+from platbook.llm.repeats import MIN_REPEAT_WORDS, remove_repeats
 from platbook.llm.spans import covered_bytes
 from platbook.llm.tables import fit_labelled_bands, fit_labelled_chain, read_table
 from platbook.llm.toxicity import score_toxicity
@@ -64,13 +64,18 @@ def fuzzy_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_repeat_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs more than once, and say what went and what is left."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """Cut every string of 400 bytes that occurs more than once, and say what went and what is left.
+
+    The last two columns measure the repeated passages of 50 words or more, whether they were cut or not.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), passage_words=MIN_REPEAT_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered_bytes(F.col("passages")).alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

@@ -15,7 +15,7 @@ Windows are compared byte by byte. Copies of a piece are recognised by two 64-bi
 Runs of a number of words are found in the same way, in texts that are spelled with a 64-bit hash for each word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from platbook.llm.arrays import distinct, minimizers, opens_run, ranges
 from platbook.llm.batches import as_bytes, byte_strings, expand_rows, map_batches
 from platbook.llm.prefix_free import suffix_order
-from platbook.llm.spans import cut_spans
+from platbook.llm.spans import SPANS_TYPE, cut_spans, merge_spans
 from platbook.llm.stages import KEY_TYPE, keyed_texts, stored_step, with_findings
 from platbook.llm.words import TextBuffer, Words
 from platbook.operators.frames import union_all
@@ -43,18 +43,57 @@ _PIECE_TYPE = "struct<core: bigint, digest: bigint>"
 _REFINEMENT = 15
 _COMPARED_BYTES = 1 << 22
 
+type _Spelling = Callable[[list[bytes]], list[bytes]]
+
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, pieces_per_core: int = PIECES_PER_CORE
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    pieces_per_core: int = PIECES_PER_CORE,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``n_bytes``, its ``kept`` bytes, and the maximal runs that were ``removed``.
 
     What is kept may hold parts of characters. See :func:`repeated_spans` for what goes and for odd rows.
+
+    With ``passage_words``, each row also gets the ``passages`` of :func:`repeated_passages`. They include the copies
+    that have too few bytes, or are spaced too differently, to be removed, and never change what is kept.
     """
     texts = docs.select("doc_id", "text")
     found, spans = with_findings(texts, repeated_spans(docs, min_bytes, pieces_per_core), "spans")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
-    return found.select("doc_id", n_bytes, cut_spans("text", spans).alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    reports = {}
+    if passage_words is not None:
+        found, passages = with_findings(found, repeated_passages(docs, passage_words, pieces_per_core), "spans")
+        reports["passages"] = F.coalesce(passages, F.array())
+    cut = found.withColumns({"cut": cut_spans("text", spans), **reports})
+    return cut.select("doc_id", n_bytes, "cut.*", *reports)
+
+
+@stored_step
+def repeated_passages(
+    docs: DataFrame, min_words: int = MIN_REPEAT_WORDS, pieces_per_core: int = PIECES_PER_CORE
+) -> DataFrame:
+    """For the ``key`` of each text with repeated runs of ``min_words`` words, the maximal byte ``spans`` of those.
+
+    This is the word rule of :func:`repeated_spans` alone, which needs a window only where a word starts.
+    """
+    if min_words < 1:
+        raise ValueError("repeats must be at least one word long")
+
+    def locate(key: dict, text: bytes, firsts: list[int], lasts: list[int]) -> Iterator[tuple]:
+        words = Words([text])
+        starts, ends = words.starts[firsts] - words.text_starts, words.ends[lasts] - words.text_starts
+        yield key, merge_spans(zip(starts.tolist(), ends.tolist()))
+
+    texts = keyed_texts(docs).select("key", F.col("text").cast("binary"), F.lit(1).alias("copies"))
+    length, stride = min_words * _WORD_BYTES, (min_words + 1) // 2
+    runs = _repeated_windows(texts, length, stride, pieces_per_core, _WORD_BYTES, _in_word_hashes)
+    first = F.floor(F.col("start") / _WORD_BYTES)
+    last = F.floor((F.col("start") + F.col("windows")) / _WORD_BYTES) + (min_words - 1)
+    wanted = runs.groupBy("key").agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("runs"))
+    holders = texts.join(wanted.hint("shuffle_hash"), "key").select("key", "text", "runs.first", "runs.last")
+    return expand_rows(holders, locate, f"key {KEY_TYPE}, spans {SPANS_TYPE}").distinct()
 
 
 @stored_step
@@ -99,8 +138,16 @@ def _covered(texts: DataFrame, length: int, pieces_per_core: int) -> DataFrame:
 
 
 def _spell_words(batch: pa.RecordBatch) -> tuple:
-    words = Words(as_bytes(batch["text"]))
-    return batch["key"], byte_strings(words.hashes.tobytes(), np.append(words.firsts, len(words.hashes)) * _WORD_BYTES)
+    return batch["key"], _word_hashes(as_bytes(batch["text"]))
+
+
+def _in_word_hashes(texts: list[bytes]) -> list[bytes]:
+    return _word_hashes(texts).to_pylist()
+
+
+def _word_hashes(texts: list[bytes]) -> pa.Array:
+    words = Words(texts)
+    return byte_strings(words.hashes.tobytes(), np.append(words.firsts, len(words.hashes)) * _WORD_BYTES)
 
 
 def _in_bytes(spans: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
@@ -119,27 +166,33 @@ def _in_bytes(spans: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     return map_batches(texts.join(wanted.hint("shuffle_hash"), "key"), locate, f"key {KEY_TYPE}, start long, end long")
 
 
-def _repeated_windows(texts: DataFrame, length: int, stride: int, pieces_per_core: int) -> DataFrame:
-    """Runs of ``windows`` repeated windows from ``start`` on, in texts that each stand for some ``copies``."""
-    pieces = _pieces_of_shared_cores(texts, length, stride)
-    excerpts = _distinct_pieces(pieces, texts, length)
+def _repeated_windows(
+    texts: DataFrame, length: int, stride: int, pieces_per_core: int, step: int = 1, spell: _Spelling = list
+) -> DataFrame:
+    """Runs of repeated windows that begin in the ``windows`` bytes from ``start`` on.
+
+    Each text stands for some ``copies``, and is searched as ``spell`` writes it. A window begins every ``step``
+    bytes, and ``stride`` counts such steps.
+    """
+    pieces = _pieces_of_shared_cores(texts, length, stride, step, spell)
+    excerpts = _distinct_pieces(pieces, texts, length, spell)
     crowded = materialize(excerpts.groupBy("core").count().where(F.col("count") > pieces_per_core).select("core"))
     if stride == 1 or crowded.isEmpty():
-        runs = _runs_in_suffix_order(excerpts, length)
+        runs = _runs_in_suffix_order(excerpts, length, step)
     else:
         crowd = materialize(excerpts.join(crowded, "core", "left_semi").drop("core").distinct())
-        runs = _runs_in_suffix_order(excerpts.join(crowded, "core", "left_anti"), length)
-        runs = runs.union(_repeated_windows(crowd, length, max(1, stride // _REFINEMENT), pieces_per_core))
+        runs = _runs_in_suffix_order(excerpts.join(crowded, "core", "left_anti"), length, step)
+        runs = runs.union(_repeated_windows(crowd, length, max(1, stride // _REFINEMENT), pieces_per_core, step))
     runs = runs.selectExpr("key.core", "key.digest", "start AS offset", "windows")
     return pieces.drop("windows").join(runs, ["core", "digest"]).selectExpr("key", "start + offset AS start", "windows")
 
 
 @stored_step
-def _pieces_of_shared_cores(texts: DataFrame, length: int, stride: int) -> DataFrame:
+def _pieces_of_shared_cores(texts: DataFrame, length: int, stride: int, step: int, spell: _Spelling) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> tuple:
-        buffer = TextBuffer(as_bytes(batch["text"]))
-        owners, starts, windows, core_starts = _cut_into_pieces(buffer, length, stride)
-        cores = _digests(buffer, core_starts, core_starts + length - stride + 1)
+        buffer = TextBuffer(spell(as_bytes(batch["text"])), step)
+        owners, starts, windows, core_starts = _cut_into_pieces(buffer, length, stride, step)
+        cores = _digests(buffer, core_starts, core_starts + length - (stride - 1) * step)
         digests = _digests(buffer, starts, starts + windows + length - 1)
         offsets = starts - buffer.starts[owners]
         return batch["key"].take(owners), batch["copies"].take(owners), offsets, windows, cores, digests
@@ -152,10 +205,11 @@ def _pieces_of_shared_cores(texts: DataFrame, length: int, stride: int) -> DataF
 
 
 @stored_step
-def _distinct_pieces(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _distinct_pieces(pieces: DataFrame, texts: DataFrame, length: int, spell: _Spelling) -> DataFrame:
     """Each distinct piece as a text of its own. Two ``copies`` stand for any number above one."""
 
     def excerpts(text: bytes, wanted: list[dict]) -> Iterator[tuple]:
+        [text] = spell([text])
         for piece in wanted:
             excerpt = text[piece["start"] : piece["start"] + piece["windows"] + length - 1]
             yield (piece["core"], piece["digest"]), excerpt, piece["copies"], piece["core"]
@@ -170,11 +224,12 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame, length: int) -> DataFr
     return expand_rows(holders, excerpts, f"key {_PIECE_TYPE}, text binary, copies int, core long")
 
 
-def _runs_in_suffix_order(excerpts: DataFrame, length: int) -> DataFrame:
+def _runs_in_suffix_order(excerpts: DataFrame, length: int, step: int) -> DataFrame:
     def find_runs(batch: pa.RecordBatch) -> tuple:
         keys, texts, copies = batch["pieces"].flatten().flatten()
-        buffer = TextBuffer(as_bytes(texts))
-        positions, owners = ranges(buffer.starts, buffer.ends - buffer.starts - length + 1)
+        buffer = TextBuffer(as_bytes(texts), step)
+        positions, owners = ranges(buffer.starts // step, (buffer.ends - buffer.starts - length) // step + 1)
+        positions *= step
         order = suffix_order(buffer, positions)
         strings = np.cumsum(~_equals_previous(buffer, positions[order], length))
         occurrences = np.bincount(strings, copies.to_numpy()[owners[order]])
@@ -182,20 +237,21 @@ def _runs_in_suffix_order(excerpts: DataFrame, length: int) -> DataFrame:
         repeated[order] = occurrences[strings] > 1
 
         positions, owners = positions[repeated], owners[repeated]
-        firsts = np.flatnonzero(opens_run(positions - np.arange(len(positions))))
-        owners = owners[firsts]
-        return keys.take(owners), positions[firsts] - buffer.starts[owners], np.diff(firsts, append=len(positions))
+        firsts = np.flatnonzero(opens_run(positions - np.arange(0, len(positions) * step, step)))
+        owners, counts = owners[firsts], np.diff(firsts, append=len(positions))
+        return keys.take(owners), positions[firsts] - buffer.starts[owners], (counts - 1) * step + 1
 
     shards = excerpts.groupBy("core").agg(F.collect_list(F.struct("key", "text", "copies")).alias("pieces"))
     return map_batches(shards.select("pieces"), find_runs, f"key {_PIECE_TYPE}, start int, windows int")
 
 
-def _cut_into_pieces(buffer: TextBuffer, length: int, stride: int) -> tuple[np.ndarray, ...]:
-    """Each piece's text, first window, number of windows, and the start of its core."""
-    anchors, firsts = minimizers(buffer.octets, length - _ANCHOR_BYTES + 1)
-    limits = np.maximum(buffer.ends - length + 1, buffer.starts)
-    borders = distinct(np.concatenate([firsts[firsts > 0], buffer.starts, limits]))
-    texts = np.searchsorted(buffer.starts, borders[:-1], "right") - 1
+def _cut_into_pieces(buffer: TextBuffer, length: int, stride: int, step: int) -> tuple[np.ndarray, ...]:
+    """Each piece's text, first window, number of bytes in which its windows begin, and the start of its core."""
+    anchors, firsts = minimizers(buffer.octets[::step], (length - _ANCHOR_BYTES) // step + 1)
+    origins = buffer.starts // step
+    limits = np.maximum((buffer.ends - length) // step + 1, origins)
+    borders = distinct(np.concatenate([firsts[firsts > 0], origins, limits]))
+    texts = np.searchsorted(origins, borders[:-1], "right") - 1
     inside = borders[:-1] < limits[texts]
     texts, first, last = texts[inside], borders[:-1][inside], borders[1:][inside] - 1
     anchors = anchors[np.searchsorted(firsts, first, "right") - 1]
@@ -205,7 +261,7 @@ def _cut_into_pieces(buffer: TextBuffer, length: int, stride: int) -> tuple[np.n
     strides, runs = ranges(nearest, (anchors - first) // stride - nearest + 1)
     core_starts = anchors[runs] - strides * stride
     starts = np.maximum(first[runs], core_starts - stride + 1)
-    return texts[runs], starts, np.minimum(last[runs], core_starts) - starts + 1, core_starts
+    return texts[runs], starts * step, (np.minimum(last[runs], core_starts) - starts) * step + 1, core_starts * step
 
 
 def _digests(buffer: TextBuffer, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -12,13 +12,13 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class TextBuffer:
-    """Texts laid end to end, each between line feeds. Text ``i`` is ``data[starts[i]:ends[i]]``."""
+    """Texts laid end to end, each between runs of ``gap`` line feeds. Text ``i`` is ``data[starts[i]:ends[i]]``."""
 
-    def __init__(self, texts: Sequence[bytes]):
+    def __init__(self, texts: Sequence[bytes], gap: int = 1):
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.raw = b"\n".join([b"", *texts, _PADDING])
+        self.raw = (b"\n" * gap).join([b"", *texts, _PADDING])
         self.data = np.frombuffer(self.raw, np.uint8)
-        self.ends = np.cumsum(lengths + 1)
+        self.ends = np.cumsum(lengths + gap)
         self.starts = self.ends - lengths
         # The eight bytes from every position on, read as one little-endian number.
         self.octets = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))

@@ -61,6 +61,21 @@ def without_repeats(rows: list[Row], length: int) -> list[tuple]:
     return results
 
 
+def repeated_passages(rows: list[Row], size: int) -> list[tuple]:
+    """The id, start and end of each maximal run of bytes that repeated runs of ``size`` words cover."""
+    windows = [
+        (doc_id, tuple(word[0] for word in words[first : first + size]), words[first], words[first + size - 1])
+        for doc_id, words in ((doc_id, list(re.finditer(rb"\S+", text.encode()))) for doc_id, text in rows)
+        for first in range(len(words) - size + 1)
+    ]
+    seen, results = Counter(run for _, run, _, _ in windows), []
+    for doc_id, run, first, last in windows:
+        if seen[run] > 1:
+            goes_on = results and results[-1][0] == doc_id and first.start() <= results[-1][2]
+            results.append((doc_id, results.pop()[1] if goes_on else first.start(), last.end()))
+    return results
+
+
 def edit_distance(first: list, second: list) -> int:
     row = list(range(len(second) + 1))
     for number, item in enumerate(first, 1):

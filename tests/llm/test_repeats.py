@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from platbook.llm import queries
 from platbook.llm.arrays import ranges
 from platbook.llm.prefix_free import Parse, suffix_order
-from platbook.llm.repeats import remove_repeats, repeated_spans
+from platbook.llm.repeats import remove_repeats, repeated_passages, repeated_spans
 from platbook.llm.words import TextBuffer
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, supplied_rows
@@ -88,6 +88,27 @@ def test_the_query_gives_the_digests_of_the_plain_definition(spark):
     assert_same_rows(rows_of(queries.exact_repeat_dedup(spark, data_dir)), expected)
 
 
+def test_the_query_reports_repeated_passages_that_have_too_few_bytes_to_be_cut(spark, tmp_path):
+    passage, short = " ".join(f"é{number}" for number in range(50)), " ".join(f"b{number}" for number in range(49))
+    wrapped, long = passage.replace(" ", "\r\n"), prose(5, 200)
+    rows = [(1, f"one {passage} two {passage}"), (2, f"three {wrapped} four"), (3, f"five {short}"), (4, short)]
+    rows += [(5, long), (5, long), (6, None), (None, passage)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.exact_repeat_dedup(spark, str(tmp_path))
+
+    size, whole = len(passage.encode()), len(long.encode())
+    expected = [(1, 0, 2 * size, 2), (2, 0, len(wrapped.encode()), 1), (3, 0, 0, 0), (4, 0, 0, 0)]
+    expected += [(5, whole, whole, 1), (5, whole, whole, 1), (6, 0, 0, 0), (None, 0, size, 1)]
+    assert rows_of(result, "doc_id", "n_removed", "n_passage_bytes", "n_passages") == expected
+
+
+def test_passages_in_crowded_cores_are_those_of_the_plain_definition(spark):
+    chance = random.Random(4)
+    rows = [(number, "".join(chance.choices(["a ", "é\n", "a  ", "word "], k=number))) for number in range(70)]
+    found = repeated_passages(documents(spark, rows), 9, 4).selectExpr("key.doc_id", "inline(spans)")
+    assert rows_of(found) == brute_force.repeated_passages(rows, 9) != []
+
+
 def test_a_tiny_length_is_refused(spark):
     with pytest.raises(ValueError, match="at least"):
         remove_repeats(documents(spark, []), 3)
